@@ -1,0 +1,147 @@
+"""Training rows dealt at random into shards of bounded size, binned once and kept for many passes.
+
+A pass is one Spark job in which every task works through its shards with NumPy, and Spark sums
+what they report. Shards follow from the rows' keys alone, so a fit does not depend on the
+partitioning of its input or on the size of the cluster.
+"""
+
+import math
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shelfcast.columns import CELL_KEY, LABEL
+from shelfcast.models.arrays import to_lists, to_matrix
+from shelfcast.models.base import input_vector
+from shelfcast.models.trees import N_BINS, to_bins
+from shelfcast.runtime import checkpoint, task_count
+
+SHARD_ROWS = 65_536
+MIN_SHARDS = 8
+ROWS_FOR_BIN_EDGES = 20_000
+
+# Reported sums are multiples of this. They then add up exactly, in whatever order they arrive.
+_QUANTUM = 2.0**-20
+
+
+class Shard(NamedTuple):
+    """Distinct rows of bins, one per column, with the ``count`` and ``positives`` of each."""
+
+    number: int
+    bins: np.ndarray
+    count: np.ndarray
+    positives: np.ndarray
+
+
+class Shapes(NamedTuple):
+    """The splits of some trees: a row for each tree and a column for each node."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+
+
+NumberedTrees = Iterator[tuple[int, tuple[np.ndarray, np.ndarray, np.ndarray]]]
+
+
+def tree_vector(inputs: Sequence[str]) -> Column:
+    """The inputs in single precision, which hides the last-digit noise of summation order."""
+    return input_vector(inputs).cast("array<float>").alias("vector")
+
+
+@dataclass(frozen=True)
+class Shards:
+    """All training rows, one stored row per shard. ``edges`` holds each input's bin bounds."""
+
+    packed: DataFrame
+    edges: np.ndarray
+    positive_share: float
+
+    @classmethod
+    def deal(cls, train: DataFrame, inputs: Sequence[str]) -> "Shards":
+        """Bin the inputs at their quantiles and spread the rows over enough shards."""
+        rows = train.select(F.xxhash64(*CELL_KEY).alias("lot"), LABEL, tree_vector(inputs))
+        n_rows, positive_share = rows.agg(F.count("*"), F.avg(LABEL)).first()
+        if n_rows == 0:
+            raise ValueError("There are no training rows to fit a model on")
+        edges = _bin_edges(rows, n_rows)
+        n_shards = max(MIN_SHARDS, math.ceil(n_rows / SHARD_ROWS))
+
+        def pack(shard: pa.Table) -> pa.Table:
+            bins = np.ascontiguousarray(to_bins(to_matrix(shard["vector"], len(edges)), edges).T)
+            distinct, which = np.unique(bins.view(f"V{len(edges)}").ravel(), return_inverse=True)
+            parts = (distinct, np.bincount(which).astype(float), np.bincount(which, shard[LABEL]))
+            return pa.table([shard["number"][:1], *([p.tobytes()] for p in parts)], Shard._fields)
+
+        packed = (
+            rows.withColumn("number", F.pmod("lot", F.lit(n_shards)).cast("int"))
+            .repartitionById(min(n_shards, task_count(train.sparkSession)), "number")
+            .groupBy("number")
+            .applyInArrow(pack, "number int, bins binary, count binary, positives binary")
+        )
+        return cls(checkpoint(packed), edges, positive_share)
+
+    def numbers(self, limit: int) -> list[int]:
+        """The numbers of the first ``limit`` shards that have rows."""
+        first = self.packed.select("number").orderBy("number").limit(limit)
+        return [row.number for row in first.collect()]
+
+    def grow(self, growers: Sequence[int], work: Callable[[Shard], NumberedTrees]) -> Shapes:
+        """Let each of the ``growers`` grow some trees; return all of them, ordered by number."""
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _unpack(batches):
+                numbers, trees = zip(*work(shard), strict=True)
+                columns = (to_lists(np.array(part, float)) for part in zip(*trees, strict=True))
+                yield pa.record_batch([list(numbers), *columns], ["tree", *Shapes._fields])
+
+        schema = "tree long, feature array<double>, cut array<double>, gain array<double>"
+        chosen = self.packed.where(f"number IN ({', '.join(map(str, growers))})")
+        trees = chosen.mapInArrow(task, schema).toArrow().sort_by("tree")
+        feature, cut, gain = (to_matrix(trees[c], len(trees[c][0])) for c in Shapes._fields)
+        return Shapes(feature.astype(np.int16), cut.astype(np.uint8), gain)
+
+    def sum_leaves(self, shapes: Shapes, work: Callable[[Shard], np.ndarray]) -> np.ndarray:
+        """Over all shards, the total of the two sums per tree and leaf that ``work`` gives."""
+        size = (2, len(shapes.cut), shapes.cut.shape[1] + 1)
+
+        def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(size)
+            for shard in _unpack(batches):
+                sums += np.rint(work(shard) / _QUANTUM)
+            target, weight = sums.reshape(2, -1)
+            leaf = np.flatnonzero((target != 0) | (weight != 0))
+            yield pa.record_batch({"leaf": leaf, "target": target[leaf], "weight": weight[leaf]})
+
+        reported = self.packed.mapInArrow(task, "leaf long, target double, weight double")
+        leaf, *sums = reported.groupBy("leaf").sum("target", "weight").toArrow().columns
+        totals = np.zeros(size)
+        totals.reshape(2, -1)[:, leaf.to_numpy()] = [column.to_numpy() for column in sums]
+        return totals * _QUANTUM
+
+
+def _bin_edges(rows: DataFrame, n_rows: int) -> np.ndarray:
+    """Quantiles of each input. As in MLlib, a sample places the bins that all rows then fill."""
+    sample = rows.where(F.pmod("lot", F.lit(math.ceil(n_rows / ROWS_FOR_BIN_EDGES))) == 0)
+    shares = ", ".join(f"{n / (N_BINS - 1)}D" for n in range(N_BINS - 1))
+    quantiles = (
+        sample.select(F.posexplode("vector").alias("place", "x"))
+        .groupBy("place", "x")
+        .count()
+        .groupBy("place")
+        .agg(F.expr(f"percentile(x, array({shares}), count)"))
+    )
+    return np.array([edges for _, edges in sorted(quantiles.collect())])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    for batch in batches:
+        for row in batch.to_pylist():
+            count, positives = np.frombuffer(row["count"]), np.frombuffer(row["positives"])
+            bins = np.frombuffer(row["bins"], np.uint8).reshape(len(count), -1)
+            yield Shard(row["number"], np.ascontiguousarray(bins.T), count, positives)

@@ -57,6 +57,22 @@ def order_histories(sales: DataFrame) -> DataFrame:
     return item_histories(weeks_sold(sales))
 
 
+def recent_histories(histories: DataFrame, n_weeks: int) -> DataFrame:
+    """The histories cut down to their store's last ``n_weeks`` weeks.
+
+    ``recent`` is the item's own last ``n_weeks`` entries, however long ago they were.
+    """
+    newest = {"recent": "sold", "weeks": "weeks"}
+    cut = histories.withColumns(
+        {
+            name: F.reverse(F.slice(F.sort_array(array, asc=False), 1, n_weeks))
+            for name, array in newest.items()
+        }
+    )
+    sold = F.filter("recent", lambda entry: entry[WEEK] >= F.col("weeks")[0])
+    return cut.withColumns({"sold": sold, "n_weeks": F.size("weeks")})
+
+
 def label_total(n_weeks: Column) -> Column:
     """For a history: how many of its first ``n_weeks`` weeks were followed by a sale."""
     return F.size(F.array_intersect(f"sold.{WEEK}", F.slice("weeks", 2, n_weeks))).cast("long")
@@ -65,9 +81,9 @@ def label_total(n_weeks: Column) -> Column:
 def cells(histories: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per history and trading week of its store, with the ``derived`` columns.
 
-    Derived columns are made by :func:`lags`, :func:`rolling_means`, :func:`trailing_sum`,
-    :func:`trailing_values` and :func:`next_value`. ``week_no`` counts the store's weeks from 0.
-    Columns that were joined to the histories are kept.
+    Derived columns are made by :func:`lags`, :func:`rolling_means`, :func:`trailing_sum` and
+    :func:`next_value`. ``week_no`` counts the store's weeks from 0. Columns that were joined to the
+    histories are kept.
     """
     _, *measures = histories.schema["sold"].dataType.elementType.fields
     nothing = [F.lit(EMPTY_WEEK.get(m.name)).cast(m.dataType).alias(m.name) for m in measures]
@@ -109,11 +125,6 @@ def next_value(measure: str) -> Column:
     return F.expr(f"get(_{measure}, week_no + 1)")
 
 
-def trailing_values(measure: str, weeks: int) -> Column:
-    """An array of the measure in this and the previous weeks, newest first, padded with 0."""
-    return F.expr(f"array({', '.join(_weeks_ago(measure, back) for back in range(weeks))})")
-
-
 def trailing_sum(measure: str, weeks: int) -> Column:
     """The sum of the measure over this and up to ``weeks - 1`` previous weeks."""
     return F.expr(" + ".join(_weeks_ago(measure, back) for back in range(weeks)))

@@ -7,8 +7,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SERIES_KEY, WEEK
+from shelfcast.columns import LABEL, SERIES_KEY, STORE, WEEK
 from shelfcast.functions.windows import whole_partition
+from shelfcast.operators.grid import is_last_week
 
 TRAIN = "train"
 TEST = "test"
@@ -59,6 +60,18 @@ def grid_split(test_ratio: float) -> Column:
     return _split(F.col("week_no"), train_weeks(test_ratio))
 
 
+def date_ranges(cells: DataFrame, test_ratio: float) -> DataFrame:
+    """Per store and split of the labelled grid cells: their weeks, number and positives."""
+    labelled = cells.where(~is_last_week())
+    return labelled.groupBy(STORE, grid_split(test_ratio).alias("split")).agg(
+        F.min(WEEK).alias("first_week"),
+        F.max(WEEK).alias("last_week"),
+        F.expr("bigint(max(week_no) - min(week_no) + 1) AS n_weeks"),
+        F.count("*").alias("n_rows"),
+        F.sum(LABEL).alias("n_positive"),
+    )
+
+
 def row_fold(position: Column, n_rows: Column, n_folds: int = N_FOLDS) -> Column:
     """The fold that validates on the row at ``position`` (from 0); null for the earliest rows.
 

@@ -55,15 +55,12 @@ def binary_metrics(
     return metrics.binary_scores(metrics.outcome_counts(test, [STORE]))
 
 
-def baseline_cross_validation(
-    spark: SparkSession, source: Source, test_ratio: float = LONG_HOLDOUT, n_folds: int = N_FOLDS
-) -> DataFrame:
-    """The accuracy of 'next week repeats this week' on the folds that models are tuned on."""
-    train = _persistence_forecasts(spark, source).where(splits.grid_split(test_ratio) == TRAIN)
-    right = F.count_if(F.col("prediction") == F.col(LABEL))
+def persistence_by_fold(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """Each expanding fold of the training cells: its weeks, its sizes and the naive accuracy."""
+    right = F.count_if(F.col("ordered") == F.col(LABEL))
     weeks = checkpoint(train.groupBy(WEEK).agg(F.count("*").alias("n_rows"), right.alias("n_right")))
     validates = F.col("fold_role") == VALIDATE
-    scores = (
+    return (
         splits.in_folds(weeks, splits.week_folds(weeks, n_folds))
         .groupBy("fold", "first_week", "last_week")
         .agg(
@@ -72,6 +69,14 @@ def baseline_cross_validation(
             (sum_where(validates, "n_right") / sum_where(validates, "n_rows")).alias("accuracy"),
         )
     )
+
+
+def baseline_cross_validation(
+    spark: SparkSession, source: Source, test_ratio: float = LONG_HOLDOUT, n_folds: int = N_FOLDS
+) -> DataFrame:
+    """The accuracy of 'next week repeats this week' on the folds that models are tuned on."""
+    train = _persistence_forecasts(spark, source).where(splits.grid_split(test_ratio) == TRAIN)
+    scores = persistence_by_fold(train, n_folds)
     return scores.withColumn("mean_accuracy", scores.agg(F.avg("accuracy")).scalar())
 
 
@@ -107,10 +112,8 @@ def roc_points(spark: SparkSession, source: Source) -> DataFrame:
 
 def roc_auc(spark: SparkSession, source: Source) -> DataFrame:
     """How well the last twelve weeks' units rank next week's sales, per store and for the chain."""
-    by_store = checkpoint(metrics.score_counts(_volume_forecasts(spark, source), [STORE]))
-    pooled = by_store.groupBy("score").agg(
-        *(F.sum(name).alias(name) for name in ("n_positive", "n_negative"))
-    )
+    by_store = metrics.score_counts(_volume_forecasts(spark, source), [STORE])
+    pooled = metrics.pool_counts(by_store)
     return (
         metrics.roc_area(by_store, [STORE])
         .withColumnRenamed("roc_auc", "store_auc")

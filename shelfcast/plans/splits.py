@@ -46,13 +46,7 @@ def split_date_ranges(
 ) -> DataFrame:
     """The size, date range and label balance of each store's train and test sets."""
     cells = grid.labelled_cells(grid.order_histories(Tables.of(spark, source).sales))
-    return cells.groupBy(STORE, splits.grid_split(test_ratio).alias("split")).agg(
-        F.min(WEEK).alias("first_week"),
-        F.max(WEEK).alias("last_week"),
-        F.expr("bigint(max(week_no) - min(week_no) + 1) AS n_weeks"),
-        F.count("*").alias("n_rows"),
-        F.sum(LABEL).alias("n_positive"),
-    )
+    return splits.date_ranges(cells, test_ratio)
 
 
 def _train_calendars(sales: DataFrame, test_ratio: float) -> DataFrame:

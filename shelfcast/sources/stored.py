@@ -68,7 +68,7 @@ class StoredTable:
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a micro-batch is already in the table, so that a replay of it can be skipped."""
-        return batch_id <= self._manifest.last_batch
+        return self.exists() and batch_id <= self._manifest.last_batch
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows; ``build`` runs only if no earlier run has finished this table."""
