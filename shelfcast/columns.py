@@ -41,7 +41,7 @@ SKY_PHRASES = {
     "cloudy_days": ("Cloudy", "Mostly Cloudy", "Partly Cloudy"),
     "sunny_days": ("Sunny", "Mostly Sunny"),
 }
-WEATHER_FEATURES = ["max_temp_max", "max_temp_avg", "min_temp_min", "min_temp_avg", *SKY_PHRASES]
+WEATHER_COLUMNS = ["max_temp_max", "max_temp_avg", "min_temp_min", "min_temp_avg", *SKY_PHRASES]
 WEATHER_READINGS = ["phrase", "max_temp", "min_temp", "precip_in"]
 
 OIL = "dcoilwtico"
@@ -82,7 +82,7 @@ PANEL_COLUMNS = [
     *(rolling_name(column, weeks) for column in DEMAND for weeks in ROLLING_WEEKS),
     "week_number",
     *(wave_name(wave, frequency) for frequency in WAVE_FREQUENCIES for wave in ("sin", "cos")),
-    *WEATHER_FEATURES,
+    *WEATHER_COLUMNS,
     PANEL_LABEL,
 ]
 MODEL_INPUTS = [name for name in PANEL_COLUMNS if name not in (WEEK, ITEM, "family", PANEL_LABEL)]

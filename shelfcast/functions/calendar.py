@@ -12,11 +12,23 @@ WEEKS_PER_YEAR = 52
 ISO_WEEKS = range(1, 54)
 WAVE_DECIMALS = 12
 
+# 1970-01-05, in days since the epoch.
+_FIRST_MONDAY = 4
+
 
 def week_start(date: str = "date") -> Column:
-    """The Monday on or before a date."""
-    # Day 4 of the epoch was a Monday. Plain arithmetic is much cheaper per row than trunc().
-    return F.expr(f"date_sub(`{date}`, pmod(unix_date(`{date}`) - 4, 7))").alias(WEEK)
+    """The Monday on or before a date. Plain arithmetic is much cheaper per row than ``trunc``."""
+    return F.expr(f"date_sub(`{date}`, pmod(unix_date(`{date}`) - {_FIRST_MONDAY}, 7)) AS {WEEK}")
+
+
+def week_index(date: str) -> str:
+    """SQL for the number of a date's week, counted from the first Monday of the epoch."""
+    return f"int(floor((unix_date(`{date}`) - {_FIRST_MONDAY}) / 7))"
+
+
+def monday_of_index(index: str) -> str:
+    """SQL for the first day of the week with that :func:`week_index`."""
+    return f"date_from_unix_date(({index}) * 7 + {_FIRST_MONDAY})"
 
 
 def seasonal_terms(

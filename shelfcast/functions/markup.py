@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 MAX_SELF_NESTING = 16
 
 _NAME_ENDS = r"(?=[\s/>])"
-_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\z)"""
+_TAG_REST = r"""(?:[^>=]+|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\z)"""
 _ATTRIBUTE = r"""[^\s=>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _UP_TO_CLASSES = rf"(?:[\s/]*+(?!class[\s=]){_ATTRIBUTE})*+[\s/]*+class\s*+=\s*+"
 _VOID_TAGS = "br|hr|img|input|link|meta"
-_HIDDEN = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_ENDS}.*?(?:</\1\s*>|\z))"
+_COMMENT = "!--(?:[^-]+|-(?!->))*+(?:-->)?"
+_SCRIPT = rf"(script|style){_NAME_ENDS}(?:[^<]+|<(?!/\1{_NAME_ENDS}))*+(?:<[^>]*>)?"
 _ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
 
 
@@ -35,7 +36,7 @@ def _start_tag(name: str, classes: tuple[str, ...] = ()) -> str:
 def _up_to_end_tag(name: str, depth: int = MAX_SELF_NESTING) -> str:
     """An element's content, stepping over nested elements of the same name."""
     nested = f"|{_whole_element(name, depth - 1)}" if depth else ""
-    return f"(?:[^<]++{nested}|<(?!/(?:{name}){_NAME_ENDS}))*+"
+    return f"(?:[^<]+{nested}|<(?!/(?:{name}){_NAME_ENDS}))*+"
 
 
 def _whole_element(name: str, depth: int = MAX_SELF_NESTING) -> str:
@@ -44,17 +45,17 @@ def _whole_element(name: str, depth: int = MAX_SELF_NESTING) -> str:
 
 def _up_to_sibling(closers: str, container: str) -> str:
     """The content of an element whose end tag is optional, stepping over nested containers."""
-    return f"(?:[^<]++|{_whole_element(container)}|<(?!/?(?:{closers}|{container}){_NAME_ENDS}))*+"
+    return f"(?:[^<]+|{_whole_element(container)}|<(?!/?(?:{closers}|{container}){_NAME_ENDS}))*+"
 
 
 def _by_class(token: str) -> str:
     element = _start_tag(r"([a-z][^\s/>]*+)", (token,)) + "(" + _up_to_end_tag(r"\1") + ")"
-    return f"(?i)<(?:{_start_tag(_VOID_TAGS, (token,))}|{element})"
+    return f"(?i)<(?!/)(?:{_start_tag(_VOID_TAGS, (token,))}|{element})"
 
 
 def visible(html: Column) -> Column:
     """The page without its comments, scripts and style sheets."""
-    return F.regexp_replace(html, _HIDDEN, "")
+    return F.regexp_replace(html, f"(?i)<(?:{_COMMENT}|{_SCRIPT})", "")
 
 
 def list_items(html: Column, classes: tuple[str, ...]) -> Column:

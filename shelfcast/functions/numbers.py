@@ -11,9 +11,9 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def share(part: Column, whole: Column) -> Column:
-    """``part / whole``, and 0 where ``whole`` is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+def rounded(value: Column, decimals: int) -> Column:
+    """Half away from zero, like ``round``, but without a decimal conversion for every row."""
+    return F.signum(value) * F.floor(F.abs(value) * 10**decimals + 0.5) / 10**decimals + 0.0
 
 
 def sum_where(condition: Column, value: str) -> Column:

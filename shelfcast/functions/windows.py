@@ -1,52 +1,59 @@
 """Lags, trailing means and gap filling over an ordered window."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.columns import lag_name, rolling_name
 
 
-def whole_partition(window: WindowSpec) -> WindowSpec:
-    """All rows of the partition, in the window's order, so that both share one sort."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
-def up_to_here(window: WindowSpec) -> WindowSpec:
-    """The rows from the start of the partition to the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def lags_over(window: WindowSpec, columns: Sequence[str], steps: Sequence[int]) -> dict[str, Column]:
-    """Each column so many rows back; 0 where that row is absent or null."""
-    zero = F.lit(0)
-    return {
-        lag_name(column, step): F.coalesce(F.lag(column, step).over(window), zero)
-        for column in columns
-        for step in steps
-    }
-
-
-def rolling_means_over(
-    window: WindowSpec, columns: Sequence[str], spans: Sequence[int]
-) -> dict[str, Column]:
-    """The mean of each column over the current row and up to ``span - 1`` before it."""
-    return {
-        rolling_name(column, span): F.avg(column).over(window.rowsBetween(1 - span, 0))
-        for column in columns
-        for span in spans
-    }
-
-
-def nearest_known(column: str, window: WindowSpec, lends_back: Column | None = None) -> Column:
-    """The latest value up to this row, or else the first after it.
-
-    Only leading gaps have nothing before them, and for those the first later value is the first of
-    the partition, so no second sort is needed. ``lends_back`` limits which rows may fill them.
-    """
-    lent = F.col(column) if lends_back is None else F.when(lends_back, F.col(column))
-    return F.coalesce(
-        F.last(column, ignorenulls=True).over(up_to_here(window)),
-        F.first(lent, ignorenulls=True).over(whole_partition(window)),
-    )
+@dataclass(frozen=True)
+class Timeline:
+    """The rows that share their ``keys``, in ``order``. All its expressions share one sort."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    def _over(self, frame: str = "") -> str:
+        keys, order = (", ".join(f"`{name}`" for name in part) for part in (self.keys, self.order))
+        return f"OVER (PARTITION BY {keys} ORDER BY {order} {frame})"
+
+    def _over_all(self) -> str:
+        return self._over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+
+    def position(self) -> Column:
+        """The number of rows before this one."""
+        return F.expr(f"row_number() {self._over()} - 1")
+
+    def length(self) -> Column:
+        """The number of rows on the timeline."""
+        return F.expr(f"count(*) {self._over_all()}")
+
+    def lags(self, columns: Sequence[str], steps: Sequence[int]) -> dict[str, Column]:
+        """Each column so many rows back; 0 where that row is absent or null."""
+        return {
+            lag_name(column, step): F.expr(f"coalesce(lag(`{column}`, {step}) {self._over()}, 0)")
+            for column in columns
+            for step in steps
+        }
+
+    def rolling_means(self, columns: Sequence[str], spans: Sequence[int]) -> dict[str, Column]:
+        """The mean of each column over the current row and up to ``span - 1`` before it."""
+        return {
+            rolling_name(name, n): F.expr(f"avg(`{name}`) {self._over(f'ROWS {n - 1} PRECEDING')}")
+            for name in columns
+            for n in spans
+        }
+
+    def nearest_known(self, column: str, lends_back: str = "true") -> Column:
+        """The latest value up to this row, or else the first after it.
+
+        Only leading gaps have nothing before them, and for those the first later value is the
+        first of all, so no second sort is needed. The condition ``lends_back`` limits which rows
+        may fill them.
+        """
+        latest = f"last(`{column}`) IGNORE NULLS {self._over('ROWS UNBOUNDED PRECEDING')}"
+        first = f"first(if({lends_back}, `{column}`, NULL)) IGNORE NULLS {self._over_all()}"
+        return F.expr(f"coalesce({latest}, {first})")

@@ -5,30 +5,31 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import grid, metrics, panel
+from shelfcast.operators import grid, metrics
+from shelfcast.operators.panel import Panel
 from shelfcast.operators.splits import TEST, TRAIN, grid_split
 from shelfcast.runtime import checkpoint, small_table
 from shelfcast.sources.tables import Source, Tables
 
 
 class Holdout(NamedTuple):
-    """The labelled feature cells, cut in time."""
+    """The labelled cells of a panel, cut in time."""
 
-    train: DataFrame
-    test: DataFrame
+    train: Panel
+    test: Panel
 
 
-def stored_cells(spark: SparkSession, source: Source) -> DataFrame:
-    """All feature cells, built once from the raw tables, because modelling reads them often."""
-    return checkpoint(panel.feature_cells(Tables.of(spark, source)))
-
-
-def hold_out(cells: DataFrame, test_ratio: float) -> Holdout:
+def hold_out(panel: Panel, test_ratio: float) -> Holdout:
     """Set the latest labelled weeks of every series aside for testing."""
-    labelled = cells.where(~grid.is_last_week())
+    labelled = panel.where(~grid.is_last_week())
     return Holdout(*(labelled.where(grid_split(test_ratio) == split) for split in (TRAIN, TEST)))
 
 
+def build_holdout(spark: SparkSession, source: Source, test_ratio: float) -> Holdout:
+    """Build the panel from the raw tables, and cut it in time."""
+    return hold_out(Panel.build(Tables.of(spark, source)), test_ratio)
+
+
 def input_list(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
     """The names of a model's inputs, each ``feature`` with its ``place`` in the vector."""
     return small_table(spark, list(enumerate(inputs)), "place int, feature string")

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, MODEL_INPUTS
 from shelfcast.models.base import input_sql, input_vector, number_sql
+from shelfcast.operators.joins import union_all
+from shelfcast.operators.panel import Panel
+
+# Labelled rows: a compact panel, or any table with a column for each input. In a table that has
+# the column n_rows, each row stands for that many.
+Cells = Panel | DataFrame
 
 N_FEATURES = 25
 N_NEIGHBOUR_FEATURES = 20
@@ -19,21 +25,35 @@ _F_VALUE = """
          ELSE try_divide(min(n) / sum(n) * max(n) * pow(max(mean) - min(mean), 2),
                          sum(n * variance) / (sum(n) - 2)) END"""
 
-
-def _moments(rows: DataFrame, inputs: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One pass in long form. Hundreds of aggregates side by side would not be compiled."""
-    values = rows.select(*by, F.posexplode(input_vector(inputs)).alias("place", "x"))
-    return values.groupBy(*by, "place").agg(
-        F.count("*").alias("n"),
-        F.avg("x").alias("mean"),
-        F.var_pop("x").alias("variance"),
-        F.min("x").alias("low"),
-        F.max("x").alias("high"),
-    )
+# The count, mean and variance of x, where a row is one cell or stands for n_rows of them. The
+# weighted variance is put together from covariances, which Spark sums without loss of precision.
+_PLAIN = {"n": "count(*)", "mean": "avg(x)", "variance": "var_pop(x)"}
+_WEIGHTED = {
+    "n": "sum(n_rows)",
+    "mean": "sum(n_rows * x) / sum(n_rows)",
+    "variance": """(covar_pop(n_rows * x, x) - covar_pop(n_rows, x) * sum(n_rows * x) / sum(n_rows))
+                   / avg(n_rows)""",
+}
+
+
+def _moments(train: Cells, inputs: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Moments per ``by`` and ``place``. Hundreds of aggregates side by side would be slower."""
+    parts = []
+    for rows, names in train.by_grain(inputs) if isinstance(train, Panel) else [(train, inputs)]:
+        weight = ["n_rows"] if "n_rows" in rows.columns else []
+        aggregates = (_WEIGHTED if weight else _PLAIN) | {"low": "min(x)", "high": "max(x)"}
+        places = ", ".join(str(inputs.index(name)) for name in names)
+        parts.append(
+            rows.select(*by, *weight, F.posexplode(input_vector(names)).alias("place", "x"))
+            .groupBy(*by, "place")
+            .agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+            .withColumn("place", F.expr(f"array({places})[place]"))
+        )
+    return union_all(parts)
 
 
 def rank_inputs(
-    train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS, by: Sequence[str] = ()
+    train: Cells, inputs: Sequence[str] = MODEL_INPUTS, by: Sequence[str] = ()
 ) -> DataFrame:
     """Rank the inputs of each ``by`` group by their ANOVA F, as ``f_value`` and ``f_rank``.
 
@@ -53,7 +73,7 @@ def rank_inputs(
     )
 
 
-def f_values(train: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> dict[str, float | None]:
+def f_values(train: Cells, inputs: Sequence[str] = MODEL_INPUTS) -> dict[str, float | None]:
     """The F of every input over all of ``train``, in the order of their ranks."""
     ranked = sorted(rank_inputs(train, inputs).select("f_rank", "place", "f_value").collect())
     return {inputs[row.place]: row.f_value for row in ranked} or dict.fromkeys(reversed(inputs))
@@ -64,7 +84,7 @@ def strongest(ranking: Iterable[str], count: int, inputs: Sequence[str]) -> list
     return sorted(list(ranking)[:count], key=inputs.index)
 
 
-def select_inputs(train: DataFrame, count: int, inputs: Sequence[str] = MODEL_INPUTS) -> list[str]:
+def select_inputs(train: Cells, count: int, inputs: Sequence[str] = MODEL_INPUTS) -> list[str]:
     """The ``count`` inputs with the largest F on ``train``, in the order of ``inputs``."""
     return strongest(f_values(train, inputs), count, inputs)
 
@@ -76,7 +96,7 @@ class Scaler:
     moments: dict[str, tuple[float, float]]
 
     @classmethod
-    def fit(cls, train: DataFrame, inputs: Sequence[str]) -> "Scaler":
+    def fit(cls, train: Cells, inputs: Sequence[str]) -> "Scaler":
         """Measure the inputs. A constant one gets the deviation 1, so it is only shifted."""
         moments = dict.fromkeys(inputs, (0.0, 1.0))
         for row in _moments(train, inputs, []).collect():

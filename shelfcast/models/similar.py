@@ -16,16 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL_KEY, SERIES_KEY
+from shelfcast.models.arrays import to_matrix
 from shelfcast.operators.ordering import top_per_key
 from shelfcast.runtime import task_count
 
 NEIGHBOUR_KEY = ["neighbour_store", "neighbour_item", "neighbour_week"]
 CANDIDATES_EACH_SIDE = 2048
 ROWS_FOR_ONE_CURVE = 1_000_000
+MAX_CURVES = 8
 
 # A curve places a value by its logarithm, on 32 levels that reach to about two thousand units.
 _LEVEL_BITS = 5
+_CURVE_BITS = 60
 _LEVELS_PER_LOG = 4
+_CURVE_SHIFT = 2.7
 _BATCHES_AT_ONCE = 32
 _FOUND = """store_nbr long, item_nbr long, neighbour_store long, neighbour_item long,
             neighbour_week date, distance double"""
@@ -35,27 +39,27 @@ def approximate_neighbours(cells: DataFrame, values: Sequence[str], k: int) -> D
     """For each cell marked ``is_query``, ``k`` of the other cells that lie near it.
 
     ``distance`` is the true Manhattan distance over the ``values`` columns, and ``neighbour_rank``
-    counts from 1. ``cells`` is read several times, so it should be stored.
+    counts from 1. ``cells`` is read several times, so it should be cheap to make.
     """
     n_curves = 1 + math.ceil(math.log10(max(cells.count() / ROWS_FOR_ONE_CURVE, 1)))
-    cells = cells.select(*CELL_KEY, "is_query", *values)
+    columns = [*CELL_KEY, "is_query", F.array(*values).alias("vector")]
     # Every task also gets k spare candidates, so that no query can come up short.
-    spare = cells.where("NOT is_query").limit(k).toArrow()
+    spare = cells.where("NOT is_query").select(*columns).limit(k).toArrow()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretch in batched(batches, _BATCHES_AT_ONCE):
             rows = pa.Table.from_batches(stretch)
             rows = pa.concat_tables([rows, spare.cast(rows.schema)])
-            yield from _search_stretch(rows, values, k).to_batches()
+            yield from _search_stretch(rows, len(values), k).to_batches()
 
-    places = F.array(*(_place_on_curve(values, curve) for curve in range(n_curves)))
     # Equal vectors stay together, and among them the queries are mixed evenly with the candidates.
-    order = ["curve", "place", F.xxhash64(*values), F.xxhash64(*CELL_KEY)]
+    ties = F.shiftleft(F.xxhash64(*values), 32).bitwiseXOR(F.hash(*CELL_KEY).bitwiseAND(2**31 - 1))
     found = (
-        cells.select("*", F.posexplode(places).alias("curve", "place"))
-        .repartitionByRange(task_count(cells.sparkSession), *order)
-        .sortWithinPartitions(*order)
-        .select(*cells.columns)
+        cells.withColumn("curve", F.explode(F.lit(list(range(min(n_curves, MAX_CURVES))))))
+        .select(*columns, _place_on_curve(values).alias("place"), ties.alias("ties"))
+        .repartitionByRange(task_count(cells.sparkSession), "place", "ties")
+        .sortWithinPartitions("place", "ties")
+        .drop("place", "ties")
         .mapInArrow(search, _FOUND)
     )
     nearest_first = [F.col(name) for name in ("distance", *NEIGHBOUR_KEY)]
@@ -64,25 +68,26 @@ def approximate_neighbours(cells: DataFrame, values: Sequence[str], k: int) -> D
     return ranked.select(*SERIES_KEY, "neighbour_rank", *NEIGHBOUR_KEY, "distance")
 
 
-def _place_on_curve(values: Sequence[str], curve: int) -> Column:
-    """The values' levels with their bits interleaved. Each curve shifts and rotates them anew."""
+def _place_on_curve(values: Sequence[str]) -> Column:
+    """The values' levels with their bits interleaved. Each ``curve`` shifts the levels further."""
     width = len(values)
-    bits = min(_LEVEL_BITS, 63 // width)
+    bits = min(_LEVEL_BITS, _CURVE_BITS // width)
     coarse = (level >> (_LEVEL_BITS - bits) for level in range(2**_LEVEL_BITS))
     spread = [sum((level >> bit & 1) << bit * width for bit in range(bits)) for level in coarse]
     table = f"array({', '.join(f'{entry}L' for entry in spread)})"
-    parts = []
-    for turn, name in enumerate(values, start=5 * curve):
-        level = f"{_LEVELS_PER_LOG} * ln(1 + greatest(`{name}`, 0)) + {curve * 2.7 % 8}D"
-        parts.append(f"shiftleft({table}[int(least({level}, {len(spread) - 1}))], {turn % width})")
+    parts = [f"shiftleft(bigint(curve), {_CURVE_BITS})"]
+    for turn, name in enumerate(values):
+        level = f"{_LEVELS_PER_LOG} * log1p(abs(`{name}`)) + curve * {_CURVE_SHIFT}D"
+        entry = f"get({table}, try_cast(least({level}, {len(spread) - 1}) AS int))"
+        parts.append(f"shiftleft({entry}, {turn})")
     return F.expr(" | ".join(parts))
 
 
-def _search_stretch(rows: pa.Table, values: Sequence[str], k: int) -> pa.Table:
+def _search_stretch(rows: pa.Table, width: int, k: int) -> pa.Table:
     """Each query's nearest few among the candidates around it in a sorted stretch of rows."""
     is_query = rows["is_query"].to_numpy()
     queries, candidates = np.flatnonzero(is_query), np.flatnonzero(~is_query)
-    vectors = np.array([rows[name].to_numpy() for name in values])
+    vectors = to_matrix(rows["vector"], width).T
     offered = vectors[:, candidates].copy()
     pairs = [np.empty((3, 0))]
     for query, centre in zip(queries, candidates.searchsorted(queries), strict=True):

@@ -6,6 +6,7 @@ Spark job per step, so no task ever holds a whole large store.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,37 +19,73 @@ from shelfcast.models.base import FORECAST_KEY, input_vector, predicted
 from shelfcast.models.logistic import INTERCEPT, LOSS_WEIGHT, sum_losses, to_block
 from shelfcast.models.selection import N_FEATURES, rank_inputs
 from shelfcast.operators.joins import look_up, union_all
-from shelfcast.runtime import checkpoint, task_count
+from shelfcast.operators.panel import Panel
+from shelfcast.runtime import checkpoint, spread_by
 
 SHARD_ROWS = 65_536
 
 _SEARCH = f"{STORE} long, weights array<double>, objective double, trial array<double>, done boolean"
 
 
+@dataclass(frozen=True)
+class StoreModels:
+    """The fitted models: in ``table``, one row per store whose training rows have both labels.
+
+    ``inputs`` are those that any store selected. A row's ``places`` are the positions of its own
+    among them, ``weights`` their coefficients followed by the intercept, and ``objective`` is what
+    those weights reach.
+    """
+
+    inputs: Sequence[str]
+    table: DataFrame
+
+    def forecast(self, panel: Panel) -> DataFrame:
+        """Score each cell by its store's model. Without one, its ``ordered`` is the score."""
+        products = F.zip_with(F.array_append("vector", 1.0), "weights", lambda x, w: x * w)
+        margin = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+        score = F.coalesce(1 / (1 + F.exp(-margin)), F.col("ordered"))
+        scored = _with_own_vector(panel, self.table, self.inputs).withColumn("score", score)
+        return scored.select(
+            *FORECAST_KEY,
+            "score",
+            predicted(F.col("score")).alias("prediction"),
+            F.col("weights").isNotNull().alias("has_model"),
+        )
+
+    def terms(self) -> DataFrame:
+        """One row per store and ``term``, a selected input or the intercept, with its ``weight``."""
+        names = F.array_append(_at_places(F.lit(list(self.inputs))), INTERCEPT)
+        pairs = F.inline(F.arrays_zip(names, "weights")).alias("term", "weight")
+        return self.table.select(STORE, pairs)
+
+
+def _select(train: Panel, n_features: int, offered: Sequence[str]) -> tuple[list[str], DataFrame]:
+    """The inputs that any store selects, and each store's ``places`` among them and ``n_rows``."""
+    ranks = rank_inputs(train, offered, [STORE])
+    chosen = checkpoint(ranks.where((F.col("f_rank") <= n_features) & (F.col("n_labels") == 2)))
+    used = sorted(row.place for row in chosen.select("place").distinct().collect()) or [0]
+    place = f"int(array_position(array({', '.join(map(str, used))}), place)) - 1"
+    selections = chosen.groupBy(STORE).agg(
+        F.expr(f"sort_array(collect_list({place})) AS places"), F.expr("max(n_rows) AS n_rows")
+    )
+    return [offered[position] for position in used], selections
+
+
 def fit_stores(
-    train: DataFrame,
+    train: Panel,
     n_features: int = N_FEATURES,
     loss_weight: float = LOSS_WEIGHT,
-    inputs: Sequence[str] = MODEL_INPUTS,
     shard_rows: int = SHARD_ROWS,
-) -> DataFrame:
-    """One row per store whose rows have both labels, with its own selection and model.
-
-    ``places`` are the positions in ``inputs`` of the store's selected inputs, ``weights`` their
-    coefficients followed by the intercept, and ``objective`` is what those weights reach.
-    """
-    selections = checkpoint(
-        rank_inputs(train, inputs, [STORE])
-        .where((F.col("f_rank") <= n_features) & (F.col("n_labels") == 2))
-        .groupBy(STORE)
-        .agg(
-            F.sort_array(F.collect_list("place")).alias("places"),
-            F.ceil(F.max("n_rows") / shard_rows).alias("n_shards"),
-        )
+) -> StoreModels:
+    """Let each store select its own inputs and fit its own model. No store affects another."""
+    inputs, selections = _select(train, n_features, MODEL_INPUTS)
+    rows = (
+        _with_own_vector(train, selections, inputs)
+        .where("places IS NOT NULL")
+        .withColumn("n_shards", F.ceil(F.col("n_rows") / shard_rows))
+        .withColumn("shard", F.pmod(F.xxhash64(*CELL_KEY), "n_shards"))
+        .select(STORE, "n_shards", "shard", LABEL, "vector")
     )
-    shard = F.pmod(F.xxhash64(*CELL_KEY), "n_shards").alias("shard")
-    rows = _with_own_vector(train, selections, inputs).where("places IS NOT NULL")
-    rows = rows.select(STORE, "n_shards", shard, LABEL, "vector")
 
     def solve_first_shard(first: pa.Table) -> pa.Table:
         block, n_shards = to_block(first), first["n_shards"][0].as_py()
@@ -59,11 +96,12 @@ def fit_stores(
         whole = search._replace(done=True) if n_shards == 1 else newton.Search.start(search.weights)
         return _search_row(first, whole)
 
-    first_shards = rows.where("shard = 0").repartition(task_count(train.sparkSession), STORE)
+    first_shards = spread_by(rows.where("shard = 0"), [STORE])
     searches = checkpoint(first_shards.groupBy(STORE).applyInArrow(solve_first_shard, _SEARCH))
     if not searches.where("NOT done").isEmpty():
         searches = _refine(searches, rows.where("n_shards > 1"), loss_weight)
-    return selections.join(searches, STORE).select(STORE, "places", "weights", "objective")
+    fitted = selections.join(searches, STORE).select(STORE, "places", "weights", "objective")
+    return StoreModels(inputs, fitted)
 
 
 def _refine(searches: DataFrame, rows: DataFrame, loss_weight: float) -> DataFrame:
@@ -74,9 +112,10 @@ def _refine(searches: DataFrame, rows: DataFrame, loss_weight: float) -> DataFra
 
     def step(state: pa.Table, sums: pa.Table) -> pa.Table:
         search = newton.Search(*(np.array(state[name][0].as_py()) for name in newton.Search._fields))
-        return _search_row(state, newton.advance(search, sums.sort_by("pos")["sum"].to_numpy()))
+        weighted = loss_weight * sums.sort_by("pos")["sum"].to_numpy()
+        return _search_row(state, newton.advance(search, weighted))
 
-    shards = rows.repartition(task_count(rows.sparkSession), STORE, "shard").groupBy(STORE, "shard")
+    shards = spread_by(rows, [STORE, "shard"]).groupBy(STORE, "shard")
     blocks = checkpoint(shards.applyInArrow(pack, f"{STORE} long, block binary"))
     finished = []
     for _ in range(newton.MAX_STEPS):
@@ -91,35 +130,13 @@ def _refine(searches: DataFrame, rows: DataFrame, loss_weight: float) -> DataFra
     return union_all([*finished, searches])
 
 
-def forecast_stores(
-    models: DataFrame, rows: DataFrame, inputs: Sequence[str] = MODEL_INPUTS
-) -> DataFrame:
-    """Score each row by its store's model. Without one, this week's ``ordered`` is the score."""
-    products = F.zip_with(F.array_append("vector", 1.0), "weights", lambda x, weight: x * weight)
-    margin = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    score = F.coalesce(1 / (1 + F.exp(-margin)), F.col("ordered"))
-    scored = _with_own_vector(rows, models, inputs).withColumn("score", score)
-    return scored.select(
-        *FORECAST_KEY,
-        "score",
-        predicted(F.col("score")).alias("prediction"),
-        F.col("weights").isNotNull().alias("has_model"),
-    )
-
-
-def store_weights(models: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """One row per store and ``term``, a selected input or the intercept, with its ``weight``."""
-    terms = F.array_append(_at_places(F.lit(list(inputs))), INTERCEPT)
-    return models.select(STORE, F.inline(F.arrays_zip(terms, "weights")).alias("term", "weight"))
-
-
 def _at_places(array: Column) -> Column:
     return F.transform("places", lambda place: array[place])
 
 
-def _with_own_vector(rows: DataFrame, selections: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """Add the row of ``selections`` for the store, and the ``vector`` of the inputs it names."""
-    vectors = rows.select(*FORECAST_KEY, "ordered", input_vector(inputs))
+def _with_own_vector(panel: Panel, selections: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The cells with their store's row of ``selections``, and the ``vector`` that it names."""
+    vectors = panel.cells(["ordered", *inputs]).select(*FORECAST_KEY, "ordered", input_vector(inputs))
     return look_up(vectors, selections, [STORE]).withColumn("vector", _at_places(F.col("vector")))
 
 

@@ -11,14 +11,14 @@ from functools import partial
 from statistics import fmean
 from threading import Lock
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, MODEL_INPUTS
-from shelfcast.models.base import FORECAST_KEY, Learner, Model, predicted
+from shelfcast.models.base import Learner, Model, predicted
 from shelfcast.models.selection import f_values, select_inputs, strongest
+from shelfcast.operators.panel import Panel
 from shelfcast.operators.splits import Fold
-from shelfcast.runtime import checkpoint, concurrently, small_table
+from shelfcast.runtime import concurrently, small_table
 from shelfcast.sources.stored import StoredTable
 
 _LEDGER_SCHEMA = "candidate string, fold string, accuracy double"
@@ -35,11 +35,12 @@ class Candidate:
     n_features: int | None = None
     inputs: tuple[str, ...] = tuple(MODEL_INPUTS)
 
-    def fit(self, train: DataFrame) -> Model:
+    def fit(self, train: Panel) -> Model:
         """Select the inputs on ``train`` and fit the learner to them."""
-        if self.n_features is None:
-            return self.learner.fit(train, self.inputs)
-        return self.learner.fit(train, select_inputs(train, self.n_features, self.inputs))
+        inputs = self.inputs
+        if self.n_features is not None:
+            inputs = select_inputs(train, self.n_features, inputs)
+        return self.learner.fit(train.cells(inputs), inputs)
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def best_of(outcomes: Sequence[Outcome]) -> Outcome:
 
 
 def cross_validate(
-    train: DataFrame,
+    train: Panel,
     folds: Sequence[Fold],
     candidates: Sequence[Candidate],
     ledger: StoredTable | None = None,
@@ -69,12 +70,11 @@ def cross_validate(
     """Fit every candidate on each fold's training rows and score it on its validation rows.
 
     Candidates whose learners can share work are fitted once. Each accuracy is added to ``ledger``
-    as soon as it is known, and those already in it are not computed again. ``train`` is read many
-    times, so it should be stored.
+    as soon as it is known, and those already in it are not computed again.
     """
     if not folds:
         raise ValueError("The training rows span too few weeks to cut validation folds")
-    spark = train.sparkSession
+    spark = train.spark
     recorded = ledger.read().collect() if ledger and ledger.exists() else []
     known = {(row.candidate, row.fold): row.accuracy for row in recorded}
     ledger_lock = Lock()
@@ -82,8 +82,8 @@ def cross_validate(
     def entry(candidate: Candidate, fold: Fold) -> tuple[str, str]:
         return repr(candidate), " ".join(map(str, astuple(fold)))
 
-    def evaluate(rows: DataFrame, fold: Fold, inputs: Sequence[str], group: list[Candidate]) -> None:
-        accuracies = _accuracies(rows, fold, inputs, [member.learner for member in group])
+    def evaluate(fold: Fold, inputs: Sequence[str], group: list[Candidate]) -> None:
+        accuracies = _accuracies(train, fold, inputs, [member.learner for member in group])
         found = {entry(member, fold): a for member, a in zip(group, accuracies, strict=True)}
         with ledger_lock:
             known.update(found)
@@ -93,11 +93,7 @@ def cross_validate(
 
     def prepare(fold: Fold) -> list[partial]:
         groups = _share_work(train, fold, [c for c in candidates if entry(c, fold) not in known])
-        if not groups:
-            return []
-        needed = dict.fromkeys([*FORECAST_KEY, *(name for inputs, _ in groups for name in inputs)])
-        rows = checkpoint(train.where(fold.trains() | fold.validates()).selectExpr(*needed))
-        return [partial(evaluate, rows, fold, inputs, group) for inputs, group in groups]
+        return [partial(evaluate, fold, inputs, group) for inputs, group in groups]
 
     per_fold = concurrently(spark, [partial(prepare, fold) for fold in reversed(folds)])
     concurrently(spark, [fit for fits in per_fold for fit in fits])
@@ -105,7 +101,7 @@ def cross_validate(
 
 
 def _share_work(
-    train: DataFrame, fold: Fold, candidates: Sequence[Candidate]
+    train: Panel, fold: Fold, candidates: Sequence[Candidate]
 ) -> list[tuple[Sequence[str], list[Candidate]]]:
     """Groups of candidates that one fit can serve, each with the inputs selected on the fold."""
     offered = {c.inputs for c in candidates if c.n_features is not None}
@@ -120,8 +116,9 @@ def _share_work(
 
 
 def _accuracies(
-    rows: DataFrame, fold: Fold, inputs: Sequence[str], learners: Sequence[Learner]
+    panel: Panel, fold: Fold, inputs: Sequence[str], learners: Sequence[Learner]
 ) -> list[float]:
+    rows = panel.cells(inputs)
     train, validation = rows.where(fold.trains()), rows.where(fold.validates())
     scored = learners[0].score_together(learners, train, validation, inputs)
     right = (predicted(F.col("score")) == F.col(LABEL)).cast("int")

@@ -10,6 +10,7 @@ from shelfcast.operators.holidays import with_holiday_copies
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.tables import Tables
 
+DAILY_SOURCES = ("sales", "holidays", "oil", "items", "transactions", "stores")
 HOLIDAY_TEXT = ["holiday_type", "locale", "locale_name", "description"]
 DAILY_COLUMNS = [
     *SCHEMAS["daily_sales"],
@@ -50,6 +51,7 @@ def _with_day_context(rows: DataFrame, tables: Tables) -> DataFrame:
 
 def daily_table(tables: Tables) -> DataFrame:
     """Every sale with its holidays, oil price, item, store traffic and place; null if unknown."""
+    tables.open(*DAILY_SOURCES)
     with_items = tables.sales.join(tables.items, ITEM, "left")
     return _with_day_context(with_items, tables).select(*DAILY_COLUMNS)
 
@@ -83,6 +85,7 @@ def with_defaults(daily: DataFrame) -> DataFrame:
 
 def integrity_counts(tables: Tables) -> DataFrame:
     """Per store, the sales rows that are repeated, restated, unmatched, empty or returns."""
+    tables.open(*DAILY_SOURCES)
     keys = tables.sales.groupBy(*SALE_KEY).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("id").alias("n_ids"),

@@ -25,17 +25,25 @@ from shelfcast.columns import (
     lag_name,
     rolling_name,
 )
-from shelfcast.operators.item_weeks import weeks_sold
+from shelfcast.functions.calendar import monday_of_index, week_index
 from shelfcast.operators.joins import look_up
+from shelfcast.operators.store_weeks import trading_weeks
+from shelfcast.runtime import spread_by
 
-# What a week without a sale holds. Any other measure is null there.
-EMPTY_WEEK = {"ordered": 0, "unit_sales": 0.0, "onpromotion": False}
+# What a week without a sale holds, as SQL. Any other measure is null there.
+EMPTY_WEEK = {"ordered": "0", "unit_sales": "0", "onpromotion": "false"}
 
 
 def store_calendars(item_weeks: DataFrame) -> DataFrame:
     """One row per store with ``weeks``, its trading weeks in order."""
     trading = item_weeks.select(*STORE_WEEK).distinct()
-    return trading.groupBy(STORE).agg(F.sort_array(F.collect_list(WEEK)).alias("weeks"))
+    return trading.groupBy(STORE).agg(F.expr(f"sort_array(collect_list({WEEK})) AS weeks"))
+
+
+def _with_calendar(series: DataFrame, item_weeks: DataFrame) -> DataFrame:
+    return look_up(series, store_calendars(item_weeks), [STORE]).selectExpr(
+        "*", f"array_min(sold.{WEEK}) AS first_week", "size(weeks) AS n_weeks"
+    )
 
 
 def item_histories(item_weeks: DataFrame) -> DataFrame:
@@ -44,17 +52,25 @@ def item_histories(item_weeks: DataFrame) -> DataFrame:
     ``sold`` lists those weeks, each with the flag ``ordered`` and every other column of
     ``item_weeks``. ``weeks`` is the store's calendar and ``n_weeks`` its length.
     """
-    measures = [name for name in item_weeks.columns if name not in CELL_KEY]
-    entry = F.struct(WEEK, F.lit(1).alias("ordered"), *measures)
-    series = item_weeks.groupBy(*SERIES_KEY).agg(F.collect_list(entry).alias("sold"))
-    return look_up(series, store_calendars(item_weeks), [STORE]).withColumns(
-        {"first_week": F.array_min(f"sold.{WEEK}"), "n_weeks": F.size("weeks")}
-    )
+    entry = [WEEK, "1 AS ordered", *(name for name in item_weeks.columns if name not in CELL_KEY)]
+    sold = F.expr(f"collect_list(struct({', '.join(entry)})) AS sold")
+    series = spread_by(item_weeks, SERIES_KEY).groupBy(*SERIES_KEY).agg(sold)
+    return _with_calendar(series, item_weeks)
 
 
 def order_histories(sales: DataFrame) -> DataFrame:
-    """Histories that know only in which weeks each item sold."""
-    return item_histories(weeks_sold(sales))
+    """Histories that know only in which weeks each item sold.
+
+    That takes a bit per week, so the sales are shuffled as one word per item and 64 weeks.
+    """
+    week = week_index("date")
+    words = sales.groupBy(*SERIES_KEY, F.expr(f"{week} & ~63 AS first")).agg(
+        F.expr(f"bit_or(shiftleft(1L, {week} & 63)) AS bits")
+    )
+    entries = f"""transform(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1),
+                            bit -> struct({monday_of_index("first + bit")} AS {WEEK}, 1 AS ordered))"""
+    series = words.groupBy(*SERIES_KEY).agg(F.expr(f"flatten(collect_list({entries})) AS sold"))
+    return _with_calendar(series, trading_weeks(sales))
 
 
 def recent_histories(histories: DataFrame, n_weeks: int) -> DataFrame:
@@ -62,14 +78,12 @@ def recent_histories(histories: DataFrame, n_weeks: int) -> DataFrame:
 
     ``recent`` is the item's own last ``n_weeks`` entries, however long ago they were.
     """
-    newest = {"recent": "sold", "weeks": "weeks"}
-    cut = histories.withColumns(
-        {
-            name: F.reverse(F.slice(F.sort_array(array, asc=False), 1, n_weeks))
-            for name, array in newest.items()
-        }
-    )
-    sold = F.filter("recent", lambda entry: entry[WEEK] >= F.col("weeks")[0])
+
+    def newest(array: str) -> Column:
+        return F.reverse(F.slice(F.sort_array(array, asc=False), 1, n_weeks))
+
+    cut = histories.withColumns({"recent": newest("sold"), "weeks": newest("weeks")})
+    sold = F.expr(f"filter(recent, entry -> entry.{WEEK} >= weeks[0])")
     return cut.withColumns({"sold": sold, "n_weeks": F.size("weeks")})
 
 
@@ -78,37 +92,47 @@ def label_total(n_weeks: Column) -> Column:
     return F.size(F.array_intersect(f"sold.{WEEK}", F.slice("weeks", 2, n_weeks))).cast("long")
 
 
-def cells(histories: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
-    """One row per history and trading week of its store, with the ``derived`` columns.
+def densify(histories: DataFrame) -> DataFrame:
+    """Replace ``sold`` by an array ``weekly_<measure>`` per measure, in step with ``weeks``.
 
-    Derived columns are made by :func:`lags`, :func:`rolling_means`, :func:`trailing_sum` and
-    :func:`next_value`. ``week_no`` counts the store's weeks from 0. Columns that were joined to the
-    histories are kept.
+    :func:`cells` does this by itself. Do it beforehand to store histories that are read often.
     """
+    if "sold" not in histories.columns:
+        return histories
     _, *measures = histories.schema["sold"].dataType.elementType.fields
-    nothing = [F.lit(EMPTY_WEEK.get(m.name)).cast(m.dataType).alias(m.name) for m in measures]
-    unsold = F.transform(
-        F.array_except("weeks", f"sold.{WEEK}"), lambda week: F.struct(week.alias(WEEK), *nothing)
+    nothing = ", ".join(
+        f"CAST({EMPTY_WEEK.get(m.name, 'NULL')} AS {m.dataType.simpleString()}) AS {m.name}"
+        for m in measures
+    )
+    unsold = f"transform(array_except(weeks, sold.{WEEK}), week -> struct(week AS {WEEK}, {nothing}))"
+    return (
+        histories.withColumn("sold", F.expr(f"sort_array(concat(sold, {unsold}))"))
+        .selectExpr("*", *(f"sold.{m.name} AS weekly_{m.name}" for m in measures))
+        .drop("sold")
     )
-    kept = [name for name in histories.columns if name not in ("sold", "weeks")]
+
+
+def cells(histories: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per history and trading week of its store, with the ``derived`` columns.
+
+    Derived columns are made by :func:`lags`, :func:`rolling_means` and :func:`trailing_sum`.
+    ``week_no`` counts the store's weeks from 0. ``label`` says whether the item sold in the next
+    of them, and is null in the last. Columns that were joined to the histories are kept.
+    """
+    dense = densify(histories)
+    arrays = [name for name in dense.columns if name.startswith("weekly_")]
+    values = [f"{name}[week_no] AS {name.removeprefix('weekly_')}" for name in arrays]
     return (
-        histories.withColumn("history", F.sort_array(F.concat("sold", unsold)))
-        .selectExpr(*kept, "weeks", *(f"history.{m.name} AS _{m.name}" for m in measures))
-        .select("*", F.posexplode_outer("weeks").alias("week_no", WEEK))
-        .select(
-            *kept,
-            WEEK,
-            "week_no",
-            *(F.expr(f"_{m.name}[week_no] AS {m.name}") for m in measures),
-            *(column.alias(name) for name, column in (derived or {}).items()),
-        )
+        dense.selectExpr("*", f"posexplode_outer(weeks) AS (week_no, {WEEK})")
+        .selectExpr("*", *values, f"get(weekly_ordered, week_no + 1) AS {LABEL}")
+        .withColumns(dict(derived or {}))
+        .drop("weeks", *arrays)
     )
 
 
 def labelled_cells(histories: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
-    """The cells before each store's last week, with ``label``: did it sell the week after?"""
-    with_label = cells(histories, {LABEL: next_value("ordered"), **(derived or {})})
-    return with_label.where(~is_last_week())
+    """The cells before each store's last week."""
+    return cells(histories, derived).where(~is_last_week())
 
 
 def is_last_week() -> Column:
@@ -117,17 +141,16 @@ def is_last_week() -> Column:
 
 
 def _weeks_ago(measure: str, weeks: int) -> str:
-    return f"coalesce(get(_{measure}, week_no - {weeks}), 0)"
+    return f"coalesce(get(weekly_{measure}, week_no - {weeks}), 0)"
 
 
-def next_value(measure: str) -> Column:
-    """The measure in the store's next trading week; null in its last."""
-    return F.expr(f"get(_{measure}, week_no + 1)")
+def _trailing_sum(measure: str, weeks: int) -> str:
+    return " + ".join(_weeks_ago(measure, back) for back in range(weeks))
 
 
 def trailing_sum(measure: str, weeks: int) -> Column:
     """The sum of the measure over this and up to ``weeks - 1`` previous weeks."""
-    return F.expr(" + ".join(_weeks_ago(measure, back) for back in range(weeks)))
+    return F.expr(_trailing_sum(measure, weeks))
 
 
 def lags(measures: Sequence[str] = DEMAND, steps: Sequence[int] = LAG_WEEKS) -> dict[str, Column]:
@@ -144,8 +167,7 @@ def rolling_means(
 ) -> dict[str, Column]:
     """Trailing means that include the current week, over fewer weeks near the start."""
     return {
-        rolling_name(measure, weeks): trailing_sum(measure, weeks)
-        / F.expr(f"least(week_no + 1, {weeks})")
-        for measure in measures
-        for weeks in spans
+        rolling_name(name, n): F.expr(f"({_trailing_sum(name, n)}) / least(week_no + 1, {n})")
+        for name in measures
+        for n in spans
     }

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LOCALE_FLAGS, TYPE_FLAGS
-from shelfcast.functions.numbers import flag
 
 
 def with_holiday_copies(rows: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -27,23 +26,17 @@ def with_holiday_flags(rows: DataFrame, holidays: DataFrame, country: str) -> Da
     A holiday applies if it is Local to the city, Regional to the state or National to the country,
     and only one that applies sets the flag of its type. No row is multiplied.
     """
-    type_bit = F.coalesce(
-        *(F.when(F.col("type") == kind, 1 << bit) for bit, kind in enumerate(TYPE_FLAGS)), F.lit(0)
+    type_bits = " ".join(f"WHEN '{kind}' THEN {1 << bit}" for bit, kind in enumerate(TYPE_FLAGS))
+    types_by_place = (
+        holidays.where(F.col("locale").isin(*LOCALE_FLAGS))
+        .groupBy("date", F.expr("concat(locale, ' ', locale_name) AS place"))
+        .agg(F.expr(f"bit_or(CASE type {type_bits} ELSE 0 END) AS types"))
     )
-    places = {"Local": F.col("city"), "Regional": F.col("state"), "National": F.lit(country)}
-    types = F.lit(0)
-    for locale, name in LOCALE_FLAGS.items():
-        types_by_place = (
-            holidays.where(F.col("locale") == locale)
-            .groupBy("date", F.col("locale_name").alias("_place"))
-            .agg(F.bit_or(type_bit).alias(name))
-        )
-        rows = rows.withColumn("_place", places[locale])
-        rows = rows.join(types_by_place, ["date", "_place"], "left")
-        types = types.bitwiseOR(F.coalesce(name, F.lit(0)))
-    locale_flags = {name: flag(F.col(name).isNotNull()) for name in LOCALE_FLAGS.values()}
-    type_flags = {
-        name: F.getbit(types, F.lit(bit)).cast("int")
-        for bit, name in enumerate(TYPE_FLAGS.values())
-    }
-    return rows.withColumns({**locale_flags, **type_flags}).drop("_place")
+    names = {"Local": F.col("city"), "Regional": F.col("state"), "National": F.lit(country)}
+    for locale, flag in LOCALE_FLAGS.items():
+        placed = rows.withColumn("place", F.concat(F.lit(f"{locale} "), names[locale]))
+        rows = placed.join(types_by_place.toDF("date", "place", flag), ["date", "place"], "left")
+    types = " | ".join(f"coalesce({flag}, 0)" for flag in LOCALE_FLAGS.values())
+    flags = {flag: f"{flag} IS NOT NULL" for flag in LOCALE_FLAGS.values()}
+    flags |= {flag: f"getbit({types}, {bit})" for bit, flag in enumerate(TYPE_FLAGS.values())}
+    return rows.withColumns({flag: F.expr(f"int({sql})") for flag, sql in flags.items()}).drop("place")

@@ -16,11 +16,6 @@ def _any_promotion() -> Column:
     return F.bool_or(F.coalesce("onpromotion", F.lit(False))).alias("onpromotion")
 
 
-def weeks_sold(sales: DataFrame) -> DataFrame:
-    """Just the keys: the weeks in which an item has any row, whatever its units."""
-    return sales.select(*SERIES_KEY, week_start()).distinct()
-
-
 def recorded_units(sales: DataFrame) -> DataFrame:
     """``unit_sales`` summed over the rows as they were recorded, with no regard to holidays."""
     return sales.groupBy(*SERIES_KEY, week_start()).agg(_total("unit_sales", F.lit(1)))

@@ -10,7 +10,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.windows import up_to_here
 from shelfcast.runtime import checkpoint
 
 BLOCK = "_block"
@@ -51,7 +50,7 @@ def with_running_totals(
         .agg(*(F.sum(value).alias(name) for name, value in values.items()))
         .select(*by, BLOCK, *(F.sum(name).over(earlier).alias(f"_{name}") for name in values))
     )
-    within = up_to_here(Window.partitionBy(*by, BLOCK).orderBy(*order))
+    within = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         blocks.withColumns({name: F.sum(value).over(within) for name, value in values.items()})
         .join(carried, [*by, BLOCK], "left")
@@ -60,21 +59,6 @@ def with_running_totals(
     )
 
 
-def with_next(blocks: DataFrame, position: Column, value: Column, name: str) -> DataFrame:
-    """Add the ``value`` of the row with the next greater ``position``; null on the last row."""
-    openings = (
-        blocks.groupBy(BLOCK)
-        .agg(F.min_by(value, position).alias("_opening"))
-        .withColumn("_opening", F.lead("_opening").over(Window.orderBy(BLOCK)))
-    )
-    return (
-        blocks.withColumn(name, F.lead(value).over(Window.partitionBy(BLOCK).orderBy(position)))
-        .join(openings, BLOCK, "left")
-        .withColumn(name, F.coalesce(name, "_opening"))
-        .drop("_opening")
-    )
-
-
 def with_rank(rows: DataFrame, order: Sequence[Column], name: str, by: Sequence[str]) -> DataFrame:
     """Number all rows of each ``by`` group from 1. ``order`` must have no ties."""
     ranked = with_running_totals(in_blocks(rows, order, by), order, {name: F.lit(1)}, by)

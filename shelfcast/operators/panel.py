@@ -1,16 +1,24 @@
 """The feature panel: one row per store, item and trading week, with everything a model sees."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+from typing import Self
 
-from shelfcast.columns import ITEM, LABEL, PANEL_COLUMNS, PANEL_LABEL, STORE, STORE_WEEK
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.columns import CELL_KEY, ITEM, LABEL, STORE, STORE_WEEK
 from shelfcast.functions.calendar import seasonal_terms
-from shelfcast.functions.windows import nearest_known
+from shelfcast.functions.windows import Timeline
 from shelfcast.operators import grid, store_weeks, weather
 from shelfcast.operators.item_weeks import weekly_demand_and_traffic
 from shelfcast.operators.joins import look_up
+from shelfcast.runtime import checkpoint, concurrently
 from shelfcast.sources.tables import Tables
 
 TRAFFIC = ("transactions", "transferred")
+CELL_IDENTITY = [*CELL_KEY, "week_no", "n_weeks", LABEL]
 
 
 def fill_traffic(cells: DataFrame) -> DataFrame:
@@ -20,41 +28,96 @@ def fill_traffic(cells: DataFrame) -> DataFrame:
     sold item before it, or else the nearest after it. A window holds one week of one store, at one
     row per item, so a large store is split between its weeks.
     """
-    items = Window.partitionBy(*STORE_WEEK).orderBy("first_week", ITEM)
-    return cells.withColumns({name: nearest_known(name, items) for name in TRAFFIC})
+    items = Timeline(STORE_WEEK, ["first_week", ITEM])
+    return cells.withColumns({name: items.nearest_known(name) for name in TRAFFIC})
 
 
 def oil_and_holidays(tables: Tables, dedupe_holidays: bool = False) -> DataFrame:
     """One row per store and trading week with its mean oil price and its holiday flags."""
     days = store_weeks.trading_days(tables.sales, tables.holidays, dedupe_holidays)
+    days = store_weeks.with_oil_price(days, tables.oil)
     days = store_weeks.with_store_holidays(days, tables.stores, tables.holidays, tables.country)
-    return store_weeks.roll_up_days(store_weeks.with_oil_price(days, tables.oil))
+    return store_weeks.roll_up_days(days)
 
 
-def store_week_features(tables: Tables, dedupe_holidays: bool = False) -> DataFrame:
-    """One row per store and trading week with its oil, holiday, season and weather features."""
+def _store_week_features(tables: Tables, dedupe_holidays: bool) -> DataFrame:
     weeks = oil_and_holidays(tables, dedupe_holidays).join(tables.stores, STORE, "left")
-    weeks = weather.with_weather(weeks, tables.weather)
+    weeks = weather.fill_gaps(weather.with_weather(weeks, tables.weather))
     history = store_weeks.oil_history() | store_weeks.previous_holidays() | seasonal_terms()
-    return weather.fill_gaps(weeks).withColumns(history).drop("city", "state", "is_last_week")
-
+    return weeks.withColumns(history).drop("city", "state", "is_last_week")
 
-def feature_cells(tables: Tables, dedupe_holidays: bool = False) -> DataFrame:
-    """Every grid cell with its features, ``week_no``, ``n_weeks`` and ``label``.
 
-    The label is null in each store's last week: those are the cells to forecast. The dense rows
-    are shuffled once, by store and week, which serves both the traffic fill and the final join.
-    """
+def _item_histories(tables: Tables, dedupe_holidays: bool) -> DataFrame:
     item_weeks = weekly_demand_and_traffic(
         tables.sales, tables.holidays, tables.transactions, dedupe_holidays
     )
     histories = look_up(grid.item_histories(item_weeks), tables.items.drop("class"), [ITEM])
-    derived = grid.lags() | grid.rolling_means() | {LABEL: grid.next_value("ordered")}
-    cells = fill_traffic(grid.cells(histories, derived)).drop("first_week")
-    return cells.join(store_week_features(tables, dedupe_holidays), STORE_WEEK, "left")
+    return grid.densify(histories)
+
+
+@dataclass(frozen=True)
+class Panel:
+    """The panel in compact form, from which any of its rows and columns are made on demand.
+
+    Most columns are an item's own values shifted in time, or are the same for all items of a
+    store's week. ``histories`` (one row per store and item) and ``store_weeks`` hold each value
+    once, in a twentieth of the space, and making cells from them is quicker than reading cells.
+    """
+
+    histories: DataFrame
+    store_weeks: DataFrame
+    conditions: Sequence[Column] = ()
+
+    @classmethod
+    def build(cls, tables: Tables, dedupe_holidays: bool = False, stored: bool = True) -> Self:
+        """The panel of all stores. With ``stored``, the raw tables are read once, right now."""
+
+        def make(part: partial) -> DataFrame:
+            return checkpoint(part()) if stored else part()
+
+        tables.open("sales", "holidays", "transactions", "items", "oil", "stores", "weather")
+        parts = [partial(f, tables, dedupe_holidays) for f in (_item_histories, _store_week_features)]
+        return cls(*concurrently(tables.spark, [partial(make, part) for part in parts]))
+
+    @property
+    def spark(self) -> SparkSession:
+        """The session to which the panel belongs."""
+        return self.histories.sparkSession
+
+    def where(self, condition: Column) -> Self:
+        """Only the cells that meet a condition on their keys, ``week_no`` and ``n_weeks``."""
+        return replace(self, conditions=[*self.conditions, condition])
+
+    def cells(self, features: Sequence[str] = ()) -> DataFrame:
+        """The cells with their keys, ``week_no``, ``n_weeks``, ``label`` and the named features.
+
+        An item's own features need no shuffle. The traffic fill and the features of the store's
+        week share one, by store and week.
+        """
+        shared = [name for name in self._shared(features) if name not in STORE_WEEK]
+        derived = grid.lags() | grid.rolling_means() if self._own(features) else {}
+        rows = grid.cells(self.histories, {n: derived[n] for n in features if n in derived})
+        if any(name in TRAFFIC for name in features):
+            rows = fill_traffic(rows)
+        rows = reduce(DataFrame.where, self.conditions, rows)
+        if shared:
+            rows = rows.join(self.store_weeks.selectExpr(*STORE_WEEK, *shared), STORE_WEEK, "left")
+        return rows.selectExpr(*dict.fromkeys([*CELL_IDENTITY, *features]))
+
+    def by_grain(self, features: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:
+        """The features in groups, each beside the fewest rows that give its values and labels.
+
+        Features of the store's week come once per label, with ``n_rows``, the cells they stand for.
+        """
+        groups = [self._own(features), [name for name in features if name in TRAFFIC]]
+        parts = [(self.cells(group), group) for group in groups if group]
+        if shared := self._shared(features):
+            counts = self.cells().groupBy(*STORE_WEEK, LABEL).agg(F.expr("count(*) AS n_rows"))
+            parts.append((counts.join(self.store_weeks, STORE_WEEK, "left"), shared))
+        return parts
 
+    def _shared(self, features: Sequence[str]) -> list[str]:
+        return [name for name in features if name in self.store_weeks.columns]
 
-def labelled_panel(cells: DataFrame) -> DataFrame:
-    """The feature cells whose outcome is known, in the panel's published columns."""
-    known = cells.where(~grid.is_last_week())
-    return known.withColumnRenamed(LABEL, PANEL_LABEL).selectExpr(*PANEL_COLUMNS)
+    def _own(self, features: Sequence[str]) -> list[str]:
+        return [name for name in features if name not in (*self.store_weeks.columns, *TRAFFIC)]

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, SERIES_KEY, STORE, WEEK
-from shelfcast.functions.windows import whole_partition
+from shelfcast.functions.windows import Timeline
 from shelfcast.operators.grid import is_last_week
 
 TRAIN = "train"
@@ -45,9 +45,9 @@ def with_split(
     series: Sequence[str] = SERIES_KEY,
 ) -> DataFrame:
     """Add ``split`` to any table with one row per series and point in time."""
-    in_time = Window.partitionBy(*series).orderBy(time)
-    n_train = train_length(F.count("*").over(whole_partition(in_time)), test_ratio)
-    return rows.withColumn("split", _split(F.row_number().over(in_time) - 1, n_train))
+    timeline = Timeline(series, [time])
+    n_train = train_length(timeline.length(), test_ratio)
+    return rows.withColumn("split", _split(timeline.position(), n_train))
 
 
 def train_weeks(test_ratio: float) -> Column:

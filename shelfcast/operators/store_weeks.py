@@ -4,13 +4,16 @@ Sales are first counted per store and day. From there on a store has at most one
 day, so windows over a whole store are small even if it holds most of the sales.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.columns import HOLIDAY_FLAGS, LAG_WEEKS, OIL, ROLLING_WEEKS, STORE, STORE_DAY, WEEK
 from shelfcast.functions.calendar import week_start
-from shelfcast.functions.windows import lags_over, rolling_means_over
+from shelfcast.functions.windows import Timeline
 from shelfcast.operators.holidays import with_holiday_copies, with_holiday_flags
+from shelfcast.runtime import spread_by
+
+TRADING_WEEKS = Timeline([STORE], [WEEK])
 
 
 def trading_weeks(sales: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def with_oil_price(days: DataFrame, oil: DataFrame) -> DataFrame:
     """
     median = F.percentile(OIL, 0.5, F.col("n_rows")).over(Window.partitionBy(STORE))
     return (
-        days.join(oil, "date", "left")
+        spread_by(days.join(oil, "date", "left"), [STORE])
         .withColumns({"imputed": F.col(OIL).isNull(), "store_median": median})
         .withColumn(OIL, F.coalesce(OIL, "store_median"))
     )
@@ -58,16 +61,11 @@ def roll_up_days(days: DataFrame) -> DataFrame:
     return days.groupBy(STORE, week_start()).agg(*present)
 
 
-def _weeks_in_order() -> WindowSpec:
-    return Window.partitionBy(STORE).orderBy(WEEK)
-
-
 def oil_history() -> dict[str, Column]:
     """Lags and trailing means of the weekly oil price, counted in the store's trading weeks."""
-    weeks = _weeks_in_order()
-    return lags_over(weeks, [OIL], LAG_WEEKS) | rolling_means_over(weeks, [OIL], ROLLING_WEEKS)
+    return TRADING_WEEKS.lags([OIL], LAG_WEEKS) | TRADING_WEEKS.rolling_means([OIL], ROLLING_WEEKS)
 
 
 def previous_holidays() -> dict[str, Column]:
     """The holiday flags of the store's previous trading week."""
-    return lags_over(_weeks_in_order(), HOLIDAY_FLAGS, [1])
+    return TRADING_WEEKS.lags(HOLIDAY_FLAGS, [1])

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.columns import SKY_PHRASES, STORE, WEATHER_FEATURES, WEEK
+from shelfcast.columns import SKY_PHRASES, STORE, WEATHER_COLUMNS, WEEK
 from shelfcast.functions.calendar import week_start
-from shelfcast.functions.windows import nearest_known, whole_partition
 from shelfcast.operators.joins import look_up
+from shelfcast.operators.store_weeks import TRADING_WEEKS
 
 
 def _place(weather: DataFrame) -> list[str]:
@@ -44,12 +44,10 @@ def fill_gaps(store_weeks: DataFrame) -> DataFrame:
     The last week, which is marked ``is_last_week``, is filled too but lends nothing: it has no
     label, and the training rows must not depend on it.
     """
-    weeks = Window.partitionBy(STORE).orderBy(WEEK)
-    marked = store_weeks.withColumn(
-        "is_last_week", F.col(WEEK) == F.max(WEEK).over(whole_partition(weeks))
-    )
-    lends = ~F.col("is_last_week")
-    return marked.withColumns({name: nearest_known(name, weeks, lends) for name in WEATHER_FEATURES})
+    weeks = TRADING_WEEKS
+    filled = {name: weeks.nearest_known(name, "NOT is_last_week") for name in WEATHER_COLUMNS}
+    marked = store_weeks.withColumn("is_last_week", weeks.position() == weeks.length() - 1)
+    return marked.withColumns(filled)
 
 
 def coverage(store_weeks: DataFrame, weather: DataFrame) -> DataFrame:

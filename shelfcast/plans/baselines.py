@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, SERIES_KEY, STORE, WEEK
-from shelfcast.functions.numbers import sum_where
+from shelfcast.functions.numbers import rounded, sum_where
 from shelfcast.operators import cohorts, grid, metrics, splits
 from shelfcast.operators.item_weeks import recorded_units
 from shelfcast.operators.splits import LONG_HOLDOUT, N_FOLDS, TEST, TRAIN, VALIDATE
@@ -101,7 +101,7 @@ def above_average_baseline(
 
 def _volume_forecasts(spark: SparkSession, source: Source) -> DataFrame:
     histories = grid.item_histories(recorded_units(Tables.of(spark, source).sales))
-    volume = F.round(grid.trailing_sum("unit_sales", VOLUME_WEEKS), VOLUME_DECIMALS)
+    volume = rounded(grid.trailing_sum("unit_sales", VOLUME_WEEKS), VOLUME_DECIMALS)
     return grid.labelled_cells(histories, {"score": volume})
 
 

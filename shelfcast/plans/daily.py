@@ -1,25 +1,40 @@
 """Jobs at the grain of a day: the joined daily table, its defaults and its integrity."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfcast.columns import HOLIDAY_FLAGS, OIL, STORE, STORE_DAY, WEEK
 from shelfcast.operators import daily, store_weeks
-from shelfcast.runtime import output_folder
-from shelfcast.sources.stored import StoredTable
+from shelfcast.runtime import output_folder, small_table
+from shelfcast.sources.stored import SectionedTable, by_hash
 from shelfcast.sources.tables import Source, Tables
 
+STORE_SECTIONS = 32
+
 
 def daily_sales_enriched(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Join every sale to its holidays, oil price, item, traffic and place, and store the result.
 
-    A date with several holiday entries repeats its sales. The table ``daily_sales`` is partitioned
-    by store, so that one store can be read alone, and a rerun replaces it.
+    A date with several holiday entries repeats its sales. A rerun replaces the table
+    ``daily_sales``, from which :func:`read_stored_store` reads one store alone.
     """
     rows = daily.daily_table(Tables.of(spark, source))
-    folder = output_folder(spark, output, "daily_sales_enriched")
-    return StoredTable(spark, f"{folder}/daily_sales", partition_by=[STORE]).replace(rows)
+    return _stored_days(spark, output_folder(spark, output, "daily_sales_enriched")).replace(rows)
+
+
+def read_stored_store(spark: SparkSession, output: str, store_nbr: int) -> DataFrame:
+    """One store's rows of the table that :func:`daily_sales_enriched` wrote to ``output``."""
+    store = small_table(spark, [(store_nbr,)], f"{STORE} long")
+    return _stored_days(spark, output).touched_by(store).where(F.col(STORE) == store_nbr)
+
+
+def _stored_days(spark: SparkSession, output: str) -> SectionedTable:
+    # A folder per store would mean thousands of small files. Within a section, a store's rows lie
+    # together, and Parquet's statistics lead a reader straight to them.
+    sections = by_hash(STORE, STORE_SECTIONS)
+    return SectionedTable(spark, f"{output}/daily_sales", sections, sorted_by=[STORE])
 
 
 def load_store(spark: SparkSession, csv_folder: str, store_nbr: int) -> DataFrame:

@@ -87,6 +87,7 @@ def approx_nearest_neighbours(
     """For each item's latest weeks of sales, similar past patterns anywhere in the chain."""
     earlier = grid.lags(["unit_sales"], range(1, pattern_weeks))
     pattern = ["unit_sales", *earlier]
-    cells = grid.cells(grid.item_histories(recorded_units(Tables.of(spark, source).sales)), earlier)
-    marked = checkpoint(cells.select(*CELL_KEY, grid.is_last_week().alias("is_query"), *pattern))
+    histories = grid.item_histories(recorded_units(Tables.of(spark, source).sales))
+    cells = grid.cells(checkpoint(grid.densify(histories)), earlier)
+    marked = cells.withColumn("is_query", grid.is_last_week())
     return approximate_neighbours(marked, pattern, n_neighbors)

@@ -8,11 +8,13 @@ from shelfcast.columns import (
     HOLIDAY_FLAGS,
     ITEM,
     LABEL,
+    MODEL_INPUTS,
+    PANEL_COLUMNS,
     PANEL_LABEL,
     SERIES_KEY,
     STORE,
     STORE_WEEK,
-    WEATHER_FEATURES,
+    WEATHER_COLUMNS,
     WEEK,
 )
 from shelfcast.functions.calendar import seasonal_terms
@@ -31,7 +33,9 @@ def feature_panel(spark: SparkSession, source: Source, dedupe_holidays: bool = F
     A sale counts once per holiday entry of its date, as it does in the daily table. With
     ``dedupe_holidays`` it counts once.
     """
-    return panel.labelled_panel(panel.feature_cells(Tables.of(spark, source), dedupe_holidays))
+    whole = panel.Panel.build(Tables.of(spark, source), dedupe_holidays, stored=False)
+    cells = whole.where(~grid.is_last_week()).cells([*MODEL_INPUTS, "family"])
+    return cells.withColumnRenamed(LABEL, PANEL_LABEL).selectExpr(*PANEL_COLUMNS)
 
 
 def weekly_item_sales(spark: SparkSession, source: Source) -> DataFrame:
@@ -127,13 +131,13 @@ def seasonality_terms(spark: SparkSession, source: Source) -> DataFrame:
 
 def _store_weather(tables: Tables) -> DataFrame:
     weeks = store_weeks.trading_weeks(tables.sales).join(tables.stores, STORE, "left")
-    return weather.with_weather(weeks, tables.weather).select(*STORE_WEEK, *WEATHER_FEATURES)
+    return weather.with_weather(weeks, tables.weather).select(*STORE_WEEK, *WEATHER_COLUMNS)
 
 
 def weather_features(spark: SparkSession, source: Source) -> DataFrame:
     """The week's weather in the store's own city, for every cell; null where it is unknown."""
     tables = Tables.of(spark, source)
-    week = F.struct(WEEK, *WEATHER_FEATURES)
+    week = F.struct(WEEK, *WEATHER_COLUMNS)
     calendars = _store_weather(tables).groupBy(STORE).agg(F.collect_list(week).alias("weeks"))
     series = tables.sales.select(*SERIES_KEY).distinct()
     return look_up(series, calendars, [STORE]).select(*SERIES_KEY, F.inline_outer("weeks"))

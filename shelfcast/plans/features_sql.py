@@ -1,6 +1,6 @@
 """What the jobs of :mod:`shelfcast.plans.features` return, in DuckDB SQL."""
 
-from shelfcast.columns import DEMAND, WEATHER_FEATURES
+from shelfcast.columns import DEMAND, WEATHER_COLUMNS
 from shelfcast.plans.shared_sql import SERIES_WINDOW, WAVES, lags, rolling_means, statement
 
 FEATURE_PANEL = statement("SELECT * FROM panel")
@@ -48,8 +48,8 @@ SEASONALITY_TERMS = statement(f"""
     SELECT store_nbr, week_start, weekofyear(week_start)::INT AS week_number, {WAVES}
     FROM trading_weeks""")
 
-WEATHER_FEATURES_BY_CELL = statement(f"""
-    SELECT store_nbr, item_nbr, week_start, {", ".join(WEATHER_FEATURES)}
+WEATHER_FEATURES = statement(f"""
+    SELECT store_nbr, item_nbr, week_start, {", ".join(WEATHER_COLUMNS)}
     FROM dense LEFT JOIN city_weeks USING (city, week_start)""")
 
 FILL_WEATHER_GAPS = statement("SELECT * FROM filled_weather")

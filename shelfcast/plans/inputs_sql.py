@@ -1,5 +1,6 @@
 """What the exactly defined jobs of :mod:`shelfcast.plans.inputs` return, in DuckDB SQL."""
 
+from shelfcast.columns import MODEL_INPUTS
 from shelfcast.plans.shared_sql import anova, long_inputs, split, statement
 
 
@@ -30,7 +31,11 @@ def scaling(long_rows: str, ranking: str, by: str) -> str:
 SCALED_INPUTS = "list_transform(scales, lambda s: (inputs[s.place] - s.mean) / s.sd)"
 
 ANOVA_SELECT = statement(
-    "SELECT feature, f_value, f_rank, f_rank <= 25 AS selected FROM ranking",
+    f"""
+    SELECT feature, f_value, coalesce(f_rank, 88 - place)::INT AS f_rank,
+           coalesce(f_rank, 88 - place) <= 25 AS selected
+    FROM (SELECT unnest({MODEL_INPUTS}) AS feature, unnest(range(1, 88)) AS place)
+    LEFT JOIN ranking USING (feature, place)""",
     **selection_steps(4, 25),
 )
 

@@ -20,7 +20,7 @@ from shelfcast.columns import (
     SKY_PHRASES,
     TYPE_FLAGS,
     WAVE_FREQUENCIES,
-    WEATHER_FEATURES,
+    WEATHER_COLUMNS,
     wave_name,
 )
 from shelfcast.sources.tables import HOME_COUNTRY
@@ -170,7 +170,7 @@ STEPS = {
         FROM city_weather GROUP BY ALL""",
     "trading_weeks": "SELECT DISTINCT store_nbr, city, state, week_start FROM dated",
     "filled_weather": f"""
-        SELECT store_nbr, week_start, {each(_NEAREST, WEATHER_FEATURES)}
+        SELECT store_nbr, week_start, {each(_NEAREST, WEATHER_COLUMNS)}
         FROM (FROM trading_weeks QUALIFY week_start < max(week_start) OVER (PARTITION BY store_nbr))
         LEFT JOIN city_weeks USING (city, week_start) {STORE_WINDOW}""",
     "sold": """

@@ -38,12 +38,17 @@ def pending_weather_months(
     """The months still to collect: ``not_fetched``, or ``no_days`` on any page fetched so far."""
     tables = Tables.of(spark, source)
     pages = tables.pages.where(weather_pages.within_years(first_year, last_year))
-    done = weather_pages.calendar_days(on_all_cores(pages)).select(*CITY_MONTH).distinct()
-    fetched = pages.groupBy(*CITY_MONTH).agg(F.count("*").alias("n_pages"))
+    fetched = (
+        on_all_cores(pages)
+        .withColumn("done", weather_pages.has_calendar_day())
+        .groupBy(*CITY_MONTH)
+        .agg(F.count("*").alias("n_pages"), F.bool_or("done").alias("done"))
+    )
     return (
         weather_pages.city_months(tables.stores, first_year, last_year)
-        .join(done, CITY_MONTH, "left_anti")
         .join(fetched, CITY_MONTH, "left")
+        .where("done IS NOT TRUE")
+        .drop("done")
         .fillna({"n_pages": 0})
         .withColumn("status", F.when(F.col("n_pages") == 0, "not_fetched").otherwise("no_days"))
     )

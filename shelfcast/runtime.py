@@ -73,6 +73,11 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition by ``keys`` ahead of costly work, which Spark would size by its few input bytes."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits to keep the cores busy. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

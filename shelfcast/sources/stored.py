@@ -82,9 +82,6 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
-        if self._partition_by:
-            # Rebalancing gives a small partition one file and splits a large one between tasks.
-            rows = rows.hint("rebalance", *self._partition_by)
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
         return {"all": [folder]}
 
@@ -105,12 +102,16 @@ class SectionedTable(StoredTable):
     """A table cut into sections, so that a change rewrites only the sections that it touches.
 
     ``section`` names the section of a row. It must follow from the row's key, take few values and
-    stay the same for the life of the table: see :func:`by_period` and :func:`by_hash`.
+    stay the same for the life of the table: see :func:`by_period` and :func:`by_hash`. Files are
+    ``sorted_by`` the given columns, so that filters on those skip most of a section.
     """
 
-    def __init__(self, spark: SparkSession, path: str, section: Column):
+    def __init__(
+        self, spark: SparkSession, path: str, section: Column, sorted_by: Sequence[str] = ()
+    ):
         super().__init__(spark, path, partition_by=["section"])
         self._section = section.cast("string").alias("section")
+        self._sorted_by = sorted_by
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
         """All stored rows of the sections in which ``changes`` has rows.
@@ -128,7 +129,9 @@ class SectionedTable(StoredTable):
         self._commit(rows.schema, self._manifest.sections | written, batch_id)
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
-        super()._write(rows.select("*", self._section), folder)
+        # Rebalancing gives a small section one file and splits a large one between tasks.
+        balanced = rows.select("*", self._section).hint("rebalance", "section")
+        super()._write(balanced.sortWithinPartitions("section", *self._sorted_by), folder)
         return {
             name.removeprefix("section="): [f"{folder}/{name}"]
             for name in Location(self.spark, f"{self.path}/{folder}").names()

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import STORE
 from shelfcast.files import Location
+from shelfcast.runtime import concurrently
 from shelfcast.sources.csv_files import read_csv_table
 from shelfcast.sources.schemas import SCHEMAS, SourceError, conform
 
@@ -46,6 +47,10 @@ class Tables:
         """``source`` itself, or the Parquet tables in the folder that it names."""
         return source if isinstance(source, Tables) else cls(spark, str(source))
 
+    def open(self, *properties: str) -> None:
+        """Check several of the tables below side by side, instead of each on its first use."""
+        concurrently(self.spark, [partial(getattr, self, name) for name in properties])
+
     def read(self, table: str) -> DataFrame:
         """One table, with exactly its declared columns and types."""
         path = self._locate(table).path

@@ -34,8 +34,7 @@ class WeatherCsvTable(StoredTable):
 
     def read_city(self, city: str | None) -> DataFrame:
         """The rows of one city. No other city's file is opened."""
-        wanted = F.col("place") == F.url_encode(F.lit(city))
-        return self._decode(self._files(self.folders()).where(wanted))
+        return self.read().where(F.col("city") == city)
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
         rows = rows.select(F.url_encode("city").alias("place"), *CSV_HEADERS)
@@ -45,16 +44,9 @@ class WeatherCsvTable(StoredTable):
         return {"all": [folder]}
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self._decode(self._files(folders))
-
-    def _files(self, folders: Sequence[str]) -> DataFrame:
         types = {header: SCHEMAS["city_weather"][name] for name, header in CSV_HEADERS.items()}
         reader = csv_reader(self.spark, {**types, "place": "string"})
-        return union_all(reader.csv(folder) for folder in folders)
-
-    @staticmethod
-    def _decode(files: DataFrame) -> DataFrame:
-        return files.select(
+        return union_all(reader.csv(folder) for folder in folders).select(
             F.url_decode(F.coalesce("place", F.lit(""))).alias("city"),
             *(F.col(f"`{header}`").alias(name) for name, header in CSV_HEADERS.items()),
         )

@@ -59,8 +59,31 @@ def _date(day: Column, digits: str) -> Column:
     return day_of_month(F.col("year"), F.col("month"), number).alias("date")
 
 
-def _page_columns(pages: DataFrame) -> list[str]:
-    return [name for name in pages.columns if name not in ("url", "html")]
+def _calendar_cells() -> Column:
+    html = F.col("html")
+    cells = markup.list_items(markup.visible(html), CALENDAR_CELL_CLASSES)
+    return F.when(html.contains(CALENDAR_CELL_CLASSES[0]), cells)
+
+
+def _required_fields(cell: Column, temperature: Column) -> dict[str, Column]:
+    return {
+        "date": _date(markup.first_of_class(cell, "date"), "[0-9]+"),
+        "phrase": markup.text_of(markup.first_of_class(cell, "phrase")),
+        "max_temp": _reading(markup.first_of_class(temperature, "hi")),
+    }
+
+
+def _is_complete(date: Column, phrase: Column, max_temp: Column) -> Column:
+    return date.isNotNull() & (phrase != "") & (max_temp != "")
+
+
+def has_calendar_day() -> Column:
+    """True for a page of which :func:`calendar_days` has any row. It stops at the first."""
+
+    def is_day(cell: Column) -> Column:
+        return _is_complete(**_required_fields(cell, markup.inside_class(cell, "temperature")))
+
+    return F.coalesce(F.exists(_calendar_cells(), is_day), F.lit(False))
 
 
 def calendar_days(pages: DataFrame) -> DataFrame:
@@ -69,27 +92,21 @@ def calendar_days(pages: DataFrame) -> DataFrame:
     Rows keep their page's identity, and ``cell_no`` is their order on it. A reading that is not a
     plain number is null. Nothing is shuffled.
     """
-    cell = F.col("cell")
-    cells = markup.list_items(markup.visible(F.col("html")), CALENDAR_CELL_CLASSES)
-    page = _page_columns(pages)
-    temperature = F.col("temperature")
+    cell, temperature = F.col("cell"), F.col("temperature")
+    required = _required_fields(cell, temperature)
     precipitation = markup.inside_class(cell, "precipitation")
-    fields = (
-        pages.select(*page, F.posexplode(cells).alias("cell_no", "cell"))
+    optional = {
+        "min_temp": _reading(markup.first_of_class(temperature, "low")),
+        "precip_in": markup.text_of(markup.first_of_class(precipitation, "wu-value")),
+    }
+    return (
+        pages.select("*", F.posexplode(_calendar_cells()).alias("cell_no", "cell"))
         .withColumn("temperature", markup.inside_class(cell, "temperature"))
-        .select(
-            *page,
-            "cell_no",
-            _date(markup.first_of_class(cell, "date"), "[0-9]+"),
-            markup.text_of(markup.first_of_class(cell, "phrase")).alias("phrase"),
-            _reading(markup.first_of_class(temperature, "hi")).alias("max_temp"),
-            _reading(markup.first_of_class(temperature, "low")).alias("min_temp"),
-            markup.text_of(markup.first_of_class(precipitation, "wu-value")).alias("precip_in"),
-        )
+        .withColumns(required | optional)
+        .drop("url", "html", "cell", "temperature")
+        .where(_is_complete(*map(F.col, required)))
+        .withColumns({name: plain_decimal(F.col(name)) for name in ("max_temp", *optional)})
     )
-    complete = fields.where("date IS NOT NULL AND phrase != '' AND max_temp != ''")
-    numbers = ("max_temp", "min_temp", "precip_in")
-    return complete.withColumns({name: plain_decimal(F.col(name)) for name in numbers})
 
 
 def history_days(pages: DataFrame) -> DataFrame:
@@ -98,6 +115,7 @@ def history_days(pages: DataFrame) -> DataFrame:
     Only the first table row of a day counts, and only if it reaches as far as the low.
     """
     table = markup.inside_tag(markup.visible(F.col("html")), HISTORY_TABLE_TAG)
+    pages = pages.where(F.col("html").rlike(f"(?i)<{HISTORY_TABLE_TAG}"))
     day, phrase, high, low, precipitation = (F.expr(f"nvl(get(cells, {n}), '')") for n in range(5))
     rows = (
         pages.select("page_id", *CITY_MONTH, F.posexplode(markup.table_rows(table)))

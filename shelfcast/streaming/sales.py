@@ -86,13 +86,14 @@ def stream_weekly_item_sales(
     table = SectionedTable(spark, f"{folder}/weekly_sales", by_period(WEEK, period))
 
     def add_up(sales: DataFrame, batch_id: int) -> None:
-        arrivals = weekly_demand(sales, tables.holidays)
-        weeks = table.touched_by(arrivals).unionByName(arrivals).groupBy(*CELL_KEY)
-        totals = weeks.agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("unit_sales").alias("unit_sales"),
-            F.bool_or("onpromotion").alias("onpromotion"),
-        )
+        totals = weekly_demand(sales, tables.holidays)
+        if table.exists():
+            weeks = table.touched_by(totals).unionByName(totals).groupBy(*CELL_KEY)
+            totals = weeks.agg(
+                F.sum("n_rows").alias("n_rows"),
+                F.sum("unit_sales").alias("unit_sales"),
+                F.bool_or("onpromotion").alias("onpromotion"),
+            )
         table.replace_sections(totals, batch_id)
 
     return keep_current(table, tables.stream("daily_sales", files_per_batch), add_up, interval)

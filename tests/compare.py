@@ -18,7 +18,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
             path = Path(folder, f"{table}.parquet")
             if path.exists():
                 values = ", ".join(
-                    f"nullif({name}, 'nan') AS {name}" if kind == "double" else name
+                    f"if(isnan({name}), NULL, {name}) AS {name}" if kind == "double" else name
                     for name, kind in columns.items()
                 )
                 files = path / "*.parquet" if path.is_dir() else path
