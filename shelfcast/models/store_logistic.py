@@ -18,7 +18,7 @@ from shelfcast.models import newton
 from shelfcast.models.base import FORECAST_KEY, input_vector, predicted
 from shelfcast.models.logistic import INTERCEPT, LOSS_WEIGHT, sum_losses, to_block
 from shelfcast.models.selection import N_FEATURES, rank_inputs
-from shelfcast.operators.joins import look_up, union_all
+from shelfcast.operators.joins import key_list, look_up, union_all
 from shelfcast.operators.panel import Panel
 from shelfcast.runtime import checkpoint, spread_by
 
@@ -79,13 +79,15 @@ def fit_stores(
 ) -> StoreModels:
     """Let each store select its own inputs and fit its own model. No store affects another."""
     inputs, selections = _select(train, n_features, MODEL_INPUTS)
-    rows = (
-        _with_own_vector(train, selections, inputs)
-        .where("places IS NOT NULL")
-        .withColumn("n_shards", F.ceil(F.col("n_rows") / shard_rows))
-        .withColumn("shard", F.pmod(F.xxhash64(*CELL_KEY), "n_shards"))
-        .select(STORE, "n_shards", "shard", LABEL, "vector")
-    )
+
+    def in_shards(panel: Panel) -> DataFrame:
+        return (
+            _with_own_vector(panel, selections, inputs)
+            .where("places IS NOT NULL")
+            .withColumn("n_shards", F.ceil(F.col("n_rows") / shard_rows))
+            .withColumn("shard", F.pmod(F.xxhash64(*CELL_KEY), "n_shards"))
+            .select(STORE, "n_shards", "shard", LABEL, "vector")
+        )
 
     def solve_first_shard(first: pa.Table) -> pa.Table:
         block, n_shards = to_block(first), first["n_shards"][0].as_py()
@@ -96,10 +98,11 @@ def fit_stores(
         whole = search._replace(done=True) if n_shards == 1 else newton.Search.start(search.weights)
         return _search_row(first, whole)
 
-    first_shards = spread_by(rows.where("shard = 0"), [STORE])
+    first_shards = spread_by(in_shards(train).where("shard = 0"), [STORE])
     searches = checkpoint(first_shards.groupBy(STORE).applyInArrow(solve_first_shard, _SEARCH))
-    if not searches.where("NOT done").isEmpty():
-        searches = _refine(searches, rows.where("n_shards > 1"), loss_weight)
+    large = key_list(searches.where("NOT done").select(STORE))
+    if large is not None:
+        searches = _refine(searches, in_shards(train.of_stores(large)), loss_weight)
     fitted = selections.join(searches, STORE).select(STORE, "places", "weights", "objective")
     return StoreModels(inputs, fitted)
 

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.runtime import checkpoint
+
+MAX_BROADCAST_KEYS = 500_000
+
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a table with few rows per key onto ``rows``, in which one key may be very frequent.
@@ -20,6 +24,19 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop("_route")
 
 
+def key_list(keys: DataFrame) -> DataFrame | None:
+    """Store a table of keys to filter by; ``None`` if it is empty.
+
+    Spark cannot tell the size of a checkpoint, so it is counted here and marked for broadcast only
+    if it is small. A longer list is joined with a shuffle.
+    """
+    stored = checkpoint(keys)
+    n_rows = stored.count()
+    if n_rows == 0:
+        return None
+    return F.broadcast(stored) if n_rows <= MAX_BROADCAST_KEYS else stored
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; repeats stay."""
     return reduce(DataFrame.unionByName, parts)

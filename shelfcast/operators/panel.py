@@ -85,9 +85,13 @@ class Panel:
         return self.histories.sparkSession
 
     def where(self, condition: Column) -> Self:
-        """Only the cells that meet a condition on their keys, ``week_no`` and ``n_weeks``."""
+        """Only the weeks that meet a condition on store, week, ``week_no`` and ``n_weeks``."""
         return replace(self, conditions=[*self.conditions, condition])
 
+    def of_stores(self, stores: DataFrame) -> Self:
+        """Only the stores that are listed in a table."""
+        return replace(self, histories=look_up(self.histories, stores, [STORE], "left_semi"))
+
     def cells(self, features: Sequence[str] = ()) -> DataFrame:
         """The cells with their keys, ``week_no``, ``n_weeks``, ``label`` and the named features.
 
@@ -97,9 +101,9 @@ class Panel:
         shared = [name for name in self._shared(features) if name not in STORE_WEEK]
         derived = grid.lags() | grid.rolling_means() if self._own(features) else {}
         rows = grid.cells(self.histories, {n: derived[n] for n in features if n in derived})
+        rows = reduce(DataFrame.where, self.conditions, rows)
         if any(name in TRAFFIC for name in features):
             rows = fill_traffic(rows)
-        rows = reduce(DataFrame.where, self.conditions, rows)
         if shared:
             rows = rows.join(self.store_weeks.selectExpr(*STORE_WEEK, *shared), STORE_WEEK, "left")
         return rows.selectExpr(*dict.fromkeys([*CELL_IDENTITY, *features]))
