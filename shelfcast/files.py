@@ -47,9 +47,6 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.path} was written by another run")
 
-    def create_temporary(self) -> None:
-        """Create a new folder that goes away with the application. An existing one is an error."""
-        if self.exists():
-            raise FileExistsError(f"{self.path} is in use")
-        self._fs.mkdirs(self._path)
-        self._fs.deleteOnExit(self._path)
+    def remove(self) -> None:
+        """Remove a folder with its content. Only for folders that the caller has made itself."""
+        self._fs.delete(self._path, True)

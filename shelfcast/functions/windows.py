@@ -47,6 +47,15 @@ class Timeline:
             for n in spans
         }
 
+    def latest_known(self, column: str, before: bool = False) -> Column:
+        """The latest value that is not null, up to this row or strictly ``before`` it."""
+        frame = f"ROWS BETWEEN UNBOUNDED PRECEDING AND {'1 PRECEDING' if before else 'CURRENT ROW'}"
+        return F.expr(f"last(`{column}`) IGNORE NULLS {self._over(frame)}")
+
+    def first_known(self, column: str, among: str = "true") -> Column:
+        """The timeline's first value that is not null, ``among`` the rows that meet a condition."""
+        return F.expr(f"first(if({among}, `{column}`, NULL)) IGNORE NULLS {self._over_all()}")
+
     def nearest_known(self, column: str, lends_back: str = "true") -> Column:
         """The latest value up to this row, or else the first after it.
 
@@ -54,6 +63,4 @@ class Timeline:
         first of all, so no second sort is needed. The condition ``lends_back`` limits which rows
         may fill them.
         """
-        latest = f"last(`{column}`) IGNORE NULLS {self._over('ROWS UNBOUNDED PRECEDING')}"
-        first = f"first(if({lends_back}, `{column}`, NULL)) IGNORE NULLS {self._over_all()}"
-        return F.expr(f"coalesce({latest}, {first})")
+        return F.coalesce(self.latest_known(column), self.first_known(column, lends_back))

@@ -112,25 +112,25 @@ def densify(histories: DataFrame) -> DataFrame:
     )
 
 
-def cells(histories: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
+def cells(histories: DataFrame, derived: Mapping[str, str] | None = None) -> DataFrame:
     """One row per history and trading week of its store, with the ``derived`` columns.
 
-    Derived columns are made by :func:`lags`, :func:`rolling_means` and :func:`trailing_sum`.
+    Derived columns are SQL from :func:`lags`, :func:`rolling_means` and :func:`trailing_sum`.
     ``week_no`` counts the store's weeks from 0. ``label`` says whether the item sold in the next
     of them, and is null in the last. Columns that were joined to the histories are kept.
     """
     dense = densify(histories)
     arrays = [name for name in dense.columns if name.startswith("weekly_")]
     values = [f"{name}[week_no] AS {name.removeprefix('weekly_')}" for name in arrays]
+    values += [f"{sql} AS {name}" for name, sql in (derived or {}).items()]
     return (
         dense.selectExpr("*", f"posexplode_outer(weeks) AS (week_no, {WEEK})")
         .selectExpr("*", *values, f"get(weekly_ordered, week_no + 1) AS {LABEL}")
-        .withColumns(dict(derived or {}))
         .drop("weeks", *arrays)
     )
 
 
-def labelled_cells(histories: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
+def labelled_cells(histories: DataFrame, derived: Mapping[str, str] | None = None) -> DataFrame:
     """The cells before each store's last week."""
     return cells(histories, derived).where(~is_last_week())
 
@@ -144,19 +144,15 @@ def _weeks_ago(measure: str, weeks: int) -> str:
     return f"coalesce(get(weekly_{measure}, week_no - {weeks}), 0)"
 
 
-def _trailing_sum(measure: str, weeks: int) -> str:
-    return " + ".join(_weeks_ago(measure, back) for back in range(weeks))
-
-
-def trailing_sum(measure: str, weeks: int) -> Column:
+def trailing_sum(measure: str, weeks: int) -> str:
     """The sum of the measure over this and up to ``weeks - 1`` previous weeks."""
-    return F.expr(_trailing_sum(measure, weeks))
+    return " + ".join(_weeks_ago(measure, back) for back in range(weeks))
 
 
-def lags(measures: Sequence[str] = DEMAND, steps: Sequence[int] = LAG_WEEKS) -> dict[str, Column]:
+def lags(measures: Sequence[str] = DEMAND, steps: Sequence[int] = LAG_WEEKS) -> dict[str, str]:
     """Each measure so many trading weeks ago; 0 where the grid does not reach back that far."""
     return {
-        lag_name(measure, weeks): F.expr(_weeks_ago(measure, weeks))
+        lag_name(measure, weeks): _weeks_ago(measure, weeks)
         for measure in measures
         for weeks in steps
     }
@@ -164,10 +160,10 @@ def lags(measures: Sequence[str] = DEMAND, steps: Sequence[int] = LAG_WEEKS) ->
 
 def rolling_means(
     measures: Sequence[str] = DEMAND, spans: Sequence[int] = ROLLING_WEEKS
-) -> dict[str, Column]:
+) -> dict[str, str]:
     """Trailing means that include the current week, over fewer weeks near the start."""
     return {
-        rolling_name(name, n): F.expr(f"({_trailing_sum(name, n)}) / least(week_no + 1, {n})")
+        rolling_name(name, n): f"({trailing_sum(name, n)}) / least(week_no + 1, {n})"
         for name in measures
         for n in spans
     }

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,28 +10,16 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL_KEY, ITEM, LABEL, STORE, STORE_WEEK
 from shelfcast.functions.calendar import seasonal_terms
-from shelfcast.functions.windows import Timeline
 from shelfcast.operators import grid, store_weeks, weather
 from shelfcast.operators.item_weeks import weekly_demand_and_traffic
 from shelfcast.operators.joins import look_up
+from shelfcast.operators.traffic import TRAFFIC, fill_traffic, line_up
 from shelfcast.runtime import checkpoint, concurrently
 from shelfcast.sources.tables import Tables
 
-TRAFFIC = ("transactions", "transferred")
 CELL_IDENTITY = [*CELL_KEY, "week_no", "n_weeks", LABEL]
 
 
-def fill_traffic(cells: DataFrame) -> DataFrame:
-    """Give each empty cell the traffic values of a neighbouring item that sold in that week.
-
-    Items are lined up by their first week, then their number. An empty cell copies the nearest
-    sold item before it, or else the nearest after it. A window holds one week of one store, at one
-    row per item, so a large store is split between its weeks.
-    """
-    items = Timeline(STORE_WEEK, ["first_week", ITEM])
-    return cells.withColumns({name: items.nearest_known(name) for name in TRAFFIC})
-
-
 def oil_and_holidays(tables: Tables, dedupe_holidays: bool = False) -> DataFrame:
     """One row per store and trading week with its mean oil price and its holiday flags."""
     days = store_weeks.trading_days(tables.sales, tables.holidays, dedupe_holidays)
@@ -69,15 +57,14 @@ class Panel:
     conditions: Sequence[Column] = ()
 
     @classmethod
-    def build(cls, tables: Tables, dedupe_holidays: bool = False, stored: bool = True) -> Self:
-        """The panel of all stores. With ``stored``, the raw tables are read once, right now."""
-
-        def make(part: partial) -> DataFrame:
-            return checkpoint(part()) if stored else part()
-
+    def build(cls, tables: Tables, dedupe_holidays: bool = False) -> Self:
+        """Read the raw tables once, and keep the panel of all their stores in the shared folder."""
         tables.open("sales", "holidays", "transactions", "items", "oil", "stores", "weather")
-        parts = [partial(f, tables, dedupe_holidays) for f in (_item_histories, _store_week_features)]
-        return cls(*concurrently(tables.spark, [partial(make, part) for part in parts]))
+        parts = [
+            lambda: line_up(_item_histories(tables, dedupe_holidays)),
+            lambda: checkpoint(_store_week_features(tables, dedupe_holidays)),
+        ]
+        return cls(*concurrently(tables.spark, parts))
 
     @property
     def spark(self) -> SparkSession:
@@ -99,7 +86,7 @@ class Panel:
         week share one, by store and week.
         """
         shared = [name for name in self._shared(features) if name not in STORE_WEEK]
-        derived = grid.lags() | grid.rolling_means() if self._own(features) else {}
+        derived = grid.lags() | grid.rolling_means()
         rows = grid.cells(self.histories, {n: derived[n] for n in features if n in derived})
         rows = reduce(DataFrame.where, self.conditions, rows)
         if any(name in TRAFFIC for name in features):

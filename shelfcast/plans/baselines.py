@@ -101,8 +101,8 @@ def above_average_baseline(
 
 def _volume_forecasts(spark: SparkSession, source: Source) -> DataFrame:
     histories = grid.item_histories(recorded_units(Tables.of(spark, source).sales))
-    volume = rounded(grid.trailing_sum("unit_sales", VOLUME_WEEKS), VOLUME_DECIMALS)
-    return grid.labelled_cells(histories, {"score": volume})
+    cells = grid.labelled_cells(histories, {"volume": grid.trailing_sum("unit_sales", VOLUME_WEEKS)})
+    return cells.withColumn("score", rounded(F.col("volume"), VOLUME_DECIMALS))
 
 
 def roc_points(spark: SparkSession, source: Source) -> DataFrame:

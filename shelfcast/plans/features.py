@@ -18,7 +18,7 @@ from shelfcast.columns import (
     WEEK,
 )
 from shelfcast.functions.calendar import seasonal_terms
-from shelfcast.operators import grid, item_weeks, panel, store_weeks, weather
+from shelfcast.operators import grid, item_weeks, panel, store_weeks, traffic, weather
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.ordering import top_per_key
 from shelfcast.plans.daily import store_holiday_flags
@@ -33,7 +33,7 @@ def feature_panel(spark: SparkSession, source: Source, dedupe_holidays: bool = F
     A sale counts once per holiday entry of its date, as it does in the daily table. With
     ``dedupe_holidays`` it counts once.
     """
-    whole = panel.Panel.build(Tables.of(spark, source), dedupe_holidays, stored=False)
+    whole = panel.Panel.build(Tables.of(spark, source), dedupe_holidays)
     cells = whole.where(~grid.is_last_week()).cells([*MODEL_INPUTS, "family"])
     return cells.withColumnRenamed(LABEL, PANEL_LABEL).selectExpr(*PANEL_COLUMNS)
 
@@ -69,9 +69,10 @@ def fill_within_week(spark: SparkSession, source: Source) -> DataFrame:
     """Traffic values for all cells; one without a sale borrows those of a neighbouring item."""
     tables = Tables.of(spark, source)
     weeks = item_weeks.weekly_demand_and_traffic(tables.sales, tables.holidays, tables.transactions)
-    cells = grid.cells(grid.item_histories(weeks.select(*CELL_KEY, *panel.TRAFFIC)))
+    histories = grid.item_histories(weeks.select(*CELL_KEY, *traffic.TRAFFIC))
+    cells = grid.cells(traffic.line_up(grid.densify(histories)))
     is_filled = (F.col("ordered") == 0).alias("is_filled")
-    return panel.fill_traffic(cells).select(*CELL_KEY, *panel.TRAFFIC, is_filled)
+    return traffic.fill_traffic(cells).select(*CELL_KEY, *traffic.TRAFFIC, is_filled)
 
 
 def demand_lags(spark: SparkSession, source: Source) -> DataFrame:

@@ -6,12 +6,12 @@ rows (per day, per item or per sale), weighted by the daily rows that each stand
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL_KEY, ITEM, LABEL, OIL, SERIES_KEY, STORE
 from shelfcast.operators import cohorts, daily, grid, profile
-from shelfcast.operators.joins import union_all
+from shelfcast.operators.joins import look_up, union_all
 from shelfcast.operators.ordering import top_per_key
 from shelfcast.plans.features import feature_panel
 from shelfcast.runtime import checkpoint, output_folder
@@ -183,5 +183,5 @@ def family_sales_summary(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("unit_sales").alias("unit_sales"),
         )
     )
-    store_rows = F.sum("n_rows").over(Window.partitionBy(STORE))
-    return families.withColumn("row_share", F.col("n_rows") / store_rows)
+    with_totals = look_up(families, tables.sales.groupBy(STORE).count(), [STORE])
+    return with_totals.select(*families.columns, F.expr("n_rows / count AS row_share"))

@@ -16,8 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfcast.files import Location
-
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
@@ -47,18 +45,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch Parquet table that lasts as long as the application.
-
-    Prefer this to :func:`checkpoint` for wide tables, whose readers then prune columns.
-    """
-    spark = rows.sparkSession
-    scratch = Location(spark, f"{shared_folder(spark)}/scratch-{uuid4().hex}")
-    scratch.create_temporary()
-    rows.write.parquet(f"{scratch.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{scratch.path}/rows")
-
-
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A few rows of settings or results as a one-partition table that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -34,6 +34,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
+        self._own_folders: set[str] = set()
         names = [n for n in Location(spark, f"{path}/_versions").names() if n.endswith(".json")]
         self._manifest = _Manifest()
         if names:
@@ -95,7 +96,19 @@ class StoredTable:
         manifest = _Manifest(self._manifest.version + 1, schema.jsonValue(), sections, last_batch)
         target = Location(self.spark, f"{self.path}/_versions/{manifest.version:010d}.json")
         target.publish_text(json.dumps(asdict(manifest)))
+        previous = set(self.folders())
         self._manifest = manifest
+        self._retire(previous, set(self.folders()))
+
+    def _retire(self, previous: set[str], current: set[str]) -> None:
+        """Remove what this very object wrote and has replaced since, so a long stream stays small.
+
+        The previous version is spared, because readers may still be at work on it.
+        """
+        self._own_folders |= current - previous
+        for folder in self._own_folders - current - previous:
+            Location(self.spark, folder).remove()
+            self._own_folders.remove(folder)
 
 
 class SectionedTable(StoredTable):
@@ -110,7 +123,7 @@ class SectionedTable(StoredTable):
         self, spark: SparkSession, path: str, section: Column, sorted_by: Sequence[str] = ()
     ):
         super().__init__(spark, path, partition_by=["section"])
-        self._section = section.cast("string").alias("section")
+        self._section = F.coalesce(section.cast("string"), F.lit("none")).alias("section")
         self._sorted_by = sorted_by
 
     def touched_by(self, changes: DataFrame) -> DataFrame:

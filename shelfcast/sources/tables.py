@@ -59,11 +59,13 @@ class Tables:
         return self._prepare(self.spark.read.parquet(path), table)
 
     def stream(self, table: str, files_per_batch: int) -> DataFrame:
-        """One Parquet table as a stream of the files that it has and those that arrive later."""
+        """One Parquet table as a stream of its files, which are checked, and of later ones."""
         if self.file_format != "parquet":
             raise SourceError("Only Parquet tables can be read as a stream")
         location = self._locate(table)
         path = location.path
+        if location.names():
+            self.read(table)
         if location.is_file():
             # A file stream watches a folder or a pattern, so a lone file is named by a pattern.
             path = f"{path[:-1]}[{path[-1]}]"

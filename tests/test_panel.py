@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfcast import Tables
 from shelfcast.columns import MODEL_INPUTS, PANEL_COLUMNS, WEATHER_COLUMNS
 from shelfcast.functions.calendar import monday_of_index, seasonal_terms, week_index, week_start
-from shelfcast.operators import grid, weather
+from shelfcast.operators import grid, traffic, weather
+from shelfcast.operators.ordering import BLOCK
 from shelfcast.operators.panel import Panel
 from shelfcast.plans.features import feature_panel
 from shelfcast.plans.features_sql import FEATURE_PANEL
@@ -82,6 +83,16 @@ def test_a_store_alone_has_the_rows_it_has_in_the_chain(spark, awkward_chain):
     assert_matches_sql(alone, awkward_chain, f"FROM ({FEATURE_PANEL}) WHERE store_nbr = 2")
 
 
+def test_a_store_too_large_for_one_window_is_filled_in_blocks(
+    spark, awkward_chain, many_tasks, settings, monkeypatch
+):
+    settings({"spark.sql.shuffle.partitions": "15"})
+    monkeypatch.setattr(traffic, "MAX_ITEMS_PER_WINDOW", 3)
+    histories = Panel.build(Tables(spark, awkward_chain)).histories
+    assert histories.where("store_nbr = 13").select(BLOCK).distinct().count() > 2
+    assert_matches_sql(feature_panel(spark, awkward_chain), awkward_chain, FEATURE_PANEL)
+
+
 def test_weather_without_a_city_holds_everywhere(spark):
     readings = [("Partly Cloudy", 70.0, 50.0), ("Foggy", 60.0, None), ("Rain", 65.0, 40.0)]
     days = spark.createDataFrame(
