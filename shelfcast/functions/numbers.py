@@ -12,7 +12,7 @@ def flag(condition: Column) -> Column:
 
 
 def rounded(value: Column, decimals: int) -> Column:
-    """Half away from zero, like ``round``, but without a decimal conversion for every row."""
+    """Half away from zero, without the decimal conversion that Spark's own function makes."""
     return F.signum(value) * F.floor(F.abs(value) * 10**decimals + 0.5) / 10**decimals + 0.0
 
 

@@ -24,7 +24,8 @@ from shelfcast.runtime import checkpoint, spread_by
 
 SHARD_ROWS = 65_536
 
-_SEARCH = f"{STORE} long, weights array<double>, objective double, trial array<double>, done boolean"
+_SEARCH = f"""
+    {STORE} long, weights array<double>, objective double, trial array<double>, done boolean"""
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class StoreModels:
         )
 
     def terms(self) -> DataFrame:
-        """One row per store and ``term``, a selected input or the intercept, with its ``weight``."""
+        """One row per store and ``term``, an input or the intercept, with its ``weight``."""
         names = F.array_append(_at_places(F.lit(list(self.inputs))), INTERCEPT)
         pairs = F.inline(F.arrays_zip(names, "weights")).alias("term", "weight")
         return self.table.select(STORE, pairs)
@@ -114,7 +115,8 @@ def _refine(searches: DataFrame, rows: DataFrame, loss_weight: float) -> DataFra
         return pa.table({STORE: shard[STORE][:1], "block": [to_block(shard).tobytes()]})
 
     def step(state: pa.Table, sums: pa.Table) -> pa.Table:
-        search = newton.Search(*(np.array(state[name][0].as_py()) for name in newton.Search._fields))
+        [row] = state.select(newton.Search._fields).to_pylist()
+        search = newton.Search(*map(np.array, row.values()))
         weighted = loss_weight * sums.sort_by("pos")["sum"].to_numpy()
         return _search_row(state, newton.advance(search, weighted))
 
@@ -139,7 +141,8 @@ def _at_places(array: Column) -> Column:
 
 def _with_own_vector(panel: Panel, selections: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """The cells with their store's row of ``selections``, and the ``vector`` that it names."""
-    vectors = panel.cells(["ordered", *inputs]).select(*FORECAST_KEY, "ordered", input_vector(inputs))
+    cells = panel.cells(["ordered", *inputs])
+    vectors = cells.select(*FORECAST_KEY, "ordered", input_vector(inputs))
     return look_up(vectors, selections, [STORE]).withColumn("vector", _at_places(F.col("vector")))
 
 

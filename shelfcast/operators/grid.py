@@ -67,8 +67,8 @@ def order_histories(sales: DataFrame) -> DataFrame:
     words = sales.groupBy(*SERIES_KEY, F.expr(f"{week} & ~63 AS first")).agg(
         F.expr(f"bit_or(shiftleft(1L, {week} & 63)) AS bits")
     )
-    entries = f"""transform(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1),
-                            bit -> struct({monday_of_index("first + bit")} AS {WEEK}, 1 AS ordered))"""
+    entry = f"struct({monday_of_index('first + bit')} AS {WEEK}, 1 AS ordered)"
+    entries = f"transform(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1), bit -> {entry})"
     series = words.groupBy(*SERIES_KEY).agg(F.expr(f"flatten(collect_list({entries})) AS sold"))
     return _with_calendar(series, trading_weeks(sales))
 
@@ -104,7 +104,7 @@ def densify(histories: DataFrame) -> DataFrame:
         f"CAST({EMPTY_WEEK.get(m.name, 'NULL')} AS {m.dataType.simpleString()}) AS {m.name}"
         for m in measures
     )
-    unsold = f"transform(array_except(weeks, sold.{WEEK}), week -> struct(week AS {WEEK}, {nothing}))"
+    unsold = f"transform(array_except(weeks, sold.{WEEK}), w -> struct(w AS {WEEK}, {nothing}))"
     return (
         histories.withColumn("sold", F.expr(f"sort_array(concat(sold, {unsold}))"))
         .selectExpr("*", *(f"sold.{m.name} AS weekly_{m.name}" for m in measures))

@@ -39,4 +39,5 @@ def with_holiday_flags(rows: DataFrame, holidays: DataFrame, country: str) -> Da
     types = " | ".join(f"coalesce({flag}, 0)" for flag in LOCALE_FLAGS.values())
     flags = {flag: f"{flag} IS NOT NULL" for flag in LOCALE_FLAGS.values()}
     flags |= {flag: f"getbit({types}, {bit})" for bit, flag in enumerate(TYPE_FLAGS.values())}
-    return rows.withColumns({flag: F.expr(f"int({sql})") for flag, sql in flags.items()}).drop("place")
+    numbers = {flag: F.expr(f"int({sql})") for flag, sql in flags.items()}
+    return rows.withColumns(numbers).drop("place")

@@ -50,7 +50,8 @@ def with_running_totals(
         .agg(*(F.sum(value).alias(name) for name, value in values.items()))
         .select(*by, BLOCK, *(F.sum(name).over(earlier).alias(f"_{name}") for name in values))
     )
-    within = Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy(*by, BLOCK).orderBy(*order)
+    within = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         blocks.withColumns({name: F.sum(value).over(within) for name, value in values.items()})
         .join(carried, [*by, BLOCK], "left")

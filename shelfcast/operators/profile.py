@@ -63,7 +63,8 @@ def ranked_counts(tallies: DataFrame) -> DataFrame:
 def null_profile(rows: DataFrame, group: str) -> DataFrame:
     """Per column: ``n_rows``, ``n_null``, ``n_filled`` and the ``group`` values with any null."""
     filled = ", ".join(f"count(`{name}`)" for name in rows.columns)
-    per_group = rows.groupBy(group).agg(F.expr("count(*) n_rows"), F.expr(f"array({filled}) filled"))
+    counts = [F.expr("count(*) AS n_rows"), F.expr(f"array({filled}) AS filled")]
+    per_group = rows.groupBy(group).agg(*counts)
     # A group of no rows keeps every column in the result when the table is empty.
     nothing = rows.sparkSession.sql(f"SELECT 0L, array_repeat(0L, {len(rows.columns)})")
     return (

@@ -57,7 +57,7 @@ def roll_up_days(days: DataFrame) -> DataFrame:
         OIL: f"sum({OIL} * n_rows) / sum(n_rows)",
         **{name: f"max({name})" for name in HOLIDAY_FLAGS},
     }
-    present = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items() if name in days.columns]
+    present = [F.expr(sql).alias(name) for name, sql in aggregates.items() if name in days.columns]
     return days.groupBy(STORE, week_start()).agg(*present)
 
 

@@ -38,7 +38,8 @@ def persistence_baseline(
     Stores it as ``class_report``, beside each store's ``confusion_matrix``.
     """
     histories = cohorts.middle_band(grid.order_histories(Tables.of(spark, source).sales))
-    counts = checkpoint(metrics.outcome_counts(persistence(grid.labelled_cells(histories)), [STORE]))
+    forecasts = persistence(grid.labelled_cells(histories))
+    counts = checkpoint(metrics.outcome_counts(forecasts, [STORE]))
     reports = {
         "class_report": metrics.classification_report(counts),
         "confusion_matrix": metrics.confusion_matrix(counts),
@@ -58,7 +59,8 @@ def binary_metrics(
 def persistence_by_fold(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
     """Each expanding fold of the training cells: its weeks, its sizes and the naive accuracy."""
     right = F.count_if(F.col("ordered") == F.col(LABEL))
-    weeks = checkpoint(train.groupBy(WEEK).agg(F.count("*").alias("n_rows"), right.alias("n_right")))
+    counts = [F.count("*").alias("n_rows"), right.alias("n_right")]
+    weeks = checkpoint(train.groupBy(WEEK).agg(*counts))
     validates = F.col("fold_role") == VALIDATE
     return (
         splits.in_folds(weeks, splits.week_folds(weeks, n_folds))
@@ -101,7 +103,8 @@ def above_average_baseline(
 
 def _volume_forecasts(spark: SparkSession, source: Source) -> DataFrame:
     histories = grid.item_histories(recorded_units(Tables.of(spark, source).sales))
-    cells = grid.labelled_cells(histories, {"volume": grid.trailing_sum("unit_sales", VOLUME_WEEKS)})
+    volume = grid.trailing_sum("unit_sales", VOLUME_WEEKS)
+    cells = grid.labelled_cells(histories, {"volume": volume})
     return cells.withColumn("score", rounded(F.col("volume"), VOLUME_DECIMALS))
 
 

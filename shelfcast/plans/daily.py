@@ -43,7 +43,7 @@ def load_store(spark: SparkSession, csv_folder: str, store_nbr: int) -> DataFram
 
 
 def daily_defaults_filled(spark: SparkSession, source: Source) -> DataFrame:
-    """Daily rows with their week, and defaults for missing promotion, holiday and traffic values."""
+    """Daily rows with their week, and defaults for missing promotions, holidays and traffic."""
     tables = Tables.of(spark, source)
     with_traffic = tables.sales.join(tables.transactions, STORE_DAY, "left")
     filled = daily.with_defaults(daily.with_holiday_entries(with_traffic, tables.holidays))

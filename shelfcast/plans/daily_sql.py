@@ -26,7 +26,7 @@ SOURCE_INTEGRITY_REPORT = """
                AS unknown_item_rows,
            count(*) FILTER (transactions IS NULL) AS no_transactions_rows,
            count(*) FILTER (dcoilwtico IS NULL) AS no_oil_rows,
-           count(*) FILTER (date IN (SELECT date FROM holiday_events GROUP BY 1 HAVING count(*) > 1))
+           count(*) FILTER (date IN (SELECT date FROM holiday_events GROUP BY 1 HAVING count() > 1))
                AS multi_holiday_rows,
            count(*) FILTER (unit_sales IS NULL) AS null_unit_rows,
            count(*) FILTER (unit_sales < 0) AS return_rows

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL_KEY, ITEM, SERIES_KEY, STORE
+from shelfcast.columns import ITEM, SERIES_KEY, STORE
 from shelfcast.functions.calendar import week_start
 from shelfcast.models.similar import approximate_neighbours
 from shelfcast.operators import grid
@@ -73,7 +73,9 @@ def approx_frequent_values(
     by_class = classed.groupBy("class").agg(F.sum("count").alias("count"))
     counts = union_all(
         rows.selectExpr(
-            f"'{name}' AS column_name", f"bigint({name}) AS frequent_value", "count AS estimated_rows"
+            f"'{name}' AS column_name",
+            f"bigint({name}) AS frequent_value",
+            "count AS estimated_rows",
         )
         for name, rows in ((STORE, by_store), (ITEM, by_item), ("class", by_class))
     )

@@ -16,7 +16,9 @@ WEEKLY_SALES_COUNTED_ONCE = statement("""
           FROM dated GROUP BY ALL)
     GROUP BY ALL""")
 
-DENSE_WEEKLY_PANEL = statement("SELECT * EXCLUDE (transactions, transferred, first_week) FROM dense")
+DENSE_WEEKLY_PANEL = statement(
+    "SELECT * EXCLUDE (transactions, transferred, first_week) FROM dense"
+)
 
 FILL_WITHIN_WEEK = statement("SELECT * FROM traffic")
 

@@ -10,8 +10,9 @@ _MANHATTAN = " + ".join(f"abs(q.x{n} - t.x{n})" for n in range(1, 21))
 KNN_FORECAST = statement(
     f"""
     SELECT q.store_nbr, q.item_nbr, q.week_start, q.label,
-           coalesce(list_avg(min_by(t.label, (round({_MANHATTAN}, 6), t.item_nbr, t.week_start), 5)),
-                    0) AS score,
+           coalesce(list_avg(
+               min_by(t.label, (round({_MANHATTAN}, 6), t.item_nbr, t.week_start), 5)
+           ), 0) AS score,
            (score > 0.5)::INT AS prediction
     FROM (FROM points WHERE split = 'test') q
     LEFT JOIN (FROM points WHERE split = 'train') t USING (store_nbr)

@@ -5,6 +5,7 @@ rows (per day, per item or per sale), weighted by the daily rows that each stand
 """
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,9 @@ SALE_COLUMNS = ["id", "unit_sales", "onpromotion"]
 
 PROFILED_COLUMNS = [*SALE_COLUMNS, *ITEM_COLUMNS, *DAY_COLUMNS]
 DENSITY_COLUMNS = ["unit_sales", OIL, "class", "perishable", "transactions"]
-COUNTED_COLUMNS = [c for c in PROFILED_COLUMNS if c not in ("id", "unit_sales", OIL, "transactions")]
+COUNTED_COLUMNS = [
+    name for name in PROFILED_COLUMNS if name not in ("id", "unit_sales", OIL, "transactions")
+]
 
 
 def _daily_tallies(tables: Tables, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -78,7 +81,7 @@ def daily_profile_report(
     dates = tables.sales.groupBy(STORE).agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    types = F.create_map(*(F.lit(text) for pair in daily.daily_table(tables).dtypes for text in pair))
+    types = F.create_map(*map(F.lit, chain(*daily.daily_table(tables).dtypes)))
     shapes = (
         profile.column_shapes(_daily_tallies(tables, PROFILED_COLUMNS, [STORE]), [STORE])
         .join(dates, STORE)

@@ -67,9 +67,10 @@ PANEL_NULL_PROFILE = statement(f"""
 
 TOP_ITEMS = """
     SELECT store_nbr, item_nbr,
-           row_number() OVER (
-               PARTITION BY store_nbr ORDER BY count(DISTINCT date) DESC, item_nbr)::INT AS item_rank,
-           count(DISTINCT date) AS sale_days, min(date) AS first_date, max(date) AS last_date, family
+           row_number() OVER (PARTITION BY store_nbr ORDER BY count(DISTINCT date) DESC, item_nbr)
+               ::INT AS item_rank,
+           count(DISTINCT date) AS sale_days, min(date) AS first_date, max(date) AS last_date,
+           family
     FROM daily_sales LEFT JOIN item_catalog USING (item_nbr)
     GROUP BY store_nbr, item_nbr, family QUALIFY item_rank <= 20"""
 

@@ -33,12 +33,19 @@ def store_holdout(
 
 
 def holdout_split(
-    spark: SparkSession, source: Source, output: str | None = None, test_ratio: float = SHORT_HOLDOUT
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    test_ratio: float = SHORT_HOLDOUT,
+    label: str = LABEL,
+    time: str = WEEK,
+    series: Sequence[str] = SERIES_KEY,
 ) -> DataFrame:
     """Hold out the latest weeks of every store and item, and store both sets in ``holdout``."""
     cells = grid.labelled_cells(grid.order_histories(Tables.of(spark, source).sales))
-    folder = output_folder(spark, output, "holdout_split")
-    return store_holdout(cells.select(*CELL_KEY, LABEL), f"{folder}/holdout", test_ratio)
+    path = f"{output_folder(spark, output, 'holdout_split')}/holdout"
+    rows = cells.select(*dict.fromkeys([*CELL_KEY, *series, time, label]))
+    return store_holdout(rows, path, test_ratio, label, time, series)
 
 
 def split_date_ranges(

@@ -83,7 +83,8 @@ def weather_pages_to_csv(
     archive = WeatherCsvTable(spark, f"{folder}/daily_weather", one_file_per_city=True)
     pages = all_pages.where(weather_pages.within_years(first_year, last_year))
     if archive.exists():
-        pages = pages.join(checkpoint(archive.read().select("city").distinct()), "city", "left_anti")
+        finished = checkpoint(archive.read().select("city").distinct())
+        pages = pages.join(finished, "city", "left_anti")
 
     n_cities = pages.select("city").distinct().count()
     n_batches = min(max(math.ceil(n_cities / cities_per_batch), 1), MAX_EXPORT_BATCHES)

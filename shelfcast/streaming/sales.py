@@ -12,7 +12,7 @@ from shelfcast.sources.stored import SectionedTable, StoredTable, by_period
 from shelfcast.sources.tables import Source, Tables
 from shelfcast.streaming.runner import FILES_PER_BATCH, keep_current
 
-SALE_CONTEXT = ["family", "perishable", "city", "state", OIL, "transactions", *LOCALE_FLAGS.values()]
+SALE_CONTEXT = ["family", "perishable", "city", "state", OIL, "transactions"]
 
 
 def stream_sales_ingest(
@@ -67,7 +67,8 @@ def stream_sales_enrichment(
             .join(tables.oil, "date", "left")
         )
         flagged = with_store_holidays(joined, tables.stores, tables.holidays, tables.country)
-        table.append(flagged.select(*sales.columns, *SALE_CONTEXT), batch_id)
+        columns = [*sales.columns, *SALE_CONTEXT, *LOCALE_FLAGS.values()]
+        table.append(flagged.select(*columns), batch_id)
 
     return keep_current(table, tables.stream("daily_sales", files_per_batch), append, interval)
 

@@ -5,4 +5,5 @@ from shelfcast.plans.shared_sql import SERIES_WINDOW, rolling_means, statement
 
 STREAM_CURRENT_FEATURES = statement(f"""
     SELECT store_nbr, item_nbr, week_start, ordered, unit_sales, {rolling_means(*DEMAND)}
-    FROM dense {SERIES_WINDOW} QUALIFY week_start = max(week_start) OVER (PARTITION BY store_nbr)""")
+    FROM dense {SERIES_WINDOW}
+    QUALIFY week_start = max(week_start) OVER (PARTITION BY store_nbr)""")

@@ -33,7 +33,8 @@ def neighbour_scores(train: pd.DataFrame, rows: pd.DataFrame, inputs, learner) -
         for store, own in train.sort_values(["item_nbr", "week_start"]).groupby("store_nbr")
     }
     scores = np.zeros(len(rows))
-    for n, (store, query) in enumerate(zip(rows.store_nbr, rows[inputs].to_numpy(float), strict=True)):
+    queries = rows[inputs].to_numpy(float)
+    for n, (store, query) in enumerate(zip(rows.store_nbr, queries, strict=True)):
         if store in stores:
             points, labels = stores[store]
             lengths = distances(points, query, learner.metric)

@@ -106,7 +106,7 @@ def _holidays(rng: random.Random) -> list[tuple]:
 
 
 def _weather(rng: random.Random) -> list[tuple]:
-    phrases = ["Sunny", "Mostly Sunny", "Partly Cloudy", "Foggy", "Bad Weather", "SUNNY", "a, b", ""]
+    phrases = ["Sunny", "Mostly Sunny", "Partly Cloudy", "Foggy", "Bad Weather", "SUNNY", "a,b", ""]
     rows = [
         (city, day(offset), rng.choice(phrases), rng.choice([70.0, 61.5, 80.0, None, NAN]))
         + (None if offset < 50 else float(rng.randrange(-5, 50)), rng.choice([0.0, 0.25, None]))

@@ -75,13 +75,15 @@ def calendar_rows(page: tuple) -> list[tuple]:
 def history_rows(page: tuple) -> list[tuple]:
     """The same for each day of the observation table."""
     page_id, city, year, month, *_, html = page
-    lines = [tr.findall("td") for tr in _Tree(html).root.iterfind(".//lib-city-history-observation//tr")]
+    table_rows = _Tree(html).root.iterfind(".//lib-city-history-observation//tr")
+    lines = [row.findall("td") for row in table_rows]
     rows = []
     for day in range(1, monthrange(year, month)[1] + 1):
         cells = next((line for line in lines if _text(line) == str(day)), [])
         if len(cells) >= 4:
             readings = (_number(_degrees(cells[n:])) for n in (2, 3, 4))
-            rows.append((page_id, city, date(year, month, day), _text(cells[1:]) or None, *readings))
+            phrase = _text(cells[1:]) or None
+            rows.append((page_id, city, date(year, month, day), phrase, *readings))
     return rows
 
 

@@ -6,8 +6,9 @@ from shelfcast import StoredTable
 from shelfcast.cli import JOBS, main
 
 
-def test_a_job_runs_for_one_store_with_a_setting_and_is_stored(spark, awkward_chain, tmp_path, capsys):
-    main(["top_items", awkward_chain, "--store", "13", "--set", "n_items=2", "--output", str(tmp_path)])
+def test_a_job_takes_a_store_and_a_setting_and_is_stored(spark, awkward_chain, tmp_path, capsys):
+    options = ["--store", "13", "--set", "n_items=2", "--output", str(tmp_path)]
+    main(["top_items", awkward_chain, *options])
     stored = StoredTable(spark, f"{tmp_path}/top_items").read().select("store_nbr", "item_rank")
     assert sorted(stored.collect()) == [(13, 1), (13, 2)]
     assert "sale_days" in capsys.readouterr().out

@@ -36,7 +36,8 @@ def test_an_absent_class_gives_zeros_and_no_area(spark):
 def test_straight_runs_are_thinned_across_block_bounds(spark, many_tasks, labels):
     forecasts = _forecasts(spark, labels, [-float(n) for n in range(len(labels))])
     curve = sorted(metrics.roc_curve(metrics.score_counts(forecasts)).collect())
-    kept = [n for n in range(len(labels)) if n in (0, len(labels) - 1) or labels[n] != labels[n + 1]]
+    last = len(labels) - 1
+    kept = [n for n in range(last + 1) if n in (0, last) or labels[n] != labels[n + 1]]
     assert [point.point_no for point in curve] == list(range(len(kept) + 1))
     assert [(point.threshold, point.tp) for point in curve[1:]] == [
         (-n, sum(labels[: n + 1])) for n in kept

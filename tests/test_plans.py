@@ -26,7 +26,8 @@ def test_lags_need_no_window_and_no_shuffle_of_cells(spark, sample_chain):
 
 
 def test_a_stored_panel_gives_demand_features_without_any_shuffle(sample_panel):
-    assert "Exchange" not in _plan(sample_panel.cells(["ordered_lag_3", "unit_sales_rolling_mean_8"]))
+    cells = sample_panel.cells(["ordered_lag_3", "unit_sales_rolling_mean_8"])
+    assert "Exchange" not in _plan(cells)
 
 
 def test_the_store_filter_and_the_columns_reach_the_scan(spark, sample_chain):

@@ -20,7 +20,7 @@ def test_f_values_and_their_order_worked_out_by_hand(spark):
 
 
 def test_a_large_shift_does_not_change_an_f_value(spark):
-    rows = spark.range(500).selectExpr("int(id % 2) AS label", "id % 2 + sin(id) AS x", "id % 7 + 1 n")
+    rows = spark.range(500).selectExpr("int(id % 2) label", "id % 2 + sin(id) x", "id % 7 + 1 n")
     rows = rows.selectExpr("*", "x * 3 + 1e8 AS moved")
     plain = f_values(rows.selectExpr("*", "explode(sequence(1, n))"), ["x", "moved"])
     weighted = f_values(rows.withColumnRenamed("n", "n_rows"), ["x", "moved"])

@@ -13,7 +13,9 @@ from tests.compare import assert_matches_sql
 
 def _statement(name):
     module = f"{JOBS[name].__module__}_sql"
-    return importlib.util.find_spec(module) and vars(importlib.import_module(module)).get(name.upper())
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), name.upper(), None)
 
 
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
