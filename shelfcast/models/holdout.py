@@ -1,11 +1,14 @@
 """The feature panel made ready for modelling, and the reports on a holdout forecast."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast.columns import LABEL
 from shelfcast.operators import grid, metrics
+from shelfcast.operators.joins import union_all
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.splits import TEST, TRAIN, grid_split
 from shelfcast.runtime import checkpoint, small_table
@@ -35,13 +38,16 @@ def input_list(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
     return small_table(spark, list(enumerate(inputs)), "place int, feature string")
 
 
-def summarise(forecasts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Per ``by`` group: its size, outcome counts, accuracy, precision, recall, F1 and ROC area."""
-    scores = metrics.binary_scores(metrics.outcome_counts(forecasts, by))
-    areas = metrics.roc_area(metrics.score_counts(forecasts, by), by)
-    measures = [name for name in scores.columns if name not in by]
-    return scores.join(areas, list(by)).selectExpr(
-        *by, "n_positive + n_negative AS n_test", "n_positive", *measures, "roc_auc"
+def summarise(forecasts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per named ``model``: its rows, outcomes, accuracy, precision, recall, F1 and ROC area."""
+    together = union_all(
+        rows.select(F.lit(name).alias("model"), LABEL, "score", "prediction")
+        for name, rows in forecasts.items()
+    )
+    scores = metrics.binary_scores(metrics.outcome_counts(together, ["model"]))
+    areas = metrics.roc_area(metrics.score_counts(together, ["model"]), ["model"])
+    return scores.join(areas, "model").selectExpr(
+        "model", "n_positive + n_negative AS n_test", "n_positive", *scores.columns[1:], "roc_auc"
     )
 
 

@@ -18,7 +18,7 @@ from shelfcast.models import newton
 from shelfcast.models.base import FORECAST_KEY, input_vector, predicted
 from shelfcast.models.logistic import INTERCEPT, LOSS_WEIGHT, sum_losses, to_block
 from shelfcast.models.selection import N_FEATURES, rank_inputs
-from shelfcast.operators.joins import key_list, look_up, union_all
+from shelfcast.operators.joins import look_up, sized_for_join, union_all
 from shelfcast.operators.panel import Panel
 from shelfcast.runtime import checkpoint, spread_by
 
@@ -101,7 +101,7 @@ def fit_stores(
 
     first_shards = spread_by(in_shards(train).where("shard = 0"), [STORE])
     searches = checkpoint(first_shards.groupBy(STORE).applyInArrow(solve_first_shard, _SEARCH))
-    large = key_list(searches.where("NOT done").select(STORE))
+    large = sized_for_join(searches.where("NOT done").select(STORE))
     if large is not None:
         searches = _refine(searches, in_shards(train.of_stores(large)), loss_weight)
     fitted = selections.join(searches, STORE).select(STORE, "places", "weights", "objective")
@@ -125,10 +125,11 @@ def _refine(searches: DataFrame, rows: DataFrame, loss_weight: float) -> DataFra
     finished = []
     for _ in range(newton.MAX_STEPS):
         going = searches.where("NOT done")
-        if going.isEmpty():
+        trials = sized_for_join(going.select(STORE, "trial"))
+        if trials is None:
             break
         finished.append(searches.where("done"))
-        tried = look_up(blocks, going.select(STORE, "trial"), [STORE], "inner")
+        tried = look_up(blocks, trials, [STORE], "inner")
         sums = sum_losses(tried.withColumnRenamed(STORE, "owner"), F.col("trial"), ["owner"])
         stepped = going.groupBy(STORE).cogroup(sums.groupBy("owner")).applyInArrow(step, _SEARCH)
         searches = checkpoint(stepped)

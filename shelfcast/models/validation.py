@@ -6,7 +6,7 @@ used here. Every fit below is distributed, and several are submitted side by sid
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 from threading import Lock
@@ -80,7 +80,7 @@ def cross_validate(
     ledger_lock = Lock()
 
     def entry(candidate: Candidate, fold: Fold) -> tuple[str, str]:
-        return repr(candidate), " ".join(map(str, astuple(fold)))
+        return repr(candidate), repr(fold)
 
     def evaluate(fold: Fold, inputs: Sequence[str], group: list[Candidate]) -> None:
         accuracies = _accuracies(train, fold, inputs, [member.learner for member in group])

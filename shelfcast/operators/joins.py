@@ -6,9 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.runtime import checkpoint
-
-MAX_BROADCAST_KEYS = 500_000
+MAX_BROADCAST_ROWS = 100_000
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,17 +22,15 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop("_route")
 
 
-def key_list(keys: DataFrame) -> DataFrame | None:
-    """Store a table of keys to filter by; ``None`` if it is empty.
+def sized_for_join(stored: DataFrame) -> DataFrame | None:
+    """A stored table of short rows, marked for broadcast if it has few; ``None`` if it has none.
 
-    Spark cannot tell the size of a checkpoint, so it is counted here and marked for broadcast only
-    if it is small. A longer list is joined with a shuffle.
+    Spark cannot tell the size of a checkpoint, and would shuffle the other side to find out.
     """
-    stored = checkpoint(keys)
     n_rows = stored.count()
     if n_rows == 0:
         return None
-    return F.broadcast(stored) if n_rows <= MAX_BROADCAST_KEYS else stored
+    return F.broadcast(stored) if n_rows <= MAX_BROADCAST_ROWS else stored
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.columns import LABEL, SERIES_KEY, STORE, WEEK
+from shelfcast.columns import CELL_KEY, LABEL, SERIES_KEY, STORE, WEEK
 from shelfcast.functions.windows import Timeline
 from shelfcast.operators.grid import is_last_week
+from shelfcast.operators.ordering import in_blocks, with_running_totals
 
 TRAIN = "train"
 TEST = "test"
@@ -72,47 +72,87 @@ def date_ranges(cells: DataFrame, test_ratio: float) -> DataFrame:
     )
 
 
-def row_fold(position: Column, n_rows: Column, n_folds: int = N_FOLDS) -> Column:
-    """The fold that validates on the row at ``position`` (from 0); null for the earliest rows.
+def validation_starts(length: int, n_folds: int = N_FOLDS) -> range:
+    """Where each fold's validation stretch begins, among so many ordered rows or weeks.
 
-    The last ``n_folds`` stretches of ``n_rows // (n_folds + 1)`` rows are validated in turn.
+    The last ``n_folds`` stretches of ``length // (n_folds + 1)`` are validated in turn. The
+    range's ``step`` is that size; if it would be 0, there are no folds.
     """
-    size = F.call_function("div", n_rows, F.lit(n_folds + 1))
-    offset = position - (n_rows - n_folds * size)
-    return F.when(offset >= 0, F.call_function("div", offset, size)).cast("int")
+    size = length // (n_folds + 1)
+    return range(length - n_folds * size, length, size or 1)
+
+
+def with_row_folds(series: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
+    """One row per series and entry of its ``weeks``, numbered from 0 by store, item and week.
+
+    ``validation_fold`` is the fold that validates on that ``row_position``, if any does. Only the
+    series are ranked, not their far more numerous weeks.
+    """
+    order = [F.col(name) for name in SERIES_KEY]
+    blocks = in_blocks(series, order)
+    starts = validation_starts(blocks.agg(F.sum(F.size("weeks"))).first()[0] or 0, n_folds)
+    offset = f"(row_position - {starts.start})"
+    return (
+        with_running_totals(blocks, order, {"cells_so_far": F.size("weeks")})
+        .withColumn("first_position", F.expr("cells_so_far - size(weeks)"))
+        .select("*", F.posexplode("weeks").alias("week_no", WEEK))
+        .selectExpr(*CELL_KEY, "first_position + week_no AS row_position")
+        .selectExpr("*", f"if({offset} < 0, NULL, int({offset} div {starts.step})) validation_fold")
+    )
 
 
 @dataclass(frozen=True)
 class Fold:
-    """Validates on the weeks ``first_week`` to ``last_week`` and trains on all earlier ones."""
+    """Validates on the rows from ``first`` to ``last``, and trains on all before them.
+
+    Both bounds hold a value for each of the ``order`` columns.
+    """
 
     number: int
-    first_week: date
-    last_week: date
+    order: tuple[str, ...]
+    first: tuple
+    last: tuple
+
+    def _precedes(self, bound: tuple, or_equals: bool) -> Column:
+        result = F.lit(or_equals)
+        for name, value in reversed(list(zip(self.order, bound, strict=True))):
+            result = (F.col(name) < value) | ((F.col(name) == value) & result)
+        return result
 
     def trains(self) -> Column:
         """True for the rows that the fold learns from."""
-        return F.col(WEEK) < self.first_week
+        return self._precedes(self.first, or_equals=False)
 
     def validates(self) -> Column:
         """True for the rows that the fold is scored on."""
-        return F.col(WEEK).between(self.first_week, self.last_week)
+        return ~self.trains() & self._precedes(self.last, or_equals=True)
 
 
 def week_folds(train: DataFrame, n_folds: int = N_FOLDS) -> list[Fold]:
-    """Expanding folds over the distinct weeks of ``train``; none if there are too few weeks."""
-    weeks = sorted(row[WEEK] for row in train.select(WEEK).distinct().collect())
-    size = len(weeks) // (n_folds + 1)
-    if size == 0:
-        return []
-    starts = range(len(weeks) - n_folds * size, len(weeks), size)
-    return [Fold(n, weeks[start], weeks[start + size - 1]) for n, start in enumerate(starts)]
+    """Expanding folds over the distinct weeks of ``train``, so that none sees the future."""
+    weeks = sorted(map(tuple, train.select(WEEK).distinct().collect()))
+    starts = validation_starts(len(weeks), n_folds)
+    return [Fold(n, (WEEK,), weeks[at], weeks[at + starts.step - 1]) for n, at in enumerate(starts)]
+
+
+def row_folds(train: DataFrame, n_folds: int = N_FOLDS) -> list[Fold]:
+    """Expanding folds over the cells in store, item and week order. They part items, not time."""
+    series = train.groupBy(*SERIES_KEY).agg(F.sort_array(F.collect_list(WEEK)).alias("weeks"))
+    cell = F.struct(*CELL_KEY)
+    validated = with_row_folds(series, n_folds).dropna().groupBy("validation_fold")
+    bounds = sorted(validated.agg(F.min(cell), F.max(cell)).collect())
+    return [Fold(n, tuple(CELL_KEY), tuple(first), tuple(last)) for n, first, last in bounds]
+
+
+# The ways to cut folds, by the name under which jobs offer them.
+FOLD_CUTS = {"weeks": week_folds, "rows": row_folds}
 
 
 def in_folds(train: DataFrame, folds: Sequence[Fold]) -> DataFrame:
-    """Repeat each row for every fold that uses it, with the fold's bounds and its ``fold_role``."""
-    bounds = [F.struct(F.lit(f.number), F.lit(f.first_week), F.lit(f.last_week)) for f in folds]
-    listed = F.array(*bounds).cast("array<struct<fold: int, first_week: date, last_week: date>>")
-    role = F.when(F.col(WEEK) < F.col("first_week"), TRAIN).otherwise(VALIDATE)
-    used = train.select("*", F.inline(listed)).where(F.col(WEEK) <= F.col("last_week"))
-    return used.withColumn("fold_role", role)
+    """Repeat each row for every ``fold`` that uses it, with its ``fold_role``."""
+    roles = [
+        F.struct(F.lit(fold.number), F.when(fold.trains(), TRAIN).when(fold.validates(), VALIDATE))
+        for fold in folds
+    ]
+    listed = F.array(*roles).cast("array<struct<fold: int, fold_role: string>>")
+    return train.select("*", F.inline(listed)).dropna(subset="fold_role")

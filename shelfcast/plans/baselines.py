@@ -1,13 +1,15 @@
 """Forecasts that need no model. They set the bar that every model has to clear."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, SERIES_KEY, STORE, WEEK
-from shelfcast.functions.numbers import rounded, sum_where
+from shelfcast.functions.numbers import rounded
 from shelfcast.operators import cohorts, grid, metrics, splits
 from shelfcast.operators.item_weeks import recorded_units
-from shelfcast.operators.splits import LONG_HOLDOUT, N_FOLDS, TEST, TRAIN, VALIDATE
+from shelfcast.operators.splits import LONG_HOLDOUT, N_FOLDS, TEST, TRAIN, VALIDATE, Fold
 from shelfcast.runtime import checkpoint, output_folder
 from shelfcast.sources.stored import store_tables
 from shelfcast.sources.tables import Source, Tables
@@ -56,19 +58,18 @@ def binary_metrics(
     return metrics.binary_scores(metrics.outcome_counts(test, [STORE]))
 
 
-def persistence_by_fold(train: DataFrame, n_folds: int = N_FOLDS) -> DataFrame:
-    """Each expanding fold of the training cells: its weeks, its sizes and the naive accuracy."""
-    right = F.count_if(F.col("ordered") == F.col(LABEL))
-    counts = [F.count("*").alias("n_rows"), right.alias("n_right")]
-    weeks = checkpoint(train.groupBy(WEEK).agg(*counts))
-    validates = F.col("fold_role") == VALIDATE
+def persistence_by_fold(train: DataFrame, folds: Sequence[Fold]) -> DataFrame:
+    """Each fold of the training cells: its validation weeks, its sizes and the naive accuracy."""
+    validated = f"FILTER (WHERE fold_role = '{VALIDATE}')"
     return (
-        splits.in_folds(weeks, splits.week_folds(weeks, n_folds))
-        .groupBy("fold", "first_week", "last_week")
+        splits.in_folds(train, folds)
+        .groupBy("fold")
         .agg(
-            sum_where(~validates, "n_rows").alias("n_train"),
-            sum_where(validates, "n_rows").alias("n_valid"),
-            (sum_where(validates, "n_right") / sum_where(validates, "n_rows")).alias("accuracy"),
+            F.expr(f"min({WEEK}) {validated} AS first_week"),
+            F.expr(f"max({WEEK}) {validated} AS last_week"),
+            F.expr(f"count_if(fold_role = '{TRAIN}') AS n_train"),
+            F.expr(f"count(*) {validated} AS n_valid"),
+            F.expr(f"avg(int(ordered = {LABEL})) {validated} AS accuracy"),
         )
     )
 
@@ -77,8 +78,9 @@ def baseline_cross_validation(
     spark: SparkSession, source: Source, test_ratio: float = LONG_HOLDOUT, n_folds: int = N_FOLDS
 ) -> DataFrame:
     """The accuracy of 'next week repeats this week' on the folds that models are tuned on."""
-    train = _persistence_forecasts(spark, source).where(splits.grid_split(test_ratio) == TRAIN)
-    scores = persistence_by_fold(train, n_folds)
+    histories = checkpoint(grid.order_histories(Tables.of(spark, source).sales))
+    train = grid.labelled_cells(histories).where(splits.grid_split(test_ratio) == TRAIN)
+    scores = checkpoint(persistence_by_fold(train, splits.week_folds(train, n_folds)))
     return scores.withColumn("mean_accuracy", scores.agg(F.avg("accuracy")).scalar())
 
 

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL_KEY, ITEM, LABEL, SERIES_KEY, STORE, WEEK
+from shelfcast.columns import CELL_KEY, LABEL, SERIES_KEY, STORE, WEEK
 from shelfcast.operators import grid, splits
 from shelfcast.operators.joins import look_up
-from shelfcast.operators.ordering import in_blocks, with_running_totals
 from shelfcast.operators.splits import LONG_HOLDOUT, N_FOLDS, SHORT_HOLDOUT
 from shelfcast.operators.store_weeks import trading_weeks
 from shelfcast.runtime import checkpoint, output_folder
@@ -67,20 +66,12 @@ def expanding_row_folds(
 ) -> DataFrame:
     """Number the training cells by store, item and week, and cut folds by that position.
 
-    Such folds separate items, not time. Model searches use :func:`expanding_week_folds` instead.
+    Such folds separate items, not time, so model searches use them only if asked to.
     """
     sales = Tables.of(spark, source).sales
     series = sales.select(*SERIES_KEY).distinct()
-    order = [F.col(STORE), F.col(ITEM)]
-    blocks = in_blocks(look_up(series, _train_calendars(sales, test_ratio), [STORE]), order)
-    n_cells = blocks.agg(F.sum(F.size("weeks"))).scalar()
-    return (
-        with_running_totals(blocks, order, {"cells_so_far": F.size("weeks")})
-        .withColumn("first_position", F.col("cells_so_far") - F.size("weeks"))
-        .select("*", F.posexplode("weeks").alias("week_no", WEEK))
-        .selectExpr(*CELL_KEY, "first_position + week_no AS row_position")
-        .withColumn("validation_fold", splits.row_fold(F.col("row_position"), n_cells, n_folds))
-    )
+    with_weeks = look_up(series, _train_calendars(sales, test_ratio), [STORE])
+    return splits.with_row_folds(with_weeks, n_folds)
 
 
 def expanding_week_folds(

@@ -59,9 +59,12 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Partition by ``keys`` ahead of costly work, which Spark would size by its few input bytes."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+def spread_by(rows: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
+    """Partition by ``keys`` ahead of costly work, which Spark would size by its few input bytes.
+
+    Several ``waves`` of tasks even out a stage that has few but heavy keys.
+    """
+    return rows.repartition(waves * task_count(rows.sparkSession), *keys)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

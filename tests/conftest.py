@@ -12,12 +12,7 @@ from tests import made_up
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
-        # Thousands of tiny jobs end before the JVM's optimising compiler could pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
+    settings = {"spark.sql.shuffle.partitions": "4", "spark.driver.memory": "4g"}
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

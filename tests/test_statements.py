@@ -2,13 +2,14 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfcast import Tables
 from shelfcast.cli import JOBS
 from tests import made_up
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
 
 def _statement(name):
@@ -25,8 +26,18 @@ ORDER_DEPENDENT = ["expanding_row_folds", "roc_points", "roc_auc", "sorted_panel
 
 
 @pytest.fixture(scope="module")
-def awkward_tables(spark, awkward_chain):
-    return Tables(spark, awkward_chain)
+def results_on_odd_rows(spark, awkward_chain, request):
+    """The selected jobs, started side by side, since one alone leaves most cores idle."""
+    tables = Tables(spark, awkward_chain)
+    selected = [item for item in request.session.items if item.originalname == "test_on_odd_rows"]
+
+    def run(name):
+        return JOBS[name](spark, tables).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        names = [item.callspec.params["name"] for item in selected]
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 def test_statements_are_found():
@@ -34,8 +45,8 @@ def test_statements_are_found():
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, awkward_tables, name):
-    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables.folder, STATEMENTS[name])
+def test_on_odd_rows(results_on_odd_rows, awkward_chain, name):
+    assert_same_rows(results_on_odd_rows[name].result(), run_sql(awkward_chain, STATEMENTS[name]))
 
 
 @pytest.mark.parametrize("name", [*ORDER_DEPENDENT, "feature_panel", "sales_csv_rejects"])
