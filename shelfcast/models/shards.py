@@ -80,7 +80,7 @@ class Shards:
 
         packed = (
             rows.withColumn("number", F.pmod("lot", F.lit(n_shards)).cast("int"))
-            .repartitionById(min(n_shards, task_count(train.sparkSession)), "number")
+            .repartitionById(min(n_shards, task_count(train.sparkSession, n_rows)), "number")
             .groupBy("number")
             .applyInArrow(pack, "number int, bins binary, count binary, positives binary")
         )

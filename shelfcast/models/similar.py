@@ -41,7 +41,8 @@ def approximate_neighbours(cells: DataFrame, values: Sequence[str], k: int) -> D
     ``distance`` is the true Manhattan distance over the ``values`` columns, and ``neighbour_rank``
     counts from 1. ``cells`` is read several times, so it should be cheap to make.
     """
-    n_curves = 1 + math.ceil(math.log10(max(cells.count() / ROWS_FOR_ONE_CURVE, 1)))
+    n_rows = cells.count()
+    n_curves = min(1 + math.ceil(math.log10(max(n_rows / ROWS_FOR_ONE_CURVE, 1))), MAX_CURVES)
     columns = [*CELL_KEY, "is_query", F.array(*values).alias("vector")]
     # Every task also gets k spare candidates, so that no query can come up short.
     spare = cells.where("NOT is_query").select(*columns).limit(k).toArrow()
@@ -55,9 +56,9 @@ def approximate_neighbours(cells: DataFrame, values: Sequence[str], k: int) -> D
     # Equal vectors stay together, and among them the queries are mixed evenly with the candidates.
     ties = F.shiftleft(F.xxhash64(*values), 32).bitwiseXOR(F.hash(*CELL_KEY).bitwiseAND(2**31 - 1))
     found = (
-        cells.withColumn("curve", F.explode(F.lit(list(range(min(n_curves, MAX_CURVES))))))
+        cells.withColumn("curve", F.explode(F.lit(list(range(n_curves)))))
         .select(*columns, _place_on_curve(values).alias("place"), ties.alias("ties"))
-        .repartitionByRange(task_count(cells.sparkSession), "place", "ties")
+        .repartitionByRange(task_count(cells.sparkSession, n_curves * n_rows), "place", "ties")
         .sortWithinPartitions("place", "ties")
         .drop("place", "ties")
         .mapInArrow(search, _FOUND)

@@ -20,7 +20,7 @@ from shelfcast.models.logistic import INTERCEPT, LOSS_WEIGHT, sum_losses, to_blo
 from shelfcast.models.selection import N_FEATURES, rank_inputs
 from shelfcast.operators.joins import look_up, sized_for_join, union_all
 from shelfcast.operators.panel import Panel
-from shelfcast.runtime import checkpoint, spread_by
+from shelfcast.runtime import checkpoint, task_count
 
 SHARD_ROWS = 65_536
 
@@ -99,11 +99,13 @@ def fit_stores(
         whole = search._replace(done=True) if n_shards == 1 else newton.Search.start(search.weights)
         return _search_row(first, whole)
 
-    first_shards = spread_by(in_shards(train).where("shard = 0"), [STORE])
+    tasks = task_count(train.spark, selections.agg(F.sum("n_rows")).first()[0] or 0)
+    first_shards = in_shards(train).where("shard = 0").repartition(tasks, STORE)
     searches = checkpoint(first_shards.groupBy(STORE).applyInArrow(solve_first_shard, _SEARCH))
     large = sized_for_join(searches.where("NOT done").select(STORE))
     if large is not None:
-        searches = _refine(searches, in_shards(train.of_stores(large)), loss_weight)
+        all_shards = in_shards(train.of_stores(large)).repartition(tasks, STORE, "shard")
+        searches = _refine(searches, all_shards, loss_weight)
     fitted = selections.join(searches, STORE).select(STORE, "places", "weights", "objective")
     return StoreModels(inputs, fitted)
 
@@ -120,7 +122,7 @@ def _refine(searches: DataFrame, rows: DataFrame, loss_weight: float) -> DataFra
         weighted = loss_weight * sums.sort_by("pos")["sum"].to_numpy()
         return _search_row(state, newton.advance(search, weighted))
 
-    shards = spread_by(rows, [STORE, "shard"]).groupBy(STORE, "shard")
+    shards = rows.groupBy(STORE, "shard")
     blocks = checkpoint(shards.applyInArrow(pack, f"{STORE} long, block binary"))
     finished = []
     for _ in range(newton.MAX_STEPS):

@@ -28,7 +28,6 @@ from shelfcast.columns import (
 from shelfcast.functions.calendar import monday_of_index, week_index
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.store_weeks import trading_weeks
-from shelfcast.runtime import spread_by
 
 # What a week without a sale holds, as SQL. Any other measure is null there.
 EMPTY_WEEK = {"ordered": "0", "unit_sales": "0", "onpromotion": "false"}
@@ -54,8 +53,7 @@ def item_histories(item_weeks: DataFrame) -> DataFrame:
     """
     entry = [WEEK, "1 AS ordered", *(name for name in item_weeks.columns if name not in CELL_KEY)]
     sold = F.expr(f"collect_list(struct({', '.join(entry)})) AS sold")
-    series = spread_by(item_weeks, SERIES_KEY).groupBy(*SERIES_KEY).agg(sold)
-    return _with_calendar(series, item_weeks)
+    return _with_calendar(item_weeks.groupBy(*SERIES_KEY).agg(sold), item_weeks)
 
 
 def order_histories(sales: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Intermediate results go to the folder named by ``spark.checkpoint.dir``, never t
 disk, so losing an executor costs only the tasks it was running.
 """
 
+import math
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,7 @@ from pyspark.sql.types import StructType
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 8
+ROWS_PER_TASK = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,18 +55,13 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     return spark.createDataFrame(table, fields).coalesce(1)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Partitions for a stage that is heavy in computation rather than in bytes."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+def task_count(spark: SparkSession, n_rows: int) -> int:
+    """Partitions for a stage that is heavy in computation, which Spark would size by its bytes.
 
-
-def spread_by(rows: DataFrame, keys: Sequence[str], waves: int = 1) -> DataFrame:
-    """Partition by ``keys`` ahead of costly work, which Spark would size by its few input bytes.
-
-    Several ``waves`` of tasks even out a stage that has few but heavy keys.
+    It is a whole number of waves over the cores, so that none of them idles in the last.
     """
-    return rows.repartition(waves * task_count(rows.sparkSession), *keys)
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(n_rows / (cores * ROWS_PER_TASK)), 1)
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -7,17 +7,19 @@ that an earlier run wrote is ever overwritten. A table has one writer at a time.
 
 import json
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.files import Location
 from shelfcast.runtime import concurrently
 
+PERIODS = ("year", "quarter", "month", "week")
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -25,6 +27,7 @@ class _Manifest:
     schema: dict = field(default_factory=dict)
     sections: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int = -1
+    section_rule: str | None = None
 
 
 class StoredTable:
@@ -89,7 +92,13 @@ class StoredTable:
         self, schema: StructType, sections: dict[str, list[str]], batch_id: int | None = None
     ) -> None:
         last_batch = self._manifest.last_batch if batch_id is None else batch_id
-        manifest = _Manifest(self._manifest.version + 1, schema.jsonValue(), sections, last_batch)
+        manifest = replace(
+            self._manifest,
+            version=self._manifest.version + 1,
+            schema=schema.jsonValue(),
+            sections=sections,
+            last_batch=last_batch,
+        )
         target = Location(self.spark, f"{self.path}/_versions/{manifest.version:010d}.json")
         target.publish_text(json.dumps(asdict(manifest)))
         previous = set(self.folders())
@@ -110,16 +119,17 @@ class StoredTable:
 class SectionedTable(StoredTable):
     """A table cut into sections, so that a change rewrites only the sections that it touches.
 
-    ``section`` names the section of a row. It must follow from the row's key, take few values and
-    stay the same for the life of the table: see :func:`by_period` and :func:`by_hash`. Files are
-    ``sorted_by`` the given columns, so that filters on those skip most of a section.
+    ``rule`` is SQL for the section of a row. It must follow from the row's key and take few values:
+    see :func:`by_period` and :func:`by_hash`. Files are ``sorted_by`` the given columns, so that
+    filters on those skip most of a section.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, section: Column, sorted_by: Sequence[str] = ()
-    ):
+    def __init__(self, spark: SparkSession, path: str, rule: str, sorted_by: Sequence[str] = ()):
         super().__init__(spark, path, partition_by=["section"])
-        self._section = F.coalesce(section.cast("string"), F.lit("none")).alias("section")
+        if self.exists() and self._manifest.section_rule != rule:
+            raise ValueError(f"{path} is cut by {self._manifest.section_rule}, not by {rule}")
+        self._manifest = replace(self._manifest, section_rule=rule)
+        self._section = F.expr(f"coalesce(string({rule}), 'none') AS section")
         self._sorted_by = sorted_by
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
@@ -148,14 +158,16 @@ class SectionedTable(StoredTable):
         }
 
 
-def by_period(date: str, period: str = "month") -> Column:
-    """Sections of one ``year``, ``quarter``, ``month`` or ``week`` of a date column."""
-    return F.trunc(date, period)
+def by_period(date: str, period: str = "month") -> str:
+    """Sections that each hold one period of a date column."""
+    if period not in PERIODS:
+        raise ValueError(f"period must be one of {PERIODS}, not {period!r}")
+    return f"trunc({date}, '{period}')"
 
 
-def by_hash(key: str, sections: int = 16) -> Column:
+def by_hash(key: str, sections: int = 16) -> str:
     """A fixed number of sections, each holding all rows of its keys."""
-    return F.pmod(F.xxhash64(key), F.lit(sections))
+    return f"pmod(xxhash64({key}), {sections})"
 
 
 def store_tables(folder: str, results: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
