@@ -105,7 +105,7 @@ def _share_work(
 ) -> list[tuple[Sequence[str], list[Candidate]]]:
     """Groups of candidates that one fit can serve, each with the inputs selected on the fold."""
     offered = {c.inputs for c in candidates if c.n_features is not None}
-    rankings = {inputs: f_values(train.where(fold.trains()), inputs) for inputs in offered}
+    rankings = {inputs: f_values(train.where_cells(fold.trains()), inputs) for inputs in offered}
     groups = defaultdict(list)
     for candidate in candidates:
         inputs = candidate.inputs

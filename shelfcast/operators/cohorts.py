@@ -9,6 +9,7 @@ from shelfcast.operators.grid import label_total
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.splits import train_weeks
 
+# The quantiles of a store's order totals between which its middling items lie.
 MIDDLE_BAND = (0.3, 0.7)
 BAND_DECIMALS = 6
 

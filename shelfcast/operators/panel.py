@@ -48,12 +48,13 @@ class Panel:
 
     Most columns are an item's own values shifted in time, or are the same for all items of a
     store's week. ``histories`` (one row per store and item) and ``store_weeks`` hold each value
-    once, in a twentieth of the space, and making cells from them is quicker than reading cells.
+    once, in a fraction of the space, and making cells from them is quicker than reading cells.
     """
 
     histories: DataFrame
     store_weeks: DataFrame
-    conditions: Sequence[Column] = ()
+    week_conditions: Sequence[Column] = ()
+    cell_conditions: Sequence[Column] = ()
 
     @classmethod
     def build(cls, tables: Tables, dedupe_holidays: bool = False) -> Self:
@@ -72,7 +73,11 @@ class Panel:
 
     def where(self, condition: Column) -> Self:
         """Only the weeks that meet a condition on store, week, ``week_no`` and ``n_weeks``."""
-        return replace(self, conditions=[*self.conditions, condition])
+        return replace(self, week_conditions=[*self.week_conditions, condition])
+
+    def where_cells(self, condition: Column) -> Self:
+        """Like :meth:`where`, but it may pick items too. Those left out still lend traffic."""
+        return replace(self, cell_conditions=[*self.cell_conditions, condition])
 
     def of_stores(self, stores: DataFrame) -> Self:
         """Only the stores that are listed in a table."""
@@ -87,9 +92,10 @@ class Panel:
         shared = [name for name in self._shared(features) if name not in STORE_WEEK]
         derived = grid.lags() | grid.rolling_means()
         rows = grid.cells(self.histories, {n: derived[n] for n in features if n in derived})
-        rows = reduce(DataFrame.where, self.conditions, rows)
+        rows = reduce(DataFrame.where, self.week_conditions, rows)
         if any(name in TRAFFIC for name in features):
             rows = fill_traffic(rows)
+        rows = reduce(DataFrame.where, self.cell_conditions, rows)
         if shared:
             rows = rows.join(self.store_weeks.selectExpr(*STORE_WEEK, *shared), STORE_WEEK, "left")
         return rows.selectExpr(*dict.fromkeys([*CELL_IDENTITY, *features]))

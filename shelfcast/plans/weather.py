@@ -16,7 +16,9 @@ from shelfcast.sources.tables import Source, Tables
 from shelfcast.sources.weather_csv import WeatherCsvTable
 from shelfcast.sources.weather_pages import CITY_MONTH, FIRST_YEAR, LAST_YEAR, URL_TEMPLATE
 
+# The store whose weather is read back unless another is named.
 PILOT_STORE = 13
+# Each batch of an export scans the pages again, so a long list of cities makes the batches larger.
 MAX_EXPORT_BATCHES = 16
 
 

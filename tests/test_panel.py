@@ -78,6 +78,11 @@ def test_the_last_week_has_features_but_no_label(tiny):
     assert sorted(rows) == [(10, None, -1, 70, 30), (20, None, 0, 70, 30)]
 
 
+def test_items_that_are_left_out_still_lend_their_traffic(tiny):
+    cells = Panel.build(tiny).where_cells(F.col("item_nbr") == 20).cells(["transactions"])
+    assert [row.transactions for row in cells.sort("week_start").collect()] == [250, 70, 0, 0]
+
+
 def test_a_store_alone_has_the_rows_it_has_in_the_chain(spark, awkward_chain):
     alone = feature_panel(spark, Tables(spark, awkward_chain, only_stores=[2]))
     assert_matches_sql(alone, awkward_chain, f"FROM ({FEATURE_PANEL}) WHERE store_nbr = 2")
