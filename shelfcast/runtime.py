@@ -4,6 +4,7 @@ Intermediate results go to the folder named by ``spark.checkpoint.dir``, never t
 disk, so losing an executor costs only the tasks it was running.
 """
 
+import logging
 import math
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
@@ -36,9 +37,17 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """The path of a new folder in the shared one."""
+    return f"{shared_folder(spark)}/{name}-{uuid4().hex}"
+
+
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """Where a job writes: ``output`` if given, else a new folder in the shared one."""
-    return output or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    """Where a job writes: ``output`` if given, else a new folder, whose path is logged."""
+    if not output:
+        output = scratch_folder(spark, job)
+        logging.getLogger("shelfcast").info("%s writes its tables to %s", job, output)
+    return output
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
