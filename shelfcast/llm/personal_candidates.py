@@ -67,7 +67,7 @@ CLUES = {
     "digit": "[0-9]",
     "at_sign": "@",
     "colon": ":",
-    "spelled": r"[ \[(](?:(?i:dot)[ \])]|(?i:at)[\])]|@)",
+    "spelled": r"(?i)[ \[(](?:dot[ \])]|at[\])]|at [\w-]++\.[a-z]|@)",
     "capital": r" \p{Lu}",
 }
 

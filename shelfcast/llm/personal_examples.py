@@ -1,16 +1,17 @@
 """Labelled sentences to train a first personal data model on, for teams that have no labels yet.
 
 Every value is made up: it is drawn at random into a mask, in which ``#`` is a digit, ``%`` a digit
-from 1, ``&`` a hexadecimal digit, ``^`` a capital, ``_`` a small letter, ``!`` a Luhn check digit
-and ``??`` the check digits of an IBAN.
+from 1, ``&`` a hexadecimal digit, ``^`` a capital, ``_`` a small letter, ``!`` a Luhn check digit,
+``~`` a wrong one, and ``??`` the check digits of an IBAN.
 """
 
+import json
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import let
+from shelfcast.llm.expressions import let, with_fields
 from shelfcast.llm.personal_candidates import digits_of, iban_remainder, luhn_remainder
 
 N_EXAMPLES = 12_000
@@ -51,7 +52,7 @@ KINDS = {
     "card_number": Kind(
         "card number |Visa |paid with card: |carte bancaire |Kreditkarte |tarjeta ",
         "4###.####.####.###!|5### #### #### ###!|4###-####-####-###!",
-        "4###########!|4##############!|5###############|4### #### #### ####|3### ###### #####",
+        "4###########!|4### ##### ###!|5##############~|4### #### #### ###~|3### ###### ####~",
     ),
     "local_phone": Kind(
         "Phone: |call me at |tel. |my mobile number is |téléphone : |Telefon |teléfono ",
@@ -101,8 +102,8 @@ UNIT_TAILS = " EUR| units| km| bytes|%| views"
 
 
 def _pick(choices: str, draw: Column) -> Column:
-    options = choices.split("|")
-    return F.split(F.lit(choices), r"\|")[F.pmod(draw, F.lit(len(options)))]
+    options = F.split(choices, r"\|")
+    return options[F.pmod(draw, F.size(options))]
 
 
 def _filled(mask: Column, draw: Column) -> Column:
@@ -113,10 +114,12 @@ def _filled(mask: Column, draw: Column) -> Column:
         return F.coalesce(F.substr(alphabets[symbol], at + 1, F.lit(1)), symbol)
 
     def checked(value: Column) -> Column:
-        zeroed = F.translate(value, "!?", "00")
-        luhn = ((10 - luhn_remainder(digits_of(zeroed))) % 10).cast("string")
-        iban = F.format_string("%02d", 98 - iban_remainder(zeroed))
-        return F.replace(F.replace(value, F.lit("!"), luhn), F.lit("??"), iban)
+        zeroed = F.translate(value, "!~?", "000")
+        luhn = luhn_remainder(digits_of(zeroed))
+        checks = {"!": (10 - luhn) % 10, "~": (13 - luhn) % 10, "??": 98 - iban_remainder(zeroed)}
+        for symbol, check in checks.items():
+            value = F.replace(value, F.lit(symbol), F.format_string(f"%0{len(symbol)}d", check))
+        return value
 
     return let(F.concat_ws("", F.transform(F.split(mask, ""), character)), checked)
 
@@ -136,14 +139,13 @@ def starter_examples(spark: SparkSession, n_examples: int = N_EXAMPLES, seed: in
     def draw(purpose: str) -> Column:
         return F.xxhash64("id", F.lit(seed), F.lit(purpose))
 
-    def sentence(name: str | None, leads: str, masks: str, tails: str) -> Column:
-        parts = {"lead": leads, "mask": masks, "tail": tails}
-        picked = (_pick(choices, draw(part)).alias(part) for part, choices in parts.items())
-        return F.struct(F.lit(name).cast("string").alias("kind"), *picked)
-
-    chosen = F.array(*(sentence(*case) for case in cases))[F.col("id") % len(cases)]
+    fields = ("kind", "lead", "mask", "tail")
+    listed = json.dumps([dict(zip(fields, case)) for case in cases])
+    schema = f"array<struct<{', '.join(f'{name}: string' for name in fields)}>>"
+    chosen = F.from_json(F.lit(listed), schema)[F.col("id") % len(cases)]
     parts = spark.range(n_examples).select("id", F.inline(F.array(chosen)))
-    parts = parts.withColumn("value", _filled(F.col("mask"), draw("value")))
+    parts = parts.withColumns({name: _pick(name, draw(name)) for name in fields[1:]})
+    parts = with_fields(parts, F.struct(_filled(F.col("mask"), draw("value")).alias("value")))
     start = F.length("lead")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
     return parts.select(
