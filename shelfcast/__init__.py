@@ -4,11 +4,12 @@ import sys
 
 from pyspark import cloudpickle
 
+from shelfcast.operators.stored_panel import StoredPanel
 from shelfcast.session import build_session
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import Tables
 
-__all__ = ["StoredTable", "Tables", "build_session"]
+__all__ = ["StoredPanel", "StoredTable", "Tables", "build_session"]
 
 # The few NumPy helpers travel with their tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

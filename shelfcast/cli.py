@@ -3,10 +3,15 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfcast.columns import STORE
+from shelfcast.operators.panel import PanelSource
+from shelfcast.operators.stored_panel import StoredPanel
 from shelfcast.plans import (
     baselines,
     daily,
@@ -15,6 +20,8 @@ from shelfcast.plans import (
     feed,
     forecasts,
     inputs,
+    panels,
+    planning,
     profiles,
     splits,
     study,
@@ -27,8 +34,8 @@ from shelfcast.sources.tables import FILE_FORMATS, HOME_COUNTRY, Tables
 from shelfcast.streaming import pages, sales, scoring
 
 _MODULES = (
-    *(feed, daily, weather, features, profiles, estimates, splits, baselines),
-    *(inputs, forecasts, tuning, study, sales, scoring, pages),
+    *(feed, daily, weather, features, panels, profiles, estimates, splits, baselines),
+    *(inputs, forecasts, planning, tuning, study, sales, scoring, pages),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -68,6 +75,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--store", type=int, help="use only this store; may be repeated", **several)
     add("--country", default=HOME_COUNTRY, help="the place name of national holidays")
     add("--path", type=_assignment, metavar="TABLE=PATH", help="a table kept elsewhere", **several)
+    add("--weather-csv", help="exported weather files, or one file for all cities")
+    add("--panel", action="store_true", help="SOURCE holds a stored panel, for a model job")
     add("--set", type=_assignment, metavar="NAME=JSON", help="a parameter of the job", **several)
     add("--show", type=int, default=20, help="how many result rows to print")
     return parser
@@ -85,12 +94,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind("spark", "source", **settings)
     except TypeError as error:
         parser.error(f"{options.job}: {error}")
+    if options.panel and job.__annotations__["source"] != PanelSource:
+        parser.error(f"{options.job} needs the source tables, not a panel")
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("shelfcast").setLevel(logging.INFO)
     spark = build_session()
-    tables = Tables(
-        spark, options.source, options.format, options.store, options.country, dict(options.path)
-    )
-    result = job(spark, tables, **settings)
+    if options.panel:
+        source = StoredPanel.load(spark, options.source)
+        source = source.where(F.col(STORE).isin(options.store)) if options.store else source
+    else:
+        reading = (options.format, options.store, options.country, dict(options.path))
+        source = Tables(spark, options.source, *reading, options.weather_csv)
+    result = job(spark, source, **settings)
     if options.output and not stores_itself:
         result = StoredTable(spark, f"{options.output}/{options.job}").replace(result)
     if options.show:

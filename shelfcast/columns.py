@@ -86,3 +86,10 @@ PANEL_COLUMNS = [
     PANEL_LABEL,
 ]
 MODEL_INPUTS = [name for name in PANEL_COLUMNS if name not in (WEEK, ITEM, "family", PANEL_LABEL)]
+INPUT_GROUPS = {
+    "demand": [name for name in MODEL_INPUTS if name.startswith(DEMAND)],
+    "oil": [name for name in MODEL_INPUTS if name.startswith(OIL)],
+    "holidays": [name for name in MODEL_INPUTS if "holiday" in name or name == "transferred"],
+    "season": [name for name in MODEL_INPUTS if name.startswith(("week_number", "sin_", "cos_"))],
+    "weather": WEATHER_COLUMNS,
+}

@@ -1,101 +1,142 @@
 """Regular expressions that cut elements and their text out of saved HTML, inside the JVM.
 
-They tolerate what saved pages really hold: any order and quoting of attributes, nested tags,
-omitted end tags and text that breaks off. Repetitions are possessive, so a long page is scanned
-without backtracking and without deep recursion.
+:func:`visible` first brings a page into a plain form, on which all other functions work. There a
+tag is ``\\x01name classes\\x02``, so nothing inside a quoted value can pass for markup, and a start
+tag shares a number with its end tag, so elements are found whole at any depth of nesting. Omitted
+end tags and text that breaks off are tolerated. Repetitions are possessive, so a long page is
+scanned without backtracking and without deep recursion.
 """
 
 import re
+from html import unescape
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# How deeply an element may nest inside others of its own name and still be paired with its end tag.
-MAX_SELF_NESTING = 16
-
 _NAME_ENDS = r"(?=[\s/>])"
-_TAG_REST = r"""(?:[^>=]+|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\z)"""
+_TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+(?:>|\z)"""
 _ATTRIBUTE = r"""[^\s=>/]++(?:\s*+=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?+"""
 _UP_TO_CLASSES = rf"(?:[\s/]*+(?!class[\s=]){_ATTRIBUTE})*+[\s/]*+class\s*+=\s*+"
-_VOID_TAGS = "br|hr|img|input|link|meta"
-_COMMENT = "!--(?:[^-]+|-(?!->))*+(?:-->)?"
-_SCRIPT = rf"(script|style){_NAME_ENDS}(?:[^<]+|<(?!/\1{_NAME_ENDS}))*+(?:<[^>]*>)?"
-_ENTITY_DECODER = ("org.apache.commons.text.StringEscapeUtils", "unescapeHtml4")
-
-
-def _start_tag(name: str, classes: tuple[str, ...] = ()) -> str:
-    """A start tag, after its ``<``, whose class attribute holds all the given whole tokens."""
-    tokens = "".join(
-        rf"""(?-i:(?="(?:[^"]*\s)?{token}["\s]|'(?:[^']*\s)?{token}['\s]|{token}[\s>]))"""
-        for token in map(re.escape, classes)
-    )
-    has_classes = f"(?={_UP_TO_CLASSES}{tokens})" if classes else ""
-    return f"(?:{name}){_NAME_ENDS}{has_classes}{_TAG_REST}"
+_CLASSES = rf"""(?:{_UP_TO_CLASSES}(?:"([^"]*+)"|'([^']*+)'|([^\s>]*+))|)"""
+_COMMENT = "!--(?:[^-]++|-(?!->))*+(?:-->)?|[!?][^>]*+>?"
+_SCRIPT = rf"(script|style){_NAME_ENDS}(?:[^<]++|<(?!/\1{_NAME_ENDS}))*+(?:<[^>]*>)?"
+_MARKUP = rf"(?i)<(?:{_COMMENT}|{_SCRIPT}|(/?[a-z][^\s/>]*+){_CLASSES}{_TAG_REST})"
 
+_VOID_TAGS = "area|base|br|col|embed|hr|img|input|link|meta|source|track|wbr"
+_NUMBER = r"(?:/\d++)?+(?= )"
+_REST = r"[^\x02]*+\x02"
+_ENTITIES = sorted(html5, key=len)
+_WITHOUT_SEMICOLON = "|".join(name for name in reversed(_ENTITIES) if not name.endswith(";"))
+# Numeric references to these codes stand for the characters of Windows-1252.
+_WINDOWS_CODES = range(0x80, 0xA0)
 
-def _up_to_end_tag(name: str, depth: int = MAX_SELF_NESTING) -> str:
-    """An element's content, stepping over nested elements of the same name."""
-    nested = f"|{_whole_element(name, depth - 1)}" if depth else ""
-    return f"(?:[^<]+{nested}|<(?!/(?:{name}){_NAME_ENDS}))*+"
 
-
-def _whole_element(name: str, depth: int = MAX_SELF_NESTING) -> str:
-    return rf"<(?:{name}){_NAME_ENDS}{_up_to_end_tag(name, depth)}(?:</(?:{name})\s*+>)?+"
+def _up_to_end_tag(group: int) -> str:
+    """What follows a start tag, whose name and number are in ``group``, up to its own end tag."""
+    return rf"(?:[^\x01]++|\x01(?!/\{group} ))*+"
 
 
 def _up_to_sibling(closers: str, container: str) -> str:
     """The content of an element whose end tag is optional, stepping over nested containers."""
-    return f"(?:[^<]+|{_whole_element(container)}|<(?!/?(?:{closers}|{container}){_NAME_ENDS}))*+"
+    nested = rf"\x01((?:{container}){_NUMBER}){_up_to_end_tag(2)}\x01?+"
+    return rf"((?:[^\x01]++|{nested}|\x01(?!/?(?:{closers}|{container})[/ ]))*+)"
+
+
+def _having(*tokens: str) -> str:
+    """The rest of a tag whose classes hold all the given whole tokens."""
+    return "".join(rf"(?=[^\x02]*\s(?-i:{re.escape(t)})[\s\x02])" for t in tokens) + _REST
 
 
 def _by_class(token: str) -> str:
-    element = _start_tag(r"([a-z][^\s/>]*+)", (token,)) + "(" + _up_to_end_tag(r"\1") + ")"
-    return f"(?i)<(?!/)(?:{_start_tag(_VOID_TAGS, (token,))}|{element})"
+    element = rf"([^ /]++{_NUMBER}){_having(token)}({_up_to_end_tag(1)})"
+    return rf"\x01(?:(?i:{_VOID_TAGS}){_NUMBER}{_having(token)}|{element})"
 
 
 def visible(html: Column) -> Column:
-    """The page without its comments, scripts and style sheets."""
-    return F.regexp_replace(html, f"(?i)<(?:{_COMMENT}|{_SCRIPT})", "")
+    """The page in plain form, without its comments, scripts and style sheets.
+
+    Each pass numbers the elements that hold no unnumbered tag of their own name, until none is left.
+    """
+    innermost = r"(?i)\x01([^ /]++)( (?:[^\x01]++|\x01(?!/?\1 ))*+)\x01/\1 "
 
+    def number_more(state: Column, number: Column) -> Column:
+        numbered = F.format_string("\x01$1/%1$d$2\x01/$1/%1$d ", number)
+        size = F.octet_length(state.page)
+        again = F.regexp_replace(state.page, F.lit(innermost), numbered).alias("page")
+        return F.when(size == state.size, state).otherwise(F.struct(again, size.alias("size")))
 
-def list_items(html: Column, classes: tuple[str, ...]) -> Column:
+    clean = F.replace(F.replace(html, F.lit("\x01")), F.lit("\x02"))
+    plain = F.regexp_replace(clean, _MARKUP, "\x01$2 $3$4$5\x02")
+    passes = F.sequence(F.lit(0), (F.octet_length(html) / len("<a></a>")).cast("int"))
+    start = F.struct(plain.alias("page"), F.lit(-1).alias("size"))
+    return F.aggregate(passes, start, number_more).page
+
+
+def list_items(page: Column, classes: tuple[str, ...]) -> Column:
     """An array with the content of each ``li`` element that has all the class tokens."""
-    pattern = f"(?i)<{_start_tag('li', classes)}(?=({_up_to_sibling('li', 'ul|ol')}))"
-    return F.regexp_extract_all(html, F.lit(pattern), 1)
+    pattern = rf"(?i)\x01li{_NUMBER}{_having(*classes)}(?={_up_to_sibling('li', 'ul|ol')})"
+    return F.regexp_extract_all(page, F.lit(pattern), 1)
 
 
-def table_rows(html: Column) -> Column:
+def table_rows(page: Column) -> Column:
     """An array with the content of each ``tr`` element, those of nested tables included."""
-    pattern = f"(?i)<{_start_tag('tr')}(?=({_up_to_sibling('tr|thead|tbody|tfoot', 'table')}))"
-    return F.regexp_extract_all(html, F.lit(pattern), 1)
+    pattern = rf"(?i)\x01tr{_NUMBER}{_REST}(?={_up_to_sibling('tr|thead|tbody|tfoot', 'table')})"
+    return F.regexp_extract_all(page, F.lit(pattern), 1)
 
 
 def row_cells(row: Column) -> Column:
     """An array with the content of each of a row's own ``td`` elements."""
-    pattern = f"(?i)<{_start_tag('td')}({_up_to_sibling('td|th', 'table')})"
+    pattern = rf"(?i)\x01td{_NUMBER}{_REST}{_up_to_sibling('td|th', 'table')}"
     return F.regexp_extract_all(row, F.lit(pattern), 1)
 
 
-def inside_tag(html: Column, name: str) -> Column:
+def inside_tag(page: Column, name: str) -> Column:
     """The joined content of all elements with that tag name."""
-    pattern = f"(?i)<{_start_tag(name)}({_up_to_end_tag(name)})"
-    return F.array_join(F.regexp_extract_all(html, F.lit(pattern), 1), "")
+    pattern = rf"(?i)\x01({name}{_NUMBER}){_REST}({_up_to_end_tag(1)})"
+    return F.array_join(F.regexp_extract_all(page, F.lit(pattern), 2), "")
 
 
-def inside_class(html: Column, token: str) -> Column:
+def inside_class(page: Column, token: str) -> Column:
     """The joined content of all elements with that class token."""
-    return F.array_join(F.regexp_extract_all(html, F.lit(_by_class(token)), 2), "")
+    return F.array_join(F.regexp_extract_all(page, F.lit(_by_class(token)), 2), "")
 
 
-def first_of_class(html: Column, token: str) -> Column:
+def first_of_class(page: Column, token: str) -> Column:
     """The content of the first element with that class token; empty if there is none."""
-    return F.regexp_extract(html, _by_class(token), 2)
+    return F.regexp_extract(page, _by_class(token), 2)
+
+
+def _decoded(piece: Column) -> Column:
+    """The text of an ampersand and the ``piece`` after it, with any reference decoded."""
+    names, characters = (
+        F.split(F.lit("\x01".join(texts)), "\x01")
+        for texts in (_ENTITIES, map(html5.get, _ENTITIES))
+    )
+
+    def named(pattern: str) -> Column:
+        character = F.map_from_arrays(names, characters)[F.regexp_extract(piece, pattern, 0)]
+        return F.concat(character, F.regexp_replace(piece, pattern, ""))
+
+    def numeric(pattern: str, base: int) -> Column:
+        code = F.conv(F.left(F.regexp_extract(piece, pattern, 1), F.lit(8)), base, 10).cast("long")
+        exists = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+        wide = F.unhex(F.format_string("0000FEFF%08X", F.when(exists, code).otherwise(0xFFFD)))
+        windows = "".join(unescape(f"&#{each};") for each in _WINDOWS_CODES)
+        character = F.translate(F.decode(wide, "UTF-32"), "".join(map(chr, _WINDOWS_CODES)), windows)
+        return F.when(piece.rlike(pattern), F.concat(character, F.regexp_replace(piece, pattern, "")))
+
+    return F.coalesce(
+        numeric("^#0*([0-9]+);?", 10),
+        numeric("(?i)^#x0*([0-9a-f]+);?", 16),
+        named("^[A-Za-z0-9]++;"),
+        named(f"^(?:{_WITHOUT_SEMICOLON})"),
+        F.concat(F.lit("&"), piece),
+    )
 
 
-def text_of(html: Column) -> Column:
+def text_of(page: Column) -> Column:
     """What a reader sees: no tags, entities decoded, and white space collapsed and trimmed."""
-    bare = F.regexp_replace(html, f"</?[a-zA-Z]{_TAG_REST}", "")
-    # The decoder that ships with Spark knows the entities of HTML 4, which lack the apostrophe.
-    bare = F.replace(bare, F.lit("&apos;"), F.lit("'"))
-    decoded = F.coalesce(F.try_reflect(*map(F.lit, _ENTITY_DECODER), bare), bare)
-    return F.trim(F.regexp_replace(decoded, r"(?U)\s++", " "))
+    pieces = F.split(F.regexp_replace(page, rf"\x01{_REST}", ""), "&")
+    decoded = F.transform(pieces, lambda piece, n: F.when(n == 0, piece).otherwise(_decoded(piece)))
+    return F.trim(F.regexp_replace(F.array_join(decoded, ""), r"(?U)\s++", " "))

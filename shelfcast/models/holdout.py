@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 from shelfcast.columns import LABEL
 from shelfcast.operators import grid, metrics
 from shelfcast.operators.joins import union_all
-from shelfcast.operators.panel import Panel
+from shelfcast.operators.panel import Panel, PanelSource
 from shelfcast.operators.splits import TEST, TRAIN, grid_split
 from shelfcast.runtime import checkpoint, small_table
-from shelfcast.sources.tables import Source, Tables
 
 
 class Holdout(NamedTuple):
@@ -28,9 +27,9 @@ def hold_out(panel: Panel, test_ratio: float) -> Holdout:
     return Holdout(*(labelled.where(grid_split(test_ratio) == split) for split in (TRAIN, TEST)))
 
 
-def build_holdout(spark: SparkSession, source: Source, test_ratio: float) -> Holdout:
-    """Build the panel from the raw tables, and cut it in time."""
-    return hold_out(Panel.build(Tables.of(spark, source)), test_ratio)
+def build_holdout(spark: SparkSession, source: PanelSource, test_ratio: float) -> Holdout:
+    """Take the panel, or build it from the raw tables, and cut it in time."""
+    return hold_out(Panel.of(spark, source), test_ratio)
 
 
 def input_list(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:

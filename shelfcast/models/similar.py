@@ -2,13 +2,11 @@
 
 Queries and candidates are sorted together along a Z-order curve, on which near vectors tend to lie
 close, and each query is measured only against the candidates around it (Zhang, Li and Jestes,
-2012). The sort is range-partitioned, so tasks are even however the vectors cluster. More rows
-crowd a curve, so each tenfold growth adds another, shifted one.
+2012). Further curves are shifted, so they part other near vectors. A curve is cut into stretches by
+the candidates' ranks, and stretches overlap by the window, so no cut changes a result.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from itertools import batched
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,51 +15,50 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL_KEY, SERIES_KEY
 from shelfcast.models.arrays import to_matrix
-from shelfcast.operators.ordering import top_per_key
-from shelfcast.runtime import task_count
+from shelfcast.operators.ordering import in_blocks, top_per_key, with_running_totals
 
 NEIGHBOUR_KEY = ["neighbour_store", "neighbour_item", "neighbour_week"]
-CANDIDATES_EACH_SIDE = 2048
-ROWS_FOR_ONE_CURVE = 1_000_000
-MAX_CURVES = 8
+N_CURVES = 2
+WINDOW = 2048
+WINDOWS_PER_STRETCH = 16
 
 # A curve places a value by its logarithm, on 32 levels that reach to about two thousand units.
 _LEVEL_BITS = 5
 _CURVE_BITS = 60
 _LEVELS_PER_LOG = 4
 _CURVE_SHIFT = 2.7
-_BATCHES_AT_ONCE = 32
 _FOUND = """store_nbr long, item_nbr long, neighbour_store long, neighbour_item long,
             neighbour_week date, distance double"""
 
 
-def approximate_neighbours(cells: DataFrame, values: Sequence[str], k: int) -> DataFrame:
+def approximate_neighbours(
+    cells: DataFrame, values: Sequence[str], k: int, n_curves: int = N_CURVES, window: int = WINDOW
+) -> DataFrame:
     """For each cell marked ``is_query``, ``k`` of the other cells that lie near it.
 
-    ``distance`` is the true Manhattan distance over the ``values`` columns, and ``neighbour_rank``
-    counts from 1. ``cells`` is read several times, so it should be cheap to make.
+    On each of ``n_curves`` curves, a query is measured against the ``window`` candidates on either
+    side. Time grows with both, and so does the nearness of what is found. ``distance`` is the true
+    Manhattan distance over the ``values`` columns, and ``neighbour_rank`` counts from 1.
     """
-    n_rows = cells.count()
-    n_curves = min(1 + math.ceil(math.log10(max(n_rows / ROWS_FOR_ONE_CURVE, 1))), MAX_CURVES)
-    columns = [*CELL_KEY, "is_query", F.array(*values).alias("vector")]
-    # Every task also gets k spare candidates, so that no query can come up short.
-    spare = cells.where("NOT is_query").select(*columns).limit(k).toArrow()
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for stretch in batched(batches, _BATCHES_AT_ONCE):
-            rows = pa.Table.from_batches(stretch)
-            rows = pa.concat_tables([rows, spare.cast(rows.schema)])
-            yield from _search_stretch(rows, len(values), k).to_batches()
-
+    if n_curves < 1 or window < k:
+        raise ValueError(f"The search needs a curve or more, and a window of at least {k}")
     # Equal vectors stay together, and among them the queries are mixed evenly with the candidates.
     ties = F.shiftleft(F.xxhash64(*values), 32).bitwiseXOR(F.hash(*CELL_KEY).bitwiseAND(2**31 - 1))
+    placed = cells.withColumn("curve", F.explode(F.lit(list(range(n_curves))))).select(
+        *(*CELL_KEY, "is_query", "curve", F.array(*values).alias("vector")),
+        *(_place_on_curve(values).alias("place"), ties.alias("ties")),
+    )
+    order = [F.col(name) for name in ("place", "ties", *CELL_KEY)]
+    counts = {"n_passed": F.expr("int(NOT is_query)")}
+    lined_up = with_running_totals(in_blocks(placed, order, ["curve"]), order, counts, ["curve"])
+
+    size, margin = WINDOWS_PER_STRETCH * window, f"if(is_query, 0, {window})"
+    stretches = f"sequence((n_passed - {margin}) div {size}, (n_passed + {margin}) div {size})"
     found = (
-        cells.withColumn("curve", F.explode(F.lit(list(range(n_curves)))))
-        .select(*columns, _place_on_curve(values).alias("place"), ties.alias("ties"))
-        .repartitionByRange(task_count(cells.sparkSession, n_curves * n_rows), "place", "ties")
-        .sortWithinPartitions("place", "ties")
-        .drop("place", "ties")
-        .mapInArrow(search, _FOUND)
+        lined_up.select(*CELL_KEY, "is_query", "vector", "curve", "n_passed")
+        .withColumn("stretch", F.explode(F.expr(stretches)))
+        .groupBy("curve", "stretch")
+        .applyInArrow(lambda rows: _search_stretch(rows, len(values), k, window), _FOUND)
     )
     nearest_first = [F.col(name) for name in ("distance", *NEIGHBOUR_KEY)]
     distinct = found.repartition(*SERIES_KEY).distinct()
@@ -76,26 +73,26 @@ def _place_on_curve(values: Sequence[str]) -> Column:
     coarse = (level >> (_LEVEL_BITS - bits) for level in range(2**_LEVEL_BITS))
     spread = [sum((level >> bit & 1) << bit * width for bit in range(bits)) for level in coarse]
     table = f"array({', '.join(f'{entry}L' for entry in spread)})"
-    parts = [f"shiftleft(bigint(curve), {_CURVE_BITS})"]
+    parts = []
     for turn, name in enumerate(values):
-        level = f"{_LEVELS_PER_LOG} * log1p(abs(`{name}`)) + curve * {_CURVE_SHIFT}D"
+        level = f"{_LEVELS_PER_LOG} * log1p(abs(`{name}`)) + curve * {_CURVE_SHIFT}D % 8"
         entry = f"get({table}, try_cast(least({level}, {len(spread) - 1}) AS int))"
         parts.append(f"shiftleft({entry}, {turn})")
     return F.expr(" | ".join(parts))
 
 
-def _search_stretch(rows: pa.Table, width: int, k: int) -> pa.Table:
-    """Each query's nearest few among the candidates around it in a sorted stretch of rows."""
+def _search_stretch(rows: pa.Table, width: int, k: int, window: int) -> pa.Table:
+    """Each query's ``k`` nearest among the candidates around it in a stretch of a curve."""
+    rows = rows.sort_by([("n_passed", "ascending"), ("is_query", "ascending")])
     is_query = rows["is_query"].to_numpy()
     queries, candidates = np.flatnonzero(is_query), np.flatnonzero(~is_query)
     vectors = to_matrix(rows["vector"], width).T
     offered = vectors[:, candidates].copy()
     pairs = [np.empty((3, 0))]
     for query, centre in zip(queries, candidates.searchsorted(queries), strict=True):
-        around = slice(max(centre - CANDIDATES_EACH_SIDE, 0), centre + CANDIDATES_EACH_SIDE)
+        around = slice(max(centre - window, 0), centre + window)
         distances = np.abs(offered[:, around] - vectors[:, [query]]).sum(axis=0)
-        # A candidate can be here up to three times: on two curves, and as a spare.
-        best = distances.argpartition(min(3 * k, len(distances) - 1))[: 3 * k]
+        best = distances.argpartition(min(k, len(distances)) - 1)[:k]
         pairs.append([np.full(len(best), query), candidates[around][best], distances[best]])
     query, candidate, distance = np.hstack(pairs)
     own = rows.select(SERIES_KEY).take(query.astype(int))

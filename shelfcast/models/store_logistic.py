@@ -34,7 +34,7 @@ class StoreModels:
 
     ``inputs`` are those that any store selected. A row's ``places`` are the positions of its own
     among them, ``weights`` their coefficients followed by the intercept, and ``objective`` is what
-    those weights reach.
+    those weights reach. ``converged`` is false if they were still moving when the search gave up.
     """
 
     inputs: Sequence[str]
@@ -57,7 +57,7 @@ class StoreModels:
         """One row per store and ``term``, an input or the intercept, with its ``weight``."""
         names = F.array_append(_at_places(F.lit(list(self.inputs))), INTERCEPT)
         pairs = F.inline(F.arrays_zip(names, "weights")).alias("term", "weight")
-        return self.table.select(STORE, pairs)
+        return self.table.select(STORE, pairs, "converged")
 
 
 def _select(train: Panel, n_features: int, offered: Sequence[str]) -> tuple[list[str], DataFrame]:
@@ -96,8 +96,7 @@ def fit_stores(
             lambda weights: loss_weight * n_shards * newton.loss_sums(block, weights),
             block.shape[1] - 1,
         )
-        whole = search._replace(done=True) if n_shards == 1 else newton.Search.start(search.weights)
-        return _search_row(first, whole)
+        return _search_row(first, search if n_shards == 1 else newton.Search.start(search.weights))
 
     tasks = task_count(train.spark, selections.agg(F.sum("n_rows")).first()[0] or 0)
     first_shards = in_shards(train).where("shard = 0").repartition(tasks, STORE)
@@ -106,8 +105,8 @@ def fit_stores(
     if large is not None:
         all_shards = in_shards(train.of_stores(large)).repartition(tasks, STORE, "shard")
         searches = _refine(searches, all_shards, loss_weight)
-    fitted = selections.join(searches, STORE).select(STORE, "places", "weights", "objective")
-    return StoreModels(inputs, fitted)
+    columns = [STORE, "places", "weights", "objective", "done AS converged"]
+    return StoreModels(inputs, selections.join(searches, STORE).selectExpr(*columns))
 
 
 def _refine(searches: DataFrame, rows: DataFrame, loss_weight: float) -> DataFrame:

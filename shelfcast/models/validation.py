@@ -4,13 +4,14 @@ MLlib's ``CrossValidator`` trains each fold on all the others, the future includ
 used here. Every fit below is distributed, and several are submitted side by side.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from statistics import fmean
 from threading import Lock
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LABEL, MODEL_INPUTS
@@ -18,7 +19,7 @@ from shelfcast.models.base import Learner, Model, predicted
 from shelfcast.models.selection import f_values, select_inputs, strongest
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.splits import Fold
-from shelfcast.runtime import concurrently, small_table
+from shelfcast.runtime import checkpoint, concurrently, small_table
 from shelfcast.sources.stored import StoredTable
 
 _LEDGER_SCHEMA = "candidate string, fold string, accuracy double"
@@ -56,9 +57,9 @@ class Outcome:
         return fmean(self.accuracies)
 
 
-def best_of(outcomes: Sequence[Outcome]) -> Outcome:
+def best_of(outcomes: Sequence[Outcome]) -> Outcome | None:
     """The outcome with the highest mean accuracy; the first on a tie."""
-    return max(outcomes, key=lambda outcome: outcome.mean_accuracy)
+    return max(outcomes, key=lambda outcome: outcome.mean_accuracy, default=None)
 
 
 def cross_validate(
@@ -69,11 +70,12 @@ def cross_validate(
 ) -> list[Outcome]:
     """Fit every candidate on each fold's training rows and score it on its validation rows.
 
-    Candidates whose learners can share work are fitted once. Each accuracy is added to ``ledger``
-    as soon as it is known, and those already in it are not computed again.
+    Candidates whose learners can share work are fitted once, and the cells of a set of inputs are
+    stored once for all fits that use them. Each accuracy is added to ``ledger`` as soon as it is
+    known, and those already in it are not computed again. Without folds there are no outcomes.
     """
     if not folds:
-        raise ValueError("The training rows span too few weeks to cut validation folds")
+        return []
     spark = train.spark
     recorded = ledger.read().collect() if ledger and ledger.exists() else []
     known = {(row.candidate, row.fold): row.accuracy for row in recorded}
@@ -83,7 +85,7 @@ def cross_validate(
         return repr(candidate), repr(fold)
 
     def evaluate(fold: Fold, inputs: Sequence[str], group: list[Candidate]) -> None:
-        accuracies = _accuracies(train, fold, inputs, [member.learner for member in group])
+        accuracies = _accuracies(cells[inputs], fold, inputs, [each.learner for each in group])
         found = {entry(member, fold): a for member, a in zip(group, accuracies, strict=True)}
         with ledger_lock:
             known.update(found)
@@ -91,12 +93,18 @@ def cross_validate(
                 lines = [(*key, accuracy) for key, accuracy in found.items()]
                 ledger.append(small_table(spark, lines, _LEDGER_SCHEMA))
 
-    def prepare(fold: Fold) -> list[partial]:
+    def prepare(fold: Fold) -> list[tuple]:
         groups = _share_work(train, fold, [c for c in candidates if entry(c, fold) not in known])
-        return [partial(evaluate, fold, inputs, group) for inputs, group in groups]
+        return [(fold, inputs, group) for inputs, group in groups]
+
+    def store(inputs: Sequence[str], n_uses: int) -> DataFrame:
+        return checkpoint(train.cells(inputs)) if n_uses > 1 else train.cells(inputs)
 
     per_fold = concurrently(spark, [partial(prepare, fold) for fold in reversed(folds)])
-    concurrently(spark, [fit for fits in per_fold for fit in fits])
+    fits = [fit for fits in per_fold for fit in fits]
+    uses = Counter(inputs for _, inputs, _ in fits)
+    cells = dict(zip(uses, concurrently(spark, [partial(store, *use) for use in uses.items()])))
+    concurrently(spark, [partial(evaluate, *fit) for fit in fits])
     return [Outcome(c, [known[entry(c, fold)] for fold in folds]) for c in candidates]
 
 
@@ -116,9 +124,8 @@ def _share_work(
 
 
 def _accuracies(
-    panel: Panel, fold: Fold, inputs: Sequence[str], learners: Sequence[Learner]
+    rows: DataFrame, fold: Fold, inputs: Sequence[str], learners: Sequence[Learner]
 ) -> list[float]:
-    rows = panel.cells(inputs)
     train, validation = rows.where(fold.trains()), rows.where(fold.validates())
     scored = learners[0].score_together(learners, train, validation, inputs)
     right = (predicted(F.col("score")) == F.col(LABEL)).cast("int")

@@ -1,5 +1,7 @@
 """The daily table, which is each sale with its context, and the checks that precede it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,13 +41,14 @@ def with_holiday_entries(rows: DataFrame, holidays: DataFrame) -> DataFrame:
     return rows.join(holidays.withColumnRenamed("type", "holiday_type"), "date", "left")
 
 
-def _with_day_context(rows: DataFrame, tables: Tables) -> DataFrame:
+def _with_day_context(rows: DataFrame, tables: Tables, columns: Sequence[str]) -> DataFrame:
     # The largest side table goes first, while the rows are narrow; the multiplying join goes last.
-    rows = (
-        rows.join(tables.transactions, STORE_DAY, "left")
-        .join(tables.oil, "date", "left")
-        .join(tables.stores, STORE, "left")
-    )
+    if "transactions" in columns:
+        rows = rows.join(tables.transactions, STORE_DAY, "left")
+    if OIL in columns:
+        rows = rows.join(tables.oil, "date", "left")
+    if "city" in columns or "state" in columns:
+        rows = rows.join(tables.stores, STORE, "left")
     return with_holiday_entries(rows, tables.holidays)
 
 
@@ -53,13 +56,13 @@ def daily_table(tables: Tables) -> DataFrame:
     """Every sale with its holidays, oil price, item, store traffic and place; null if unknown."""
     tables.open(*DAILY_SOURCES)
     with_items = tables.sales.join(tables.items, ITEM, "left")
-    return _with_day_context(with_items, tables).select(*DAILY_COLUMNS)
+    return _with_day_context(with_items, tables, DAILY_COLUMNS).select(*DAILY_COLUMNS)
 
 
-def daily_table_by_day(tables: Tables) -> DataFrame:
-    """The daily table's columns that follow from store and date; a row stands for ``n_rows``."""
+def daily_table_by_day(tables: Tables, columns: Sequence[str]) -> DataFrame:
+    """Those ``columns`` that follow from store and date; a row stands for ``n_rows`` daily rows."""
     days = tables.sales.groupBy(*STORE_DAY).agg(F.count("*").alias("n_rows"))
-    return _with_day_context(days, tables)
+    return _with_day_context(days, tables, columns)
 
 
 def daily_table_by_item(tables: Tables) -> DataFrame:

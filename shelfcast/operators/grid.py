@@ -45,15 +45,17 @@ def _with_calendar(series: DataFrame, item_weeks: DataFrame) -> DataFrame:
     )
 
 
-def item_histories(item_weeks: DataFrame) -> DataFrame:
+def item_histories(item_weeks: DataFrame, store_weeks: DataFrame | None = None) -> DataFrame:
     """One row per store and item, from one row per store, item and week with a sale.
 
     ``sold`` lists those weeks, each with the flag ``ordered`` and every other column of
-    ``item_weeks``. ``weeks`` is the store's calendar and ``n_weeks`` its length.
+    ``item_weeks``. ``weeks`` is the store's calendar and ``n_weeks`` its length. Calendars are
+    taken from ``store_weeks`` if that is given, which spares a pass over the sales.
     """
     entry = [WEEK, "1 AS ordered", *(name for name in item_weeks.columns if name not in CELL_KEY)]
     sold = F.expr(f"collect_list(struct({', '.join(entry)})) AS sold")
-    return _with_calendar(item_weeks.groupBy(*SERIES_KEY).agg(sold), item_weeks)
+    trading = item_weeks if store_weeks is None else store_weeks
+    return _with_calendar(item_weeks.groupBy(*SERIES_KEY).agg(sold), trading)
 
 
 def order_histories(sales: DataFrame) -> DataFrame:

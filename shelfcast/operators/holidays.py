@@ -1,9 +1,10 @@
 """What the holiday calendar means for a date and for a store."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.columns import LOCALE_FLAGS, TYPE_FLAGS
+from shelfcast.functions import numbers
 
 
 def with_holiday_copies(rows: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -41,3 +42,15 @@ def with_holiday_flags(rows: DataFrame, holidays: DataFrame, country: str) -> Da
     flags |= {flag: f"getbit({types}, {bit})" for bit, flag in enumerate(TYPE_FLAGS.values())}
     numbers = {flag: F.expr(f"int({sql})") for flag, sql in flags.items()}
     return rows.withColumns(numbers).drop("place")
+
+
+def own_holiday_flags(country: str) -> dict[str, Column]:
+    """The same nine flags for a row of the daily table, from the one holiday entry that it has."""
+    names = {"Local": F.col("city"), "Regional": F.col("state"), "National": F.lit(country)}
+    applies = {
+        name: (F.col("locale") == locale) & (F.col("locale_name") == names[locale])
+        for locale, name in LOCALE_FLAGS.items()
+    }
+    here = F.greatest(*applies.values())
+    typed = {name: here & (F.col("holiday_type") == kind) for kind, name in TYPE_FLAGS.items()}
+    return {name: numbers.flag(holds) for name, holds in (applies | typed).items()}

@@ -44,16 +44,17 @@ def weekly_demand_and_traffic(
     ``transactions`` and ``transferred`` cover only the days on which the item sold. With
     ``dedupe_holidays``, a date with several holiday entries counts once like any other.
     """
-    weight = F.lit(1) if dedupe_holidays else F.col("copies")
-    return (
-        with_holiday_copies(sales.join(transactions, STORE_DAY, "left"), holidays)
-        .groupBy(*SERIES_KEY, week_start())
-        .agg(
-            _total("unit_sales", weight),
-            _total("transactions", weight),
-            _any_promotion(),
-            F.bool_and("transferred").alias("transferred"),
-        )
+    rows = with_holiday_copies(sales.join(transactions, STORE_DAY, "left"), holidays)
+    return roll_up_daily_rows(rows, F.lit(1) if dedupe_holidays else F.col("copies"))
+
+
+def roll_up_daily_rows(daily: DataFrame, weight: Column) -> DataFrame:
+    """The same four weekly measures of rows that have them all, each counted ``weight`` times."""
+    return daily.groupBy(*SERIES_KEY, week_start()).agg(
+        _total("unit_sales", weight),
+        _total("transactions", weight),
+        _any_promotion(),
+        F.bool_and(F.coalesce("transferred", F.lit(False))).alias("transferred"),
     )
 
 

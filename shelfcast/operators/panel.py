@@ -1,45 +1,63 @@
 """The feature panel: one row per store, item and trading week, with everything a model sees."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Self
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL_KEY, ITEM, LABEL, STORE, STORE_WEEK
+from shelfcast.columns import (
+    CELL_KEY,
+    LABEL,
+    MODEL_INPUTS,
+    OIL,
+    PANEL_COLUMNS,
+    PANEL_LABEL,
+    SERIES_KEY,
+    STORE,
+    STORE_DAY,
+    STORE_WEEK,
+)
 from shelfcast.functions.calendar import seasonal_terms
-from shelfcast.operators import grid, store_weeks, weather
-from shelfcast.operators.item_weeks import weekly_demand_and_traffic
+from shelfcast.operators import grid, store_weeks
+from shelfcast.operators.holidays import own_holiday_flags
+from shelfcast.operators.item_weeks import roll_up_daily_rows, weekly_demand_and_traffic
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.traffic import TRAFFIC, fill_traffic, line_up
+from shelfcast.operators.weather import fill_gaps, with_weather
 from shelfcast.runtime import checkpoint, concurrently
-from shelfcast.sources.tables import Tables
+from shelfcast.sources.tables import HOME_COUNTRY, Source, Tables
 
 CELL_IDENTITY = [*CELL_KEY, "week_no", "n_weeks", LABEL]
+PANEL_TABLES = (
+    *("daily_sales", "holiday_events", "oil_prices", "item_catalog"),
+    *("store_transactions", "stores", "city_weather"),
+)
 
 
-def oil_and_holidays(tables: Tables, dedupe_holidays: bool = False) -> DataFrame:
-    """One row per store and trading week with its mean oil price and its holiday flags."""
-    days = store_weeks.trading_days(tables.sales, tables.holidays, dedupe_holidays)
+def _priced_and_flagged(days: DataFrame, tables: Tables) -> DataFrame:
     days = store_weeks.with_store_holidays(days, tables.stores, tables.holidays, tables.country)
-    return store_weeks.roll_up_days(store_weeks.with_oil_price(days, tables.oil))
+    return store_weeks.with_oil_price(days, tables.oil)
+
 
+def oil_and_holidays(tables: Tables) -> DataFrame:
+    """One row per store and trading week with its mean oil price and its holiday flags."""
+    days = store_weeks.trading_days(tables.sales, tables.holidays)
+    return store_weeks.roll_up_days(_priced_and_flagged(days, tables))
 
-def _store_week_features(tables: Tables, dedupe_holidays: bool) -> DataFrame:
-    weeks = oil_and_holidays(tables, dedupe_holidays).join(tables.stores, STORE, "left")
-    weeks = weather.fill_gaps(weather.with_weather(weeks, tables.weather))
+
+def _store_week_features(days: DataFrame, stores: DataFrame, weather: DataFrame) -> DataFrame:
+    weeks = store_weeks.roll_up_days(days).join(stores.select(STORE, "city"), STORE, "left")
     history = store_weeks.oil_history() | store_weeks.previous_holidays() | seasonal_terms()
-    return weeks.withColumns(history).drop("city", "state", "is_last_week")
+    return fill_gaps(with_weather(weeks, weather)).withColumns(history).drop("city", "is_last_week")
 
 
-def _item_histories(tables: Tables, dedupe_holidays: bool) -> DataFrame:
-    item_weeks = weekly_demand_and_traffic(
-        tables.sales, tables.holidays, tables.transactions, dedupe_holidays
-    )
-    histories = look_up(grid.item_histories(item_weeks), tables.items.drop("class"), [ITEM])
-    return grid.densify(histories)
+def _item_histories(item_weeks: DataFrame, days: DataFrame, items: DataFrame) -> DataFrame:
+    histories = grid.item_histories(item_weeks, store_weeks.trading_weeks(days))
+    return grid.densify(look_up(histories, items, [k for k in SERIES_KEY if k in items.columns]))
 
 
 @dataclass(frozen=True)
@@ -49,22 +67,54 @@ class Panel:
     Most columns are an item's own values shifted in time, or are the same for all items of a
     store's week. ``histories`` (one row per store and item) and ``store_weeks`` hold each value
     once, in a fraction of the space, and making cells from them is quicker than reading cells.
+    Two panels have the same ``origin`` only if they are known to hold the same cells.
     """
 
     histories: DataFrame
     store_weeks: DataFrame
     week_conditions: Sequence[Column] = ()
     cell_conditions: Sequence[Column] = ()
+    origin: str = field(default_factory=lambda: uuid4().hex)
+
+    @staticmethod
+    def of(spark: SparkSession, source: "PanelSource") -> "Panel":
+        """``source`` itself, or the panel of the raw tables that it names."""
+        return source if isinstance(source, Panel) else Panel.build(Tables.of(spark, source))
 
     @classmethod
     def build(cls, tables: Tables, dedupe_holidays: bool = False) -> Self:
-        """Read the raw tables once, and keep the panel of all their stores in the shared folder."""
+        """The panel of the raw tables. The sales are read twice, the first time only for its days."""
         tables.open("sales", "holidays", "transactions", "items", "oil", "stores", "weather")
-        parts = [
-            lambda: line_up(_item_histories(tables, dedupe_holidays)),
-            lambda: checkpoint(_store_week_features(tables, dedupe_holidays)),
-        ]
-        return cls(*concurrently(tables.spark, parts))
+        sales, holidays = tables.sales, tables.holidays
+        days = checkpoint(store_weeks.trading_days(sales, holidays, dedupe_holidays))
+        item_weeks = weekly_demand_and_traffic(sales, holidays, tables.transactions, dedupe_holidays)
+        return cls._kept(
+            _item_histories(item_weeks, days, tables.items.drop("class")),
+            _store_week_features(_priced_and_flagged(days, tables), tables.stores, tables.weather),
+        )
+
+    @classmethod
+    def from_daily(cls, daily: DataFrame, weather: DataFrame, country: str = HOME_COUNTRY) -> Self:
+        """The panel of any table with the daily table's columns, in which each row counts once.
+
+        Should the rows of a store differ in its city, or those of one of its items in family or
+        perishability, the greatest value holds.
+        """
+        daily = daily.withColumns({n: F.expr(f"nanvl({n}, NULL)") for n in ("unit_sales", OIL)})
+        flags = [F.max(value).alias(name) for name, value in own_holiday_flags(country).items()]
+        days = daily.groupBy(*STORE_DAY, OIL, "city").agg(F.count("*").alias("n_rows"), *flags)
+        days = checkpoint(days)
+        stores = days.groupBy(STORE).agg(F.max("city").alias("city"))
+        items = daily.groupBy(SERIES_KEY).agg(*(F.max(n).alias(n) for n in ("family", "perishable")))
+        return cls._kept(
+            _item_histories(roll_up_daily_rows(daily, F.lit(1)), days, items),
+            _store_week_features(store_weeks.impute_oil_price(days), stores, weather),
+        )
+
+    @classmethod
+    def _kept(cls, histories: DataFrame, weeks: DataFrame) -> Self:
+        parts = [lambda: line_up(histories), lambda: checkpoint(weeks)]
+        return cls(*concurrently(histories.sparkSession, parts))
 
     @property
     def spark(self) -> SparkSession:
@@ -73,15 +123,15 @@ class Panel:
 
     def where(self, condition: Column) -> Self:
         """Only the weeks that meet a condition on store, week, ``week_no`` and ``n_weeks``."""
-        return replace(self, week_conditions=[*self.week_conditions, condition])
+        return self._narrowed(week_conditions=[*self.week_conditions, condition])
 
     def where_cells(self, condition: Column) -> Self:
         """Like :meth:`where`, but it may pick items too. Those left out still lend traffic."""
-        return replace(self, cell_conditions=[*self.cell_conditions, condition])
+        return self._narrowed(cell_conditions=[*self.cell_conditions, condition])
 
     def of_stores(self, stores: DataFrame) -> Self:
         """Only the stores that are listed in a table."""
-        return replace(self, histories=look_up(self.histories, stores, [STORE], "left_semi"))
+        return self._narrowed(histories=look_up(self.histories, stores, [STORE], "left_semi"))
 
     def cells(self, features: Sequence[str] = ()) -> DataFrame:
         """The cells with their keys, ``week_no``, ``n_weeks``, ``label`` and the named features.
@@ -100,6 +150,11 @@ class Panel:
             rows = rows.join(self.store_weeks.selectExpr(*STORE_WEEK, *shared), STORE_WEEK, "left")
         return rows.selectExpr(*dict.fromkeys([*CELL_IDENTITY, *features]))
 
+    def table(self) -> DataFrame:
+        """The cells with all 91 columns."""
+        cells = self.cells([*MODEL_INPUTS, "family"])
+        return cells.withColumnRenamed(LABEL, PANEL_LABEL).selectExpr(*PANEL_COLUMNS)
+
     def by_grain(self, features: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:
         """The features in groups, each beside the fewest rows that give its values and labels.
 
@@ -112,8 +167,22 @@ class Panel:
             parts.append((counts.join(self.store_weeks, STORE_WEEK, "left"), shared))
         return parts
 
+    def _narrowed(self, **changes: object) -> Self:
+        return replace(self, origin=uuid4().hex, **changes)
+
     def _shared(self, features: Sequence[str]) -> list[str]:
         return [name for name in features if name in self.store_weeks.columns]
 
     def _own(self, features: Sequence[str]) -> list[str]:
         return [name for name in features if name not in (*self.store_weeks.columns, *TRAFFIC)]
+
+
+# What a model job starts from: the raw tables, or a panel that is already built or stored.
+PanelSource = Source | Panel
+
+
+def origin_of(spark: SparkSession, source: PanelSource) -> str:
+    """A stamp that changes whenever the panel of ``source`` may have."""
+    if isinstance(source, Panel):
+        return source.origin
+    return Tables.of(spark, source).stamp(*PANEL_TABLES)

@@ -29,18 +29,20 @@ def trading_days(sales: DataFrame, holidays: DataFrame, dedupe_holidays: bool =
     return with_holiday_copies(days, holidays).select(*STORE_DAY, counted)
 
 
-def with_oil_price(days: DataFrame, oil: DataFrame) -> DataFrame:
-    """Price each trading day, taking ``store_median`` and setting ``imputed`` where it has none.
+def impute_oil_price(days: DataFrame) -> DataFrame:
+    """Give a trading day without a price its ``store_median``, and mark it as ``imputed``.
 
     The median is exact and weighted by ``n_rows``. It spans the store's whole history, so an
     imputed price carries a little knowledge of later weeks.
     """
     median = F.percentile(OIL, 0.5, F.col("n_rows")).over(Window.partitionBy(STORE))
-    return (
-        days.join(oil, "date", "left")
-        .withColumns({"imputed": F.col(OIL).isNull(), "store_median": median})
-        .withColumn(OIL, F.coalesce(OIL, "store_median"))
-    )
+    marked = days.withColumns({"imputed": F.col(OIL).isNull(), "store_median": median})
+    return marked.withColumn(OIL, F.coalesce(OIL, "store_median"))
+
+
+def with_oil_price(days: DataFrame, oil: DataFrame) -> DataFrame:
+    """Price each trading day, by :func:`impute_oil_price` where it has no price of its own."""
+    return impute_oil_price(days.join(oil, "date", "left"))
 
 
 def with_store_holidays(

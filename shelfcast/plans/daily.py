@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from shelfcast.columns import HOLIDAY_FLAGS, OIL, STORE, STORE_DAY, WEEK
 from shelfcast.operators import daily, store_weeks
 from shelfcast.runtime import output_folder, small_table
-from shelfcast.sources.stored import SectionedTable, by_hash
+from shelfcast.sources.stored import SectionedTable
 from shelfcast.sources.tables import Source, Tables
 
-STORE_SECTIONS = 32
-
 
 def daily_sales_enriched(
     spark: SparkSession, source: Source, output: str | None = None
@@ -18,7 +16,7 @@ def daily_sales_enriched(
     """Join every sale to its holidays, oil price, item, traffic and place, and store the result.
 
     A date with several holiday entries repeats its sales. A rerun replaces the table
-    ``daily_sales``, from which :func:`read_stored_store` reads one store alone.
+    ``daily_sales``. It has a folder per store, which :func:`read_stored_store` reads alone.
     """
     rows = daily.daily_table(Tables.of(spark, source))
     return _stored_days(spark, output_folder(spark, output, "daily_sales_enriched")).replace(rows)
@@ -31,10 +29,7 @@ def read_stored_store(spark: SparkSession, output: str, store_nbr: int) -> DataF
 
 
 def _stored_days(spark: SparkSession, output: str) -> SectionedTable:
-    # A folder per store would mean thousands of small files. Within a section, a store's rows lie
-    # together, and Parquet's statistics lead a reader straight to them.
-    sections = by_hash(STORE, STORE_SECTIONS)
-    return SectionedTable(spark, f"{output}/daily_sales", sections, sorted_by=[STORE])
+    return SectionedTable(spark, f"{output}/daily_sales", STORE)
 
 
 def load_store(spark: SparkSession, csv_folder: str, store_nbr: int) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import ITEM, SERIES_KEY, STORE
 from shelfcast.functions.calendar import week_start
-from shelfcast.models.similar import approximate_neighbours
+from shelfcast.models.similar import N_CURVES, WINDOW, approximate_neighbours
 from shelfcast.operators import grid
 from shelfcast.operators.item_weeks import recorded_units
 from shelfcast.operators.joins import union_all
@@ -84,12 +84,21 @@ def approx_frequent_values(
 
 
 def approx_nearest_neighbours(
-    spark: SparkSession, source: Source, n_neighbors: int = 5, pattern_weeks: int = 12
+    spark: SparkSession,
+    source: Source,
+    n_neighbors: int = 5,
+    pattern_weeks: int = 12,
+    n_curves: int = N_CURVES,
+    window: int = WINDOW,
 ) -> DataFrame:
-    """For each item's latest weeks of sales, similar past patterns anywhere in the chain."""
+    """For each item's latest weeks of sales, similar past patterns anywhere in the chain.
+
+    Each pattern is measured against ``window`` others on either side of it, in each of ``n_curves``
+    sort orders. Raise them for nearer matches.
+    """
     earlier = grid.lags(["unit_sales"], range(1, pattern_weeks))
     pattern = ["unit_sales", *earlier]
     histories = grid.item_histories(recorded_units(Tables.of(spark, source).sales))
     cells = grid.cells(checkpoint(grid.densify(histories)), earlier)
     marked = cells.withColumn("is_query", grid.is_last_week())
-    return approximate_neighbours(marked, pattern, n_neighbors)
+    return approximate_neighbours(marked, pattern, n_neighbors, n_curves, window)

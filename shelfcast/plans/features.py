@@ -8,8 +8,6 @@ from shelfcast.columns import (
     HOLIDAY_FLAGS,
     ITEM,
     LABEL,
-    MODEL_INPUTS,
-    PANEL_COLUMNS,
     PANEL_LABEL,
     SERIES_KEY,
     STORE,
@@ -21,21 +19,23 @@ from shelfcast.functions.calendar import seasonal_terms
 from shelfcast.operators import grid, item_weeks, panel, store_weeks, traffic, weather
 from shelfcast.operators.joins import look_up
 from shelfcast.operators.ordering import top_per_key
+from shelfcast.operators.stored_panel import store_panel
 from shelfcast.plans.daily import store_holiday_flags
 from shelfcast.runtime import output_folder
 from shelfcast.sources.stored import StoredTable
 from shelfcast.sources.tables import Source, Tables
 
 
-def feature_panel(spark: SparkSession, source: Source, dedupe_holidays: bool = False) -> DataFrame:
+def feature_panel(
+    spark: SparkSession, source: Source, dedupe_holidays: bool = False, output: str | None = None
+) -> DataFrame:
     """The 91-column panel: every store, item and week with its features and next week's outcome.
 
     A sale counts once per holiday entry of its date, as it does in the daily table. With
-    ``dedupe_holidays`` it counts once.
+    ``dedupe_holidays`` it counts once. Given an ``output``, it is stored there for model jobs.
     """
     whole = panel.Panel.build(Tables.of(spark, source), dedupe_holidays)
-    cells = whole.where(~grid.is_last_week()).cells([*MODEL_INPUTS, "family"])
-    return cells.withColumnRenamed(LABEL, PANEL_LABEL).selectExpr(*PANEL_COLUMNS)
+    return store_panel(whole, output) if output else whole.where(~grid.is_last_week()).table()
 
 
 def weekly_item_sales(spark: SparkSession, source: Source) -> DataFrame:

@@ -32,12 +32,12 @@ COUNTED_COLUMNS = [
 
 def _daily_tallies(tables: Tables, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     grains = [
-        (daily.daily_table_by_day, DAY_COLUMNS),
-        (daily.daily_table_by_item, ITEM_COLUMNS),
-        (daily.daily_table_by_sale, SALE_COLUMNS),
+        (daily.daily_table_by_day(tables, columns), DAY_COLUMNS),
+        (daily.daily_table_by_item(tables), ITEM_COLUMNS),
+        (daily.daily_table_by_sale(tables), SALE_COLUMNS),
     ]
     return union_all(
-        profile.tally_values(rows(tables), [name for name in own if name in columns], by)
+        profile.tally_values(rows, [name for name in own if name in columns], by)
         for rows, own in grains
     )
 

@@ -1,25 +1,21 @@
 """Jobs that collect, store and sum up the weather of the cities with stores."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import STORE, WEATHER_READINGS
 from shelfcast.operators import weather
-from shelfcast.operators.ordering import first_per_key
+from shelfcast.operators.ordering import first_per_key, with_rank
 from shelfcast.operators.store_weeks import trading_weeks
-from shelfcast.runtime import checkpoint, on_all_cores, output_folder
+from shelfcast.runtime import checkpoint, on_all_cores, output_folder, small_table
 from shelfcast.sources import weather_pages
-from shelfcast.sources.stored import SectionedTable, StoredTable, by_period
+from shelfcast.sources.stored import SectionedTable, StoredTable, by_period, stamp_of
 from shelfcast.sources.tables import Source, Tables
 from shelfcast.sources.weather_csv import WeatherCsvTable
 from shelfcast.sources.weather_pages import CITY_MONTH, FIRST_YEAR, LAST_YEAR, URL_TEMPLATE
 
 # The store whose weather is read back unless another is named.
 PILOT_STORE = 13
-# Each batch of an export scans the pages again, so a long list of cities makes the batches larger.
-MAX_EXPORT_BATCHES = 16
 
 
 def month_manifest(
@@ -73,31 +69,35 @@ def weather_pages_to_csv(
     output: str | None = None,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
-    cities_per_batch: int = 1000,
+    cities_per_batch: int = 50,
 ) -> DataFrame:
     """Export one CSV of daily weather per city, from the newest usable page of each month.
 
-    Cities are committed to ``daily_weather`` in batches, and a rerun with the same ``output``
-    takes up only those that it lacks. ``empty_months`` lists the months that gave no days.
+    The pages are parsed once, into ``parsed_days``. From there the cities are committed to
+    ``daily_weather`` in batches, and a rerun with the same ``output`` takes up only those that it
+    lacks. If the pages or the years have changed, it starts afresh. ``empty_months`` lists the
+    months that gave no days.
     """
-    all_pages = Tables.of(spark, source).pages
+    tables = Tables.of(spark, source)
+    wanted = weather_pages.city_months(tables.pages, first_year, last_year)
     folder = output_folder(spark, output, "weather_pages_to_csv")
-    archive = WeatherCsvTable(spark, f"{folder}/daily_weather", one_file_per_city=True)
-    pages = all_pages.where(weather_pages.within_years(first_year, last_year))
-    if archive.exists():
-        finished = checkpoint(archive.read().select("city").distinct())
-        pages = pages.join(finished, "city", "left_anti")
-
-    n_cities = pages.select("city").distinct().count()
-    n_batches = min(max(math.ceil(n_cities / cities_per_batch), 1), MAX_EXPORT_BATCHES)
-    for batch in range(n_batches):
-        share = on_all_cores(pages.where(F.pmod(F.xxhash64("city"), F.lit(n_batches)) == batch))
-        chosen = weather_pages.newest_per_month(weather_pages.pages_with_days(share))
-        archive.append(weather_pages.days_of(chosen))
+    stamp = stamp_of(tables.stamp("weather_pages"), first_year, last_year)
+    parsed = SectionedTable(spark, f"{folder}/parsed_days", "batch", made_from=stamp)
+    if not parsed.exists():
+        pages = tables.pages.where(weather_pages.within_years(first_year, last_year))
+        cities = with_rank(pages.select("city").distinct(), [F.col("city")], "number", [])
+        batches = cities.selectExpr("city", f"(number - 1) div {cities_per_batch} AS batch")
+        chosen = weather_pages.newest_per_month(weather_pages.pages_with_days(on_all_cores(pages)))
+        parsed.replace(chosen.join(batches, "city").select("batch", "city", F.inline("days")))
+
+    archive = WeatherCsvTable(spark, f"{folder}/daily_weather", True, stamp_of(parsed.folders()))
+    for batch in range((parsed.read().agg(F.max("batch")).first()[0] or 0) + 1):
+        if not archive.has_batch(batch):
+            own = parsed.touched_by(small_table(spark, [(batch,)], "batch long"))
+            archive.append(own.drop("batch"), batch)
 
     days = archive.read()
     filled = days.selectExpr("city", "year(date) AS year", "month(date) AS month").distinct()
-    wanted = weather_pages.city_months(all_pages, first_year, last_year)
     StoredTable(spark, f"{folder}/empty_months").replace(wanted.join(filled, CITY_MONTH, "anti"))
     return days
 

@@ -5,10 +5,12 @@ the table. A run that stops half way therefore leaves the previous version in fo
 that an earlier run wrote is ever overwritten. A table has one writer at a time.
 """
 
+import hashlib
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import zip_longest
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.files import Location
+from shelfcast.operators.joins import union_all
 from shelfcast.runtime import concurrently
 
 PERIODS = ("year", "quarter", "month", "week")
+HASH_SECTIONS = 16
+# A section that has gathered more upserts than this is rewritten as one.
+MAX_LAYERS = 16
 
 
 @dataclass(frozen=True)
@@ -28,12 +34,29 @@ class _Manifest:
     sections: dict[str, list[str]] = field(default_factory=dict)
     last_batch: int = -1
     section_rule: str | None = None
+    key: list[str] = field(default_factory=list)
+    made_from: str | None = None
+
+
+def stamp_of(*inputs: object) -> str:
+    """A short digest of whatever a result depends on."""
+    return hashlib.sha256(json.dumps(inputs, sort_keys=True, default=repr).encode()).hexdigest()[:16]
 
 
 class StoredTable:
-    """A result table at ``path``. Filters on its ``partition_by`` columns skip whole folders."""
+    """A result table at ``path``. Filters on its ``partition_by`` columns skip whole folders.
+
+    ``made_from`` is the :func:`stamp_of` a job's inputs and settings. What was stored under another
+    stamp counts as absent, so a job that resumes cannot take up stale results.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        made_from: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self._partition_by = partition_by
@@ -43,20 +66,29 @@ class StoredTable:
         if names:
             text = Location(spark, f"{path}/_versions/{names[-1]}").read_text()
             self._manifest = _Manifest(**json.loads(text))
+        if made_from not in (None, self._manifest.made_from):
+            self._manifest = _Manifest(self._manifest.version)
+        self._manifest = replace(self._manifest, made_from=made_from)
 
     def exists(self) -> bool:
         """Whether a write has been completed."""
-        return self._manifest.version > 0
+        return bool(self._manifest.schema)
 
     def folders(self) -> list[str]:
-        """The Parquet folders in use. Any other data folder of the table may be retired."""
+        """The Parquet folders in use."""
         return self._folders(list(self._manifest.sections))
 
+    def unused_folders(self) -> list[str]:
+        """What earlier versions left behind. It may be deleted while no job writes the table."""
+        used = {folder.removeprefix(f"{self.path}/").split("/")[0] for folder in self.folders()}
+        names = Location(self.spark, self.path).names()
+        return [f"{self.path}/{name}" for name in names if name[0] == "v" and name not in used]
+
     def read(self) -> DataFrame:
         """The version that was current when this object was made, or that it wrote since."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self._scan(self.folders(), StructType.fromJson(self._manifest.schema))
+        return self._read(list(self._manifest.sections))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored."""
@@ -78,6 +110,20 @@ class StoredTable:
         known = self._manifest.sections
         return [f"{self.path}/{folder}" for name in sections for folder in known.get(name, [])]
 
+    def _read(self, sections: Sequence[str]) -> DataFrame:
+        """In a table with a key, only the last of a section's folders that has a key counts."""
+        schema, key = StructType.fromJson(self._manifest.schema), self._manifest.key
+        layers = list(zip_longest(*(self._folders([name]) for name in sections)))
+        if not key or len(layers) < 2:
+            return self._scan(self._folders(sections), schema)
+        scans = [
+            self._scan(list(filter(None, folders)), schema).withColumn("_layer", F.lit(number))
+            for number, folders in enumerate(layers)
+        ]
+        latest = union_all(scans[1:]).groupBy(*key).agg(F.max("_layer").alias("_latest"))
+        rows = union_all(scans).join(latest, key, "left")
+        return rows.where("_layer = coalesce(_latest, 0)").select(*schema.names)
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
@@ -119,18 +165,23 @@ class StoredTable:
 class SectionedTable(StoredTable):
     """A table cut into sections, so that a change rewrites only the sections that it touches.
 
-    ``rule`` is SQL for the section of a row. It must follow from the row's key and take few values:
-    see :func:`by_period` and :func:`by_hash`. Files are ``sorted_by`` the given columns, so that
-    filters on those skip most of a section.
+    ``rule`` is SQL for the section of a row, which must follow from the row's key: a store number,
+    :func:`by_period` or :func:`by_hash`. Only :meth:`upsert` needs to be told that ``key``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rule: str, sorted_by: Sequence[str] = ()):
-        super().__init__(spark, path, partition_by=["section"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rule: str,
+        key: Sequence[str] = (),
+        made_from: str | None = None,
+    ):
+        super().__init__(spark, path, ["section"], made_from)
         if self.exists() and self._manifest.section_rule != rule:
             raise ValueError(f"{path} is cut by {self._manifest.section_rule}, not by {rule}")
-        self._manifest = replace(self._manifest, section_rule=rule)
+        self._manifest = replace(self._manifest, section_rule=rule, key=[*key] or self._manifest.key)
         self._section = F.expr(f"coalesce(string({rule}), 'none') AS section")
-        self._sorted_by = sorted_by
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
         """All stored rows of the sections in which ``changes`` has rows.
@@ -140,7 +191,19 @@ class SectionedTable(StoredTable):
         if not self.exists():
             return changes.limit(0)
         sections = [row.section for row in changes.select(self._section).distinct().collect()]
-        return self._scan(self._folders(sections), StructType.fromJson(self._manifest.schema))
+        return self._read(sections)
+
+    def matching(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with a row of ``changes`` in ``columns``, which set a section."""
+        touched = self.touched_by(changes)
+        return touched.join(changes.select(*columns), [*columns], "left_semi").select(touched.columns)
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Put ``rows`` in place of all stored rows with their keys, by writing only themselves."""
+        self.append(rows, batch_id)
+        sections = self._manifest.sections
+        if crowded := [name for name in sections if len(sections[name]) > MAX_LAYERS]:
+            self.replace_sections(self._read(crowded))
 
     def replace_sections(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of their sections and leave the others alone."""
@@ -150,7 +213,7 @@ class SectionedTable(StoredTable):
     def _write(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
         # Rebalancing gives a small section one file and splits a large one between tasks.
         balanced = rows.select("*", self._section).hint("rebalance", "section")
-        super()._write(balanced.sortWithinPartitions("section", *self._sorted_by), folder)
+        super()._write(balanced, folder)
         return {
             name.removeprefix("section="): [f"{folder}/{name}"]
             for name in Location(self.spark, f"{self.path}/{folder}").names()
@@ -165,7 +228,7 @@ def by_period(date: str, period: str = "month") -> str:
     return f"trunc({date}, '{period}')"
 
 
-def by_hash(key: str, sections: int = 16) -> str:
+def by_hash(key: str, sections: int = HASH_SECTIONS) -> str:
     """A fixed number of sections, each holding all rows of its keys."""
     return f"pmod(xxhash64({key}), {sections})"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
@@ -14,6 +15,8 @@ from shelfcast.files import Location
 from shelfcast.runtime import concurrently
 from shelfcast.sources.csv_files import read_csv_table
 from shelfcast.sources.schemas import SCHEMAS, SourceError, conform
+from shelfcast.sources.stored import stamp_of
+from shelfcast.sources.weather_csv import read_weather_csv
 
 HOME_COUNTRY = "Tavorenia"
 FILE_FORMATS = ("parquet", "csv")
@@ -29,6 +32,7 @@ class Tables:
         only_stores: restricts every table that has a store number; empty means the whole chain.
         country: the place name under which national holidays are listed.
         paths: the path of any table that lies elsewhere or under another name.
+        weather_csv: exported weather files, or one file for all cities, to use as ``city_weather``.
     """
 
     spark: SparkSession
@@ -37,6 +41,7 @@ class Tables:
     only_stores: Sequence[int] = ()
     country: str = HOME_COUNTRY
     paths: Mapping[str, str] = field(default_factory=dict)
+    weather_csv: str | None = None
 
     def __post_init__(self) -> None:
         if self.file_format not in FILE_FORMATS:
@@ -51,6 +56,20 @@ class Tables:
         """Check several of the tables below side by side, instead of each on its first use."""
         concurrently(self.spark, [partial(getattr, self, name) for name in properties])
 
+    def with_sales(self, sales: DataFrame) -> Tables:
+        """These tables with other rows in place of ``daily_sales``."""
+        tables = copy(self)
+        tables.sales = self._prepare(sales, "daily_sales")
+        return tables
+
+    def stamp(self, *tables: str) -> str:
+        """A digest of how the tables are read, and of their files' names, sizes and times."""
+        elsewhere = {"city_weather": self.weather_csv}
+        paths = [elsewhere.get(table) or self._locate(table).path for table in tables]
+        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        listing = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+        return stamp_of(paths, listing, sorted(self.only_stores), self.country)
+
     def read(self, table: str) -> DataFrame:
         """One table, with exactly its declared columns and types."""
         path = self._locate(table).path
@@ -119,6 +138,8 @@ class Tables:
     @cached_property
     def weather(self) -> DataFrame:
         """Daily weather by city. A date may have several rows."""
+        if self.weather_csv:
+            return read_weather_csv(self.spark, self.weather_csv)
         return self.read("city_weather")
 
     @cached_property

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfcast.files import Location
 from shelfcast.operators.joins import union_all
 from shelfcast.sources.csv_files import csv_reader, write_csv
 from shelfcast.sources.schemas import SCHEMAS
@@ -28,8 +29,14 @@ class WeatherCsvTable(StoredTable):
     ``one_file_per_city``, meant for bounded spans of days, a large city is not split between files.
     """
 
-    def __init__(self, spark: SparkSession, path: str, one_file_per_city: bool = False):
-        super().__init__(spark, path)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        one_file_per_city: bool = False,
+        made_from: str | None = None,
+    ):
+        super().__init__(spark, path, made_from=made_from)
         self._one_file_per_city = one_file_per_city
 
     def read_city(self, city: str | None) -> DataFrame:
@@ -50,3 +57,16 @@ class WeatherCsvTable(StoredTable):
             F.url_decode(F.coalesce("place", F.lit(""))).alias("city"),
             *(F.col(f"`{header}`").alias(name) for name, header in CSV_HEADERS.items()),
         )
+
+
+def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Daily weather from a :class:`WeatherCsvTable`, or without a ``city`` from a lone file.
+
+    In a lone file, a reading that is no number, such as ``--`` or ``T``, is null.
+    """
+    if not Location(spark, path).is_file():
+        return WeatherCsvTable(spark, path).read()
+    types = dict.fromkeys(CSV_HEADERS.values(), "string") | {CSV_HEADERS["date"]: "date"}
+    rows = csv_reader(spark, types).csv(path).toDF(*CSV_HEADERS)
+    numbers = [name for name in CSV_HEADERS if SCHEMAS["city_weather"][name] == "double"]
+    return rows.withColumns({n: F.expr(f"nanvl(try_cast({n} AS double), NULL)") for n in numbers})

@@ -1,8 +1,9 @@
 """Jobs that keep stored tables current as files arrive.
 
-The stored table is the only state. Each micro-batch is merged into the sections that it touches,
-in a commit that records the batch's number, so a row counts exactly once however late it comes
-and however often the job is restarted. No watermark is needed, and none drops anything.
+The stored table is the only state. A micro-batch reads the sections that it touches and writes only
+the rows that it changes; a section is rewritten once it has gathered many such changes. The commit
+records the batch's number, so a row counts exactly once however late it comes and however often the
+job is restarted. No watermark is needed, and none drops anything.
 
 A job works off the files that are there and returns its table; run it again with the same
 ``output`` to take up new ones. With ``interval``, such as ``"5 minutes"``, it keeps running.

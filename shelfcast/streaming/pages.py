@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators.weather import summarise_weeks
 from shelfcast.runtime import on_all_cores, output_folder
-from shelfcast.sources.stored import SectionedTable, by_hash
+from shelfcast.sources.stored import HASH_SECTIONS, SectionedTable, by_hash
 from shelfcast.sources.tables import Source, Tables
-from shelfcast.sources.weather_pages import days_of, newest_per_month, pages_with_days
+from shelfcast.sources.weather_pages import CITY_MONTH, days_of, newest_per_month, pages_with_days
 from shelfcast.streaming.runner import FILES_PER_BATCH, keep_current
 
 
@@ -14,6 +14,7 @@ def stream_weekly_weather(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
+    n_sections: int = HASH_SECTIONS,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
@@ -23,16 +24,17 @@ def stream_weekly_weather(
     pages and can lose days to a newer one, so a touched city's weeks are summed up afresh.
     """
     folder = output_folder(spark, output, "stream_weekly_weather")
-    months = SectionedTable(spark, f"{folder}/newest_pages", by_hash("city"))
-    weeks = SectionedTable(spark, f"{folder}/weekly_weather", by_hash("city"))
+    sections = by_hash("city", n_sections)
+    months = SectionedTable(spark, f"{folder}/newest_pages", sections, CITY_MONTH)
+    weeks = SectionedTable(spark, f"{folder}/weekly_weather", sections, ["city"])
 
     def update(pages: DataFrame, batch_id: int) -> None:
         if not months.has_batch(batch_id):
             candidates = pages_with_days(on_all_cores(pages))
             if months.exists():
-                candidates = months.touched_by(pages).unionByName(candidates)
-            months.replace_sections(newest_per_month(candidates), batch_id)
-        weeks.replace_sections(summarise_weeks(days_of(months.touched_by(pages))), batch_id)
+                candidates = months.matching(pages, CITY_MONTH).unionByName(candidates)
+            months.upsert(newest_per_month(candidates), batch_id)
+        weeks.upsert(summarise_weeks(days_of(months.matching(pages, ["city"]))), batch_id)
 
     stream = Tables.of(spark, source).stream("weather_pages", files_per_batch)
     return keep_current(weeks, stream, update, interval)

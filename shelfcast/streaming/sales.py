@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import CELL_KEY, ITEM, LOCALE_FLAGS, OIL, STORE_DAY, WEEK
+from shelfcast.columns import CELL_KEY, ITEM, LOCALE_FLAGS, OIL, SALE_KEY, STORE_DAY, WEEK
 from shelfcast.operators.item_weeks import weekly_demand
 from shelfcast.operators.store_weeks import with_store_holidays
 from shelfcast.runtime import checkpoint, output_folder
@@ -28,15 +28,15 @@ def stream_sales_ingest(
     Refused lines are added to ``quarantine``.
     """
     folder = output_folder(spark, output, "stream_sales_ingest")
-    table = SectionedTable(spark, f"{folder}/current_sales", by_period("date", period))
+    table = SectionedTable(spark, f"{folder}/current_sales", by_period("date", period), SALE_KEY)
     quarantine = StoredTable(spark, f"{folder}/quarantine")
 
     def merge(lines: DataFrame, batch_id: int) -> None:
         if not quarantine.has_batch(batch_id):
             quarantine.append(rejected_lines(lines), batch_id)
         arrivals = checkpoint(valid_sales(lines))
-        candidates = table.touched_by(arrivals).unionByName(arrivals)
-        table.replace_sections(current_sales(candidates), batch_id)
+        candidates = table.matching(arrivals, SALE_KEY).unionByName(arrivals)
+        table.upsert(current_sales(candidates), batch_id)
 
     feed = Tables.of(spark, source).stream("sales_feed", files_per_batch)
     return keep_current(table, feed, merge, interval)
@@ -77,24 +77,25 @@ def stream_weekly_item_sales(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    period: str = "quarter",
+    period: str = "month",
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep the totals of each store, item and week in ``weekly_sales``, late rows included."""
     tables = Tables.of(spark, source)
     folder = output_folder(spark, output, "stream_weekly_item_sales")
-    table = SectionedTable(spark, f"{folder}/weekly_sales", by_period(WEEK, period))
+    table = SectionedTable(spark, f"{folder}/weekly_sales", by_period(WEEK, period), CELL_KEY)
 
     def add_up(sales: DataFrame, batch_id: int) -> None:
         totals = weekly_demand(sales, tables.holidays)
         if table.exists():
-            weeks = table.touched_by(totals).unionByName(totals).groupBy(*CELL_KEY)
+            totals = checkpoint(totals)
+            weeks = table.matching(totals, CELL_KEY).unionByName(totals).groupBy(*CELL_KEY)
             totals = weeks.agg(
                 F.sum("n_rows").alias("n_rows"),
                 F.sum("unit_sales").alias("unit_sales"),
                 F.bool_or("onpromotion").alias("onpromotion"),
             )
-        table.replace_sections(totals, batch_id)
+        table.upsert(totals, batch_id)
 
     return keep_current(table, tables.stream("daily_sales", files_per_batch), add_up, interval)

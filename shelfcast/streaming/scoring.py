@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.columns import CELL_KEY, DEMAND, ROLLING_WEEKS, SERIES_KEY, STORE, rolling_name
+from shelfcast.functions.calendar import week_start
 from shelfcast.models.base import FORECAST_KEY
 from shelfcast.models.logistic import Logistic, LogisticModel
 from shelfcast.operators import grid
 from shelfcast.operators.item_weeks import weekly_demand
 from shelfcast.runtime import checkpoint, output_folder
-from shelfcast.sources.stored import SectionedTable, StoredTable, by_hash
+from shelfcast.sources.stored import HASH_SECTIONS, SectionedTable, StoredTable, by_hash
 from shelfcast.sources.tables import Source, Tables
 from shelfcast.streaming.runner import FILES_PER_BATCH, keep_current
 
@@ -25,48 +26,63 @@ def _latest_cells(item_weeks: DataFrame) -> DataFrame:
     them. An item's last few weeks with a sale are therefore all that has to be remembered.
     """
     recent = grid.recent_histories(grid.item_histories(item_weeks), max(ROLLING_WEEKS))
-    means = grid.rolling_means()
+    measures = [name for name in DEMAND if name in ("ordered", *item_weeks.columns)]
+    means = grid.rolling_means(measures)
     cells = grid.cells(recent, means).where(grid.is_last_week())
-    return cells.select(*CELL_KEY, *DEMAND, *means, "recent")
+    return cells.select(*CELL_KEY, *measures, *means, "recent")
 
 
 def _keep_latest_cells(
-    tables: Tables,
+    sales: DataFrame,
     table: SectionedTable,
+    roll_up: Callable[[DataFrame], DataFrame],
     finish: Callable[[DataFrame], DataFrame],
-    files_per_batch: int,
     interval: str | None,
 ) -> DataFrame:
-    def update(sales: DataFrame, batch_id: int) -> None:
-        weeks = weekly_demand(sales, tables.holidays).select(*CELL_KEY, "unit_sales")
-        if table.exists():
-            stored = table.touched_by(sales).select(*SERIES_KEY, F.inline("recent"))
-            both = stored.select(*weeks.columns).union(weeks)
-            weeks = both.groupBy(*CELL_KEY).agg(F.sum("unit_sales").alias("unit_sales"))
-        table.replace_sections(finish(_latest_cells(weeks)), batch_id)
+    """``roll_up`` turns a batch into item weeks, with ``unit_sales`` if those are to be kept.
 
-    stream = tables.stream("daily_sales", files_per_batch)
-    return keep_current(table, stream, update, interval).drop("recent")
+    A new week changes all items of its store. Within a week, only the items that sold are written.
+    """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        weeks = roll_up(batch)
+        if not table.exists():
+            table.upsert(finish(_latest_cells(weeks)), batch_id)
+            return
+        stored = checkpoint(table.matching(batch.select(STORE).distinct(), [STORE]))
+        remembered = stored.select(*SERIES_KEY, F.inline("recent")).select(weeks.columns)
+        totals = [F.sum(name).alias(name) for name in weeks.columns if name not in CELL_KEY]
+        merged = remembered.union(weeks).groupBy(*CELL_KEY).agg(F.count("*"), *totals)
+        table.upsert(finish(_latest_cells(merged.select(weeks.columns))).subtract(stored), batch_id)
+
+    return keep_current(table, sales, update, interval).drop("recent")
 
 
 def stream_current_features(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
+    n_sections: int = HASH_SECTIONS,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep in ``current_features`` each item's demand in its store's last week, and its means."""
     folder = output_folder(spark, output, "stream_current_features")
-    table = SectionedTable(spark, f"{folder}/current_features", by_hash(STORE))
-    tables = Tables.of(spark, source)
-    return _keep_latest_cells(tables, table, lambda cells: cells, files_per_batch, interval)
+    path, tables = f"{folder}/current_features", Tables.of(spark, source)
+    return _keep_latest_cells(
+        tables.stream("daily_sales", files_per_batch),
+        SectionedTable(spark, path, by_hash(STORE, n_sections), SERIES_KEY),
+        lambda sales: weekly_demand(sales, tables.holidays).select(*CELL_KEY, "unit_sales"),
+        lambda cells: cells,
+        interval,
+    )
 
 
 def stream_order_scoring(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
+    n_sections: int = HASH_SECTIONS,
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
@@ -83,9 +99,10 @@ def stream_order_scoring(
         history = checkpoint(cells.select(*FORECAST_KEY, *ORDER_INPUTS))
         Logistic().fit(history, ORDER_INPUTS).save(spark, f"{folder}/model")
     model = LogisticModel.load(spark, f"{folder}/model")
-
-    def score(cells: DataFrame) -> DataFrame:
-        return model.forecast(cells, keep=[*CELL_KEY, *ORDER_INPUTS, "recent"])
-
-    table = SectionedTable(spark, f"{folder}/order_scores", by_hash(STORE))
-    return _keep_latest_cells(tables, table, score, files_per_batch, interval)
+    return _keep_latest_cells(
+        tables.stream("daily_sales", files_per_batch),
+        SectionedTable(spark, f"{folder}/order_scores", by_hash(STORE, n_sections), SERIES_KEY),
+        lambda sales: sales.select(*SERIES_KEY, week_start()).distinct(),
+        lambda cells: model.forecast(cells, keep=cells.columns),
+        interval,
+    )

@@ -24,3 +24,11 @@ def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_a_model_job_starts_from_a_stored_panel(spark, awkward_chain, tmp_path, capsys):
+    main(["feature_panel", awkward_chain, "--output", str(tmp_path), "--show", "0"])
+    main(["anova_select", str(tmp_path), "--panel", "--store", "13"])
+    assert "ordered_rolling_mean_12" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["top_items", str(tmp_path), "--panel"])
