@@ -28,7 +28,7 @@ MIX_COLUMNS = ("n_tokens", "exponent", "weight", "epoch", "position")
 class MixTarget:
     """What the mix should be like. The exponent is lowered from 1 until either bound is met.
 
-    - ``entropy``: that of the weights, as a share of the highest possible. 1 asks for equal weights.
+    - ``entropy``: that of the weights, as a share of the highest possible. 1 makes them equal.
     - ``max_epochs``: how often a source may be gone through. It prevails over ``entropy``.
     - ``budget``: the tokens of the mix, as a multiple of those of the corpus.
     """

@@ -109,7 +109,8 @@ GENERATORS = (
         "digit",
         rf"\b[0-9]{{1,5}},? (?:(?:{_NAME} ){{1,3}}(?:{_STREETS})\b"
         rf"|(?:{_STREETS_FIRST})(?: de| du| des| la){{0,2}}(?: {_NAME}){{1,3}}|{_NAME} {_NAME})"
-        rf"|(?:\p{{Lu}}\p{{Ll}}{{1,24}}(?:straße|weg|platz)|(?:Calle|Avenida) {_NAME}) [0-9]{{1,4}}\b",
+        rf"|(?:\p{{Lu}}\p{{Ll}}{{1,24}}(?:straße|weg|platz)|(?:Calle|Avenida) {_NAME})"
+        r" [0-9]{1,4}\b",
     ),
     Generator("name", "capital", rf"(?=\p{{Lu}})(?!(?:{_TITLES})\b){_NAME}(?: {_NAME}){{1,2}}"),
 )
@@ -119,12 +120,12 @@ LEARNED_KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 # Words that announce each kind in English, French, German and Spanish.
 CUES = {
     "spelled_email": "e-?mail|mail|write|contact|reach|courriel|correo",
-    "ipv6": "ip|ipv6|client|host|login|from",
+    "ipv6": "ip|ipv6|client|host|login",
     "card_number": "card|visa|mastercard|amex|carte|kreditkarte|tarjeta",
     "local_phone": "phone|tel|call|mobile|cell|fax|téléphone|tél|telefon|handy|teléfono|móvil",
     "national_id": "ssn|social security|taxpayer|passport|passeport|ausweis|pasaporte",
     "iban": "iban|account|compte|konto|cuenta",
-    "birth_date": "born|birth|birthday|dob|née?|naissance|geboren|geburtsdatum|nacid[oa]|nacimiento",
+    "birth_date": "born|birth(?:day)?|dob|née?|naissance|geboren|geburtsdatum|nacid[oa]|nacimiento",
     "street_address": "address|lives?|home|ship|adresse|habite|wohnt|dirección|vive",
     "name": f"name|signed|regards|nom|appelle|heiße|nombre|llamo|{_TITLES.lower()}",
 }
@@ -184,7 +185,8 @@ def features(candidate: Column) -> Column:
 
     def announced(words: str) -> Column:
         """One of the words comes before, with at most three short ones in between."""
-        return before.rlike(rf"(?<!\p{{L}})(?:{words})(?:\P{{L}}++\p{{L}}{{1,6}}+){{0,3}}\P{{L}}*+$")
+        between = r"(?:\P{L}++\p{L}{1,6}+){0,3}\P{L}*+"
+        return before.rlike(rf"(?<!\p{{L}})(?:{words}){between}\z")
 
     groups = F.transform(F.regexp_extract_all(value, F.lit("[0-9]+"), 0), lambda g: F.length(g))
     checks_out = F.when(kind == "iban", iban_remainder(value) == 1).when(

@@ -143,10 +143,11 @@ def fit_personal_data_model(
     if not (n_rows := train.count()):
         return PersonalDataModel((), {})
     # MLlib samples by partition and order, so fixing both makes a fit repeatable.
-    train = train.repartition(n_rows // ROWS_PER_TASK + 1, "lot").sortWithinPartitions("values", "label")
+    n_tasks = n_rows // ROWS_PER_TASK + 1
+    train = train.repartition(n_tasks, "lot").sortWithinPartitions("values", "label")
     matrix = checkpoint(train.select(array_to_vector("values").alias("features"), "label"))
     learner = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.4, seed=seed)
-    fitted = learner.setMinInstancesPerNode(5).fit(matrix.coalesce(n_rows // ROWS_PER_TASK + 1))
+    fitted = learner.setMinInstancesPerNode(5).fit(matrix.coalesce(n_tasks))
     trees = tuple(
         _read_tree(iter(tree.toDebugString.splitlines()[1:]), weight)
         for tree, weight in zip(fitted.trees, fitted.treeWeights)

@@ -6,6 +6,7 @@ from 1, ``&`` a hexadecimal digit, ``^`` a capital, ``_`` a small letter, ``!``
 """
 
 import json
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +37,11 @@ class Kind(NamedTuple):
     vague: str
 
 
+CAPITALISED = "|".join(
+    " ".join("^" + "_" * length for length in lengths)
+    for n_words in (2, 3)
+    for lengths in product((1, 4, 7, 14), repeat=n_words)
+)
 KINDS = {
     "spelled_email": Kind(
         "Email: |write to |contact me: |courriel : |mi correo es ",
@@ -51,8 +57,8 @@ KINDS = {
     ),
     "card_number": Kind(
         "card number |Visa |paid with card: |carte bancaire |Kreditkarte |tarjeta ",
-        "4###.####.####.###!|5### #### #### ###!|4###-####-####-###!",
-        "4###########!|4### ##### ###!|5##############~|4### #### #### ###~|3### ###### ####~",
+        "4###.####.####.###!|%###-####-####-###~|#### #### #### ###~|###############~",
+        "4###########!|4### ##### ###!|3### ###### ####~|3#############~|6#################~",
     ),
     "local_phone": Kind(
         "Phone: |call me at |tel. |my mobile number is |téléphone : |Telefon |teléfono ",
@@ -84,7 +90,7 @@ KINDS = {
     "name": Kind(
         "my name is |Dear |Dr. |signed by |Name: |je m'appelle |Frau |me llamo |Kind regards, ",
         "",
-        "^____ ^______|^__ ^____|^_____ ^___ ^_______",
+        CAPITALISED,
     ),
 }
 # Values that are never personal data, however they are announced.
@@ -126,15 +132,17 @@ def _filled(mask: Column, draw: Column) -> Column:
 
 def starter_examples(spark: SparkSession, n_examples: int = N_EXAMPLES, seed: int = 0) -> DataFrame:
     """Rows of a ``text`` and its true ``spans``, which ``fit_personal_data_model`` takes."""
-    cases = [(None, PLAIN_LEADS, LOOK_ALIKES, TAILS)] * 4 + [(None, THING_LEADS, LOOK_ALIKES, TAILS)]
+    cases = [(None, leads, LOOK_ALIKES, TAILS) for leads in (*[PLAIN_LEADS] * 4, THING_LEADS)]
     cases.append((None, "from |login at |call at ", "1#:3#:4#|%:0#:1#", TAILS))
+    cases += [(None, PLAIN_LEADS, CAPITALISED, f"{TAILS}| In A Long Title Case Heading")] * 2
     for name, kind in KINDS.items():
         if kind.clear:
             cases += [(name, kind.leads, kind.clear, TAILS), (name, PLAIN_LEADS, kind.clear, TAILS)]
         if kind.vague:
             cases += [(name, kind.leads, kind.vague, TAILS), (None, THING_LEADS, kind.vague, TAILS)]
             cases.append((None, PLAIN_LEADS, kind.vague, f"{TAILS}|{UNIT_TAILS}"))
-    cases += [(None, THING_LEADS, KINDS[k].clear, TAILS) for k in ("local_phone", "national_id")]
+    for name in ("card_number", "local_phone", "national_id"):
+        cases.append((None, THING_LEADS, KINDS[name].clear, TAILS))
 
     def draw(purpose: str) -> Column:
         return F.xxhash64("id", F.lit(seed), F.lit(purpose))

@@ -34,7 +34,7 @@ def pattern_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def temperature_mixing(spark: SparkSession, folder: str) -> DataFrame:
-    """The draws of a mix as large as the corpus, nearly even over sources, in four epochs at most."""
+    """The draws of a nearly even mix of the sources, as large as the corpus, in up to 4 epochs."""
     schedule = mixing.mix_schedule(read_table(spark, folder, "documents"))
     return schedule.select("doc_id", "source", *mixing.MIX_COLUMNS)
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from shelfcast.llm.expressions import columns_except, text_or_empty
+from shelfcast.llm.expressions import text_or_empty, with_fields
 from shelfcast.llm.guess_cost import COMMON_WORDS, Guesser
 from shelfcast.llm.spans import redacted
 
@@ -24,7 +24,8 @@ STRONG_BITS = 48
 FORMATS = {
     "assign": (
         re.compile(
-            r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+            r"(password|passwd|secret|token|api_?key)"
+            r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
             re.IGNORECASE | re.ASCII,
         ),
         2,
@@ -37,7 +38,8 @@ BASE_KINDS = tuple(FORMATS)
 KINDS = (*BASE_KINDS, "strong_credential", "weak_credential")
 
 _PASSWORD = "password|passwd|passphrase|passcode|passwort|kennwort|contraseña|mot de passe"
-_NAME = f"{_PASSWORD}|pwd|_pass|secret|token|credential|(?:api|access|private|auth|signing)[ _-]?key"
+_KEY = "(?:api|access|private|auth|signing)[ _-]?key"
+_NAME = f"{_PASSWORD}|{_KEY}|pwd|_pass|secret|token|credential"
 _VALUE = r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"']*[^\s"'.,;)]))"""
 # Where credentials stand. The value is the last group that takes part in a match.
 CONTEXTS = tuple(
@@ -115,7 +117,7 @@ def find_secrets(
     each get their answer, and an empty table gives no rows.
     """
     spans = secret_spans(text_or_empty(), min_bits, words)
-    return docs.select(*columns_except(docs, ["secrets"]), spans.alias("secrets"))
+    return with_fields(docs, F.struct(spans.alias("secrets")))
 
 
 def redact_secrets(
@@ -123,6 +125,6 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with a mark in place of each secret. A null text stays null."""
     spans = secret_spans(text_or_empty(), min_bits, words)
-    found = docs.select(F.struct("*").alias("row"), spans.alias("spans"))
+    found = docs.select(F.struct("*").alias("row"), F.explode(F.array(spans)).alias("spans"))
     clean = redacted(F.col("row.text"), F.col("spans"))
     return found.select(F.col("row").withField("text", clean).alias("row")).select("row.*")

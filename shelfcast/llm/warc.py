@@ -34,7 +34,9 @@ ARCHIVE_BYTES = 64 << 20
 BATCH_BYTES = 8 << 20
 UNKNOWN_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _RECORDS = pa.schema(
     {
         "path": pa.string(),
@@ -46,7 +48,7 @@ _RECORDS = pa.schema(
 )
 
 
-def _in_lots[Item](items: Iterable[Item], size: Callable[[Item], int], limit: int) -> Iterator[list]:
+def _in_lots[T](items: Iterable[T], size: Callable[[T], int], limit: int) -> Iterator[list[T]]:
     """Consecutive items, in lists that end as soon as their sizes reach ``limit``."""
     lot, total = [], 0
     for item in items:
@@ -59,7 +61,9 @@ def _in_lots[Item](items: Iterable[Item], size: Callable[[Item], int], limit: in
         yield lot
 
 
-def _page_record(page_id: int | None, url: str, payload: bytes, first: int | None, date: str) -> bytes:
+def _page_record(
+    page_id: int | None, url: str, payload: bytes, first: int | None, date: str
+) -> bytes:
     digest = labelled_digest(payload)
 
     def record_id(page: int | None) -> str:
@@ -148,7 +152,8 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
                     yield {"path": name, **record._asdict()}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in _in_lots(records(batches), lambda r: 1024 + len(r["payload"] or ""), BATCH_BYTES):
+        lots = _in_lots(records(batches), lambda row: 1024 + len(row["payload"] or ""), BATCH_BYTES)
+        for lot in lots:
             yield pa.RecordBatch.from_pylist(lot, _RECORDS)
 
     options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}

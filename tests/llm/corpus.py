@@ -20,7 +20,8 @@ ODD_TEXTS = [
 # Names that the operators use for their own columns, and some that need quoting.
 CLASHING_NAMES = (
     *("row", "Kept", "size", "bucket", "rank", "block", "weight", "node", "group", "component"),
-    *("count", "spans", "secrets", "tree", "score", "offset", "epoch", "n_words", "_route", "a.b`c"),
+    *("count", "spans", "secrets", "tree", "score", "offset", "epoch", "n_words", "_route"),
+    "a.b`c",
 )
 
 

@@ -26,7 +26,8 @@ def test_the_root_covers_sections_paragraphs_and_sentences(spark):
     ]
 
     def node(part, level, *below):
-        return digest(level, *(node(child, *below) for child in part)) if below else digest(level, part)
+        content = [node(child, *below) for child in part] if below else [part]
+        return digest(level, *content)
 
     fingerprinted = with_fingerprints(documents(spark, [TEXT]))
     assert not runs_python(fingerprinted)

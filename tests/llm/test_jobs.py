@@ -41,7 +41,8 @@ def test_the_archive_lists_every_page_with_its_full_payload(spark, tmp_path):
     pages = [(3, "u", "é"), (1, "u", "é"), (2, None, None), (4, "u", "")]
     table = small_table(spark, pages, "page_id long, url string, html string")
     table.write.parquet(str(tmp_path / "pages.parquet"))
-    accent, empty = (base64.b32encode(hashlib.sha1(p.encode()).digest()).decode() for p in ("é", ""))
+    digests = (hashlib.sha1(html.encode()).digest() for html in ("é", ""))
+    accent, empty = (base64.b32encode(digest).decode() for digest in digests)
     assert sorted(map(tuple, queries.warc_archive(spark, str(tmp_path)).collect())) == [
         (1, 2, accent, "response", None),
         (2, 0, empty, "response", None),

@@ -60,7 +60,8 @@ def test_gradients_equal_finite_differences():
         gold = scores[range(5), labels].sum() + crf.transitions[[0, 0, 1], [0, 1, 0]].sum()
         return forward_backward(scores, crf.transitions, lengths).log_partition - gold
 
-    for values, gradient in zip((crf.weights, crf.transitions), crf.gradients(words, labels, lengths)):
+    gradients = crf.gradients(words, labels, lengths)
+    for values, gradient in zip((crf.weights, crf.transitions), gradients):
         before, nudge = loss(), draw.normal(0, 1e-7, values.shape)
         values += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)
@@ -80,7 +81,8 @@ def test_words_of_switching_texts_get_their_language(spark, model):
     parts = [("cc", speech("cc", 12, 1)), ("aa", speech("aa", 28, 2)), ("bb", speech("bb", 8, 3))]
     text = "😀 " + " 42 ".join(part for _, part in parts)
     long_text = speech("aa", 20_000, 4) + "\n" + speech("bb", 30_000, 5)
-    _, mixed, long = by_id(identify_languages(documents(spark, ["ñó", text, long_text], None, 1), model))
+    docs = documents(spark, ["ñó", text, long_text], partitions=1)
+    _, mixed, long = by_id(identify_languages(docs, model))
     assert [(each.lang, text[each.start : each.end]) for each in mixed.segments] == parts
     assert (mixed.lang_pred, mixed.score) == ("aa", pytest.approx(28 / 48, abs=0.05))
     assert (long.lang_pred, long.score) == ("bb", pytest.approx(0.6, abs=0.05))

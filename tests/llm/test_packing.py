@@ -98,7 +98,8 @@ def test_documents_come_back_from_their_sequences(spark, many_tasks):
     assert_gapless(rows, capacity)
     assert {(row.size, row["a.b`c"]) for row in rows} == {("theirs", "theirs")}
 
-    strung = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.sequences(placed).collect()}
+    sequences = packing.sequences(placed).collect()
+    strung = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences}
     restored = defaultdict(list)
     for row in rows:
         assert row.start == len(restored[row.doc_id])

@@ -21,7 +21,8 @@ PARTS = ["pass", "W0rd", "1987", "0412", "qwe", "rty", "abab", "x", "é", "!", "
 def plain_spans(text):
     spans = [(m.start(), 0, m.end()) for m in re.finditer(f"(?ai){ASSIGN}", text) if len(m[2]) >= 6]
     for rank, pattern, least in ((1, "AKIA[A-Z0-9]+", 20), (2, "[0-9a-f]+", 24)):
-        spans += [(m.start(), rank, m.end()) for m in re.finditer(pattern, text) if len(m[0]) >= least]
+        matches = re.finditer(pattern, text)
+        spans += [(m.start(), rank, m.end()) for m in matches if len(m[0]) >= least]
     return [f"{BASE_KINDS[rank]}:{start}:{end}" for start, rank, end in sorted(spans)]
 
 

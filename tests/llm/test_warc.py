@@ -106,7 +106,8 @@ def test_pages_come_back_from_their_archives(spark, many_tasks, tmp_path, least)
         first = min(i for i, _, other in pages if (other or "") == (html or "") and i)
         payload = (html or "").encode()
         revisit = page_id not in (None, first) and len(payload) >= least
-        expected.append((page_id, payload, *(("revisit", first) if revisit else ("response", None))))
+        role = ("revisit", first) if revisit else ("response", None)
+        expected.append((page_id, payload, *role))
     assert Counter(expected) == Counter(
         (r.page_id, bytes((r.original or r).payload), r.record_type, r.original and r.original[0])
         for r in rows
@@ -122,7 +123,7 @@ def test_pages_come_back_from_their_archives(spark, many_tasks, tmp_path, least)
 def test_a_fault_stops_only_a_strict_read(spark, tmp_path):
     (tmp_path / "cut.warc.zst").write_bytes(archive_bytes([record(b"a"), record(b"b")])[:-1])
     rows = warc.read_archives(spark, str(tmp_path), strict=False).collect()
-    assert [(row.record_type, bool(row.error)) for row in rows] == [("resource", False), (None, True)]
+    assert [(r.record_type, bool(r.error)) for r in rows] == [("resource", False), (None, True)]
     with pytest.raises(PythonException, match="cut.warc.zst at byte"):
         warc.read_archives(spark, str(tmp_path)).collect()
 
