@@ -29,7 +29,8 @@ _REST = r"[^\x02]*+\x02"
 _ENTITIES = sorted(html5, key=len)
 _WITHOUT_SEMICOLON = "|".join(name for name in reversed(_ENTITIES) if not name.endswith(";"))
 # Numeric references to these codes stand for the characters of Windows-1252.
-_WINDOWS_CODES = range(0x80, 0xA0)
+_WINDOWS_CODES = "".join(map(chr, range(0x80, 0xA0)))
+_WINDOWS_CHARACTERS = "".join(unescape(f"&#{ord(code)};") for code in _WINDOWS_CODES)
 
 
 def _up_to_end_tag(group: int) -> str:
@@ -56,7 +57,7 @@ def _by_class(token: str) -> str:
 def visible(html: Column) -> Column:
     """The page in plain form, without its comments, scripts and style sheets.
 
-    Each pass numbers the elements that hold no unnumbered tag of their own name, until none is left.
+    Each pass numbers elements that hold no unnumbered tag of their own name, until none is left.
     """
     innermost = r"(?i)\x01([^ /]++)( (?:[^\x01]++|\x01(?!/?\1 ))*+)\x01/\1 "
 
@@ -122,9 +123,9 @@ def _decoded(piece: Column) -> Column:
         code = F.conv(F.left(F.regexp_extract(piece, pattern, 1), F.lit(8)), base, 10).cast("long")
         exists = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
         wide = F.unhex(F.format_string("0000FEFF%08X", F.when(exists, code).otherwise(0xFFFD)))
-        windows = "".join(unescape(f"&#{each};") for each in _WINDOWS_CODES)
-        character = F.translate(F.decode(wide, "UTF-32"), "".join(map(chr, _WINDOWS_CODES)), windows)
-        return F.when(piece.rlike(pattern), F.concat(character, F.regexp_replace(piece, pattern, "")))
+        character = F.translate(F.decode(wide, "UTF-32"), _WINDOWS_CODES, _WINDOWS_CHARACTERS)
+        rest = F.regexp_replace(piece, pattern, "")
+        return F.when(piece.rlike(pattern), F.concat(character, rest))
 
     return F.coalesce(
         numeric("^#0*([0-9]+);?", 10),

@@ -54,6 +54,10 @@ class Learner(ABC):
     def fit(self, train: DataFrame, inputs: Sequence[str]) -> Model:
         """Learn the label from the named input columns."""
 
+    def n_passes(self) -> int:
+        """About how often a fit reads its rows, so that a search can start its longest first."""
+        return 1
+
     def shared_work(self) -> Hashable:
         """Equal for learners that a search can evaluate together, at the cost of one."""
         return self

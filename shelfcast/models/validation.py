@@ -102,6 +102,7 @@ def cross_validate(
 
     per_fold = concurrently(spark, [partial(prepare, fold) for fold in reversed(folds)])
     fits = [fit for fits in per_fold for fit in fits]
+    fits.sort(key=lambda fit: -fit[2][0].learner.n_passes())
     uses = Counter(inputs for _, inputs, _ in fits)
     cells = dict(zip(uses, concurrently(spark, [partial(store, *use) for use in uses.items()])))
     concurrently(spark, [partial(evaluate, *fit) for fit in fits])

@@ -83,13 +83,13 @@ class Panel:
 
     @classmethod
     def build(cls, tables: Tables, dedupe_holidays: bool = False) -> Self:
-        """The panel of the raw tables. The sales are read twice, the first time only for its days."""
+        """The panel of the raw tables. The sales are read twice, first only for their days."""
         tables.open("sales", "holidays", "transactions", "items", "oil", "stores", "weather")
         sales, holidays = tables.sales, tables.holidays
         days = checkpoint(store_weeks.trading_days(sales, holidays, dedupe_holidays))
-        item_weeks = weekly_demand_and_traffic(sales, holidays, tables.transactions, dedupe_holidays)
+        sold = weekly_demand_and_traffic(sales, holidays, tables.transactions, dedupe_holidays)
         return cls._kept(
-            _item_histories(item_weeks, days, tables.items.drop("class")),
+            _item_histories(sold, days, tables.items.drop("class")),
             _store_week_features(_priced_and_flagged(days, tables), tables.stores, tables.weather),
         )
 
@@ -105,7 +105,8 @@ class Panel:
         days = daily.groupBy(*STORE_DAY, OIL, "city").agg(F.count("*").alias("n_rows"), *flags)
         days = checkpoint(days)
         stores = days.groupBy(STORE).agg(F.max("city").alias("city"))
-        items = daily.groupBy(SERIES_KEY).agg(*(F.max(n).alias(n) for n in ("family", "perishable")))
+        attributes = [F.max(name).alias(name) for name in ("family", "perishable")]
+        items = daily.groupBy(*SERIES_KEY).agg(*attributes)
         return cls._kept(
             _item_histories(roll_up_daily_rows(daily, F.lit(1)), days, items),
             _store_week_features(store_weeks.impute_oil_price(days), stores, weather),

@@ -4,7 +4,8 @@ PROMOTION_LIFT = """
     WITH days AS (
         SELECT *, avg(unit_sales) FILTER (NOT onpromotion) OVER series AS usual_units
         FROM (FROM daily_sales
-              QUALIFY row_number() OVER (PARTITION BY date, store_nbr, item_nbr ORDER BY id DESC) = 1)
+              QUALIFY row_number() OVER (
+                  PARTITION BY date, store_nbr, item_nbr ORDER BY id DESC) = 1)
         WHERE unit_sales > 0 AND onpromotion IS NOT NULL
         WINDOW series AS (PARTITION BY store_nbr, item_nbr)
         QUALIFY count(DISTINCT onpromotion) OVER series = 2)

@@ -40,7 +40,8 @@ class _Manifest:
 
 def stamp_of(*inputs: object) -> str:
     """A short digest of whatever a result depends on."""
-    return hashlib.sha256(json.dumps(inputs, sort_keys=True, default=repr).encode()).hexdigest()[:16]
+    described = json.dumps(inputs, sort_keys=True, default=repr)
+    return hashlib.sha256(described.encode()).hexdigest()[:16]
 
 
 class StoredTable:
@@ -180,7 +181,8 @@ class SectionedTable(StoredTable):
         super().__init__(spark, path, ["section"], made_from)
         if self.exists() and self._manifest.section_rule != rule:
             raise ValueError(f"{path} is cut by {self._manifest.section_rule}, not by {rule}")
-        self._manifest = replace(self._manifest, section_rule=rule, key=[*key] or self._manifest.key)
+        key = list(key) or self._manifest.key
+        self._manifest = replace(self._manifest, section_rule=rule, key=key)
         self._section = F.expr(f"coalesce(string({rule}), 'none') AS section")
 
     def touched_by(self, changes: DataFrame) -> DataFrame:
@@ -194,9 +196,10 @@ class SectionedTable(StoredTable):
         return self._read(sections)
 
     def matching(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with a row of ``changes`` in ``columns``, which set a section."""
+        """The rows of the touched sections that agree with one of ``changes`` in ``columns``."""
         touched = self.touched_by(changes)
-        return touched.join(changes.select(*columns), [*columns], "left_semi").select(touched.columns)
+        matched = touched.join(changes.select(*columns), list(columns), "left_semi")
+        return matched.select(touched.columns)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys, by writing only themselves."""

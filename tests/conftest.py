@@ -22,7 +22,7 @@ def spark():
 def sample_chain():
     """The smallest of the shared data sets."""
     if not os.environ.get("TEST_DATA_DIR"):
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the data set sf0.001", pytrace=False)
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 

@@ -58,7 +58,8 @@ def assert_density(rows, values):
 
 
 def test_each_holiday_sets_the_flags_of_its_locale_and_kind(spark, only):
-    rows = daily.store_holiday_flags(spark, only("daily_sales", "holiday_events", "stores")).collect()
+    source = only("daily_sales", "holiday_events", "stores")
+    rows = daily.store_holiday_flags(spark, source).collect()
     assert [[n for n, v in row.asDict().items() if v == 1][1:] for row in sorted(rows)] == [
         ["local_holiday", "holiday_additional"],
         ["regional_holiday", "holiday_bridge"],
@@ -158,12 +159,12 @@ def test_the_middling_items_and_the_naive_rule_on_them(spark, only, tmp_path):
 
 
 def test_only_items_strictly_above_the_mean_are_predicted(spark, only):
-    # The training totals are 6, 3, 2 and 0, and with one more sale of the last item their mean is 3.
+    # With one more sale of the last item, the training totals are 6, 3, 2 and 1, with a mean of 3.
     source = only(daily_sales=[*SALES, (99, day(7), 1, 4, 1.0, False)])
     assert baselines.above_average_baseline(spark, source).collect() == [(1, 1, 2, 0, 3, 3, 5 / 8)]
 
 
-def test_the_sorted_cells_are_in_order_across_their_files(spark, awkward_chain, many_tasks, tmp_path):
+def test_sorted_cells_are_in_order_across_their_files(spark, awkward_chain, many_tasks, tmp_path):
     features.sorted_panel_head(spark, awkward_chain, str(tmp_path))
     files = sorted(tmp_path.glob("weekly_cells/v*/*.parquet"))
     keys = [tuple(row.values())[:3] for path in files for row in pq.read_table(path).to_pylist()]
