@@ -1,4 +1,10 @@
-"""From raw documents to packed training sequences, with every stage's result kept as Parquet."""
+"""From raw documents to packed training sequences: ``python corpus_pipeline.py FOLDER OUTPUT``.
+
+Every stage takes texts of any length whole, and gives no rows for none. Nulls outside ``text``
+pass, and extra columns are carried up to the packing, whatever they are called.
+"""
+
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +13,7 @@ from shelfcast.llm import mixing, near_duplicates, packing, quality, secret_scan
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.tables import read_table
 from shelfcast.runtime import on_all_cores, output_folder
+from shelfcast.session import build_session
 
 NEAR_COPY = MinHash(shingle_words=5, percent=80)
 # A corpus just freed of copies is not repeated: large sources give way, and small ones stay whole.
@@ -14,27 +21,37 @@ MIX = mixing.MixTarget(entropy=1.0, max_epochs=1.0, budget=0.85)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules."""
+    """The documents that pass the quality rules. Null and empty texts go; repeated rows stay."""
     return quality.keep_good(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near copies."""
+    """One row, of the least id, from each group of near copies or repeated rows.
+
+    Rows without an id or without words belong to no group, and stay.
+    """
     return near_duplicates.drop_near_duplicates(on_all_cores(docs), NEAR_COPY)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with marks in place of their secrets and ``n_chars`` counted again."""
+    """All rows, with marks in place of secrets and ``n_chars`` recounted. Null text stays null."""
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The most even mix of the sources that the budget allows without repeating a document."""
+    """The most even mix of the sources that the budget allows without repeating a document.
+
+    Null is a source of its own, sources of equal size get equal budgets, and repeated rows are
+    drawn one by one. A text without words costs nothing.
+    """
     return mixing.mix(docs, MIX)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids, their checksum and its place."""
+    """Every piece of every document with its token ids, their checksum and its place.
+
+    A null or empty text is one end token, and each of some repeated rows is packed.
+    """
     pieces = packing.cut_pieces(on_all_cores(docs))
     return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
@@ -49,14 +66,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Take the table ``documents`` through the ``STAGES``, each into ``<output>/<stage>``.
-
-    Null and empty texts go at the first stage, and repeated rows at the second. Nulls in other
-    columns pass, and extra columns are carried up to the packing. No rows give no rows.
-    """
+    """Take the table ``documents`` through the ``STAGES``, each into ``<output>/<stage>``."""
     output = output_folder(spark, output, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
         docs = spark.read.parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(build_session(), *sys.argv[1:])

@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
 Documents are rows with a whole-number ``doc_id`` and a ``text``. An operator that adds columns
-replaces input columns of the same name; any other input column is passed on or ignored, whatever
-it is called. ``queries`` applies each operator to a folder of tables.
+replaces input columns of the same name, in any letter case; any other input column is passed on or
+ignored, whatever it is called. ``queries`` applies each operator to a folder of tables.
 """

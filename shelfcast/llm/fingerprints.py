@@ -48,7 +48,8 @@ def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Add each text's ``tree`` and the digest of its root, the ``fingerprint``.
 
     Null and empty texts share the fingerprint of a root without children. Every character of a text
-    of any length counts. Repeated rows get equal answers, and an empty table gives no rows.
+    of any length counts. Repeated rows get equal answers, and an empty table gives no rows. Input
+    columns with the two added names are replaced.
     """
     fields = let(
         merkle_tree(text_or_empty()),

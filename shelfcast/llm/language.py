@@ -156,7 +156,8 @@ def identify_languages(docs: DataFrame, model: WordCrf) -> DataFrame:
     ``lang``, from ``start`` to ``end`` in code points. Words without a letter are passed over.
 
     A text that is null or has no letter is ``und``, with score 0 and no segments. Repeated rows get
-    equal answers, and an empty table gives no rows. The model takes 0.5 to 1 MB per language.
+    equal answers, and an empty table gives no rows. Input columns with the names of added ones are
+    replaced. The model travels with the tasks, at 0.5 to 1 MB per language.
     """
     slice_bytes = SLICE_CELLS // max(len(model.labels), 4)
 

@@ -137,7 +137,8 @@ def mix_schedule(
 
     Null is a source of its own. A null text or size counts as no tokens, and a source without any
     has no weight and is not drawn. Repeated rows and null ids are documents like any other, and
-    sources of equal size get equal weights. An empty table gives no rows.
+    sources of equal size get equal weights. An empty table gives no rows. Input columns with the
+    names of added ones are replaced.
     """
     draws = _draws(docs, target, tokens, seed, block_docs)
     passed = [name for name in docs.columns if name.lower() not in MIX_COLUMNS]

@@ -35,8 +35,8 @@ def cut_pieces(
     The first piece takes the remainder. Gives ``doc_id``, ``piece`` (from 0), ``start`` (the ids
     before it), ``length`` and ``ids`` (little-endian unsigned 32-bit numbers).
 
-    A null or empty text is the one token ``end_id``. Every row is a document, also a repeated one
-    or one with a null id. Other columns are ignored.
+    A null or empty text is the one token ``end_id``, and no text is too long. Every row is a
+    document, also a repeated one or one with a null id. Other columns are ignored.
     """
     vocabulary = read_vocabulary(tokenizer_path)
 
@@ -85,7 +85,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Add ``sequence_id`` (dense from 0) and a gapless ``offset`` to every piece.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``; any other length
-    is an error. Repeated rows each get a place, and an empty table gives no rows.
+    is an error. Repeated rows each get a place, pieces of equal length are dealt by a hash of their
+    keys, and an empty table gives no rows. Input columns with the two added names are replaced.
 
     The pieces of one length are numbered within hash buckets, and bucket totals turn those numbers
     into ranks, so the many full pieces are spread over all tasks and the rows are shuffled once.

@@ -162,6 +162,7 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
 
     A null or empty text has none. Texts of any length are scanned whole, a score just on its
     threshold is accepted, repeated rows each get their answer, and an empty table gives no rows.
+    An input column ``personal_data`` is replaced.
     """
     return with_fields(docs, F.struct(let(text_or_empty(), model.spans).alias("personal_data")))
 

@@ -166,7 +166,8 @@ def assess(
     count only if they hold a word. Give ``stop_words`` for languages other than the four built in.
 
     A null or empty text has counts of 0 and null ratios, and is not kept. Each row is judged on its
-    own and whole, however long or often repeated it is.
+    own and whole, however long or often repeated it is. Input columns with the names of added ones
+    are replaced, and an empty table gives no rows.
     """
     return with_fields(docs, assessment(text_or_empty(), rules, stop_words))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
+    fingerprints,
     language,
     mixing,
     near_duplicates,
@@ -83,6 +84,12 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *span_report(F.col("secrets"), secret_scan.BASE_KINDS))
 
 
+def merkle_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint and tree, to compare later versions with."""
+    trees = fingerprints.with_fingerprints(read_table(spark, folder, "documents"))
+    return trees.select("doc_id", "fingerprint", "tree")
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model for which a quarter of them are held out."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == HELD_OUT_FOLD

@@ -114,7 +114,7 @@ def find_secrets(
     """Add the ``secret_spans`` of each text as ``secrets``.
 
     A null or empty text has none. Texts and values of any length are scanned whole, repeated rows
-    each get their answer, and an empty table gives no rows.
+    each get their answer, and an empty table gives no rows. A column ``secrets`` is replaced.
     """
     spans = secret_spans(text_or_empty(), min_bits, words)
     return with_fields(docs, F.struct(spans.alias("secrets")))

@@ -21,7 +21,7 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     *("row", "Kept", "size", "bucket", "rank", "block", "weight", "node", "group", "component"),
     *("count", "spans", "secrets", "tree", "score", "offset", "epoch", "n_words", "_route"),
-    "a.b`c",
+    *("personal_data", "lot", "turn", "content", "first", "payload", "a.b`c"),
 )
 
 

@@ -6,10 +6,12 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfcast.llm import queries
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.tables import read_table
 from shelfcast.runtime import small_table
@@ -62,6 +64,13 @@ def test_held_out_languages_are_predicted_without_their_labels(spark, sample_cha
     assert sum(row.lang_pred == langs[row.doc_id] for row in rows) >= 0.95 * len(rows)
 
 
+@pytest.mark.parametrize("job", ["quality_rules", "secret_report", "merkle_fingerprints"])
+def test_the_command_line_writes_a_row_for_each_document(spark, sample_chain, tmp_path, job):
+    main([job, sample_chain, str(tmp_path)])
+    written = pq.read_table(tmp_path / "rows")["doc_id"].to_pylist()
+    assert sorted(written) == sorted(column_by_key(sample_chain, "documents", "doc_id", "lang"))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = [prose(seed, 200) for seed in range(100)]
     # The token is made up for this test.
