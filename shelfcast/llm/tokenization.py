@@ -27,12 +27,16 @@ def read_vocabulary(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
 
 
+def _is_gap(data: np.ndarray) -> np.ndarray:
+    return (data == ord(" ")) | (data == ord("\n"))
+
+
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for many texts.
 
-    Byte-level BPE never merges across a space that is followed by a visible character. Texts are
-    therefore cut there and each distinct word is encoded once, which saves most of the work. Other
-    kinds of tokenizer get the texts whole.
+    Byte-level BPE never merges a text with a space or line feed that leads a visible character, nor
+    a letter with the comma or full stop after it. Texts are therefore cut there and each distinct
+    word is encoded once, which saves most of the work. Other kinds of tokenizer get texts whole.
     """
 
     def __init__(self, vocabulary: str):
@@ -49,7 +53,7 @@ class Encoder:
             and splitter.use_regex
             and not splitter.add_prefix_space
             and all(byte in ids for byte in splitter.alphabet())
-            and not any(t.lstrip or t.rstrip or " " in t.content for t in added.values())
+            and not any(t.lstrip or t.rstrip or {*" \n,."} & {*t.content} for t in added.values())
         )
         self.token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
         self.token_bytes[list(ids.values())] = [len(token) for token in ids]
@@ -86,7 +90,10 @@ class Encoder:
             return self._encode_whole(texts)
         data, bounds = text_bytes(texts)
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 0x20) & self.opens_word[data[1:]]
+        gaps = np.flatnonzero(_is_gap(data[:-1]))
+        cut[gaps] = self.opens_word[data[gaps + 1]]
+        before_marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+        cut[before_marks + 1] = (data[before_marks] >= ord("a")) & (data[before_marks] <= ord("z"))
         cut[bounds[bounds > 0] - 1] = False
         cut[bounds] = True
         cuts = np.flatnonzero(cut)
@@ -110,7 +117,7 @@ class Encoder:
         """
         data, bounds = text_bytes(words)
         second = data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
-        safe = (data[bounds[:-1]] == 0x20) & self.opens_word[second]
+        safe = _is_gap(data[bounds[:-1]]) & self.opens_word[second]
         data, bounds = text_bytes(words.filter(safe))
         calls = np.append(bounds[:-1:WORDS_PER_CALL], bounds[-1])
         strung, _ = self._encode_whole(cut_bytes(data, calls, pa.string()))

@@ -13,7 +13,7 @@ from shelfcast.llm.batches import text_slices
 from shelfcast.llm.tokenization import Encoder, read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 
-FRAGMENTS = [*" \n\t'sa7.<é漢😀 \u0085 　\x1c", "  ", " the", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t'sa7.,<é漢😀 \u0085 　\x1c", "  ", " the", "'ll", "<|endoftext|>"]
 TEXTS = strategies.lists(strategies.lists(strategies.sampled_from(FRAGMENTS)).map("".join))
 
 
