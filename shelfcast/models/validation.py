@@ -8,8 +8,10 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from statistics import fmean
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +59,12 @@ class Outcome:
         return fmean(self.accuracies)
 
 
+class _Fit(NamedTuple):
+    fold: Fold
+    inputs: Sequence[str]
+    group: list[Candidate]
+
+
 def best_of(outcomes: Sequence[Outcome]) -> Outcome | None:
     """The outcome with the highest mean accuracy; the first on a tie."""
     return max(outcomes, key=lambda outcome: outcome.mean_accuracy, default=None)
@@ -93,17 +101,16 @@ def cross_validate(
                 lines = [(*key, accuracy) for key, accuracy in found.items()]
                 ledger.append(small_table(spark, lines, _LEDGER_SCHEMA))
 
-    def prepare(fold: Fold) -> list[tuple]:
+    def prepare(fold: Fold) -> list[_Fit]:
         groups = _share_work(train, fold, [c for c in candidates if entry(c, fold) not in known])
-        return [(fold, inputs, group) for inputs, group in groups]
+        return [_Fit(fold, inputs, group) for inputs, group in groups]
 
     def store(inputs: Sequence[str], n_uses: int) -> DataFrame:
         return checkpoint(train.cells(inputs)) if n_uses > 1 else train.cells(inputs)
 
     per_fold = concurrently(spark, [partial(prepare, fold) for fold in reversed(folds)])
-    fits = [fit for fits in per_fold for fit in fits]
-    fits.sort(key=lambda fit: -fit[2][0].learner.n_passes())
-    uses = Counter(inputs for _, inputs, _ in fits)
+    fits = sorted(chain(*per_fold), key=lambda fit: -fit.group[0].learner.n_passes())
+    uses = Counter(fit.inputs for fit in fits)
     cells = dict(zip(uses, concurrently(spark, [partial(store, *use) for use in uses.items()])))
     concurrently(spark, [partial(evaluate, *fit) for fit in fits])
     return [Outcome(c, [known[entry(c, fold)] for fold in folds]) for c in candidates]

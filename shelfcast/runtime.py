@@ -8,7 +8,7 @@ import logging
 import math
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 from uuid import uuid4
 
@@ -82,10 +82,25 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = CONCURRENT_ACTIONS
 ) -> list[Result]:
-    """Submit independent Spark actions side by side and return their results in order."""
+    """Submit independent Spark actions side by side and return their results in order.
+
+    After one fails, those under way finish and no further one begins. If the caller is interrupted,
+    their Spark jobs are cancelled too, so that a long search stops at once.
+    """
+    tag = f"shelfcast-{uuid4().hex}"
+
+    def tagged(action: Callable[[], Result]) -> Result:
+        spark.sparkContext.addJobTag(tag)
+        return action()
+
     pool = ThreadPoolExecutor(limit)
+    futures = [pool.submit(inheritable_thread_target(spark)(tagged), action) for action in actions]
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
-    finally:
+        wait(futures, return_when=FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
+    finally:
+        pool.shutdown(wait=False, cancel_futures=True)
+        while running := [future for future in futures if not future.done()]:
+            spark.sparkContext.cancelJobsWithTag(tag)
+            wait(running, timeout=0.1)
+    return [future.result() for future in futures]
