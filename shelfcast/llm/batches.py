@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +50,7 @@ def text_slices(
             last = np.searchsorted(bounds, bounds[first] + max_bytes, side="right") - 1
             count = max(int(last) - first, 1)
             yield batch.slice(first, count)
+            pa.default_memory_pool().release_unused()
             first += count
 
 

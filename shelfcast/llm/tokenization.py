@@ -12,7 +12,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 from shelfcast.llm.batches import bounds_of, cut_bytes, ranges, text_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-ENCODE_BYTES = 8 << 20
 REMEMBERED_BYTES = 16 << 20
 WORDS_PER_CALL = 512
 # First bytes of the white space characters beyond ASCII, in UTF-8.
