@@ -21,6 +21,8 @@ from shelfcast.runtime import small_table
 
 CAPACITY = 1024
 END_ID = 2
+# Several buckets of each length to a partition even out the luck of the hash.
+BUCKETS_PER_PARTITION = 16
 _SLOTS = "size long, first long, count long, sequence long, each long, place long"
 
 
@@ -93,12 +95,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     The broadcast plan has a few layouts per length, however large the corpus.
     """
     spark = pieces.sparkSession
+    n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(spark)
     shuffled = F.xxhash64("doc_id", "piece")
     length = F.col("length").cast("long")
     stored = scratch_table(
         pieces.select(
             F.when(length.between(1, capacity), length).otherwise(0).alias("size"),
-            F.pmod(shuffled, F.lit(shuffle_partitions(spark))).alias("bucket"),
+            F.pmod(shuffled, F.lit(n_buckets)).alias("bucket"),
             shuffled.alias("turn"),
             F.struct(*columns_except(pieces, ["sequence_id", "offset"])).alias("row"),
         ),
