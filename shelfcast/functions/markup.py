@@ -1,10 +1,10 @@
 """Regular expressions that cut elements and their text out of saved HTML, inside the JVM.
 
 :func:`visible` first brings a page into a plain form, on which all other functions work. There a
-tag is ``\\x01name classes\\x02``, so nothing inside a quoted value can pass for markup, and a start
-tag shares a number with its end tag, so elements are found whole at any depth of nesting. Omitted
-end tags and text that breaks off are tolerated. Repetitions are possessive, so a long page is
-scanned without backtracking and without deep recursion.
+tag is ``\\x01name classes\\x02``, so nothing inside a quoted value can pass for markup. Where
+elements nest in others of their name, each start tag gets a number in common with its end tag, so
+they are found whole at any depth. Omitted end tags and text that breaks off are tolerated.
+Repetitions are possessive, so a long page is scanned without backtracking or deep recursion.
 """
 
 import re
@@ -45,45 +45,57 @@ def _up_to_sibling(closers: str, container: str) -> str:
 
 
 def _having(*tokens: str) -> str:
-    """The rest of a tag whose classes hold all the given whole tokens."""
-    return "".join(rf"(?=[^\x02]*\s(?-i:{re.escape(t)})[\s\x02])" for t in tokens) + _REST
+    """A test that the classes of the tag at hand hold all the given whole tokens."""
+    return "".join(rf"(?=[^\x02]*\s(?-i:{re.escape(t)})[\s\x02])" for t in tokens)
 
 
 def _by_class(token: str) -> str:
-    element = rf"([^ /]++{_NUMBER}){_having(token)}({_up_to_end_tag(1)})"
-    return rf"\x01(?:(?i:{_VOID_TAGS}){_NUMBER}{_having(token)}|{element})"
+    element = rf"([^ /]++{_NUMBER}){_REST}({_up_to_end_tag(1)})"
+    return rf"\x01(?!/){_having(token)}(?:(?i:{_VOID_TAGS}){_NUMBER}|{element})"
 
 
 def visible(html: Column) -> Column:
-    """The page in plain form, without its comments, scripts and style sheets.
+    """The page in plain form, without its comments, scripts and style sheets."""
+    clean = F.replace(F.replace(html, F.lit("\x01")), F.lit("\x02"))
+    return F.regexp_replace(clean, _MARKUP, "\x01$2 $3$4$5\x02")
+
+
+def _numbered(parts: Column, names: str = "[^ /]++") -> Column:
+    """An array of parts of pages, with numbers on the tags of these names wherever any such nest.
 
     Each pass numbers elements that hold no unnumbered tag of their own name, until none is left.
     """
-    innermost = r"(?i)\x01([^ /]++)( (?:[^\x01]++|\x01(?!/?\1 ))*+)\x01/\1 "
+    up_to_namesake = rf"(?i)\x01({names})( (?:[^\x01]++|\x01(?!/?\1 ))*+)\x01"
 
     def number_more(state: Column, number: Column) -> Column:
-        numbered = F.format_string("\x01$1/%1$d$2\x01/$1/%1$d ", number)
-        size = F.octet_length(state.page)
-        again = F.regexp_replace(state.page, F.lit(innermost), numbered).alias("page")
+        marked = F.format_string("\x01$1/%1$d$2\x01/$1/%1$d ", number)
+        size = F.octet_length(state.part)
+        again = F.regexp_replace(state.part, F.lit(rf"{up_to_namesake}/\1 "), marked).alias("part")
         return F.when(size == state.size, state).otherwise(F.struct(again, size.alias("size")))
 
-    clean = F.replace(F.replace(html, F.lit("\x01")), F.lit("\x02"))
-    plain = F.regexp_replace(clean, _MARKUP, "\x01$2 $3$4$5\x02")
-    passes = F.sequence(F.lit(0), (F.octet_length(html) / len("<a></a>")).cast("int"))
-    start = F.struct(plain.alias("page"), F.lit(-1).alias("size"))
-    return F.aggregate(passes, start, number_more).page
+    def number(part: Column) -> Column:
+        passes = F.sequence(F.lit(0), F.regexp_count(part, F.lit("\x01/")))
+        start = F.struct(part.alias("part"), F.lit(0).alias("size"))
+        done = F.aggregate(passes, start, number_more)
+        return F.when(part.rlike(rf"{up_to_namesake}\1 "), done.part).otherwise(part)
+
+    return F.transform(parts, number)
+
+
+def _extract_all(page: Column, containers: str, pattern: str, group: int) -> Column:
+    return F.regexp_extract_all(_numbered(F.array(page), containers)[0], F.lit(pattern), group)
 
 
 def list_items(page: Column, classes: tuple[str, ...]) -> Column:
     """An array with the content of each ``li`` element that has all the class tokens."""
-    pattern = rf"(?i)\x01li{_NUMBER}{_having(*classes)}(?={_up_to_sibling('li', 'ul|ol')})"
-    return F.regexp_extract_all(page, F.lit(pattern), 1)
+    pattern = rf"(?i)\x01li{_NUMBER}{_having(*classes)}{_REST}(?={_up_to_sibling('li', 'ul|ol')})"
+    return _numbered(_extract_all(page, "ul|ol", pattern, 1))
 
 
 def table_rows(page: Column) -> Column:
     """An array with the content of each ``tr`` element, those of nested tables included."""
     pattern = rf"(?i)\x01tr{_NUMBER}{_REST}(?={_up_to_sibling('tr|thead|tbody|tfoot', 'table')})"
-    return F.regexp_extract_all(page, F.lit(pattern), 1)
+    return _extract_all(page, "table", pattern, 1)
 
 
 def row_cells(row: Column) -> Column:
@@ -95,17 +107,17 @@ def row_cells(row: Column) -> Column:
 def inside_tag(page: Column, name: str) -> Column:
     """The joined content of all elements with that tag name."""
     pattern = rf"(?i)\x01({name}{_NUMBER}){_REST}({_up_to_end_tag(1)})"
-    return F.array_join(F.regexp_extract_all(page, F.lit(pattern), 2), "")
+    return F.array_join(_extract_all(page, name, pattern, 2), "")
 
 
-def inside_class(page: Column, token: str) -> Column:
-    """The joined content of all elements with that class token."""
-    return F.array_join(F.regexp_extract_all(page, F.lit(_by_class(token)), 2), "")
+def inside_class(item: Column, token: str) -> Column:
+    """The joined content of all elements with that class token, in one of the list items."""
+    return F.array_join(F.regexp_extract_all(item, F.lit(_by_class(token)), 2), "")
 
 
-def first_of_class(page: Column, token: str) -> Column:
-    """The content of the first element with that class token; empty if there is none."""
-    return F.regexp_extract(page, _by_class(token), 2)
+def first_of_class(item: Column, token: str) -> Column:
+    """The content of the first such element; empty if there is none."""
+    return F.regexp_extract(item, _by_class(token), 2)
 
 
 def _decoded(piece: Column) -> Column:

@@ -99,10 +99,12 @@ def calendar_days(pages: DataFrame) -> DataFrame:
         "min_temp": _reading(markup.first_of_class(temperature, "low")),
         "precip_in": markup.text_of(markup.first_of_class(precipitation, "wu-value")),
     }
+    # Behind a generator, the filter reads the fields instead of extracting them a second time.
+    fields = F.struct(*(value.alias(name) for name, value in (required | optional).items()))
     return (
         pages.select("*", F.posexplode(_calendar_cells()).alias("cell_no", "cell"))
         .withColumn("temperature", markup.inside_class(cell, "temperature"))
-        .withColumns(required | optional)
+        .select("*", F.inline(F.array(fields)))
         .drop("url", "html", "cell", "temperature")
         .where(_is_complete(*map(F.col, required)))
         .withColumns({name: plain_decimal(F.col(name)) for name in ("max_temp", *optional)})
