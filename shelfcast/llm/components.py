@@ -11,17 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.batches import text_bytes
-from shelfcast.operators.joins import look_up, sized_for_join
+from shelfcast.operators.joins import look_up, sized_for_join, union_all
 from shelfcast.runtime import checkpoint
 
 LINKS_PER_TASK = 500_000
 BLOCK_MEMBERS = 256
 # A member counts once for every so many bytes of its payload, which bounds a block's size too.
 MEMBER_BYTES = 32 << 10
+# A group with more blocks than this outside its largest component is a crowd.
+CROWD_BLOCKS = 64
 _LINKS = "node long, component long"
 
 # Tells for each payload on the left whether it is linked to each payload on the right.
 Comparison = Callable[[Sequence[np.ndarray], Sequence[np.ndarray]], np.ndarray]
+# Deals a table of nodes into new groups, without parting any two whose link matters.
+Regrouping = Callable[[DataFrame], DataFrame]
 
 
 def _least_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -108,8 +112,23 @@ def _tile_links(members: DataFrame, own: Column, other: Column, linked: Comparis
     )
 
 
+def _outsider_links(members: DataFrame, linked: Comparison) -> DataFrame:
+    """Compare the ``n_outer`` blocks outside each group's ``core`` with all of its blocks."""
+    inside, n_inner, n_outer = F.expr("component = core"), F.col("n_inner"), F.col("n_outer")
+    draw = F.xxhash64("group", "node")
+    own = F.when(inside, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
+    n_partners = F.when(inside, n_outer).otherwise(n_outer + n_inner)
+    paired = members.select(
+        "*", own.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
+    )
+    return _tile_links(paired, F.col("block"), F.col("partner"), linked)
+
+
 def components_within_groups(
-    members: DataFrame, linked: Comparison, block_members: int = BLOCK_MEMBERS
+    members: DataFrame,
+    linked: Comparison,
+    block_members: int = BLOCK_MEMBERS,
+    regroup: Regrouping | None = None,
 ) -> DataFrame:
     """The ``connected_components`` of all ``linked`` pairs of nodes that share a group.
 
@@ -120,6 +139,8 @@ def components_within_groups(
        also visits a second block, so a group of copies closes up at linear cost.
     2. Members that are still outside their group's largest component meet all its blocks. This
        work is their number times the group's size.
+    3. Where they fill more than ``CROWD_BLOCKS``, the group's nodes go to ``regroup`` instead, if
+       it is given, and the first two steps are taken in the groups that it makes.
     """
     weight = F.ceil(F.length("payload") / MEMBER_BYTES).alias("weight")
     members = checkpoint(members.select("group", "node", "payload", weight))
@@ -151,14 +172,14 @@ def components_within_groups(
             blocks_for(F.sum("weight") - F.max("weight")).alias("n_outer"),
         )
     )
-    unsettled = sized_for_join(checkpoint(shapes.where("n_outer > 0")))
-    if unsettled is None:
-        return found
-
-    inside, n_inner, n_outer = F.expr("component = core"), F.col("n_inner"), F.col("n_outer")
-    own = F.when(inside, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
-    n_partners = F.when(inside, n_outer).otherwise(n_outer + n_inner)
-    paired = look_up(labelled, unsettled, ["group"], "inner").select(
-        "*", own.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner")
-    )
-    return connected_components(found.union(_tile_links(paired, block, F.col("partner"), linked)))
+    shapes = checkpoint(shapes.where("n_outer > 0"))
+    is_crowd = F.col("n_outer") > CROWD_BLOCKS if regroup else F.lit(False)
+    further = []
+    if (unsettled := sized_for_join(shapes.where(~is_crowd))) is not None:
+        further.append(_outsider_links(look_up(labelled, unsettled, ["group"], "inner"), linked))
+    if (crowds := sized_for_join(shapes.where(is_crowd))) is not None:
+        crowded = look_up(members, crowds, ["group"], "inner").select("node", "payload")
+        crowded = checkpoint(crowded.distinct())
+        regrouped = regroup(crowded.select("node")).join(crowded, "node")
+        further.append(components_within_groups(regrouped, linked, block_members))
+    return connected_components(union_all([found, *further])) if further else found

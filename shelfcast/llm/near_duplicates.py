@@ -4,9 +4,13 @@
 2. Texts that share a band are compared by their packed signatures. Those whose estimate could mean
    a link form neighbourhoods; this weeds out texts that merely share a passage.
 3. Only the texts in a neighbourhood are read again, and compared there by their full sets.
+
+Pages of one template crowd a band or a neighbourhood without being copies. Such a crowd is not
+compared pair by pair, but first broken up by its rare shingles, which loses no link.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +22,7 @@ from shelfcast.llm.batches import text_slices
 from shelfcast.llm.components import BLOCK_MEMBERS, components_within_groups
 from shelfcast.llm.expressions import columns_except, text_or_empty
 from shelfcast.llm.minhash import MinHash, shingle_sets
+from shelfcast.llm.rare_shingles import rare_shingle_groups
 from shelfcast.llm.tables import broadcast_if_small, scratch_table
 from shelfcast.operators.joins import look_up, sized_for_join
 from shelfcast.runtime import checkpoint
@@ -43,7 +48,24 @@ def _sketches(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return texts.mapInArrow(sketch, _SKETCHES)
 
 
-def _neighbourhoods(originals: DataFrame, minhash: MinHash, block_members: int) -> DataFrame:
+def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    return texts.toDF("node", "text").join(broadcast_if_small(nodes), "node").distinct()
+
+
+def _break_up(texts: DataFrame, minhash: MinHash, crowd: DataFrame) -> DataFrame:
+    def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = shingle_sets(batch["text"], minhash.shingle_words)
+            shingles = pa.array([each.view(np.int64) for each in sets], pa.list_(pa.int64()))
+            yield pa.record_batch({"node": batch["node"], "shingles": shingles})
+
+    sets = _texts_of(texts, crowd).mapInArrow(shingled, "node long, shingles array<long>")
+    return rare_shingle_groups(scratch_table(sets, "crowd"), minhash.percent)
+
+
+def _neighbourhoods(
+    texts: DataFrame, originals: DataFrame, minhash: MinHash, block_members: int
+) -> DataFrame:
     least_estimate = minhash.least_estimate
 
     def could_link(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
@@ -53,7 +75,8 @@ def _neighbourhoods(originals: DataFrame, minhash: MinHash, block_members: int)
     shared = entries.groupBy("group").count().where("count > 1").select("group")
     signatures = originals.select("node", F.col("signature").alias("payload"))
     members = look_up(entries, shared, ["group"], "inner").join(signatures, "node")
-    return components_within_groups(members, could_link, block_members)
+    regroup = partial(_break_up, texts, minhash)
+    return components_within_groups(members, could_link, block_members, regroup)
 
 
 def _confirmed(
@@ -71,9 +94,10 @@ def _confirmed(
 
     nodes = F.explode(F.array("node", "component")).alias("node")
     wanted = checkpoint(neighbourhoods.select(nodes, F.col("component").alias("group")).distinct())
-    candidates = texts.toDF("node", "text").join(broadcast_if_small(wanted), "node").distinct()
+    candidates = _texts_of(texts, wanted)
     members = candidates.mapInArrow(full_sets, "node long, group long, payload binary")
-    return components_within_groups(members, linked, block_members)
+    regroup = partial(_break_up, texts, minhash)
+    return components_within_groups(members, linked, block_members, regroup)
 
 
 def near_duplicate_groups(
@@ -96,7 +120,7 @@ def near_duplicate_groups(
         .groupBy("set_digest")
         .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("signature", "bands")))
     )
-    neighbourhoods = _neighbourhoods(originals, minhash, block_members)
+    neighbourhoods = _neighbourhoods(texts, originals, minhash, block_members)
     components = _confirmed(texts, neighbourhoods, minhash, block_members)
 
     by_set = originals.select("set_digest", "node").join(components, "node", "left")

@@ -1,16 +1,19 @@
 """Near-duplicate groups, against the components of all pairs compared in plain Python."""
 
 import random
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm import components
 from shelfcast.llm import minhash as kernel
 from shelfcast.llm.components import connected_components
 from shelfcast.llm.minhash import MinHash, intersection_sizes, shingle_sets
 from shelfcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from shelfcast.llm.rare_shingles import rare_shingle_groups
 from shelfcast.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 
@@ -108,6 +111,39 @@ def test_groups_equal_those_of_all_pairs(spark, many_tasks, minhash, block_membe
     assert list(map(tuple, found)) == plain_groups(dict(zip(ids, texts)), minhash)
 
 
+def groups_by_node(spark, sets, percent):
+    table = small_table(spark, list(enumerate(map(list, sets))), "node long, shingles array<long>")
+    groups = defaultdict(set)
+    for node, group in rare_shingle_groups(table, percent).collect():
+        groups[node].add(group)
+    return groups
+
+
+@pytest.mark.parametrize("percent", [50, 85, 100])
+def test_rare_shingles_bring_every_similar_pair_together(spark, percent):
+    draw = random.Random(percent)
+    sets = [set(draw.sample(range(24), draw.randint(1, 23))) for _ in range(150)]
+    sets += [set(range(100, 117)), set(range(100, 120)), {-1}, {-1}]
+    groups = groups_by_node(spark, sets, percent)
+    for (i, a), (j, b) in combinations(enumerate(sets), 2):
+        assert 100 * len(a & b) < percent * len(a | b) or groups[i] & groups[j]
+
+
+def test_a_shared_template_alone_makes_no_group(spark):
+    sets = [{*range(-100, 0), *range(50 * n, 50 * n + 10 + n % 30)} for n in range(200)]
+    groups = groups_by_node(spark, [*sets, sets[5] - {-1}], 85)
+    assert set(groups) == {5, 200} and len(groups[5]) == 1
+
+
+def test_breaking_up_crowds_loses_no_link(spark, monkeypatch):
+    monkeypatch.setattr(components, "CROWD_BLOCKS", 1)
+    draw, minhash = random.Random(2), MinHash(3, 85)
+    texts = [f"{prose(0, 100)} {prose(seed, draw.randint(6, 60))}" for seed in range(1, 250)]
+    texts += [edited(text, draw.randint(1, 5), draw) for text in texts[:60]]
+    found = by_id(near_duplicate_groups(documents(spark, texts), minhash, block_members=8))
+    assert list(map(tuple, found)) == plain_groups(dict(enumerate(texts)), minhash)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(0, 100), prose(1, 100)
     texts = [text, text, text + " more", text, other, other, None, ""]
