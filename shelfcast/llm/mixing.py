@@ -4,6 +4,9 @@ A source's weight is its share of the tokens raised to an exponent, normalised.
 the natural mix and 0 weighs all sources alike. Each source is hashed into blocks of a bounded size,
 so that a source with a third of the corpus is spread over all tasks, and its token budget is filled
 with whole passes over its blocks and then with the head of a random permutation of them.
+
+The plan is worked out on token counts alone and comes to one row per source, so the texts are
+filtered where they lie and are not shuffled.
 """
 
 import math
@@ -13,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import WORD, text_or_empty
-from shelfcast.llm.tables import broadcast_if_small
+from shelfcast.llm.tables import broadcast_if_small, scratch_table
 from shelfcast.operators.joins import look_up
-from shelfcast.operators.ordering import in_blocks, with_running_totals
+from shelfcast.operators.ordering import in_blocks, with_rank, with_running_totals
 from shelfcast.runtime import checkpoint
 
 BLOCK_DOCS = 64
@@ -78,6 +81,69 @@ def source_budgets(sizes: DataFrame, target: MixTarget = MixTarget()) -> DataFra
     return shares.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget": budget})
 
 
+def _turn(seed: int) -> Column:
+    """A document's place in its source: its block's in the permutation, then its own in that."""
+    block = F.pmod("lot", "n_blocks").alias("block")
+    draw = F.xxhash64("source", block, F.lit(seed)).alias("draw")
+    return F.struct(draw, block, "lot", "n_tokens")
+
+
+def _cuts(lots: DataFrame, target: MixTarget, seed: int, block_docs: int) -> DataFrame:
+    """One row per source: its budget, and the turn ``cut`` at which its last epoch ends.
+
+    Running totals over the permuted blocks find the block in which the budget runs out, and only
+    that one is gone through by document. Of the rows whose turn is the cut, ``n_tied`` still fit.
+    """
+    counts = lots.groupBy("source").agg(F.ceil(F.count("*") / block_docs).alias("n_blocks"))
+    turns = look_up(lots, broadcast_if_small(checkpoint(counts)), ["source"], "inner")
+    turns = turns.select("source", "n_blocks", _turn(seed).alias("cut")).select("*", "cut.*")
+    size = F.sum("n_tokens").alias("size")
+    blocks = checkpoint(turns.groupBy("source", "draw", "block").agg(size))
+    budgets = source_budgets(blocks.groupBy("source").agg(F.sum("size").alias("tokens")), target)
+
+    def running_out(parts: DataFrame) -> DataFrame:
+        left = parts.withColumn("allowance", F.expr("allowance - (reached - size)"))
+        return left.where("0 <= allowance AND allowance < size").drop("reached", "size")
+
+    order = [F.col("draw"), F.col("block")]
+    permuted = in_blocks(blocks, order, ["source"])
+    permuted = with_running_totals(permuted, order, {"reached": F.col("size")}, ["source"])
+    budgets = budgets.withColumn("allowance", F.expr("budget % tokens"))
+    last_blocks = checkpoint(running_out(look_up(permuted, budgets, ["source"], "inner")))
+    last_blocks = broadcast_if_small(last_blocks)
+    last_turns = (
+        look_up(turns, last_blocks, ["source", "block"], "left_semi")
+        .groupBy("source", "n_blocks", "cut")
+        .agg(size)
+        .withColumn("reached", F.sum("size").over(Window.partitionBy("source").orderBy("cut")))
+    )
+    return running_out(last_turns.join(last_blocks, "source")).selectExpr(
+        *("source", "n_blocks", "cut", "exponent", "weight"),
+        "budget / tokens AS epochs",
+        "budget DIV tokens AS whole_epochs",
+        "budget % tokens > 0 AS has_part_epoch",
+        "allowance DIV nullif(cut.n_tokens, 0) AS n_tied",
+    )
+
+
+def _with_last_epoch(keyed: DataFrame, cuts: DataFrame, seed: int) -> DataFrame:
+    """Add each row's source plan, its ``turn``, and whether it is drawn ``once_more``.
+
+    Only rows with one id and size share a turn. Where a cut falls among such repeats, they are
+    numbered over many tasks, as there may be any number of them.
+    """
+    rows = look_up(keyed, broadcast_if_small(cuts), ["source"], "inner")
+    rows = rows.withColumn("turn", _turn(seed))
+    rows = rows.withColumn("once_more", F.expr("has_part_epoch AND turn < cut"))
+    if cuts.where("n_tied > 0").isEmpty():
+        return rows
+    tied = rows.where("turn = cut").withColumn("serial", F.monotonically_increasing_id())
+    order = [F.xxhash64(F.col("row").cast("string")), F.col("serial")]
+    tied = with_rank(checkpoint(tied), order, "rank", ["source"])
+    tied = tied.withColumn("once_more", F.expr("rank <= n_tied"))
+    return rows.where("turn != cut").union(tied.select(rows.columns))
+
+
 def _draws(
     docs: DataFrame, target: MixTarget, tokens: Column | None, seed: int, block_docs: int
 ) -> DataFrame:
@@ -90,30 +156,12 @@ def _draws(
         F.xxhash64("doc_id", F.lit(seed)).alias("lot"),
         F.struct("*").alias("row"),
     )
-    counts = keyed.groupBy("source").agg(F.ceil(F.count("*") / block_docs).alias("n_blocks"))
-    blocked = look_up(keyed, broadcast_if_small(checkpoint(counts)), ["source"], "inner")
-    blocked = blocked.withColumn("block", F.pmod("lot", "n_blocks"))
-    blocks = checkpoint(blocked.groupBy("source", "block").agg(F.sum("n_tokens").alias("size")))
-    budgets = source_budgets(blocks.groupBy("source").agg(F.sum("size").alias("tokens")), target)
-
-    order = [F.xxhash64("source", "block", F.lit(seed)), F.col("block")]
-    permuted = in_blocks(blocks, order, ["source"])
-    permuted = with_running_totals(permuted, order, {"reached": F.col("size")}, ["source"])
-    plan = look_up(permuted, budgets, ["source"], "inner").selectExpr(
-        *("source", "block", "exponent", "weight"),
-        "budget / tokens AS epochs",
-        "budget DIV tokens AS whole_epochs",
-        "budget % tokens - (reached - size) AS allowance",
-    )
-
-    in_block = Window.partitionBy("source", "block").orderBy("lot", "n_tokens")
-    spent = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-    once_more = F.greatest(spent, F.lit(1)) <= F.col("allowance")
+    cuts = checkpoint(_cuts(scratch_table(keyed.drop("row"), "lots"), target, seed, block_docs))
     epoch, epochs = F.col("epoch"), F.col("epochs")
-    place = F.pmod(F.xxhash64("source", "block", epoch, F.lit(seed)), F.lit(2**48)) / 2**48
+    place = F.pmod(F.xxhash64("source", "turn.block", epoch, F.lit(seed)), F.lit(2**48)) / 2**48
     return (
-        blocked.join(plan, ["source", "block"])
-        .withColumn("copies", F.col("whole_epochs") + once_more.cast("long"))
+        _with_last_epoch(keyed, cuts, seed)
+        .withColumn("copies", F.expr("whole_epochs + int(once_more)"))
         .where("copies > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         .withColumn("position", (epoch + place * F.least(epochs - epoch, F.lit(1))) / epochs)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.mixing import MixTarget, mix, mix_schedule, source_budgets
 from shelfcast.runtime import small_table
-from tests.llm.corpus import runs_python, with_clashes, words
+from tests.llm.corpus import physical_plan, runs_python, with_clashes, words
 
 SIZES = {"web": 900_000, "code": 80_000, None: 15_000, "books": 5_000, "blank": 0}
 SCHEMA = "doc_id long, source string, text string"
@@ -91,5 +91,17 @@ def test_another_seed_draws_other_rows_with_their_own_columns(spark):
     assert {row[:3] for row in first} <= set(rows)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_a_budget_that_ends_among_repeated_rows_takes_as_many_as_fit(spark, many_tasks, doc_id):
+    docs = small_table(spark, [(doc_id, None, "one two three")] * 1000, SCHEMA).repartition(5)
+    drawn = mix(docs.withColumn("tags", F.create_map("text", "text")), MixTarget(budget=1.4005))
+    assert drawn.count() == 1400
+
+
+def test_the_texts_are_not_shuffled(spark, many_tasks):
+    docs = spark.range(500).selectExpr("id AS doc_id", "id % 7 = 0 AS source", "'a b' AS text")
+    assert "partitioning" not in physical_plan(mix(docs))
+
+
 def test_no_documents_give_no_draws(spark):
     assert mix_schedule(small_table(spark, [], SCHEMA)).isEmpty()
