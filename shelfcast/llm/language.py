@@ -11,7 +11,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -19,6 +19,7 @@ from shelfcast.llm.batches import bounds_of, split_words, text_bytes, text_slice
 from shelfcast.llm.crf import WordCrf, forward_backward
 from shelfcast.llm.expressions import text_or_empty, with_fields
 from shelfcast.operators.ordering import top_per_key
+from shelfcast.runtime import small_table
 
 UNDETERMINED = "und"
 RUNS_PER_LANGUAGE = 3000
@@ -112,6 +113,23 @@ def fit_language_model(
     return _train(_sample_runs(docs, runs_per_language, seed), seed)
 
 
+def save_language_model(spark: SparkSession, model: WordCrf, path: str) -> None:
+    """Write a model into a new folder, so that later batches are labelled without a new fit."""
+    weights, transitions = model.weights.astype("<f4"), model.transitions.astype("<f8")
+    row = (model.labels, model.lexicon, weights.tobytes(), transitions.tobytes())
+    schema = "labels array<string>, lexicon array<string>, weights binary, transitions binary"
+    small_table(spark, [row], schema).write.parquet(path)
+
+
+def load_language_model(spark: SparkSession, path: str) -> WordCrf:
+    """The model that ``save_language_model`` wrote."""
+    row = spark.read.parquet(path).first()
+    model = WordCrf.untrained(row.labels, row.lexicon)
+    model.weights.flat = np.frombuffer(row.weights, "<f4")
+    model.transitions.flat = np.frombuffer(row.transitions, "<f8")
+    return model
+
+
 def _predict(model: WordCrf, texts: pa.Array) -> pa.StructArray:
     if not model.labels:
         return pa.array([(UNDETERMINED, 0.0, [])] * len(texts), PREDICTION)

@@ -4,18 +4,20 @@ MLlib fits the trees, which are then compiled into a column expression. A scan i
 projection of built-in functions, with no shuffle and no user function.
 """
 
+import json
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import add
 from statistics import median_low
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfcast.files import Location
 from shelfcast.llm.expressions import array_scan, let, text_or_empty, with_fields
 from shelfcast.llm.personal_candidates import BASE_KINDS, LEARNED_KINDS, all_candidates, features
 from shelfcast.llm.spans import redacted
@@ -157,6 +159,21 @@ def fit_personal_data_model(
     return PersonalDataModel(trees, _thresholds(scored, miss_cost))
 
 
+def save_personal_data_model(spark: SparkSession, model: PersonalDataModel, path: str) -> None:
+    """Write a model as a new JSON file, so that later batches are redacted by the same rules."""
+    Location(spark, path).publish_text(json.dumps(asdict(model)))
+
+
+def load_personal_data_model(spark: SparkSession, path: str) -> PersonalDataModel:
+    """The model that ``save_personal_data_model`` wrote."""
+
+    def nested(node: list | float) -> Tree:
+        return tuple(map(nested, node)) if isinstance(node, list) else node
+
+    stored = json.loads(Location(spark, path).read_text())
+    return PersonalDataModel(tuple(map(nested, stored["trees"])), stored["thresholds"])
+
+
 def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     """Add the model's ``spans`` of each text as ``personal_data``.
 

@@ -8,7 +8,12 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.llm.crf import WordCrf, forward_backward
-from shelfcast.llm.language import fit_language_model, identify_languages
+from shelfcast.llm.language import (
+    fit_language_model,
+    identify_languages,
+    load_language_model,
+    save_language_model,
+)
 from shelfcast.runtime import small_table
 from tests.llm.corpus import by_id, documents, with_clashes
 
@@ -100,3 +105,11 @@ def test_odd_rows_are_undetermined_or_judged_like_others(spark, model):
 def test_a_model_without_labels_knows_no_language(spark):
     blank = fit_language_model(small_table(spark, [], SCHEMA))
     assert identify_languages(documents(spark, ["kalo"]), blank).first().lang_pred == "und"
+
+
+def test_a_reloaded_model_labels_alike(spark, model, tmp_path):
+    docs = documents(spark, [None, f"{speech('aa', 9, 1)} {speech('cc', 7, 2)}", "la de"])
+    for name, saved in {"fitted": model, "blank": WordCrf.untrained([], [])}.items():
+        save_language_model(spark, saved, f"{tmp_path}/{name}")
+        loaded = load_language_model(spark, f"{tmp_path}/{name}")
+        assert by_id(identify_languages(docs, loaded)) == by_id(identify_languages(docs, saved))
