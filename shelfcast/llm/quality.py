@@ -4,7 +4,7 @@ Nothing is shuffled and no user function runs. The measures follow those of Rae
 Language Models" (2021), appendix A.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,8 @@ from shelfcast.llm.expressions import WORD, array_sum, let, text_or_empty, with_
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
+# Enough for any place in an array.
+START_BITS = 31
 
 # The commonest function words of English, French, German and Spanish, one language to a line.
 STOP_WORDS = frozenset(
@@ -63,39 +65,59 @@ RATIOS = {
 }
 
 
+def _run_hashes(words: Column, length: int) -> Column:
+    """A hash for each run of ``length`` words, a power of two, made from those of its halves."""
+    half = length // 2
+
+    def joined(halves: Column) -> Column:
+        seconds = F.slice(halves, half + 1, F.size(halves))
+        return F.transform(seconds, lambda second, at: F.xxhash64(F.get(halves, at), second))
+
+    return let(_run_hashes(words, half), joined) if half else words
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` another has too. Sorting them must bring equal keys together."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(item: Column, i: Column) -> Column:
+            before, after = (key(item) == key(F.get(ordered, i + step)) for step in (-1, 1))
+            return before | after
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), beside_a_twin)
+
+
 def _repeat_words(words: Column) -> Column:
     """How many words lie in a window that occurs more than once in the text.
 
-    Most texts have none, which distinct window hashes prove. The others sort their windows, so
-    that equal ones are neighbours.
+    Most texts have none, which distinct window hashes prove. In the others, only windows that share
+    a hash are spelled out and compared, so a collision cannot change the count.
     """
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
 
-    def all_differ(hashes: Column) -> Column:
-        windows = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, WINDOW_WORDS)))
-        return F.size(F.array_distinct(windows)) == F.size(words) - WINDOW_WORDS + 1
+    def suspects(hashes: Column) -> Column:
+        # A window's hash and start in one number sort much faster than a struct of the two.
+        tags = F.transform(hashes, lambda value, at: F.shiftleft(value, START_BITS) + at)
+        shared = _twins(tags, lambda tag: F.shiftright(tag, START_BITS))
+        return F.transform(shared, lambda tag: tag.bitwiseAND(2**START_BITS - 1).cast("int"))
 
     def window(at: Column) -> Column:
-        content = F.concat_ws(" ", F.slice(words, at, WINDOW_WORDS))
+        content = F.concat_ws(" ", F.slice(words, at + 1, WINDOW_WORDS))
         return F.struct(content.alias("content"), at.alias("at"))
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(item: Column, i: Column) -> Column:
-            return item.content.isin(F.get(ordered, i - 1).content, F.get(ordered, i + 1).content)
-
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
-
     def covered(places: Column) -> Column:
         def newly(at: Column, i: Column) -> Column:
             return F.least(at - F.get(places, i - 1), F.lit(WINDOW_WORDS))
 
         return array_sum(F.transform(places, newly))
 
-    return (
-        F.when(F.size(words) <= WINDOW_WORDS, 0)
-        .when(let(F.transform(words, lambda word: F.xxhash64(word)), all_differ), 0)
-        .otherwise(let(let(F.sort_array(F.transform(starts, window)), repeated), covered))
-    )
+    def count(hashes: Column) -> Column:
+        repeated = _twins(F.transform(suspects(hashes), window), lambda each: each.content)
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeated["at"]), covered))
+
+    return let(_run_hashes(words, WINDOW_WORDS), count)
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:
@@ -121,7 +143,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         "line_chars": chars(lines),
         "dup_line_chars": chars(lines) - chars(F.array_distinct(lines)),
         "n_bullet_lines": lines_like(r"^\s*[-*•‣◦]\s"),
-        "n_ellipsis_lines": lines_like(r"(?s)^.*\S(?<=\.\.\.|…)\s*+\z"),
+        "n_ellipsis_lines": lines_like(r"(?s)^(?>.*\S)(?<=\.\.\.|…)"),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
