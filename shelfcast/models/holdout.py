@@ -37,6 +37,11 @@ def input_list(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
     return small_table(spark, list(enumerate(inputs)), "place int, feature string")
 
 
+def input_names(listed: DataFrame) -> list[str]:
+    """The names in an :func:`input_list`, in their order."""
+    return [row.feature for row in sorted(listed.collect())]
+
+
 def summarise(forecasts: Mapping[str, DataFrame]) -> DataFrame:
     """Per named ``model``: its rows, outcomes, accuracy, precision, recall, F1 and ROC area."""
     together = union_all(

@@ -21,7 +21,7 @@ from shelfcast.models.base import Learner, Model, predicted
 from shelfcast.models.selection import f_values, select_inputs, strongest
 from shelfcast.operators.panel import Panel
 from shelfcast.operators.splits import Fold
-from shelfcast.runtime import checkpoint, concurrently, small_table
+from shelfcast.runtime import CONCURRENT_ACTIONS, checkpoint, concurrently, small_table
 from shelfcast.sources.stored import StoredTable
 
 _LEDGER_SCHEMA = "candidate string, fold string, accuracy double"
@@ -64,6 +64,9 @@ class _Fit(NamedTuple):
     inputs: Sequence[str]
     group: list[Candidate]
 
+    def n_passes(self) -> int:
+        return max(candidate.learner.n_passes() for candidate in self.group)
+
 
 def best_of(outcomes: Sequence[Outcome]) -> Outcome | None:
     """The outcome with the highest mean accuracy; the first on a tie."""
@@ -75,6 +78,7 @@ def cross_validate(
     folds: Sequence[Fold],
     candidates: Sequence[Candidate],
     ledger: StoredTable | None = None,
+    parallel_fits: int = CONCURRENT_ACTIONS,
 ) -> list[Outcome]:
     """Fit every candidate on each fold's training rows and score it on its validation rows.
 
@@ -109,10 +113,10 @@ def cross_validate(
         return checkpoint(train.cells(inputs)) if n_uses > 1 else train.cells(inputs)
 
     per_fold = concurrently(spark, [partial(prepare, fold) for fold in reversed(folds)])
-    fits = sorted(chain(*per_fold), key=lambda fit: -fit.group[0].learner.n_passes())
+    fits = sorted(chain(*per_fold), key=_Fit.n_passes, reverse=True)
     uses = Counter(fit.inputs for fit in fits)
     cells = dict(zip(uses, concurrently(spark, [partial(store, *use) for use in uses.items()])))
-    concurrently(spark, [partial(evaluate, *fit) for fit in fits])
+    concurrently(spark, [partial(evaluate, *fit) for fit in fits], parallel_fits)
     return [Outcome(c, [known[entry(c, fold)] for fold in folds]) for c in candidates]
 
 

@@ -73,6 +73,21 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return cores * max(math.ceil(n_rows / (cores * ROWS_PER_TASK)), 1)
 
 
+def heap_per_task_mb(spark: SparkSession, n_tasks: int) -> int:
+    """The share of an executor's heap that each task of a stage with ``n_tasks`` can count on."""
+    context = spark.sparkContext
+    cluster = context._jsc.sc()
+    if cluster.isLocal():
+        heap_mb, n_executors = context._jvm.java.lang.Runtime.getRuntime().maxMemory() >> 20, 1
+    else:
+        heap_mb = cluster.executorMemory()
+        n_executors = max(cluster.getExecutorMemoryStatus().size() - 1, 1)
+    cores = math.ceil(context.defaultParallelism / n_executors)
+    cores = int(spark.conf.get("spark.executor.cores", str(cores)))
+    slots = cores // int(spark.conf.get("spark.task.cpus", "1"))
+    return heap_mb // max(min(slots, n_tasks), 1)
+
+
 def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits to keep the cores busy. A large one is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

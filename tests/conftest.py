@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 
 from shelfcast import Tables, build_session
 from shelfcast.operators.panel import Panel
@@ -62,3 +63,29 @@ def many_tasks(settings):
             "spark.sql.shuffle.partitions": "7",
         }
     )
+
+
+@pytest.fixture
+def count_jobs(spark):
+    """Calls a function and tells how many Spark jobs it took."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+
+    def count(action, *arguments) -> int:
+        before = scheduler.numTotalJobs()
+        action(*arguments)
+        return scheduler.numTotalJobs() - before
+
+    return count
+
+
+@pytest.fixture
+def boosting_runs(monkeypatch):
+    """The number of trees of every boosted fit that reaches MLlib."""
+    seen, fit = [], GBTClassifier.fit
+
+    def recording(estimator, matrix):
+        seen.append(estimator.getMaxIter())
+        return fit(estimator, matrix)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recording)
+    return seen
