@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.columns import HOLIDAY_FLAGS, OIL, STORE, STORE_DAY, WEEK
+from shelfcast.columns import HOLIDAY_FLAGS, OIL, STORE_DAY, WEEK
 from shelfcast.operators import daily, store_weeks
-from shelfcast.runtime import output_folder, small_table
-from shelfcast.sources.stored import SectionedTable
+from shelfcast.runtime import output_folder
+from shelfcast.sources.by_store import StoreTable
 from shelfcast.sources.tables import Source, Tables
 
 
@@ -19,17 +19,13 @@ def daily_sales_enriched(
     ``daily_sales``. It has a folder per store, which :func:`read_stored_store` reads alone.
     """
     rows = daily.daily_table(Tables.of(spark, source))
-    return _stored_days(spark, output_folder(spark, output, "daily_sales_enriched")).replace(rows)
+    folder = output_folder(spark, output, "daily_sales_enriched")
+    return StoreTable(spark, f"{folder}/daily_sales").replace(rows)
 
 
 def read_stored_store(spark: SparkSession, output: str, store_nbr: int) -> DataFrame:
     """One store's rows of the table that :func:`daily_sales_enriched` wrote to ``output``."""
-    store = small_table(spark, [(store_nbr,)], f"{STORE} long")
-    return _stored_days(spark, output).touched_by(store).where(F.col(STORE) == store_nbr)
-
-
-def _stored_days(spark: SparkSession, output: str) -> SectionedTable:
-    return SectionedTable(spark, f"{output}/daily_sales", STORE)
+    return StoreTable(spark, f"{output}/daily_sales").read_store(store_nbr)
 
 
 def load_store(spark: SparkSession, csv_folder: str, store_nbr: int) -> DataFrame:

@@ -7,7 +7,7 @@ that an earlier run wrote is ever overwritten. A table has one writer at a time.
 
 import hashlib
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import zip_longest
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.files import Location
-from shelfcast.operators.joins import union_all
-from shelfcast.runtime import concurrently
+from shelfcast.operators.joins import look_up, sized_for_join, union_all
+from shelfcast.runtime import checkpoint, concurrently
 
 PERIODS = ("year", "quarter", "month", "week")
 HASH_SECTIONS = 16
@@ -85,10 +85,14 @@ class StoredTable:
         names = Location(self.spark, self.path).names()
         return [f"{self.path}/{name}" for name in names if name[0] == "v" and name not in used]
 
-    def read(self) -> DataFrame:
-        """The version that was current when this object was made, or that it wrote since."""
+    def schema(self) -> StructType:
+        """The columns of the table."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been stored at {self.path}")
+        return StructType.fromJson(self._manifest.schema)
+
+    def read(self) -> DataFrame:
+        """The version that was current when this object was made, or that it wrote since."""
         return self._read(list(self._manifest.sections))
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -111,18 +115,23 @@ class StoredTable:
         known = self._manifest.sections
         return [f"{self.path}/{folder}" for name in sections for folder in known.get(name, [])]
 
-    def _read(self, sections: Sequence[str]) -> DataFrame:
-        """In a table with a key, only the last of a section's folders that has a key counts."""
-        schema, key = StructType.fromJson(self._manifest.schema), self._manifest.key
+    def _read(
+        self, sections: Sequence[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """In a table with a key, only the last of a section's folders that has a key counts.
+
+        ``narrow`` picks keys before the folders are merged, so that no others are shuffled.
+        """
+        schema, key = self.schema(), self._manifest.key
         layers = list(zip_longest(*(self._folders([name]) for name in sections)))
         if not key or len(layers) < 2:
-            return self._scan(self._folders(sections), schema)
+            return narrow(self._scan(self._folders(sections), schema)).select(*schema.names)
         scans = [
             self._scan(list(filter(None, folders)), schema).withColumn("_layer", F.lit(number))
             for number, folders in enumerate(layers)
         ]
-        latest = union_all(scans[1:]).groupBy(*key).agg(F.max("_layer").alias("_latest"))
-        rows = union_all(scans).join(latest, key, "left")
+        latest = narrow(union_all(scans[1:])).groupBy(*key).agg(F.max("_layer").alias("_latest"))
+        rows = look_up(narrow(union_all(scans)), latest, key)
         return rows.where("_layer = coalesce(_latest, 0)").select(*schema.names)
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -166,8 +175,9 @@ class StoredTable:
 class SectionedTable(StoredTable):
     """A table cut into sections, so that a change rewrites only the sections that it touches.
 
-    ``rule`` is SQL for the section of a row, which must follow from the row's key: a store number,
-    :func:`by_period` or :func:`by_hash`. Only :meth:`upsert` needs to be told that ``key``.
+    ``rule`` is SQL for the section of a row, which must follow from the row's key. The manifest
+    lists the sections, so they must be few, as with :func:`by_period` and :func:`by_hash`. Only
+    :meth:`upsert` needs to be told the ``key``.
     """
 
     def __init__(
@@ -192,14 +202,20 @@ class SectionedTable(StoredTable):
         """
         if not self.exists():
             return changes.limit(0)
-        sections = [row.section for row in changes.select(self._section).distinct().collect()]
-        return self._read(sections)
+        return self._read(self._sections_of(changes))
 
     def matching(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """The rows of the touched sections that agree with one of ``changes`` in ``columns``."""
-        touched = self.touched_by(changes)
-        matched = touched.join(changes.select(*columns), list(columns), "left_semi")
-        return matched.select(touched.columns)
+        """The stored rows that agree with one of ``changes`` in ``columns``.
+
+        These must be part of the key, and enough for the ``rule``.
+        """
+        if not self.exists():
+            return changes.limit(0)
+        wanted = checkpoint(changes.select(*columns).distinct())
+        sections, sized = self._sections_of(wanted), sized_for_join(wanted)
+        if sized is None:
+            return self._read([])
+        return self._read(sections, lambda rows: look_up(rows, sized, columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys, by writing only themselves."""
@@ -213,6 +229,9 @@ class SectionedTable(StoredTable):
         written = self._write(rows, self._new_folder())
         self._commit(rows.schema, self._manifest.sections | written, batch_id)
 
+    def _sections_of(self, rows: DataFrame) -> list[str]:
+        return [row.section for row in rows.select(self._section).distinct().collect()]
+
     def _write(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
         # Rebalancing gives a small section one file and splits a large one between tasks.
         balanced = rows.select("*", self._section).hint("rebalance", "section")
