@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.columns import STORE, WEATHER_READINGS
 from shelfcast.operators import weather
-from shelfcast.operators.ordering import first_per_key, with_rank
+from shelfcast.operators.joins import look_up, sized_for_join
+from shelfcast.operators.ordering import first_per_key
 from shelfcast.operators.store_weeks import trading_weeks
-from shelfcast.runtime import checkpoint, on_all_cores, output_folder, small_table
+from shelfcast.runtime import checkpoint, on_all_cores, output_folder
 from shelfcast.sources import weather_pages
-from shelfcast.sources.stored import SectionedTable, StoredTable, by_period, stamp_of
+from shelfcast.sources.stored import SectionedTable, StoredTable, by_hash, by_period
 from shelfcast.sources.tables import Source, Tables
 from shelfcast.sources.weather_csv import WeatherCsvTable
 from shelfcast.sources.weather_pages import CITY_MONTH, FIRST_YEAR, LAST_YEAR, URL_TEMPLATE
@@ -69,33 +70,37 @@ def weather_pages_to_csv(
     output: str | None = None,
     first_year: int = FIRST_YEAR,
     last_year: int = LAST_YEAR,
-    cities_per_batch: int = 50,
+    n_waves: int = 4,
 ) -> DataFrame:
     """Export one CSV of daily weather per city, from the newest usable page of each month.
 
-    The pages are parsed once, into ``parsed_days``. From there the cities are committed to
-    ``daily_weather`` in batches, and a rerun with the same ``output`` takes up only those that it
-    lacks. If the pages or the years have changed, it starts afresh. ``empty_months`` lists the
-    months that gave no days.
+    ``daily_weather`` keeps a table of its finished cities, each with a stamp of its pages. A run
+    parses and writes only the cities that it lacks or whose pages have changed. They go in at most
+    ``n_waves`` partitioned writes, however many they are, so a stop costs only the wave under way.
+    ``empty_months`` lists the months that gave no days.
     """
     tables = Tables.of(spark, source)
-    wanted = weather_pages.city_months(tables.pages, first_year, last_year)
     folder = output_folder(spark, output, "weather_pages_to_csv")
-    stamp = stamp_of(tables.stamp("weather_pages"), first_year, last_year)
-    parsed = SectionedTable(spark, f"{folder}/parsed_days", "batch", made_from=stamp)
-    if not parsed.exists():
-        pages = tables.pages.where(weather_pages.within_years(first_year, last_year))
-        cities = with_rank(pages.select("city").distinct(), [F.col("city")], "number", [])
-        batches = cities.selectExpr("city", f"(number - 1) div {cities_per_batch} AS batch")
-        chosen = weather_pages.newest_per_month(weather_pages.pages_with_days(on_all_cores(pages)))
-        parsed.replace(chosen.join(batches, "city").select("batch", "city", F.inline("days")))
-
-    archive = WeatherCsvTable(spark, f"{folder}/daily_weather", True, stamp_of(parsed.folders()))
-    for batch in range((parsed.read().agg(F.max("batch")).first()[0] or 0) + 1):
-        if not archive.has_batch(batch):
-            own = parsed.touched_by(small_table(spark, [(batch,)], "batch long"))
-            archive.append(own.drop("batch"), batch)
+    archive = WeatherCsvTable(spark, f"{folder}/daily_weather", one_file_per_city=True)
+    pages = tables.pages.where(weather_pages.within_years(first_year, last_year))
+    stamp = F.bit_xor(F.xxhash64(*pages.columns)).alias("stamp")
+    cities = checkpoint(pages.groupBy("city").agg(stamp))
+    finished = archive.finished_cities()
+    pending = cities.join(finished, ["city", "stamp"], "left_anti")
+    pending = checkpoint(pending.withColumn("wave", F.expr(by_hash("city", n_waves))))
+
+    def export(some: DataFrame) -> None:
+        own = on_all_cores(look_up(pages, some, ["city"], "left_semi"))
+        chosen = weather_pages.newest_per_month(weather_pages.pages_with_days(own))
+        archive.put_cities(chosen.select("city", F.inline("days")), some, wanted=cities)
+
+    waves = sorted(row.wave for row in pending.select("wave").distinct().collect())
+    for wave in waves:
+        export(sized_for_join(pending.where(F.col("wave") == wave)))
+    if not waves and not (archive.exists() and finished.join(cities, "city", "anti").isEmpty()):
+        export(pending)
 
+    wanted = weather_pages.city_months(tables.pages, first_year, last_year)
     days = archive.read()
     filled = days.selectExpr("city", "year(date) AS year", "month(date) AS month").distinct()
     StoredTable(spark, f"{folder}/empty_months").replace(wanted.join(filled, CITY_MONTH, "anti"))

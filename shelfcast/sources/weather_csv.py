@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.files import Location
-from shelfcast.operators.joins import union_all
+from shelfcast.operators.joins import look_up
 from shelfcast.sources.csv_files import csv_reader, write_csv
 from shelfcast.sources.schemas import SCHEMAS
 from shelfcast.sources.stored import StoredTable
@@ -20,6 +20,8 @@ CSV_HEADERS = {
     "min_temp": "MinTemp",
     "precip_in": "Padavine (in)",
 }
+# Scans of the CSV files pass over a folder whose name begins with an underscore.
+_FINISHED = "_finished/cities"
 
 
 class WeatherCsvTable(StoredTable):
@@ -43,6 +45,33 @@ class WeatherCsvTable(StoredTable):
         """The rows of one city. No other city's file is opened."""
         return self.read().where(F.col("city") == city)
 
+    def finished_cities(self) -> DataFrame:
+        """Each ``city`` that :meth:`put_cities` wrote, its ``stamp``, and its file's ``version``."""
+        paths = [f"{folder}/{_FINISHED}" for folder in self.folders()[-1:]]
+        paths = [path for path in paths if Location(self.spark, path).exists()]
+        return self.spark.read.schema("city string, stamp long, version string").parquet(*paths)
+
+    def put_cities(self, days: DataFrame, cities: DataFrame, wanted: DataFrame) -> None:
+        """Make ``days`` the weather of ``cities``, each of which has a ``stamp``, in one write.
+
+        Other finished cities keep their files if they are among the ``wanted``. The files and the
+        new table of finished cities come into force together.
+        """
+        folder = self._new_folder()
+        self._write(days, folder)
+        earlier = self.finished_cities().join(wanted, "city", "left_semi")
+        version = F.lit(folder.removeprefix("version=")).alias("version")
+        finished = earlier.join(cities, "city", "left_anti").unionByName(
+            cities.select("city", "stamp", version)
+        )
+        finished.write.parquet(f"{self.path}/{folder}/{_FINISHED}")
+        used = {f"version={row.version}" for row in finished.select("version").distinct().collect()}
+        self._commit(days.schema, {"all": [*sorted(used - {folder}), folder]})
+
+    def _new_folder(self) -> str:
+        # Named like a partition, the folders of all versions can be read in a single scan.
+        return f"version={super()._new_folder()}"
+
     def _write(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
         rows = rows.select(F.url_encode("city").alias("place"), *CSV_HEADERS)
         rows = rows.hint("repartition" if self._one_file_per_city else "rebalance", "place")
@@ -52,11 +81,13 @@ class WeatherCsvTable(StoredTable):
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         types = {header: SCHEMAS["city_weather"][name] for name, header in CSV_HEADERS.items()}
-        reader = csv_reader(self.spark, {**types, "place": "string"})
-        return union_all(reader.csv(folder) for folder in folders).select(
-            F.url_decode(F.coalesce("place", F.lit(""))).alias("city"),
-            *(F.col(f"`{header}`").alias(name) for name, header in CSV_HEADERS.items()),
-        )
+        reader = csv_reader(self.spark, {**types, "version": "string", "place": "string"})
+        days = reader.option("basePath", self.path).csv(list(folders))
+        days = days.withColumn("city", F.url_decode(F.coalesce("place", F.lit(""))))
+        if len(folders) > 1 and Location(self.spark, f"{folders[-1]}/{_FINISHED}").exists():
+            days = look_up(days, self.finished_cities(), ["city", "version"], "left_semi")
+        named = (F.col(f"`{header}`").alias(name) for name, header in CSV_HEADERS.items())
+        return days.select("city", *named)
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
