@@ -15,6 +15,7 @@ from shelfcast.operators.stored_panel import StoredPanel
 from shelfcast.plans import (
     baselines,
     daily,
+    embeddings,
     estimates,
     features,
     feed,
@@ -35,7 +36,7 @@ from shelfcast.streaming import pages, sales, scoring
 
 _MODULES = (
     *(feed, daily, weather, features, panels, profiles, estimates, splits, baselines),
-    *(inputs, forecasts, planning, tuning, study, sales, scoring, pages),
+    *(inputs, embeddings, forecasts, planning, tuning, study, sales, scoring, pages),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

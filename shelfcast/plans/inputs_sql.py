@@ -47,3 +47,32 @@ STANDARD_SCALE = statement(
     FROM parted, ({scaling("long_train", "ranking", "split")})""",
     **selection_steps(5, 20),
 )
+
+
+def _share_up_to(split_name: str, by: str) -> str:
+    count = f"count(*) FILTER (split = '{split_name}') OVER"
+    return f"{count} (PARTITION BY {by} ORDER BY x) / nullif({count} (PARTITION BY {by}), 0)"
+
+
+def _gap(by: str) -> str:
+    return f"abs({_share_up_to('train', by)} - {_share_up_to('test', by)})"
+
+
+INPUT_DRIFT_REPORT = statement(
+    """SELECT store_nbr, feature, n_train, n_test, store_drift,
+              max(chain_gap) OVER (PARTITION BY feature) AS chain_drift, n_outside
+       FROM (SELECT store_nbr, feature, count(*) FILTER (split = 'train') AS n_train,
+                    count(*) FILTER (split = 'test') AS n_test, max(store_gap) AS store_drift,
+                    max(chain_gap) AS chain_gap, count(*) FILTER (x < low OR x > high) AS n_outside
+             FROM compared_values GROUP BY store_nbr, feature)
+       QUALIFY n_train > 0""",
+    rounded_values=f"""
+        SELECT store_nbr, split, unnest({MODEL_INPUTS}) AS feature,
+               round(unnest(inputs), 6) + 0.0 AS x
+        FROM ({split("examples", 4)})""",
+    compared_values=f"""
+        SELECT *, {_gap("store_nbr, feature")} AS store_gap, {_gap("feature")} AS chain_gap,
+               min(x) FILTER (split = 'train') OVER own AS low,
+               max(x) FILTER (split = 'train') OVER own AS high
+        FROM rounded_values WINDOW own AS (PARTITION BY store_nbr, feature)""",
+)

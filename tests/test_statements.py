@@ -22,7 +22,9 @@ def _statement(name):
 STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 
 # Jobs that carry totals, ranks or neighbours from one partition to the next.
-ORDER_DEPENDENT = ["expanding_row_folds", "roc_points", "roc_auc", "sorted_panel_head"]
+ORDER_DEPENDENT = [
+    *("expanding_row_folds", "input_drift_report", "roc_points", "roc_auc", "sorted_panel_head")
+]
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +43,7 @@ def results_on_odd_rows(spark, awkward_chain, request):
 
 
 def test_statements_are_found():
-    assert len(STATEMENTS) >= 59
+    assert len(STATEMENTS) >= 61
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
