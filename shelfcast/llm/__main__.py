@@ -24,7 +24,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
-    parser.add_argument("folder", metavar="FOLDER", help="holds documents.parquet or pages.parquet")
+    parser.add_argument("folder", metavar="FOLDER", help="holds the tables, as <name>.parquet")
     parser.add_argument("output", metavar="OUTPUT", help="gets the new folder rows, and any files")
     options = parser.parse_args(arguments)
     job = JOBS[options.job]

@@ -1,20 +1,23 @@
-"""Each corpus operator as a job on a folder with the tables ``documents`` and ``pages``."""
+"""Each corpus operator as a job on a folder with ``documents``, ``pages`` or a ``benchmark``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import (
+    decontamination,
     fingerprints,
     language,
     mixing,
     near_duplicates,
     packing,
+    periodic,
     personal_data,
     quality,
     secret_scan,
     token_counts,
     warc,
 )
+from shelfcast.llm.manifest import Manifest
 from shelfcast.llm.minhash import MinHash
 from shelfcast.llm.personal_examples import starter_examples
 from shelfcast.llm.spans import span_report
@@ -108,3 +111,27 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     model = personal_data.fit_personal_data_model(starter_examples(spark))
     found = personal_data.find_personal_data(read_table(spark, folder, "documents"), model)
     return found.select("doc_id", *span_report(F.col("personal_data"), personal_data.BASE_KINDS))
+
+
+def dataset_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Save the documents' manifest into the new folder ``output``, and list each row's witness."""
+    manifest = Manifest.build(read_table(spark, folder, "documents"))
+    manifest.save(output_folder(spark, output, "dataset_manifest"))
+    return manifest.witnesses()
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in 10-word benchmark passages, and of which items."""
+    benchmark = read_table(spark, folder, "benchmark")
+    items = F.sort_array(F.col("item_ids").cast("array<string>"))
+    return decontamination.find_contamination(_texts(spark, folder), benchmark).select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches of each document that repeat four times or more, and its text without them."""
+    return periodic.find_runs(_texts(spark, folder)).drop("text")
