@@ -1,7 +1,6 @@
 """Jobs at the grain of a day: the joined daily table, its defaults and its integrity."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfcast.columns import HOLIDAY_FLAGS, OIL, STORE_DAY, WEEK
 from shelfcast.operators import daily, store_weeks

@@ -46,7 +46,7 @@ class WeatherCsvTable(StoredTable):
         return self.read().where(F.col("city") == city)
 
     def finished_cities(self) -> DataFrame:
-        """Each ``city`` that :meth:`put_cities` wrote, its ``stamp``, and its file's ``version``."""
+        """Each ``city`` that :meth:`put_cities` wrote, with its ``stamp`` and ``version``."""
         paths = [f"{folder}/{_FINISHED}" for folder in self.folders()[-1:]]
         paths = [path for path in paths if Location(self.spark, path).exists()]
         return self.spark.read.schema("city string, stamp long, version string").parquet(*paths)
