@@ -44,6 +44,10 @@ def stamp_of(*inputs: object) -> str:
     return hashlib.sha256(described.encode()).hexdigest()[:16]
 
 
+def _quoted(schema: StructType) -> list[str]:
+    return [f"`{name.replace('`', '``')}`" for name in schema.names]
+
+
 class StoredTable:
     """A result table at ``path``. Filters on its ``partition_by`` columns skip whole folders.
 
@@ -125,17 +129,17 @@ class StoredTable:
         schema, key = self.schema(), self._manifest.key
         layers = list(zip_longest(*(self._folders([name]) for name in sections)))
         if not key or len(layers) < 2:
-            return narrow(self._scan(self._folders(sections), schema)).select(*schema.names)
+            return narrow(self._scan(self._folders(sections), schema)).select(_quoted(schema))
         scans = [
             self._scan(list(filter(None, folders)), schema).withColumn("_layer", F.lit(number))
             for number, folders in enumerate(layers)
         ]
         latest = narrow(union_all(scans[1:])).groupBy(*key).agg(F.max("_layer").alias("_latest"))
         rows = look_up(narrow(union_all(scans)), latest, key)
-        return rows.where("_layer = coalesce(_latest, 0)").select(*schema.names)
+        return rows.where("_layer = coalesce(_latest, 0)").select(_quoted(schema))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders).select(*schema.names)
+        return self.spark.read.schema(schema).parquet(*folders).select(_quoted(schema))
 
     def _write(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
         rows.write.partitionBy(*self._partition_by).parquet(f"{self.path}/{folder}")
