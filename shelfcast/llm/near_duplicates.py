@@ -52,7 +52,7 @@ def _texts_of(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.toDF("node", "text").join(broadcast_if_small(nodes), "node").distinct()
 
 
-def _break_up(texts: DataFrame, minhash: MinHash, crowd: DataFrame) -> DataFrame:
+def _break_up(texts: DataFrame, minhash: MinHash, max_members: int, crowd: DataFrame) -> DataFrame:
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], minhash.shingle_words)
@@ -60,7 +60,7 @@ def _break_up(texts: DataFrame, minhash: MinHash, crowd: DataFrame) -> DataFrame
             yield pa.record_batch({"node": batch["node"], "shingles": shingles})
 
     sets = _texts_of(texts, crowd).mapInArrow(shingled, "node long, shingles array<long>")
-    return rare_shingle_groups(scratch_table(sets, "crowd"), minhash.percent)
+    return rare_shingle_groups(scratch_table(sets, "crowd"), minhash.percent, max_members)
 
 
 def _neighbourhoods(
@@ -75,7 +75,7 @@ def _neighbourhoods(
     shared = entries.groupBy("group").count().where("count > 1").select("group")
     signatures = originals.select("node", F.col("signature").alias("payload"))
     members = look_up(entries, shared, ["group"], "inner").join(signatures, "node")
-    regroup = partial(_break_up, texts, minhash)
+    regroup = partial(_break_up, texts, minhash, block_members)
     return components_within_groups(members, could_link, block_members, regroup)
 
 
@@ -96,7 +96,7 @@ def _confirmed(
     wanted = checkpoint(neighbourhoods.select(nodes, F.col("component").alias("group")).distinct())
     candidates = _texts_of(texts, wanted)
     members = candidates.mapInArrow(full_sets, "node long, group long, payload binary")
-    regroup = partial(_break_up, texts, minhash)
+    regroup = partial(_break_up, texts, minhash, block_members)
     return components_within_groups(members, linked, block_members, regroup)
 
 
@@ -115,10 +115,11 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     sketches = scratch_table(_sketches(texts, minhash), "sketches")
-    originals = (
+    originals = scratch_table(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("set_digest")
-        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("signature", "bands")))
+        .agg(F.min("doc_id").alias("node"), *(F.first(c).alias(c) for c in ("signature", "bands"))),
+        "originals",
     )
     neighbourhoods = _neighbourhoods(texts, originals, minhash, block_members)
     components = _confirmed(texts, neighbourhoods, minhash, block_members)

@@ -1,44 +1,85 @@
 """An exact way to break up a crowd of texts that are alike only in a shared passage or template.
 
 It combines the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near
-Duplicate Detection" (2008).
+Duplicate Detection" (2008), and applies them again within any group that stays large.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.components import BLOCK_MEMBERS
 from shelfcast.llm.tables import scratch_table
-from shelfcast.operators.joins import look_up
+from shelfcast.operators.joins import look_up, union_all
+from shelfcast.runtime import checkpoint
 
+_MEMBER = ["group", "member", "node", "size"]
 
-def rare_shingle_groups(sets: DataFrame, percent: int) -> DataFrame:
+
+def _ranked(entries: DataFrame) -> DataFrame:
+    """Each member's shared parts, with the ``rest`` that it holds from each to the commonest.
+
+    A ``part`` stands for all the shingles that the same members of a group hold, such as those of
+    one phrase, and is named after those members.
+    """
+    holders = entries.groupBy("group", "shingle").agg(F.bit_xor("member"), F.count("*"))
+    holders = holders.toDF("group", "shingle", "part", "n_holders").where("n_holders > 1")
+    commonest_first = Window.partitionBy(*_MEMBER).orderBy(F.desc("n_holders"), "part")
+    parts = (
+        look_up(entries, holders, ["group", "shingle"], "inner")
+        .groupBy(*_MEMBER, "part", "n_holders")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    return scratch_table(parts.withColumn("rest", F.sum("weight").over(commonest_first)), "parts")
+
+
+def _subgroups(ranked: DataFrame, percent: int) -> DataFrame:
+    """The members that meet under each part of a group, with their ``name`` and ``n_members``."""
+    key, rest, size = ["group", "part"], F.col("rest"), F.col("size")
+    leading = ranked.where(100 * rest >= percent * size)
+    smallest = leading.groupBy(*key).agg(F.min(size).alias("smallest"))
+    viable = look_up(leading, smallest, key, "inner").where(
+        100 * rest >= percent * (size + F.col("smallest") - rest)
+    )
+    names = viable.groupBy(*key).agg(F.bit_xor("member"), F.count("*"))
+    names = names.toDF(*key, "name", "n_members").where("n_members > 1")
+    met = look_up(viable, names, key, "inner").withColumn("subgroup", F.xxhash64(*key))
+    return checkpoint(met.select(*_MEMBER, rest.alias("reach"), "subgroup", "name", "n_members"))
+
+
+def rare_shingle_groups(
+    sets: DataFrame, percent: int, max_members: int = BLOCK_MEMBERS
+) -> DataFrame:
     """``node`` and ``group``, such that any two sets of ``percent`` similarity share a group.
 
     ``sets`` has a ``node`` and the array of its distinct ``shingles``. Two sets meet under the
     rarest shingle that both hold. They can share no more than what each has from there on, so a
     set joins a shingle's group only if that rest is enough for the group's smallest set. A text
     with enough words of its own thus never joins the groups of a template.
+
+    A group of over ``max_members`` is split in the same way by its members' rests, so that they
+    meet under pairs of shingles, then triples, and so on. It stays whole only if that would not
+    halve its pairs, as when its members are copies.
     """
-    entries = sets.select(
-        "node",
-        F.xxhash64("node", "shingles").alias("member"),
-        F.size("shingles").cast("long").alias("size"),
-        F.explode("shingles").alias("shingle"),
-    )
-    shared = entries.groupBy("shingle").count().where("count > 1")
-    commonest_first = Window.partitionBy("member").orderBy(F.desc("count"), "shingle")
-    rest, size = F.col("rest").cast("long"), F.col("size")
-    leading = scratch_table(
-        look_up(entries, shared, ["shingle"], "inner")
-        .withColumn("rest", F.row_number().over(commonest_first))
-        .where(100 * rest >= percent * size),
-        "rare_shingles",
-    )
-    smallest = leading.groupBy("shingle").agg(F.min(size).alias("smallest"))
-    viable = look_up(leading, smallest, ["shingle"], "inner").where(
-        100 * rest >= percent * (size + F.col("smallest") - rest)
+    ranked = _ranked(
+        sets.select(
+            F.lit(0).cast("long").alias("group"),
+            F.xxhash64("node", "shingles").alias("member"),
+            "node",
+            F.size("shingles").cast("long").alias("size"),
+            F.explode("shingles").alias("shingle"),
+            F.lit(1).alias("weight"),
+        )
     )
-    # Named after their members, the many shingles that the same few copies share are one group.
-    names = viable.groupBy("shingle").agg(F.bit_xor("member").alias("group"), F.count("*"))
-    names = names.toDF("shingle", "group", "n_members").where("n_members > 1")
-    return look_up(viable, names, ["shingle"], "inner").select("node", "group").distinct()
+    found, settled, is_large = _subgroups(ranked, percent), [], F.col("n_members") > max_members
+    while not (large := found.where(is_large)).isEmpty():
+        rests = large.toDF(*large.columns).join(ranked, _MEMBER).where("rest <= reach")
+        ranked = _ranked(
+            rests.selectExpr("subgroup AS `group`", *_MEMBER[1:], "part AS shingle", "weight")
+        )
+        finer = _subgroups(ranked, percent)
+        pairs = finer.groupBy("group").sum("n_members").toDF("subgroup", "n_pairs")
+        stuck = look_up(large, pairs, ["subgroup"]).where("2 * n_pairs > pow(n_members, 2)")
+        settled += [rows.select("node", "name") for rows in (found.where(~is_large), stuck)]
+        whole = stuck.selectExpr("subgroup AS `group`").distinct()
+        found = checkpoint(look_up(finer, whole, ["group"], "left_anti"))
+    return union_all([*settled, found.select("node", "name")]).toDF("node", "group").distinct()

@@ -1,7 +1,7 @@
 """Near-duplicate groups, against the components of all pairs compared in plain Python."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -111,10 +111,10 @@ def test_groups_equal_those_of_all_pairs(spark, many_tasks, minhash, block_membe
     assert list(map(tuple, found)) == plain_groups(dict(zip(ids, texts)), minhash)
 
 
-def groups_by_node(spark, sets, percent):
+def groups_by_node(spark, sets, percent, max_members=256):
     table = small_table(spark, list(enumerate(map(list, sets))), "node long, shingles array<long>")
     groups = defaultdict(set)
-    for node, group in rare_shingle_groups(table, percent).collect():
+    for node, group in rare_shingle_groups(table, percent, max_members).collect():
         groups[node].add(group)
     return groups
 
@@ -124,7 +124,7 @@ def test_rare_shingles_bring_every_similar_pair_together(spark, percent):
     draw = random.Random(percent)
     sets = [set(draw.sample(range(24), draw.randint(1, 23))) for _ in range(150)]
     sets += [set(range(100, 117)), set(range(100, 120)), {-1}, {-1}]
-    groups = groups_by_node(spark, sets, percent)
+    groups = groups_by_node(spark, sets, percent, max_members=30)
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         assert 100 * len(a & b) < percent * len(a | b) or groups[i] & groups[j]
 
@@ -135,6 +135,25 @@ def test_a_shared_template_alone_makes_no_group(spark):
     assert set(groups) == {5, 200} and len(groups[5]) == 1
 
 
+def test_a_crowd_with_only_common_shingles_costs_about_linear_work(spark):
+    def form(draw):
+        """A template with eight fields, each of which holds one of twelve common phrases."""
+        phrases = (12 * field + draw.randrange(12) for field in range(8))
+        return {*range(-40, 0), *(5 * phrase + n for phrase in phrases for n in range(5))}
+
+    draw = random.Random(0)
+    for n_sets in (600, 2400):
+        sets = [form(draw) for _ in range(n_sets)]
+        sets += [each - set(range(60)) | set(range(5)) for each in sets[:20]]
+        groups = groups_by_node(spark, sets, 85, max_members=24)
+        sizes = Counter(group for own in groups.values() for group in own)
+        assert max(sizes.values()) <= 24 and sizes.total() <= 4 * n_sets
+        held = np.array([[shingle in each for shingle in range(-40, 480)] for each in sets], float)
+        shared = held @ held.T
+        links = np.argwhere(np.triu(100 * shared >= 85 * (160 - shared), 1))
+        assert len(links) >= 20 and all(groups[i] & groups[j] for i, j in links)
+
+
 def test_breaking_up_crowds_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(components, "CROWD_BLOCKS", 1)
     draw, minhash = random.Random(2), MinHash(3, 85)
