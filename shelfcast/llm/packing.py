@@ -83,12 +83,13 @@ def _slots(layouts: Iterable[Layout]) -> list[tuple[int, ...]]:
     return slots
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` (dense from 0) and a gapless ``offset`` to every piece.
+def pack(pieces: DataFrame, capacity: int = CAPACITY, length_step: int = 1) -> DataFrame:
+    """Add ``sequence_id`` (dense from 0), a gapless ``offset`` and an ``epoch`` to every piece.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``; any other length
-    is an error. Repeated rows each get a place, pieces of equal length are dealt by a hash of their
-    keys, and an empty table gives no rows. Input columns with the two added names are replaced.
+    ``pieces`` needs a ``length`` of 1 to ``capacity``; any other length is an error, as are over
+    4,096 different ones after rounding to ``length_step``. Repeated rows each get a place, and
+    ``epoch`` numbers them from 0. Pieces of equal length are dealt by a hash of their rows, and an
+    empty table gives no rows. Input columns with the three added names are replaced.
 
     The pieces of one length are numbered within hash buckets, and bucket totals turn those numbers
     into ranks, so the many full pieces are spread over all tasks and the rows are shuffled once.
@@ -96,26 +97,28 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(spark)
-    shuffled = F.xxhash64("doc_id", "piece")
+    row = F.struct(*columns_except(pieces, ["sequence_id", "offset", "epoch"]))
+    shuffled = F.xxhash64(row)
     length = F.col("length").cast("long")
     stored = scratch_table(
         pieces.select(
             F.when(length.between(1, capacity), length).otherwise(0).alias("size"),
             F.pmod(shuffled, F.lit(n_buckets)).alias("bucket"),
             shuffled.alias("turn"),
-            F.struct(*columns_except(pieces, ["sequence_id", "offset"])).alias("row"),
+            row.alias("row"),
         ),
         "pieces",
     )
     histogram = dict(stored.groupBy("size").count().collect())
-    slots = small_table(spark, _slots(plan_layouts(histogram, capacity)), _SLOTS)
+    slots = small_table(spark, _slots(plan_layouts(histogram, capacity, length_step)), _SLOTS)
 
     so_far = F.sum("count").over(Window.partitionBy("size").orderBy("bucket"))
     buckets = stored.groupBy("size", "bucket").count()
     buckets = buckets.select("size", "bucket", (so_far - F.col("count")).alias("before"))
     in_bucket = Window.partitionBy("size", "bucket").orderBy("turn", "row")
-    ranked = stored.join(buckets, ["size", "bucket"]).withColumn(
-        "rank", F.col("before") + F.row_number().over(in_bucket) - 1
+    number, first_equal = (rank().over(in_bucket) for rank in (F.row_number, F.rank))
+    ranked = stored.join(buckets, ["size", "bucket"]).withColumns(
+        {"rank": F.col("before") + number - 1, "epoch": number - first_equal}
     )
     return (
         ranked.join(F.broadcast(slots), "size")
@@ -124,6 +127,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             "row.*",
             "sequence + (rank - first) DIV each AS sequence_id",
             "place + (rank - first) % each * size AS offset",
+            "epoch",
         )
     )
 

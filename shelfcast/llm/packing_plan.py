@@ -11,8 +11,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Lengths are rounded up to this many classes for the fit when the capacity is larger.
-LENGTH_CLASSES = 1024
+# The fit needs memory by the square of the number of lengths, and time by its cube.
+MAX_LENGTHS = 4096
 
 
 class Layout(NamedTuple):
@@ -43,7 +43,8 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     size = len(counts)
     first, second, third = np.ascontiguousarray(patterns.T)
     tolerance = max(1e-3, 1e-7 * counts.max())
-    inverse, active, x = np.zeros((size, size)), np.zeros(0, int), np.zeros(0)
+    room = np.count_nonzero(np.bincount(patterns.ravel())) + 2
+    inverse, active, x = np.zeros((room, room)), np.zeros(0, int), np.zeros(0)
 
     def pieces_used(chosen: np.ndarray, repeats: np.ndarray) -> np.ndarray:
         used = np.bincount(patterns[chosen].ravel(), np.repeat(repeats, 3), size)
@@ -88,13 +89,14 @@ def fit_repeats(patterns: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return repeats
 
 
-def _fitted_layouts(stock: Counter, capacity: int) -> list[Layout]:
+def _fitted_layouts(stock: Counter, capacity: int, step: int) -> list[Layout]:
     """Fit and round the repeats, and take the pieces for them out of ``stock``."""
-    step = -(-capacity // LENGTH_CLASSES)
     members = [range(k * step, max((k - 1) * step, 0), -1) for k in range(capacity // step + 1)]
     counts = np.array([sum(stock[length] for length in lengths) for lengths in members], float)
     # Pieces that fill a sequence alone need no fit, and their number would dwarf the others.
     counts[-1] = 0
+    if np.count_nonzero(counts) > MAX_LENGTHS:
+        raise ValueError(f"The fit takes {MAX_LENGTHS} different lengths; raise length_step")
     patterns = exact_patterns(counts)
     fitted = fit_repeats(patterns, counts)
     rounded = np.floor(fitted + 1e-6).astype(np.int64)
@@ -133,10 +135,13 @@ def best_fit(stock: Mapping[int, int], capacity: int, begun: list[Layout]) -> li
     return layouts
 
 
-def plan_layouts(histogram: Mapping[int, int], capacity: int) -> list[Layout]:
-    """Layouts that hold exactly the pieces of ``histogram``, a few per distinct length."""
+def plan_layouts(histogram: Mapping[int, int], capacity: int, length_step: int = 1) -> list[Layout]:
+    """Layouts that hold exactly the pieces of ``histogram``, a few per distinct length.
+
+    For the fit alone, lengths are rounded up to multiples of ``length_step``.
+    """
     if not all(0 < length <= capacity for length in histogram):
         raise ValueError(f"Pieces must be 1 to {capacity} tokens long")
     stock = Counter(histogram)
-    fitted = _fitted_layouts(stock, capacity)
+    fitted = _fitted_layouts(stock, capacity, length_step)
     return best_fit(stock, capacity, fitted)

@@ -63,6 +63,16 @@ def test_a_plan_holds_every_piece_once(data, capacity):
     assert_holds_exactly(plan_layouts(histogram, capacity), histogram, capacity)
 
 
+def test_long_sequences_are_fitted_on_exact_lengths_unless_told_otherwise():
+    histogram = {819: 60, 615: 60, 614: 60}
+    exact, rounded = (n_sequences(plan_layouts(histogram, 2048, step)) for step in (1, 2))
+    assert exact == 60 < rounded
+    many = dict.fromkeys(range(1, 5000), 1)
+    with pytest.raises(ValueError, match="length_step"):
+        plan_layouts(many, 8192)
+    assert_holds_exactly(plan_layouts(many, 8192, length_step=128), many, 8192)
+
+
 def test_best_fit_on_counts_equals_best_fit_on_single_pieces():
     lengths = random.Random(0).choices(range(1, 41), k=600)
     free = []
@@ -114,6 +124,7 @@ def test_repeated_rows_and_null_ids_each_get_a_place(spark):
     docs = documents(spark, ["a b c"] * 6, [1, 1, 1, None, None, 2])
     rows = packing.pack(packing.cut_pieces(docs, 8), 8).collect()
     assert Counter(row.doc_id for row in rows) == {1: 3, None: 2, 2: 1}
+    assert sorted(row.epoch for row in rows if row.doc_id == 1) == [0, 1, 2]
     assert len({row.sequence_id for row in rows}) == 3
     assert_gapless(rows, 8)
 
