@@ -1,7 +1,8 @@
 """Web pages to and from Zstandard WARC files.
 
 Both directions go through Spark's own file sources, so any store that Spark reaches will do, and
-the files of a failed or repeated task are never committed.
+the files of a failed or repeated task are never committed. Written archives keep the names that
+Spark commits them under, ``part-*.txt``, since on an object store every rename is a copy.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -15,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from shelfcast.files import Location
 from shelfcast.llm.expressions import text_or_empty
 from shelfcast.llm.tables import broadcast_if_small
 from shelfcast.llm.warc_format import (
@@ -29,8 +29,10 @@ from shelfcast.llm.warc_format import (
 from shelfcast.operators.joins import look_up
 from shelfcast.runtime import checkpoint
 
-SUFFIX = ".warc.zst"
+FILE_NAMES = "{*.warc.zst,part-*.txt}"
 ARCHIVE_BYTES = 64 << 20
+# With its last record, a file of this size stays below the 2 GB that Spark reads as one value.
+MAX_ARCHIVE_BYTES = 512 << 20
 BATCH_BYTES = 8 << 20
 UNKNOWN_URL = "about:blank"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -95,12 +97,15 @@ def write_archives(
 
     Of the pages with one payload of ``min_revisit_bytes`` or more, that with the least id is a
     response and the others revisit it. A file is closed once its records reach ``archive_size``
-    before compression; a longer page is written whole.
+    before compression; a longer page is written whole. What could not be read back is refused: an
+    ``archive_size`` over 512 MiB, and a record over 1 GiB.
 
     Null HTML is an empty payload, and a null or empty URL is ``about:blank``. White space and other
     characters that no URL holds are percent-encoded. A page with a null id is always a response. A
     repeated row is the same record twice. Other columns are ignored. No rows give no records.
     """
+    if archive_size > MAX_ARCHIVE_BYTES:
+        raise ValueError(f"archive_size may be {MAX_ARCHIVE_BYTES} bytes at most")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = text_or_empty("html").cast("binary")
     rows = pages.select(
@@ -130,17 +135,16 @@ def write_archives(
     files = rows.select("page_id", "url", "payload", "first").mapInArrow(archives, "archive binary")
     sink = files.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     sink.text(folder, compression="none", lineSep=EMPTY_FRAME.decode())
-    Location(pages.sparkSession, folder).change_suffixes(".txt", SUFFIX)
 
 
 def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """One row for each record of the ``.warc.zst`` files under ``path``.
+    """One row for each record of the written archives and ``.warc.zst`` files under ``path``.
 
     The columns are ``path``, ``offset`` (of the frame), ``headers``, ``payload`` and ``error``, and
     from the headers ``record_id``, ``record_type``, ``url``, ``payload_digest``, ``refers_to_id``
     and ``page_id``. Checksums, required headers, lengths and digests are all checked. A fault stops
     the job or, unless ``strict``, gives a row with only its place and ``error``. An empty file or
-    folder gives no rows. A task holds one compressed file at a time, of at most 2 GB.
+    folder gives no rows. A task holds one compressed file at a time; one over 2 GB stops the job.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -156,7 +160,7 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
         for lot in lots:
             yield pa.RecordBatch.from_pylist(lot, _RECORDS)
 
-    options = {"pathGlobFilter": f"*{SUFFIX}", "recursiveFileLookup": True}
+    options = {"pathGlobFilter": FILE_NAMES, "recursiveFileLookup": True}
     files = spark.read.load(path, "binaryFile", **options).select("path", "content")
     headers = F.col("headers")
     return files.mapInArrow(decode, from_arrow_schema(_RECORDS)).withColumns(

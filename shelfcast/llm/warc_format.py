@@ -17,6 +17,8 @@ DICTIONARY_MAGIC = 0x184D2A5D
 EMPTY_FRAME = struct.pack("<II", SKIPPABLE_MAGICS[0], 0)
 DICTIONARY_BYTES = 64 << 10
 TRAINING_BYTES = 4 << 20
+SAMPLE_BYTES = 128 << 10
+MIN_SAMPLES = 16
 MAX_RECORD_BYTES = 1 << 30
 VERSIONS = ("WARC/1.0", "WARC/1.1")
 REQUIRED_HEADERS = ("warc-record-id", "warc-type", "warc-date", "content-length")
@@ -51,18 +53,20 @@ def record_bytes(headers: Mapping[str, object], block: bytes) -> bytes:
     """One record. The block's digest and length are added, and headers that are None left out."""
     fields = {**headers, "WARC-Block-Digest": labelled_digest(block), "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    return b"".join(["\r\n".join([VERSIONS[-1], *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
+    record = b"".join(["\r\n".join([VERSIONS[-1], *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
+    if len(record) > MAX_RECORD_BYTES:
+        raise WarcError(f"a record of over {MAX_RECORD_BYTES} bytes could not be read back")
+    return record
 
 
 def archive_bytes(records: Sequence[bytes]) -> bytes:
-    """A whole file, led by a dictionary trained on its own records unless they are too few."""
-    samples = list(records[:: sum(map(len, records)) // TRAINING_BYTES + 1])
-    try:
-        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=1024, d=8)
-        packed = zstandard.compress(dictionary.as_bytes())
-        lead = struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed
-    except zstandard.ZstdError:
-        dictionary, lead = None, b""
+    """A whole file, led by a dictionary trained on its own records, however few they are."""
+    stride = sum(map(len, records)) // TRAINING_BYTES + 1
+    samples = [record[:SAMPLE_BYTES] for record in records[::stride]]
+    samples *= -(-MIN_SAMPLES // len(samples))
+    dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=1024, d=8)
+    packed = zstandard.compress(dictionary.as_bytes())
+    lead = struct.pack("<II", DICTIONARY_MAGIC, len(packed)) + packed
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
     return b"".join([lead, *map(compressor.compress, records)])
 

@@ -7,7 +7,7 @@ import pytest
 import zstandard
 from pyspark.errors import PythonException
 
-from shelfcast.llm import warc
+from shelfcast.llm import warc, warc_format
 from shelfcast.llm.warc_format import archive_bytes, labelled_digest, read_records, record_bytes
 from shelfcast.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
@@ -27,20 +27,29 @@ def record(payload, **changes):
     return record_bytes(headers | changes, payload)
 
 
-def test_a_file_is_a_dictionary_frame_and_then_a_frame_per_record():
-    records = [record(payload) for payload in PAYLOADS]
+@pytest.mark.parametrize("payloads", [PAYLOADS, PAYLOADS[:3], [b""], [bytes(5_000_000)]])
+def test_a_file_is_a_dictionary_frame_and_then_a_frame_per_record(payloads):
+    records = [record(payload) for payload in payloads]
     archive = archive_bytes(records)
     magic, size = struct.unpack_from("<II", archive)
     assert magic == 0x184D2A5D
     dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(archive[8 : 8 + size]))
     found = list(read_records(archive))
-    assert [each.payload for each in found] == PAYLOADS
+    assert [each.payload for each in found] == payloads
     for each, written in zip(found, records):
         frame = archive[each.offset :]
         assert zstandard.get_frame_parameters(frame).dict_id == dictionary.dict_id() != 0
         assert zstandard.ZstdDecompressor(dictionary).decompressobj().decompress(frame) == written
 
 
+def test_what_could_not_be_read_back_is_not_written(spark, tmp_path, monkeypatch):
+    with pytest.raises(ValueError, match="archive_size"):
+        warc.write_archives(small_table(spark, [], SCHEMA), str(tmp_path), archive_size=1 << 30)
+    monkeypatch.setattr(warc_format, "MAX_RECORD_BYTES", 1000)
+    with pytest.raises(warc_format.WarcError, match="read back"):
+        record(bytes(1000))
+
+
 def test_files_of_other_writers_are_read():
     dictionary = zstandard.train_dictionary(4096, PAYLOADS)
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
@@ -96,7 +105,7 @@ def test_pages_come_back_from_their_archives(spark, many_tasks, tmp_path, least)
     pages += [pages[20], (None, None, "<p>hot</p>")]
     table = with_clashes(small_table(spark, pages, SCHEMA)).repartition(3)
     warc.write_archives(table, str(tmp_path / "out"), least, archive_size=60_000)
-    assert len(list((tmp_path / "out").glob("*.warc.zst"))) > 3
+    assert len(list((tmp_path / "out").glob("part-*"))) > 3
 
     rows = warc.with_originals(
         warc.read_archives(spark, str(tmp_path / "out")), ["page_id", "payload"]
