@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import array_scan, array_sum, let, text_or_empty, with_fields
 
+# Marks that end a sentence in Latin, East Asian, Arabic, Indic, Armenian and Ethiopic writing.
+SENTENCE_ENDS = ".!?…。．！？｡؟۔।॥։።"
+
 # Each level below the root, and a pattern whose matches tile the text of the level above. A section
 # ends at a blank line or before a Markdown heading, and a paragraph at a line break.
 LEVELS = (
     ("section", r"(?s)(?=.)[^\n]*+(?:\n(?![\r\n]|#{1,6} )[^\n]++)*+[\r\n]*+"),
     ("paragraph", r"(?s)(?=.)[^\n]*+[\r\n]*+"),
-    ("sentence", r"(?s)(?=.)[^.!?]*+[.!?]*+\s*+"),
+    ("sentence", rf"(?s)(?=.)[^{SENTENCE_ENDS}]*+[{SENTENCE_ENDS}]*+\s*+"),
 )
 DIGEST_CHARS = 64
 
