@@ -5,22 +5,27 @@ The idea is that of Wheeler, "zxcvbn: Low-Budget Password Strength Estimation" (
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cached_property
 from math import inf, log2
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
-# Words that passwords and placeholders are often made of, the likeliest first.
-COMMON_WORDS = """
+# Words that placeholders are made of, and those that passwords are besides; the likeliest first.
+PLACEHOLDER_WORDS = """
     password secret admin test pass user root key token api example change me your my here the
     default none null true false empty required optional hidden redacted masked unknown invalid
     incorrect wrong expired missing string value placeholder sample dummy fake demo temp todo foo
-    bar baz insert enter replace new old guest login welcome hello let in master access private
-    super love you dragon monkey shadow sunshine princess football baseball soccer hockey batman
-    superman star wars trust no freedom whatever computer internet summer winter spring autumn
-    monday friday flower cookie cheese coffee chocolate orange purple yellow silver golden tiger
-    hunter ranger killer angel baby family friend happy lucky magic money pepper ginger secure
-    server system database company office passwort geheim hallo bonjour soleil amour hola clave
+    bar baz insert enter replace new old
+""".split()
+PASSWORD_WORDS = """
+    guest login welcome hello let in master access private super love you dragon monkey shadow
+    sunshine princess football baseball soccer hockey batman superman star wars trust no freedom
+    whatever computer internet summer winter spring autumn monday friday flower cookie cheese coffee
+    chocolate orange purple yellow silver golden tiger hunter ranger killer angel baby family friend
+    happy lucky magic money pepper ginger secure server system database company office passwort
+    geheim hallo bonjour soleil amour hola clave
 """.split()
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 UNSHIFTED = str.maketrans('!@#$%^&*()_+{}:"<>?', "1234567890-=[];',./")
@@ -29,8 +34,9 @@ LOOK_ALIKES = str.maketrans("4@31!05$7", "aaeiiosst")
 
 # Naming which of the five kinds comes next is a guess as well.
 SEGMENT_BITS = log2(5)
-MAX_WALK = 16
-MAX_PERIOD = 16
+# A walk costs its first key and heading, then each further key, turn and change of the shift key.
+WALK_BITS = log2(4 * sum(map(len, KEY_ROWS)))
+STEP_BITS, TURN_BITS, SHIFT_BITS = 0.4, 2, 1
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)[0-9][0-9]"
 # Each layout of a date, and how many values it has.
@@ -84,36 +90,84 @@ def _variant_bits(written: str, plain: str) -> int:
     return min(changed, 1) if written in (plain.upper(), plain.capitalize()) else changed
 
 
+def periodic_stretches(value: str) -> Iterator[tuple[int, int, int]]:
+    """The start, end and least period of every stretch of two periods or more, of any length.
+
+    Such a stretch holds an aligned block of half a period that recurs, so only those are compared.
+    """
+    known_ends = {}
+    for period in range(1, len(value) // 2 + 1):
+        block, at = (period + 1) // 2, 0
+        while at + period + block <= len(value):
+            end = known_ends.pop((period, at), None)
+            alike = value[at] == value[at + period] and not end
+            if alike and value.startswith(value[at : at + block], at + period):
+                start, end = at, at + period + block
+                while start and value[start - 1] == value[start - 1 + period]:
+                    start -= 1
+                while end < len(value) and value[end] == value[end - period]:
+                    end += 1
+                if end - start >= 2 * period:
+                    yield start, end, period
+                for multiple in range(2 * period, (end - start) // 2 + 1, period):
+                    known_ends[multiple, start + -start % ((multiple + 1) // 2)] = end
+            at = ((end - period) // block if end else at // block) * block + block
+
+
+def _walk_costs(value: str, moves: dict) -> list[tuple[float, float]]:
+    """For each key: the bits of a walk's opening by the two before it, and of walking on to it."""
+    keys = value.translate(LOWER_CASE).translate(UNSHIFTED)
+    shifted = [written != key for written, key in zip(value, keys)]
+    costs = [(inf, inf)] * len(value)
+    for at in range(2, len(value)):
+        if (last := moves.get(keys[at - 2 : at])) and (move := moves.get(keys[at - 1 : at + 1])):
+            first, second, third = shifted[at - 2 : at + 1]
+            costs[at] = (
+                WALK_BITS + SHIFT_BITS * (first + (first != second)),
+                STEP_BITS + TURN_BITS * (move != last) + SHIFT_BITS * (second != third),
+            )
+    return costs
+
+
 class Guesser:
-    """Finds the cheapest segmentation of values, given a list of words, the likeliest first."""
+    """Finds the cheapest segmentation of values, given a ``dictionary``, the likeliest word first.
+
+    A word costs by its rank there or among the words of passwords, whichever is better.
+    """
 
-    def __init__(self, words: Sequence[str] = COMMON_WORDS):
-        self.ranks = {word.lower(): rank for rank, word in reversed(list(enumerate(words, 1)))}
-        self.prefixes = {word[:end] for word in self.ranks for end in range(1, len(word) + 1)}
+    def __init__(self, dictionary: Sequence[str] = ()):
+        self.dictionary = dictionary
+
+    @cached_property
+    def ranks(self) -> dict[str, int]:
+        """The rank of each known word, from 1."""
+        lists = (PLACEHOLDER_WORDS + PASSWORD_WORDS, self.dictionary)
+        ranked = (entry for words in lists for entry in enumerate(words, 1))
+        return {word.lower(): rank for rank, word in sorted(ranked, reverse=True)}
+
+    @cached_property
+    def prefixes(self) -> set[str]:
+        """All beginnings of known words."""
+        return {word[:end] for word in self.ranks for end in range(1, len(word) + 1)}
 
     def patterns(self, value: str) -> Iterator[Segment]:
-        """Every word, date, repeat and walk in ``value``, in order of their starts.
+        """Every word, date and repeat in ``value``, in order of their starts.
 
         A repeat is all the further copies of the characters just before it.
         """
-        lower = value.translate(LOWER_CASE)
-        readings, keys = sorted({lower, lower.translate(LOOK_ALIKES)}), lower.translate(UNSHIFTED)
-        periodic_until = [0] * (MAX_PERIOD + 1)
+        lower, repeats = value.translate(LOWER_CASE), defaultdict(list)
+        readings = sorted({lower, lower.translate(LOOK_ALIKES)})
+        for first, end, period in periodic_stretches(value):
+            for start in range(first + period, end - period + 1):
+                repeats[start].append((end - start) // period * period)
         for start in range(len(value)):
             for reading in readings:
                 yield from self._words(value, reading, start)
             for layout, n_values in DATE_LAYOUTS.items() if value[start].isdigit() else ():
                 if date := layout.match(value, start):
                     yield Segment("date", start, date.end(), log2(n_values))
-            for period in range(1, min(start, MAX_PERIOD) + 1):
-                end = max(periodic_until[period], start)
-                while end < len(value) and value[end] == value[end - period]:
-                    end += 1
-                periodic_until[period] = end
-                if length := (end - start) // period * period:
-                    yield Segment("repeat", start, start + length, log2(1 + length))
-            for moves in LAYOUTS:
-                yield from self._walks(value, keys, moves, start)
+            for length in repeats.pop(start, ()):
+                yield Segment("repeat", start, start + length, log2(1 + length))
 
     def _words(self, value: str, reading: str, start: int) -> Iterator[Segment]:
         end = start + 1
@@ -123,22 +177,12 @@ class Guesser:
                 yield Segment("word", start, end, bits)
             end += 1
 
-    @staticmethod
-    def _walks(value: str, keys: str, moves: dict, start: int) -> Iterator[Segment]:
-        turns, heading = 0, None
-        for end in range(start + 2, min(start + MAX_WALK, len(value)) + 1):
-            if not (move := moves.get(keys[end - 2 : end])):
-                return
-            turns, heading = turns + (move != heading), move
-            if end - start >= 3:
-                ways = sum(map(len, KEY_ROWS)) * (end - start) * 4**turns
-                shifted = _variant_bits(value[start:end], keys[start:end])
-                yield Segment("walk", start, end, log2(ways) + shifted)
-
     def cheapest(self, value: str) -> list[Segment]:
-        """The segmentation of least total cost, in time linear in the length of ``value``.
+        """The segmentation of least total cost, in time about linear in the length of ``value``.
 
         Each segment's bits include ``SEGMENT_BITS``. Of equal costs, the one found first stays.
+        Walks and brute spans cost key by key, so only the cheapest of each that is still open is
+        carried along, and they may have any length.
         """
         best = [0.0] + [inf] * len(value)
         last: list[tuple[str, int] | None] = [None] * (len(value) + 1)
@@ -150,11 +194,18 @@ class Guesser:
         patterns = self.patterns(value)
         pattern = next(patterns, None)
         brute_total, brute_start = inf, 0
+        walk_costs = [_walk_costs(value, moves) for moves in LAYOUTS]
+        walks = [(inf, 0)] * len(LAYOUTS)
         for at, character in enumerate(value):
             opening = best[at] + SEGMENT_BITS
             while pattern and pattern.start == at:
                 offer(pattern.kind, at, pattern.end, opening + pattern.bits)
                 pattern = next(patterns, None)
+            for layout, costs in enumerate(walk_costs):
+                lead_in, step = costs[at]
+                total, start = min(walks[layout], (best[at - 2] + SEGMENT_BITS + lead_in, at - 2))
+                walks[layout] = total + step, start
+                offer("walk", start, at + 1, total + step)
             if opening < brute_total:
                 brute_total, brute_start = opening, at
             brute_total += character_bits(character)

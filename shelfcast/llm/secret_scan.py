@@ -1,11 +1,14 @@
 """Secrets in texts: known formats, and values in a credential's place that are hard to guess.
 
-Whatever follows ``password =`` or stands in a URL's login may be a secret or only a placeholder.
-The cost of guessing it tells them apart. Rows are scanned on their own, and nothing is shuffled.
+Whatever follows ``password =`` or stands in a URL's login may be a secret, a placeholder or just
+the next word. The cost of guessing it, with the dictionary of the corpus at hand, tells them apart:
+the surer the context, the less it need be. Only word counts are shuffled.
 """
 
 import re
 from collections.abc import Sequence
+from math import inf
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,10 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from shelfcast.llm.expressions import text_or_empty, with_fields
-from shelfcast.llm.guess_cost import COMMON_WORDS, Guesser
+from shelfcast.llm.guess_cost import PLACEHOLDER_WORDS, Guesser
 from shelfcast.llm.spans import redacted
+from shelfcast.llm.word_ranks import frequent_words
 
-WEAK_BITS = 24
 STRONG_BITS = 48
 
 # Each known format: its pattern, the group whose length counts, and that group's least length.
@@ -37,23 +40,41 @@ FORMATS = {
 BASE_KINDS = tuple(FORMATS)
 KINDS = (*BASE_KINDS, "strong_credential", "weak_credential")
 
-_PASSWORD = "password|passwd|passphrase|passcode|passwort|kennwort|contraseña|mot de passe"
-_KEY = "(?:api|access|private|auth|signing)[ _-]?key"
-_NAME = f"{_PASSWORD}|{_KEY}|pwd|_pass|secret|token|credential"
+
+class Context(NamedTuple):
+    """A place for a credential, which is the last group that takes part in a match of ``pattern``.
+
+    It counts if it costs ``min_bits`` to guess, or ``word_bits`` if it is written like a word.
+    """
+
+    pattern: str
+    min_bits: float
+    word_bits: float
+
+
+_SPOKEN = "password|passwd|passphrase|passcode|passwort|kennwort|contraseña|mot de passe"
+_PASSWORD = f"{_SPOKEN}|pwd|_pass"
+_KEY = "(?:api|access|private|auth|signing|secret)[ _-]?key|secret|token|credential"
+_NAME = f"{_PASSWORD}|{_KEY}"
 _VALUE = r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"']*[^\s"'.,;)]))"""
-# Where credentials stand. The value is the last group that takes part in a match.
-CONTEXTS = tuple(
-    re.compile(pattern, re.IGNORECASE)
-    for pattern in (
-        rf"""(?:{_NAME})(?:s|[_-]\w{{1,24}})?["']?[ \t]*+(?::=|=>|[:=])[ \t]*+{_VALUE}""",
-        rf"(?:{_PASSWORD}) (?:is|ist|est|es) (?![^\W\d_]++[.,;!?]?(?:\s|$)){_VALUE}",
-        rf"--(?:{_NAME}) ++(?!-){_VALUE}",
-        r"://[^\s:/@]*+:([^\s/@]++)@",
-        r"\b(?:bearer|authorization: basic) (?![a-z]++\.?(?:\s|$))([\w.~+/-]*[\w~+/-]=*)",
-    )
+_SET = rf"""["']?[ \t]*+(?::=|=>|=|:(?=[ \t]*+["']))[ \t]*+{_VALUE}"""
+_GIVEN = rf"""["']?[ \t]*+(?::=|=>|[:=])[ \t]*+{_VALUE}"""
+CONTEXTS = (
+    Context(r"://[^\s:/@]*+:([^\s/@]++)@", 8, 8),
+    Context(rf"(?:{_PASSWORD}){_SET}", 14, 14),
+    Context(rf"--(?:{_NAME}) ++(?!-){_VALUE}", 14, 24),
+    Context(rf"(?:{_PASSWORD}){_GIVEN}", 14, 24),
+    Context(rf"(?:{_SPOKEN}) (?:is|ist|est|es) {_VALUE}", 14, inf),
+    Context(rf"(?:{_KEY}){_GIVEN}", 24, 32),
+    Context(r"\b(?:bearer|authorization: basic) ([\w.~+/-]*[\w~+/-]=*)", 32, inf),
+    # A plural or a compound, such as ``tokens`` or ``token_type``, mostly speaks about secrets.
+    Context(rf"(?:{_NAME})(?:s|[_-]\w{{1,24}}){_GIVEN}", 48, inf),
+)
+# Templates, variables, calls, links and placeholders refer to a secret without giving it away.
+REFERENCE = re.compile(
+    r"\$[{(]|\{\{|\$[A-Z_]+$|%\w+%$|<[\w -]+>?$|\[\w+\]$|[A-Za-z_.]+[(\[]$|https?://"
+    rf"|(?i:(?:{'|'.join(PLACEHOLDER_WORDS)})(?:[ _.-]|$))++$"
 )
-# Templates, variables and calls refer to a secret without giving it away.
-REFERENCE = re.compile(r"\$[{(]|\{\{|\$[A-Z_]+$|%\w+%$|<[\w -]+>$|\[\w+\]$|[A-Za-z_.]+[(\[]$")
 # Matches every text in which a format or a context occurs. Arrow tests it in one linear pass.
 WORTH_SCANNING = f"(?i:{_NAME}|bearer|authorization)|://[^/@ ]*@|AKIA|[0-9a-f]{{24}}"
 
@@ -70,15 +91,25 @@ SPANS = pa.list_(
 )
 
 
-def _spans(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
+def _is_like_a_word(value: str) -> bool:
+    word = value.rstrip("!?")
+    return word.isalpha() and (word.islower() or word.istitle())
+
+
+def _spans(text: str, guesser: Guesser, contexts: Sequence[Context]) -> list[tuple]:
     spans = [
         (kind, *match.span(), None, None)
         for kind, (pattern, group, least) in FORMATS.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= least
     ]
-    places = {match.span(match.lastindex) for each in CONTEXTS for match in each.finditer(text)}
-    for start, end in places:
+    places = {}
+    for pattern, min_bits, word_bits in contexts:
+        for match in re.finditer(pattern, text, re.IGNORECASE):
+            place, value = match.span(match.lastindex), match[match.lastindex]
+            needed = word_bits if _is_like_a_word(value) else min_bits
+            places[place] = min(needed, places.get(place, inf))
+    for (start, end), min_bits in places.items():
         if not REFERENCE.match(value := text[start:end]):
             segments = guesser.cheapest(value)
             if (bits := sum(segment.bits for segment in segments)) >= min_bits:
@@ -88,43 +119,50 @@ def _spans(text: str, guesser: Guesser, min_bits: float) -> list[tuple]:
 
 
 def secret_spans(
-    text: Column, min_bits: float = WEAK_BITS, words: Sequence[str] = COMMON_WORDS
+    text: Column, dictionary: Sequence[str], contexts: Sequence[Context] = CONTEXTS
 ) -> Column:
     """The spans of a non-null text, by start and then in the order of ``KINDS``.
 
-    Matches of the ``FORMATS`` are always there. A value in one of the ``CONTEXTS`` is added if it
-    costs ``min_bits`` or more to guess, with those ``bits`` and its ``makeup``, such as
+    Matches of the ``FORMATS`` are always there. A value in one of the ``contexts`` is added if it
+    costs enough to guess for that context, with those ``bits`` and its ``makeup``, such as
     ``word+date``. Spans of different kinds may overlap.
     """
-    guesser = Guesser(words)
+    guesser = Guesser(dictionary)
 
     @F.arrow_udf(from_arrow_type(SPANS))
     def scan(texts: pa.Array) -> pa.Array:
         spans = [[]] * len(texts)
         for at in pc.indices_nonzero(pc.match_substring_regex(texts, WORTH_SCANNING)).tolist():
-            spans[at] = _spans(texts[at].as_py(), guesser, min_bits)
+            spans[at] = _spans(texts[at].as_py(), guesser, contexts)
         return pa.array(spans, SPANS)
 
     return scan(text)
 
 
+def _spans_of(
+    docs: DataFrame, dictionary: Sequence[str] | None, contexts: Sequence[Context]
+) -> Column:
+    dictionary = frequent_words(docs) if dictionary is None else dictionary
+    return secret_spans(text_or_empty(), dictionary, contexts)
+
+
 def find_secrets(
-    docs: DataFrame, min_bits: float = WEAK_BITS, words: Sequence[str] = COMMON_WORDS
+    docs: DataFrame, dictionary: Sequence[str] | None = None, contexts: Sequence[Context] = CONTEXTS
 ) -> DataFrame:
     """Add the ``secret_spans`` of each text as ``secrets``.
 
-    A null or empty text has none. Texts and values of any length are scanned whole, repeated rows
-    each get their answer, and an empty table gives no rows. A column ``secrets`` is replaced.
+    Without a ``dictionary``, that of ``docs`` is counted first. A null or empty text has no spans.
+    Texts and values of any length are scanned whole, a cost just on its threshold counts, repeated
+    rows each get their answer, and an empty table gives no rows. A column ``secrets`` is replaced.
     """
-    spans = secret_spans(text_or_empty(), min_bits, words)
-    return with_fields(docs, F.struct(spans.alias("secrets")))
+    return with_fields(docs, F.struct(_spans_of(docs, dictionary, contexts).alias("secrets")))
 
 
 def redact_secrets(
-    docs: DataFrame, min_bits: float = WEAK_BITS, words: Sequence[str] = COMMON_WORDS
+    docs: DataFrame, dictionary: Sequence[str] | None = None, contexts: Sequence[Context] = CONTEXTS
 ) -> DataFrame:
     """The same rows and columns, with a mark in place of each secret. A null text stays null."""
-    spans = secret_spans(text_or_empty(), min_bits, words)
+    spans = _spans_of(docs, dictionary, contexts)
     found = docs.select(F.struct("*").alias("row"), F.explode(F.array(spans)).alias("spans"))
     clean = redacted(F.col("row.text"), F.col("spans"))
     return found.select(F.col("row").withField("text", clean).alias("row")).select("row.*")

@@ -4,14 +4,17 @@ import hashlib
 import random
 import re
 from functools import cache
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from shelfcast.llm.guess_cost import SEGMENT_BITS, Guesser, character_bits
+from shelfcast.llm import guess_cost
+from shelfcast.llm.guess_cost import SEGMENT_BITS, Guesser, character_bits, periodic_stretches
 from shelfcast.llm.secret_scan import BASE_KINDS, find_secrets, redact_secrets
 from shelfcast.llm.spans import span_report
+from shelfcast.llm.word_ranks import frequent_words
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -26,6 +29,27 @@ def plain_spans(text):
     return [f"{BASE_KINDS[rank]}:{start}:{end}" for start, rank, end in sorted(spans)]
 
 
+def walk_bits(part):
+    """What the whole of ``part`` costs as a walk, on each layout on which it is one."""
+    keys = part.lower().translate(guess_cost.UNSHIFTED)
+    n_shifts = sum(a != b for a, b in pairwise([False, *(a != b for a, b in zip(part, keys))]))
+    for layout in guess_cost.LAYOUTS:
+        if len(keys) > 2 and all(moves := [layout.get(a + b) for a, b in pairwise(keys)]):
+            n_turns = sum(a != b for a, b in pairwise(moves))
+            yield guess_cost.WALK_BITS + 0.4 * (len(keys) - 2) + 2 * n_turns + n_shifts
+
+
+@settings(max_examples=300, deadline=None)
+@given(strategies.text("ab", max_size=24), strategies.integers(1, 3), strategies.text("abc"))
+def test_repeats_of_every_period_are_found(unit, n_copies, lead):
+    value, expected = lead + unit * n_copies, {}
+    for period in range(1, len(value)):
+        marks = "".join("01"[a == b] for a, b in zip(value, value[period:]))
+        for match in re.finditer(f"1{{{period},}}", marks):
+            expected.setdefault((match.start(), match.end() + period), period)
+    assert sorted(periodic_stretches(value)) == sorted((*at, p) for at, p in expected.items())
+
+
 @settings(max_examples=150, deadline=None)
 @given(strategies.lists(strategies.sampled_from(PARTS), max_size=6).map("".join))
 def test_no_segmentation_is_cheaper_than_the_one_found(value):
@@ -37,6 +61,7 @@ def test_no_segmentation_is_cheaper_than_the_one_found(value):
         options = [(each.end, each.bits) for each in patterns if each.start == start]
         for end in range(start + 1, len(value) + 1):
             options.append((end, sum(map(character_bits, value[start:end]))))
+            options += [(end, bits) for bits in walk_bits(value[start:end])]
         return min((SEGMENT_BITS + bits + least(end) for end, bits in options), default=0)
 
     segments = guesser.cheapest(value)
@@ -53,6 +78,8 @@ def test_no_segmentation_is_cheaper_than_the_one_found(value):
         ("1qazxsw2", ["walk"]),
         ("k7Rk7Rk7Rk7R", ["brute", "repeat"]),
         ("dragon123456J%8v", ["word", "walk", "brute"]),
+        ("abcdefghijklmnopqrstuvwxyz", ["walk"]),
+        ("k7R%m2Xq9Lz4Vb8Tn1Hw" * 3, ["brute", "repeat"]),
         ("", []),
     ],
 )
@@ -83,11 +110,16 @@ def test_credentials_are_told_from_placeholders(spark):
         "😀 Mein Passwort ist Tiger1987!x.": ("weak_credential", "Tiger1987!x"),
         "run --passphrase 'j7 Kp2 vX9 m'": ("strong_credential", "j7 Kp2 vX9 m"),
         "Authorization: Bearer Zk3.p9Qw-7Lm2Xc": ("strong_credential", "Zk3.p9Qw-7Lm2Xc"),
+        "mysql://root:dragon123@db/x": ("weak_credential", "dragon123"),
+        "db_pass = Summer2019": ("weak_credential", "Summer2019"),
+        "SECRET_KEY_BASE: u8Jq2-Zr5Xw7_Kd1": ("strong_credential", "u8Jq2-Zr5Xw7_Kd1"),
     }
     harmless = [
         *(f"pwd = {value}" for value in ("changeme", "xxxxxxxxxxxxxxxx", "123456", "qwertyuiop")),
         *("pwd: ${DB_PWD}", "pwd: <your own>", "pwd = os.environ['DB']", "pwd: ********"),
         *("The password is complicated.", "the bearer of letters", prose(0, 5000)),
+        *("Cooking secrets: patience", "Total tokens: approximately", "token_type: identifier"),
+        *("pwd = your_password_here", "ftp://user:password@host", "tokens: 1,250,000"),
     ]
     rows = by_id(find_secrets(documents(spark, [*credentials, *harmless])))
     found = [[(s.kind, row.text[s.start : s.end]) for s in row.secrets] for row in rows]
@@ -95,6 +127,14 @@ def test_credentials_are_told_from_placeholders(spark):
     assert rows[2].secrets[0].makeup == "word+date+brute"
 
 
+def test_the_words_of_the_corpus_are_cheap_to_guess_and_its_leaks_are_not(spark):
+    texts = ["It was Forgotten, long forgotten and long gone", "so long", "a b c", None]
+    docs = documents(spark, [*texts, "Pwd: forgotten", *["Pwd: xkqzvwjm"] * 3])
+    assert frequent_words(docs) == ["long", "forgotten"] and frequent_words(docs, 1) == ["long"]
+    assert [len(row.secrets) for row in by_id(find_secrets(docs))[4:]] == [0, 1, 1, 1]
+    assert len(by_id(find_secrets(docs, dictionary=[]))[4].secrets) == 1
+
+
 def test_redaction_removes_the_secrets_and_nothing_else(spark):
     leak = f'é😀 token = "{"0123abcd" * 5}" and AKIA{"Z7" * 8}\npwd=k#9Tz!q2Lx@7'
     texts = [leak, leak, *ODD_TEXTS]
