@@ -4,7 +4,7 @@ Nothing is shuffled and no user function runs. The measures follow those of Rae
 Language Models" (2021), appendix A.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,15 +18,16 @@ WINDOW_WORDS = 8
 # Enough for any place in an array.
 START_BITS = 31
 
-# The commonest function words of English, French, German and Spanish, one language to a line.
-STOP_WORDS = frozenset(
-    """
-    the of and to a in is that it for was on with as be by this are at from have not or an
-    de la le et les des en un du une que pour est par qui dans avec sur pas au il ne se ce
-    der die und in den von zu das mit sich des auf für ist im nicht dem ein eine als auch es
-    de la que el en y los se del las un por con no su una para es al lo como más
-    """.split()
-)
+# The commonest function words of English, French, German and Spanish.
+STOP_WORDS = {
+    "en": "the of and to a in is that it for was on with as be by this are at from have not or an",
+    "fr": "de la le et les des en un du une que pour est par qui dans avec sur pas au il ne se ce",
+    "de": "der die und in den von zu das mit sich des auf für ist im nicht dem ein eine als auch "
+    "es",
+    "es": "de la que el en y los se del las un por con no su una para es al lo como más",
+}
+# For each language code, its stop words in lower case and separated by spaces.
+type StopWords = Mapping[str, str]
 
 
 class Rule(NamedTuple):
@@ -120,7 +121,7 @@ def _repeat_words(words: Column) -> Column:
     return let(_run_hashes(words, WINDOW_WORDS), count)
 
 
-def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[str]) -> Column:
+def _counts(text: Column, words: Column, lines: Column, n_stop_words: Column) -> Column:
     def chars(parts: Column) -> Column:
         return F.length(F.concat_ws("", parts))
 
@@ -136,7 +137,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Collection[s
         "n_symbols": matches("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeat_words(words),
-        "n_stop_words": F.size(F.filter(words, lambda w: F.lower(w).isin(sorted(stop_words)))),
+        "n_stop_words": n_stop_words,
         "n_letterless_words": matches(r"(?:^|\s)[^\s\p{L}]++(?!\S)"),
         "n_upper_case": matches(r"\p{Lu}"),
         "n_lines": F.size(lines),
@@ -166,36 +167,49 @@ def _verdict(counts: Column, rules: Sequence[Rule]) -> Column:
     return record
 
 
+def _has_stop_words(docs: DataFrame, stop_words: StopWords) -> Column:
+    """False for a row whose ``lang``, such as ``fi`` or ``ru-RU``, names a language not listed."""
+    if "lang" not in docs.columns:
+        return F.lit(True)
+    code = F.regexp_extract(F.lower(text_or_empty("lang")), "^[a-z]*", 0)
+    return code.isin("", *stop_words)
+
+
 def assessment(
-    text: Column, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: StopWords = STOP_WORDS
 ) -> Column:
-    """The compiled rules: one struct with the counts, ratios and verdict of a non-null text."""
+    """The compiled rules: one struct with the counts, ratios and verdict of a row of ``docs``."""
+    text, listed = text_or_empty(), set(" ".join(stop_words.values()).split())
     all_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counts = let(
-        words_of(text),
-        lambda words: let(all_lines, lambda lines: _counts(text, words, lines, stop_words)),
-    )
+
+    def counted(words: Column) -> Column:
+        n_stop_words = F.size(F.filter(words, lambda word: F.lower(word).isin(sorted(listed))))
+        n_stop_words = F.when(_has_stop_words(docs, stop_words), n_stop_words)
+        return let(all_lines, lambda lines: _counts(text, words, lines, n_stop_words))
+
+    counts = let(words_of(text), counted)
     return let(counts, lambda known: _verdict(known, rules))
 
 
 def assess(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: StopWords = STOP_WORDS
 ) -> DataFrame:
     """Add the counts and ``RATIOS`` of each text, ``base_failed``, ``kept`` and ``failed_rules``.
 
     ``base_failed`` marks texts of under 20 words, or with over 30% of them in repeated 8-word
     windows. A text is kept if it fails neither that nor a rule; a value on a bound passes. Lines
-    count only if they hold a word. Give ``stop_words`` for languages other than the four built in.
+    count only if they hold a word. A text whose ``lang`` has no ``stop_words`` is not held to that
+    rule, and has a null count of them. One without a language is judged by all the lists together.
 
     A null or empty text has counts of 0 and null ratios, and is not kept. Each row is judged on its
     own and whole, however long or often repeated it is. Input columns with the names of added ones
     are replaced, and an empty table gives no rows.
     """
-    return with_fields(docs, assessment(text_or_empty(), rules, stop_words))
+    return with_fields(docs, assessment(docs, rules, stop_words))
 
 
 def keep_good(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Collection[str] = STOP_WORDS
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: StopWords = STOP_WORDS
 ) -> DataFrame:
     """The rows that ``assess`` keeps, with their columns as they are."""
-    return docs.where(assessment(text_or_empty(), rules, stop_words)["kept"])
+    return docs.where(assessment(docs, rules, stop_words)["kept"])
