@@ -11,9 +11,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfcast.llm.expressions import array_scan, array_sum, let
+from shelfcast.llm.personal_words import (
+    CUES,
+    GIVEN_NAMES,
+    IMPERSONAL_WORDS,
+    MONTHS,
+    STREETS,
+    STREETS_FIRST,
+    THING_CUES,
+    TITLES,
+    UNITS,
+)
 
-CONTEXT_CHARS = 40
-CANDIDATES = "array<struct<kind:string,start:int,end:int,value:string,before:string,after:string>>"
+# How far on either side of a candidate, or of the list that it stands in, its features look.
+CONTEXT_CHARS = 80
+# The distance, in words, of a cue that is not there.
+NO_CUE = 99
+CANDIDATES = "array<struct<kind:string,start:int,end:int,value:string,is_listed:boolean>>"
+_LIST_GAP = r"^[ ,;/&]++(?:(?:or|and|ou|et|oder|und|o|y) )?\z"
+# A full stop after a short word is taken for that of an abbreviation.
+_SENTENCE_END = r"(?i)(?<=[\p{L}0-9]{4})(?<!prof)[.!?]\s|\n\n"
 
 
 def digits_of(value: Column) -> Column:
@@ -68,7 +85,7 @@ CLUES = {
     "at_sign": "@",
     "colon": ":",
     "spelled": r"(?i)[ \[(](?:dot[ \])]|at[\])]|at [\w-]++\.[a-z]|@)",
-    "capital": r" \p{Lu}",
+    "capital": r"\p{Lu}(?:\p{Ll}++|\p{Ll}{0,3}+\.) \p{Lu}",
 }
 
 # Formats that are personal data whenever a match passes its test.
@@ -85,10 +102,8 @@ BASE_FORMATS: dict[Generator, Callable[[Column], Column]] = {
 
 _AT = r"(?: ?[\[(](?i:at)[\])] ?| (?i:at|@) |@)"
 _DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
-_NAME = r"\p{Lu}\p{Ll}{1,24}+"
-_TITLES = "Dear|Dr|Mr|Mrs|Ms|Mx|Prof|Herr|Frau|Monsieur|Madame|Mme|Señora?|Sra?|Patient|Customer"
-_STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Way|Court"
-_STREETS_FIRST = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]alle|[Aa]venida"
+_NAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,24}+(?:-\p{Lu}\p{Ll}{1,24}+)?"
+_DAY = "[0-9]{1,2}(?:st|nd|rd|th)?"
 
 # Loose patterns, whose matches overlap those of others and are mostly not personal data.
 GENERATORS = (
@@ -100,45 +115,60 @@ GENERATORS = (
     Generator("ipv6", "colon", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("card_number", "digit", r"(?<![0-9])[0-9](?:[ .-]?[0-9]){12,18}(?![0-9])"),
     Generator("card_number", "digit", r"(?<![0-9])[0-9]{4}(?:[ .-]?[0-9]{4}){3}(?![0-9])"),
-    Generator("local_phone", "digit", r"(?<![0-9])\(?[0-9](?:(?:\) ?|[ ./-])?[0-9]){6,}+"),
+    Generator(
+        "local_phone",
+        "digit",
+        r"(?<![0-9])(?:\((?=[0-9]{1,5}\)))?[0-9](?:(?:\) ?|[ ./-])?[0-9]){6,}+",
+    ),
     Generator("national_id", "digit", r"(?<![\w-])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![\w-])"),
+    Generator(
+        "national_id",
+        "digit",
+        r"\b(?:[A-Z]{1,2}(?: ?[0-9]){6,13}(?: ?[A-Z])?|[0-9]{7,8}[A-Z])\b",
+    ),
     Generator("iban", "digit", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b"),
-    Generator("birth_date", "digit", r"(?<![0-9])[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}(?![0-9])"),
+    Generator("bank_account", "digit", r"(?<![\w.-])[0-9]{7,12}(?![\w-])"),
+    Generator(
+        "birth_date",
+        "digit",
+        r"(?<![0-9])[0-9]{1,4}([./-])[0-9]{1,2}\1[0-9]{1,4}(?![0-9])"
+        rf"|\b(?:{_DAY}\.?(?: of| de)? (?:{MONTHS})(?: de)?|(?=[A-Z])(?:{MONTHS})\.? {_DAY})"
+        r",? [0-9]{4}\b",
+    ),
     Generator(
         "street_address",
         "digit",
-        rf"\b[0-9]{{1,5}},? (?:(?:{_NAME} ){{1,3}}(?:{_STREETS})\b"
-        rf"|(?:{_STREETS_FIRST})(?: de| du| des| la){{0,2}}(?: {_NAME}){{1,3}}|{_NAME} {_NAME})"
+        rf"\b[0-9]{{1,5}}[A-Za-z]?,? (?:(?:{_NAME} ){{1,3}}(?:{STREETS})\b"
+        rf"|(?:{STREETS_FIRST})(?: de| du| des| la){{0,2}}(?: {_NAME}){{1,3}}|{_NAME} {_NAME})"
         rf"|(?:\p{{Lu}}\p{{Ll}}{{1,24}}(?:straße|weg|platz)|(?:Calle|Avenida) {_NAME})"
         r" [0-9]{1,4}\b",
     ),
-    Generator("name", "capital", rf"(?=\p{{Lu}})(?!(?:{_TITLES})\b){_NAME}(?: {_NAME}){{1,2}}"),
+    Generator("name", "capital", rf"(?=\p{{Lu}})(?!(?:{TITLES}|Dear)\b){_NAME}(?: {_NAME}){{1,2}}"),
+    Generator(
+        "name",
+        "capital",
+        rf"(?=\p{{Lu}})(?<!\p{{L}})(?=\p{{L}}++ \p{{Lu}})(?:{GIVEN_NAMES})(?: \p{{Lu}}\.)?"
+        rf"(?: {_NAME}){{1,2}}|(?=\p{{Lu}})(?<=\b(?:{TITLES})\.? ){_NAME}",
+    ),
+)
+# Shapes of a value that the trees are told about.
+_SHAPES = (
+    r"(?i)\bdot\b",
+    r"(?i)\b(?:com|org|net|edu|gov|io|fr|uk)$",
+    r"^\(?0[1-9][0-9]{0,3}[) ./-]",
+    r"^(?:1-)?\(?[2-9][0-9]{2}[) .-]++[0-9]{3}[ .-][0-9]{4}$",
+    r"^[0-9]{1,3}(?:[ .][0-9]{3})++$",
+    r"^[0-9]{1,4}([./-])[0-9]{1,2}\1(?:[0-9]{1,2}|(?:19|20)[0-9]{2})$",
+    rf"\b(?:{STREETS}|{STREETS_FIRST})\b|straße|weg |platz ",
+    rf"^(?:{GIVEN_NAMES}) ",
+    rf"\b(?:{IMPERSONAL_WORDS})\b",
 )
 BASE_KINDS = tuple(generator.kind for generator in BASE_FORMATS)
 LEARNED_KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
-# Words that announce each kind in English, French, German and Spanish.
-CUES = {
-    "spelled_email": "e-?mail|mail|write|contact|reach|courriel|correo",
-    "ipv6": "ip|ipv6|client|host|login",
-    "card_number": "card|visa|mastercard|amex|carte|kreditkarte|tarjeta",
-    "local_phone": "phone|tel|call|mobile|cell|fax|téléphone|tél|telefon|handy|teléfono|móvil",
-    "national_id": "ssn|social security|taxpayer|passport|passeport|ausweis|pasaporte",
-    "iban": "iban|account|compte|konto|cuenta",
-    "birth_date": "born|birth(?:day)?|dob|née?|naissance|geboren|geburtsdatum|nacid[oa]|nacimiento",
-    "street_address": "address|lives?|home|ship|adresse|habite|wohnt|dirección|vive",
-    "name": f"name|signed|regards|nom|appelle|heiße|nombre|llamo|{_TITLES.lower()}",
-}
-# Words that announce a number or name of a thing, and units that follow a quantity.
-THING_CUES = (
-    "order|invoice|isbn|sku|serial|version|build|tracking|ticket|reference|part|model|total|"
-    "released|published|updated|chapter|product|commande|facture|bestellung|rechnung|pedido|factura"
-)
-UNITS = r"%|€|\$|(?:eur|usd|km|kg|ms|bytes|units|items|people|views)\b"
-
 
 def candidates(text: Column, generator: Generator) -> Column:
-    """The leftmost non-overlapping matches, with their places and the text on either side."""
+    """The leftmost non-overlapping matches, their places, and whether each goes on with a list."""
 
     def located(values: Column, gaps: Column) -> Column:
         strides = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
@@ -149,8 +179,7 @@ def candidates(text: Column, generator: Generator) -> Column:
                 (end - F.length(values[i])).alias("start"),
                 end.alias("end"),
                 values[i].alias("value"),
-                F.lower(F.right(gaps[i], F.lit(CONTEXT_CHARS))).alias("before"),
-                F.lower(F.left(gaps[i + 1], F.lit(CONTEXT_CHARS))).alias("after"),
+                ((i > 0) & gaps[i].rlike(_LIST_GAP)).alias("is_listed"),
             )
 
         return F.transform(array_scan(strides, lambda a, b: a + b), candidate)
@@ -162,7 +191,35 @@ def candidates(text: Column, generator: Generator) -> Column:
     return let(F.regexp_extract_all(text, F.lit(generator.pattern), 0), from_values)
 
 
-def all_candidates(text: Column) -> Column:
+def _in_context(text: Column, found: Column, reach: int) -> Column:
+    """Add what of its sentence stands ``before`` and ``after`` each candidate.
+
+    All members of a list get what stands before the first. The text is cut into blocks once, since
+    a substring is found by walking from the beginning of its text.
+    """
+
+    def framed(blocks: Column, leaders: Column) -> Column:
+        def sentences(start: Column, end: Column) -> Column:
+            near = F.concat_ws("", F.slice(blocks, F.floor(start / reach).cast("int") + 1, 2))
+            return F.split(F.substr(near, start % reach + 1, end - start), _SENTENCE_END)
+
+        def with_sides(each: Column, at: Column) -> Column:
+            lead = found[leaders[at]].start
+            before = F.element_at(sentences(F.greatest(lead - reach, F.lit(0)), lead), -1)
+            after = sentences(each.end, each.end + reach)[0]
+            return each.withField("before", F.lower(before)).withField("after", after)
+
+        return F.transform(found, with_sides)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{reach}}}"), 0)
+    own_places = F.transform(found, lambda each, at: F.when(each.is_listed, 0).otherwise(at))
+    return let(
+        F.when(F.size(found) > 0, blocks),
+        lambda cut: let(array_scan(own_places, F.greatest), lambda leaders: framed(cut, leaders)),
+    )
+
+
+def all_candidates(text: Column, context_chars: int = CONTEXT_CHARS) -> Column:
     """The valid matches of the ``BASE_FORMATS`` and all the proposals of the ``GENERATORS``."""
 
     def proposed(generator: Generator) -> Column:
@@ -173,7 +230,7 @@ def all_candidates(text: Column) -> Column:
         found = F.concat(*(proposed(g) for g in (*BASE_FORMATS, *GENERATORS) if g.clue == clue))
         return F.when(text.rlike(CLUES[clue]), found).otherwise(F.array().cast(CANDIDATES))
 
-    return F.concat(*map(given, CLUES))
+    return let(F.concat(*map(given, CLUES)), lambda found: _in_context(text, found, context_chars))
 
 
 def features(candidate: Column) -> Column:
@@ -183,30 +240,42 @@ def features(candidate: Column) -> Column:
     def count(pattern: str) -> Column:
         return F.regexp_count(value, F.lit(pattern))
 
-    def announced(words: str) -> Column:
-        """One of the words comes before, with at most three short ones in between."""
-        between = r"(?:\P{L}++\p{L}{1,6}+){0,3}\P{L}*+"
-        return before.rlike(rf"(?<!\p{{L}})(?:{words}){between}\z")
+    def words_since(cues: str) -> Column:
+        pattern = rf"(?s)^.*(?<!\p{{L}})(?:{cues})(?!\p{{L}})(.+)"
+        rest = F.regexp_extract(F.concat(before, F.lit(" ")), pattern, 1)
+        return let(rest, lambda it: F.when(it != "", F.regexp_count(it, F.lit(r"\p{L}+"))))
+
+    def named_after(cues: str) -> Column:
+        return F.lower(after).rlike(rf"^(?:[ (,]++\p{{L}}++){{0,4}}[ (,]++(?:{cues})(?!\p{{L}})")
+
+    def for_own_cues(measure: Callable[[str], Column]) -> Column:
+        return F.coalesce(*(F.when(kind == name, measure(cues)) for name, cues in CUES.items()))
 
     groups = F.transform(F.regexp_extract_all(value, F.lit("[0-9]+"), 0), lambda g: F.length(g))
     checks_out = F.when(kind == "iban", iban_remainder(value) == 1).when(
         kind == "card_number", luhn_remainder(digits_of(value)) == 0
     )
-    described = [
+    of_format = [
         *(kind == name for name in LEARNED_KINDS),
         F.length(value),
         *map(count, ("[0-9]", "[0-9]+", r"\p{L}", " ", "-", r"\.", "/", ":", "::", r"[(\[]")),
         F.get(groups, 0),
         F.try_element_at(groups, F.lit(-1)),
         F.array_max(groups),
-        value.rlike(r"(?i)\bdot\b"),
-        value.rlike(r"(?i)\b(?:com|org|net|edu|gov|io|fr|uk)$"),
-        value.rlike(rf"\b(?:{_STREETS}|{_STREETS_FIRST})\b|straße|weg |platz "),
         checks_out,
-        F.coalesce(*(F.when(kind == name, announced(words)) for name, words in CUES.items())),
-        announced("|".join(CUES.values())),
-        announced(THING_CUES),
+        *map(value.rlike, _SHAPES),
+    ]
+    of_context = [
+        for_own_cues(named_after),
+        before.rlike(rf"(?<!\p{{L}})(?:{TITLES.lower()})\.? \z"),
+        before.rlike(r"(?<!\p{L})(?:the|an?|in|of) \z"),
         before.rlike(r"[\w#/=€$-]\z"),
-        after.rlike(rf"^ ?(?:{UNITS})"),
+        after.rlike(rf"(?i)^ ?(?:{UNITS})(?!\p{{L}})"),
+        after.rlike(r"^ \p{Lu}"),
     ]
-    return F.array(*(F.coalesce(each.cast("double"), F.lit(0.0)) for each in described))
+    distances = (for_own_cues(words_since), words_since(THING_CUES))
+    distances = F.array(*(F.coalesce(distance, F.lit(NO_CUE)) for distance in distances))
+    return F.concat(
+        F.array(*(F.coalesce(each.cast("double"), F.lit(0.0)) for each in of_format + of_context)),
+        let(distances, lambda both: F.array_append(both, both[0] - both[1])).cast("array<double>"),
+    )

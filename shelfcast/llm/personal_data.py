@@ -1,25 +1,30 @@
 """Personal data in texts: known formats, and loose candidates that boosted trees accept.
 
-MLlib fits the trees, which are then compiled into a column expression. A scan is therefore one
-projection of built-in functions, with no shuffle and no user function.
+MLlib fits the trees, which are then compiled into a column expression. A scan therefore takes only
+built-in functions, with no shuffle and no user function.
 """
 
 import json
 import re
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import reduce
-from operator import add
 from statistics import median_low
+from uuid import uuid4
 
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.files import Location
 from shelfcast.llm.expressions import array_scan, let, text_or_empty, with_fields
-from shelfcast.llm.personal_candidates import BASE_KINDS, LEARNED_KINDS, all_candidates, features
+from shelfcast.llm.personal_candidates import (
+    BASE_KINDS,
+    CONTEXT_CHARS,
+    LEARNED_KINDS,
+    all_candidates,
+    features,
+)
 from shelfcast.llm.spans import redacted
 from shelfcast.runtime import ROWS_PER_TASK, checkpoint
 
@@ -40,12 +45,21 @@ def _read_tree(lines: Iterator[str], weight: float) -> Tree:
     return int(split[1]), float(split[2]), low, _read_tree(lines, weight)
 
 
-def _tree_value(tree: Tree, values: Column) -> Column:
+def read_trees(fitted: GBTClassificationModel) -> tuple[Tree, ...]:
+    """The trees of an MLlib model, with their leaves weighted."""
+    described = re.split(r"Tree \d+ \(weight.*\n", fitted.toDebugString)[1:]
+    return tuple(
+        _read_tree(iter(tree.splitlines()), weight)
+        for tree, weight in zip(described, fitted.treeWeights, strict=True)
+    )
+
+
+def _tree_sql(tree: Tree, values: str) -> str:
     if isinstance(tree, float):
-        return F.lit(tree)
+        return f"{tree!r}D"
     feature, bound, low, high = tree
-    below = F.when(values[feature] <= bound, _tree_value(low, values))
-    return below.otherwise(_tree_value(high, values))
+    low, high = _tree_sql(low, values), _tree_sql(high, values)
+    return f"CASE WHEN {values}[{feature}] <= {bound!r}D THEN {low} ELSE {high} END"
 
 
 @dataclass(frozen=True)
@@ -54,14 +68,25 @@ class PersonalDataModel:
 
     trees: tuple[Tree, ...]
     thresholds: dict[str, float]
+    context_chars: int = CONTEXT_CHARS
+
+    def score_sql(self, values: str) -> str:
+        """SQL for the probability that a candidate with these feature values is personal data."""
+        margin = " + ".join(["0D", *(_tree_sql(tree, values) for tree in self.trees)])
+        return f"1 / (1 + exp(-2 * ({margin})))"
+
+    def proposals(self, text: Column) -> Column:
+        """The places of the candidates in a non-null text, and the features ``x`` of loose ones."""
+
+        def described(found: Column) -> Column:
+            places = (found[name].alias(name) for name in ("kind", "start", "end"))
+            is_loose = found.kind.isin(*LEARNED_KINDS)
+            return F.struct(*places, F.when(is_loose, features(found)).alias("x"))
 
-    def score(self, values: Column) -> Column:
-        """The probability that a candidate with these feature values is personal data."""
-        margin = reduce(add, (_tree_value(tree, values) for tree in self.trees), F.lit(0.0))
-        return 1 / (1 + F.exp(-2 * margin))
+        return F.transform(all_candidates(text, self.context_chars), described)
 
-    def spans(self, text: Column) -> Column:
-        """``kind``, ``start``, ``end`` and ``score`` of the personal data in a non-null text.
+    def spans(self, proposals: str) -> Column:
+        """``kind``, ``start``, ``end`` and ``score`` of those that stay of a column of proposals.
 
         They come by start and then in the order of ``KINDS``. Valid matches of the base formats
         have score 1 and always stay. An accepted candidate stays unless another span contains it.
@@ -69,12 +94,6 @@ class PersonalDataModel:
         bounds = dict.fromkeys(BASE_KINDS, 0.0) | self.thresholds
         threshold = F.create_map(*(F.lit(part) for pair in bounds.items() for part in pair))
 
-        def scored(found: Column) -> Column:
-            learned = let(features(found), self.score)
-            score = F.when(found.kind.isin(*BASE_KINDS), 1.0).otherwise(learned)
-            places = (found[name].alias(name) for name in ("kind", "start", "end"))
-            return F.struct(*places, score.alias("score"))
-
         def in_order(spans: Column, longest_first: bool) -> Column:
             def keyed(span: Column) -> Column:
                 rank = F.array_position(F.lit(list(KINDS)), span.kind)
@@ -90,12 +109,14 @@ class PersonalDataModel:
             reaches = array_scan(spans["end"], F.greatest)
             return let(reaches, lambda r: F.filter(spans, lambda s, i: stays(s, F.get(r, i - 1))))
 
-        judged = F.transform(all_candidates(text), scored)
+        score = f"CASE WHEN p.x IS NULL THEN 1D ELSE {self.score_sql('p.x')} END"
+        fields = f"'kind', p.kind, 'start', p.start, 'end', p.end, 'score', {score}"
+        judged = F.expr(f"transform({proposals}, p -> named_struct({fields}))")
         accepted = F.filter(judged, lambda span: span.score >= threshold[span.kind])
         return in_order(let(in_order(accepted, True), outermost), False)
 
 
-def _labelled_candidates(examples: DataFrame) -> DataFrame:
+def _labelled_candidates(examples: DataFrame, context_chars: int) -> DataFrame:
     """A candidate is right if half of it or more lies in a true span of its kind."""
     found = F.col("found")
 
@@ -104,7 +125,7 @@ def _labelled_candidates(examples: DataFrame) -> DataFrame:
         return (span.kind == found.kind) & (2 * shared >= found.end - found.start)
 
     texts = examples.select(text_or_empty().alias("text"), "spans")
-    proposed = texts.select("*", F.explode(all_candidates(F.col("text"))).alias("found"))
+    proposed = texts.withColumn("found", F.explode(all_candidates(F.col("text"), context_chars)))
     return proposed.where(found.kind.isin(*LEARNED_KINDS)).select(
         found.kind.alias("kind"),
         features(found).alias("values"),
@@ -131,15 +152,20 @@ def _thresholds(scored: DataFrame, miss_cost: float) -> dict[str, float]:
 
 
 def fit_personal_data_model(
-    examples: DataFrame, miss_cost: float = 2, n_trees: int = 16, max_depth: int = 5, seed: int = 0
+    examples: DataFrame,
+    miss_cost: float = 2,
+    n_trees: int = 20,
+    max_depth: int = 5,
+    context_chars: int = CONTEXT_CHARS,
+    seed: int = 0,
 ) -> PersonalDataModel:
-    """Learn from rows of a ``text`` and its true ``spans``, such as the ``starter_examples``.
+    """Learn from rows of a ``text`` and its true ``spans``, such as the ``planted_examples``.
 
     Three texts in four train the trees. The others calibrate a threshold for each kind, at which a
     missed span counts as ``miss_cost`` needless redactions. Null spans mean none. Examples that
     hold no candidate give a model that finds only the base formats.
     """
-    labelled = checkpoint(_labelled_candidates(examples))
+    labelled = checkpoint(_labelled_candidates(examples, context_chars))
     held_out = F.pmod("lot", F.lit(4)) == 0
     train = labelled.where(~held_out)
     if not (n_rows := train.count()):
@@ -150,13 +176,9 @@ def fit_personal_data_model(
     matrix = checkpoint(train.select(array_to_vector("values").alias("features"), "label"))
     learner = GBTClassifier(maxIter=n_trees, maxDepth=max_depth, stepSize=0.4, seed=seed)
     fitted = learner.setMinInstancesPerNode(5).fit(matrix.coalesce(n_tasks))
-    trees = tuple(
-        _read_tree(iter(tree.toDebugString.splitlines()[1:]), weight)
-        for tree, weight in zip(fitted.trees, fitted.treeWeights)
-    )
-    score = let(F.col("values"), PersonalDataModel(trees, {}).score)
-    scored = labelled.where(held_out).withColumn("score", score)
-    return PersonalDataModel(trees, _thresholds(scored, miss_cost))
+    calibration = labelled.where(held_out).withColumn("features", array_to_vector("values"))
+    scored = fitted.transform(calibration).withColumn("score", vector_to_array("probability")[1])
+    return PersonalDataModel(read_trees(fitted), _thresholds(scored, miss_cost), context_chars)
 
 
 def save_personal_data_model(spark: SparkSession, model: PersonalDataModel, path: str) -> None:
@@ -171,7 +193,12 @@ def load_personal_data_model(spark: SparkSession, path: str) -> PersonalDataMode
         return tuple(map(nested, node)) if isinstance(node, list) else node
 
     stored = json.loads(Location(spark, path).read_text())
-    return PersonalDataModel(tuple(map(nested, stored["trees"])), stored["thresholds"])
+    return PersonalDataModel(**stored | {"trees": tuple(map(nested, stored["trees"]))})
+
+
+def _with_spans(docs: DataFrame, model: PersonalDataModel, name: str) -> DataFrame:
+    proposed = with_fields(docs, F.struct(let(text_or_empty(), model.proposals).alias(name)))
+    return with_fields(proposed, F.struct(model.spans(name).alias(name)))
 
 
 def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
@@ -181,10 +208,11 @@ def find_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     threshold is accepted, repeated rows each get their answer, and an empty table gives no rows.
     An input column ``personal_data`` is replaced.
     """
-    return with_fields(docs, F.struct(let(text_or_empty(), model.spans).alias("personal_data")))
+    return _with_spans(docs, model, "personal_data")
 
 
 def redact_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     """The same rows and columns, with a mark in place of each span. A null text stays null."""
-    spans = let(text_or_empty(), model.spans)
-    return docs.withColumn("text", let(spans, lambda found: redacted(F.col("text"), found)))
+    spans = f"spans_{uuid4().hex}"
+    found = _with_spans(docs, model, spans)
+    return found.withColumn("text", redacted(F.col("text"), F.col(spans))).drop(spans)

@@ -1,21 +1,35 @@
-"""Labelled sentences to train a first personal data model on, for teams that have no labels yet.
+"""Labelled texts for teams that have no labels yet: made-up values planted in their own documents.
 
-Every value is made up: it is drawn at random into a mask, in which ``#`` is a digit, ``%`` a digit
-from 1, ``&`` a hexadecimal digit, ``^`` a capital, ``_`` a small letter, ``!`` a Luhn check digit,
-``~`` a wrong one, and ``??`` the check digits of an IBAN.
+The words around a value come from the documents, as do surnames and the headings that look like
+names. Cues stand at any distance, on either side and in conflict, and values also come in lists.
+
+A value is drawn at random into a mask, in which ``#`` is a digit, ``%`` a digit from 1, ``&`` a
+hexadecimal digit, ``^`` a capital, ``_`` a small letter, ``!`` a Luhn check digit, ``~`` a wrong
+one, ``??`` the check digits of an IBAN, ``$`` a given name, ``<`` a month, ``>`` a kind of street,
+``=`` a word for a place or body, and ``*`` a word of the document.
 """
 
 import json
-from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.expressions import let, with_fields
+from shelfcast.llm import personal_words
+from shelfcast.llm.expressions import let, text_or_empty, with_fields
 from shelfcast.llm.personal_candidates import digits_of, iban_remainder, luhn_remainder
-
-N_EXAMPLES = 12_000
+from shelfcast.llm.personal_words import CUES, THING_CUES, TITLES, UNITS
+from shelfcast.runtime import checkpoint
+
+N_EXAMPLES = 16_000
+N_PASSAGES = 2_000
+PASSAGE_CHARS = 400
+WORD_LISTS = {
+    "$": personal_words.GIVEN_NAMES,
+    "<": personal_words.MONTHS,
+    ">": personal_words.STREETS,
+    "=": personal_words.IMPERSONAL_WORDS,
+}
 ALPHABETS = {
     "#": "0123456789",
     "%": "123456789",
@@ -26,98 +40,144 @@ ALPHABETS = {
 
 
 class Kind(NamedTuple):
-    """How a kind is announced and written. Alternatives are separated by ``|``.
+    """How a kind is written. Here and below, alternatives are separated by ``|``.
 
     A ``clear`` mask is personal data unless it is announced as a thing. A ``vague`` one is so only
-    after one of the kind's ``leads``.
+    beside one of the kind's cues.
     """
 
-    leads: str
     clear: str
     vague: str
 
 
-CAPITALISED = "|".join(
-    " ".join("^" + "_" * length for length in lengths)
-    for n_words in (2, 3)
-    for lengths in product((1, 4, 7, 14), repeat=n_words)
-)
 KINDS = {
     "spelled_email": Kind(
-        "Email: |write to |contact me: |courriel : |mi correo es ",
         "_____ at ______ dot com|____.___ [at] _____ [dot] ___|______(at)_____.__"
         "|____## AT ___ DOT ____ DOT org|___[at]________.net|_____ @ _____.com|____ at ___ dot __",
         "_____ at ______.___|__ at ___.______.com",
     ),
     "ipv6": Kind(
-        "client IP |login from |host: ",
         "2&&&:&&&&:&&&&:&&&:&&&&:&&&&:&&&:&&&&|2&&&:&&&::&&&&:&&&|fe80::&&&:&&&&:&&&&:&&&&"
         "|2&&&:&&&::%",
         "",
     ),
     "card_number": Kind(
-        "card number |Visa |paid with card: |carte bancaire |Kreditkarte |tarjeta ",
         "4###.####.####.###!|%###-####-####-###~|#### #### #### ###~|###############~",
         "4###########!|4### ##### ###!|3### ###### ####~|3#############~|6#################~",
     ),
     "local_phone": Kind(
-        "Phone: |call me at |tel. |my mobile number is |téléphone : |Telefon |teléfono ",
-        "(%##) %##-####|%##-%##-####|%##.%##.####|0% ## ## ## ##|(0%#) #### ####|1-%##-%##-####",
-        "%#########|0%# #######|%##-####|%## ### ###|0%##/######|%## %## ####|0%#########",
-    ),
-    "national_id": Kind(
-        "SSN: |social security number |passport no. |Ausweis |pasaporte ",
-        "%##-##-####",
-        "%########|%## ## ####",
+        "(2##) %##-####|4##-%##-####|6##.%##.####|7## %## ####|1-8##-%##-####|0% ## ## ## ##"
+        "|(0%#) #### ####|0%# #### ####|0%### ######|0%## ### ####|0%#-####-####|0%## #######"
+        "|0%## ### ###|0%# ########",
+        "%#########|%##-####|%## ####|%## ### ###|%## ## ## ##|0%#########|%### ####|%#### #####",
     ),
+    "national_id": Kind("%##-##-####", "%########|%## ## ####|^########|^^ ## ## ## ^|%#######^"),
     "iban": Kind(
-        "IBAN |account: |compte |Konto |cuenta ",
         "DE?? #### #### #### #### ##|FR??#######################|GB?? ^^^^ #### #### #### ##"
         "|NL??^^^^##########|ES?? #### #### #### #### ####",
         "",
     ),
+    "bank_account": Kind("", "########|%########|00########|############"),
     "birth_date": Kind(
-        "born on |Date of birth: |DOB |né le |geboren am |fecha de nacimiento ",
-        "",
-        "1#.0%.19##|0%/2#/19##|19##-0%-1#|%/%/##|200#-1%-0%",
+        "", "1#.0%.19##|0%/2#/19##|19##-0%-1#|%/%/##|200#-1%-0%|1# < 19##|March %, 19##|%th < 200#"
     ),
     "street_address": Kind(
-        "lives at |Address: |ship to |habite au |wohnt in der |vive en ",
-        "%# ^_____ Street|%### ^___ ^_____ Ave|%## ^______ Road|%# rue de la ^____"
-        "|^_____straße %#|Calle ^_____ %#|^___weg %",
-        "%## ^_____ ^____",
-    ),
-    "name": Kind(
-        "my name is |Dear |Dr. |signed by |Name: |je m'appelle |Frau |me llamo |Kind regards, ",
-        "",
-        CAPITALISED,
+        "%# * >|%### * * >|%##^ * >|% * >|%# rue de la *|^_____straße %#|Calle * %#|^___weg %",
+        "%## * *",
     ),
 }
 # Values that are never personal data, however they are announced.
 LOOK_ALIKES = (
-    "1#:3#:4#|%:0#:1#|%.#.##|% ### ### ###|19##-20##|978-%-###-#####-#|^^##########^^|%#.######"
-    "|%# %# %# %# %# %# %# %#|^^## #### #### ####|17###########|%#####-##|%##.###.###"
-)
-PLAIN_LEADS = "|and then |see |that was it. |voir aussi |und dann |y luego |as we said, |(|- "
-THING_LEADS = (
-    "order |invoice no. |serial number |tracking: |version |ticket #|product |released on |total "
-    "|commande |Rechnung |pedido |ISBN |published by "
+    "1#:3#:4#|%:0#:1#|%.#.##|% ### ### ###|%# ### ###|19##-20##|978-%-###-#####-#|^^##########^^"
+    "|%#.######|%# %# %# %# %# %# %# %#|^^## #### #### ####|17###########|%#####-##|%##.###.###"
+    "|0%.1#.20##|20##-0%-2#"
 )
-TAILS = "|.| and so on.|, thank you| et puis| und mehr.|)|\nNext line"
-UNIT_TAILS = " EUR| units| km| bytes|%| views"
+OPENINGS = "|* * * |* * * * * * |* *. |* * *, |* * (|* * *: |* *\n"
+CLOSE_LINKS = " |: | is | - |, |:\n| * "
+LOOSE_LINKS = " * | * * | * *: | * * * | * * * * | * * * * * "
+TAILS = "|.| * * *.|, * *|) * *|\n* *|. * * *| * * * * *"
+LIST_LINKS = ", | or | and | / "
+LIST_EVERY = 8
+
+
+class Case(NamedTuple):
+    """A way to plant a value of a ``kind``, or a look-alike if that is None."""
+
+    kind: str | None
+    mask: str
+    cue: str = ""
+    link: str = ""
+    opening: str = OPENINGS
+    tail: str = TAILS
+
+
+def _each(template: str, choices: str) -> str:
+    return "|".join(template.format(choice) for choice in choices.split("|"))
+
+
+def _cases() -> list[Case]:
+    names, headings, places = "$ *|$ *|$ ^. *|$ * *", "* *|* *|* * *", "* =|$ * =|= =|* * =|$ ="
+    cases = [
+        *[Case(None, LOOK_ALIKES)] * 4,
+        Case(None, "1#:3#:4#|20##-0%-2#|0%.1#.20##|19##-20##", CUES["local_phone"], LOOSE_LINKS),
+        *[Case("name", names), Case(None, headings), Case(None, places)] * 2,
+        *[Case("name", f"{headings}|{names}", CUES["name"], CLOSE_LINKS)] * 2,
+        Case("name", "*|* *|$ *", TITLES, " "),
+        Case("name", "*|* *", "Dr|Mr|Mrs|Prof", ". "),
+        Case(None, places, CUES["name"], CLOSE_LINKS),
+        Case(None, headings, CUES["name"], " * * * | * * * * | * in | the | of | * * to "),
+        Case(None, headings, "the|in|of|a", " ", tail=f"{TAILS}| In A Long Heading"),
+    ]
+    for name, (clear, vague) in KINDS.items():
+        cues = CUES[name]
+        if clear:
+            cases += [Case(name, clear), Case(name, clear, cues, f"{CLOSE_LINKS}|{LOOSE_LINKS}")]
+        if vague:
+            cases += [
+                Case(name, vague, cues, CLOSE_LINKS, f"{OPENINGS}|{_each('{} * *, ', THING_CUES)}"),
+                Case(name, vague, cues, f"{CLOSE_LINKS}|{LOOSE_LINKS}"),
+                Case(None, vague),
+                Case(None, vague, THING_CUES, CLOSE_LINKS, f"{OPENINGS}|{_each('{} * * ', cues)}"),
+            ]
+    for name in ("card_number", "local_phone", "national_id"):
+        clear, vague = KINDS[name]
+        cases += [
+            Case(name, clear, opening=f"{OPENINGS}|order * * * * |total * * * * * * "),
+            Case(name, vague, tail=_each(" is * {0}| ({0})", CUES[name])),
+            Case(None, clear, THING_CUES, f"{CLOSE_LINKS}| #| no. | * is "),
+            Case(None, vague, f"{CUES[name]}|*", LOOSE_LINKS, tail=_each(" {} *", UNITS)),
+        ]
+    return cases
 
 
-def _pick(choices: str, draw: Column) -> Column:
+def _pick(choices: Column | str, draw: Column) -> Column:
     options = F.split(choices, r"\|")
     return options[F.pmod(draw, F.size(options))]
 
 
+def _host_word(draw: Column) -> Column:
+    return F.col("host")[F.pmod(draw, F.size("host"))]
+
+
+def _worded(phrase: Column, draw: Column) -> Column:
+    """The phrase with the passage's next words in place of its stars."""
+
+    def after_a_star(part: Column, place: Column) -> Column:
+        word = _host_word(F.shiftright(draw, 1) + place)
+        return F.when(place > 0, F.concat(word, part)).otherwise(part)
+
+    return F.concat_ws("", F.transform(F.split(phrase, r"\*"), after_a_star))
+
+
 def _filled(mask: Column, draw: Column) -> Column:
-    alphabets = F.create_map(*(F.lit(part) for pair in ALPHABETS.items() for part in pair))
+    choices = {symbol: list(letters) for symbol, letters in ALPHABETS.items()}
+    choices |= {symbol: words.split("|") for symbol, words in WORD_LISTS.items()}
+    choices = F.from_json(F.lit(json.dumps(choices)), "map<string, array<string>>")
 
     def character(symbol: Column, place: Column) -> Column:
-        at = F.pmod(F.xxhash64(draw, place), F.length(alphabets[symbol])).cast("int")
-        return F.coalesce(F.substr(alphabets[symbol], at + 1, F.lit(1)), symbol)
+        lot, options = F.xxhash64(draw, place), F.try_element_at(choices, symbol)
+        drawn = F.coalesce(options[F.pmod(lot, F.array_size(options))], symbol)
+        return F.when(symbol == "*", F.initcap(_host_word(lot))).otherwise(drawn)
 
     def checked(value: Column) -> Column:
         zeroed = F.translate(value, "!~?", "000")
@@ -130,33 +190,51 @@ def _filled(mask: Column, draw: Column) -> Column:
     return let(F.concat_ws("", F.transform(F.split(mask, ""), character)), checked)
 
 
-def starter_examples(spark: SparkSession, n_examples: int = N_EXAMPLES, seed: int = 0) -> DataFrame:
-    """Rows of a ``text`` and its true ``spans``, which ``fit_personal_data_model`` takes."""
-    cases = [(None, leads, LOOK_ALIKES, TAILS) for leads in (*[PLAIN_LEADS] * 4, THING_LEADS)]
-    cases.append((None, "from |login at |call at ", "1#:3#:4#|%:0#:1#", TAILS))
-    cases += [(None, PLAIN_LEADS, CAPITALISED, f"{TAILS}| In A Long Title Case Heading")] * 2
-    for name, kind in KINDS.items():
-        if kind.clear:
-            cases += [(name, kind.leads, kind.clear, TAILS), (name, PLAIN_LEADS, kind.clear, TAILS)]
-        if kind.vague:
-            cases += [(name, kind.leads, kind.vague, TAILS), (None, THING_LEADS, kind.vague, TAILS)]
-            cases.append((None, PLAIN_LEADS, kind.vague, f"{TAILS}|{UNIT_TAILS}"))
-    for name in ("card_number", "local_phone", "national_id"):
-        cases.append((None, THING_LEADS, KINDS[name].clear, TAILS))
+def _passages(docs: DataFrame, n_passages: int, seed: int) -> DataFrame:
+    """The ``host`` words of a passage from each of up to ``n_passages`` drawn documents."""
+    lot, text = F.xxhash64("doc_id", F.lit(seed)), text_or_empty()
+    room = F.greatest(F.length(text) - PASSAGE_CHARS, F.lit(0)) + 1
+    passage = F.substr(text, F.pmod(F.xxhash64(lot), room).cast("int") + 1, F.lit(PASSAGE_CHARS))
+    words = F.regexp_extract_all(F.lower(passage), F.lit(r"\b\p{L}{2,14}\b"), 0)
+    drawn = docs.where(F.pmod(lot, F.lit(max(docs.count(), 1))) < n_passages)
+    hosts = drawn.select(lot.alias("lot"), F.array_append(words, "and").alias("host"))
+    return checkpoint(hosts.orderBy("lot", "host").limit(n_passages))
+
+
+def planted_examples(
+    docs: DataFrame, n_examples: int = N_EXAMPLES, n_passages: int = N_PASSAGES, seed: int = 0
+) -> DataFrame:
+    """About ``n_examples`` rows of a ``text`` and its true ``spans``, to fit a model on.
+
+    They are planted in a passage each of at most ``n_passages`` documents. Only words of letters
+    are taken from these, so that their own numbers and addresses are not learned as harmless. No
+    documents give no examples.
+    """
+    hosts = _passages(docs, n_passages, seed)
+    n_each = max(n_examples // max(hosts.count(), 1), 1)
+    numbered = hosts.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(n_each))))
+    numbered = numbered.repartition(docs.sparkSession.sparkContext.defaultParallelism)
 
     def draw(purpose: str) -> Column:
-        return F.xxhash64("id", F.lit(seed), F.lit(purpose))
-
-    fields = ("kind", "lead", "mask", "tail")
-    listed = json.dumps([dict(zip(fields, case)) for case in cases])
-    schema = f"array<struct<{', '.join(f'{name}: string' for name in fields)}>>"
-    chosen = F.from_json(F.lit(listed), schema)[F.col("id") % len(cases)]
-    parts = spark.range(n_examples).select("id", F.inline(F.array(chosen)))
-    parts = parts.withColumns({name: _pick(name, draw(name)) for name in fields[1:]})
-    parts = with_fields(parts, F.struct(_filled(F.col("mask"), draw("value")).alias("value")))
-    start = F.length("lead")
-    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
-    return parts.select(
-        F.concat("lead", "value", "tail").alias("text"),
-        F.filter(F.array(span), lambda each: each.kind.isNotNull()).alias("spans"),
+        return F.xxhash64("lot", "number", F.lit(purpose))
+
+    cases = [case._asdict() for case in _cases()]
+    schema = f"array<struct<{', '.join(f'{name}: string' for name in Case._fields)}>>"
+    chosen = F.from_json(F.lit(json.dumps(cases)), schema)[F.pmod(draw("case"), F.lit(len(cases)))]
+    picked = {name: _pick(name, draw(name)) for name in Case._fields[1:]}
+    lead = F.concat(*(picked[name] for name in ("opening", "cue", "link")))
+    n_values = F.when(F.pmod(draw("list"), F.lit(LIST_EVERY)) == 0, 2).otherwise(1)
+    draws = F.transform(F.sequence(F.lit(1), n_values), lambda n: F.xxhash64(draw("value"), n))
+    parts = F.struct(
+        _worded(lead, draw("lead words")).alias("lead"),
+        F.transform(draws, lambda lot: _filled(picked["mask"], lot)).alias("planted"),
+        _pick(F.lit(LIST_LINKS), draw("joint")).alias("joint"),
+        _worded(picked["tail"], draw("tail words")).alias("tail"),
+    )
+    start = "length(lead) + n * (length(planted[0]) + length(joint))"
+    span = f"named_struct('kind', kind, 'start', {start}, 'end', {start} + length(value))"
+    examples = with_fields(numbered.select("*", F.inline(F.array(chosen))), parts).selectExpr(
+        "concat(lead, array_join(planted, joint), tail) AS text",
+        f"filter(transform(planted, (value, n) -> {span}), span -> kind IS NOT NULL) AS spans",
     )
+    return checkpoint(examples)

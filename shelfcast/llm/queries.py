@@ -19,7 +19,7 @@ from shelfcast.llm import (
 )
 from shelfcast.llm.manifest import Manifest
 from shelfcast.llm.minhash import MinHash
-from shelfcast.llm.personal_examples import starter_examples
+from shelfcast.llm.personal_examples import planted_examples
 from shelfcast.llm.spans import span_report
 from shelfcast.llm.tables import read_table
 from shelfcast.runtime import checkpoint, on_all_cores, output_folder
@@ -27,8 +27,8 @@ from shelfcast.runtime import checkpoint, on_all_cores, output_folder
 HELD_OUT_FOLD, N_FOLDS = 2, 4
 
 
-def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text"))
+def _texts(spark: SparkSession, folder: str, *others: str) -> DataFrame:
+    return on_all_cores(read_table(spark, folder, "documents").select("doc_id", "text", *others))
 
 
 def pattern_packing(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and verdict, the rules that it fails and the ratios behind them."""
-    return quality.assess(_texts(spark, folder)).select(
+    return quality.assess(_texts(spark, folder, "lang")).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules")),
         *quality.RATIOS,
@@ -108,8 +108,9 @@ def language_id(spark: SparkSession, folder: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """The counts and places of the personal data in each document."""
-    model = personal_data.fit_personal_data_model(starter_examples(spark))
-    found = personal_data.find_personal_data(read_table(spark, folder, "documents"), model)
+    docs = read_table(spark, folder, "documents")
+    model = personal_data.fit_personal_data_model(planted_examples(docs))
+    found = personal_data.find_personal_data(docs, model)
     return found.select("doc_id", *span_report(F.col("personal_data"), personal_data.BASE_KINDS))
 
 

@@ -12,6 +12,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def table_stamp(spark: SparkSession, folder: str, name: str) -> int | None:
+    """A digest of the names, sizes and times of a table's files."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def scratch_table(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Unlike a checkpoint, it is read by column."""
     path = scratch_folder(rows.sparkSession, name)
