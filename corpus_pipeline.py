@@ -5,24 +5,35 @@ pass, and extra columns are carried up to the packing, whatever they are called.
 """
 
 import sys
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm import mixing, near_duplicates, packing, quality, secret_scan
 from shelfcast.llm.minhash import MinHash
-from shelfcast.llm.tables import read_table
+from shelfcast.llm.tables import read_table, table_stamp
+from shelfcast.plans.steps import Step, run_steps
 from shelfcast.runtime import on_all_cores, output_folder
 from shelfcast.session import build_session
+from shelfcast.sources.stored import StoredTable
 
 NEAR_COPY = MinHash(shingle_words=5, percent=80)
-# A corpus just freed of copies is not repeated: large sources give way, and small ones stay whole.
-MIX = mixing.MixTarget(entropy=1.0, max_epochs=1.0, budget=0.85)
+# As many tokens as come in: what a large source gives up, small ones make up by repeats.
+MIX = mixing.MixTarget(budget=1.0)
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the quality rules. Null and empty texts go; repeated rows stay."""
-    return quality.keep_good(docs)
+def filter_quality(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    stop_words: quality.StopWords = quality.STOP_WORDS,
+) -> DataFrame:
+    """The documents that pass the quality rules. Null and empty texts go; repeated rows stay.
+
+    A document whose ``lang`` has no ``stop_words`` is judged by the other rules alone.
+    """
+    return quality.keep_good(docs, stop_words=stop_words)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,19 +49,22 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The most even mix of the sources that the budget allows without repeating a document.
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: mixing.MixTarget = MIX
+) -> DataFrame:
+    """Each document as often as the mix draws it. One source, or even ones, pass unchanged.
 
     Null is a source of its own, sources of equal size get equal budgets, and repeated rows are
     drawn one by one. A text without words costs nothing.
     """
-    return mixing.mix(docs, MIX)
+    return mixing.mix(docs, target)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every document with its token ids, their checksum and its place.
 
-    A null or empty text is one end token, and each of some repeated rows is packed.
+    A null or empty text is one end token, and each of some repeated rows is packed. ``epoch``
+    numbers them, so that it makes a key together with ``doc_id`` and ``piece``.
     """
     pieces = packing.cut_pieces(on_all_cores(docs))
     return packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
@@ -65,14 +79,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Take the table ``documents`` through the ``STAGES``, each into ``<output>/<stage>``."""
+def run(
+    spark: SparkSession,
+    sf_dir: str,
+    output: str | None = None,
+    mix: mixing.MixTarget = MIX,
+    stop_words: quality.StopWords = quality.STOP_WORDS,
+) -> DataFrame:
+    """Take the ``documents`` through the ``STAGES``, each into the table ``<output>/<stage>``.
+
+    Run again with the same ``output``, it skips the finished stages, up to the first that changed
+    documents or settings bear on.
+    """
     output = output_folder(spark, output, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    settings = {"quality_rules": {"stop_words": stop_words}, "source_mixing": {"target": mix}}
+    steps, needs = {}, []
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
-    return docs
+        given = [] if needs else [read_table(spark, sf_dir, "documents")]
+        build = partial(stage, spark, *given, sf_dir=sf_dir, **settings.get(name, {}))
+        steps[name], needs = Step(build, needs, settings.get(name)), [name]
+    run_steps(spark, steps, output, table_stamp(spark, sf_dir, "documents"))
+    return StoredTable(spark, f"{output}/{name}").read()
 
 
 if __name__ == "__main__":
