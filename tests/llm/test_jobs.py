@@ -4,18 +4,23 @@ import base64
 import hashlib
 import zlib
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from shelfcast import StoredTable
 from shelfcast.llm import queries
 from shelfcast.llm.__main__ import main
 from shelfcast.llm.minhash import MinHash
+from shelfcast.llm.mixing import MixTarget
 from shelfcast.llm.tables import read_table
+from shelfcast.llm.tokenization import read_vocabulary
 from shelfcast.runtime import small_table
-from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, prose, with_clashes, words
 from tests.llm.test_near_duplicates import plain_groups
 from tests.llm.test_packing import assert_gapless
 
@@ -33,6 +38,14 @@ def test_packing_is_within_a_percent_of_the_fewest_sequences_possible(spark, sam
     assert len({row.sequence_id for row in rows}) <= 1.01 * sum(row.length for row in rows) / 1024
 
 
+def test_the_histogram_counts_every_document_by_its_encoded_length(spark, sample_chain):
+    texts = column_by_key(sample_chain, "documents", "doc_id", "text").values()
+    encode = Tokenizer.from_str(read_vocabulary()).encode
+    expected = Counter(len(encode(text, add_special_tokens=False)) for text in texts)
+    found = queries.token_length_histogram(spark, sample_chain).collect()
+    assert sorted(row[:2] for row in found) == sorted(expected.items())
+
+
 def test_minhash_groups_equal_those_of_all_pairs(spark, sample_chain):
     texts = column_by_key(sample_chain, "documents", "doc_id", "text")
     found = by_id(queries.minhash_groups(spark, sample_chain))
@@ -64,7 +77,10 @@ def test_held_out_languages_are_predicted_without_their_labels(spark, sample_cha
     assert sum(row.lang_pred == langs[row.doc_id] for row in rows) >= 0.95 * len(rows)
 
 
-@pytest.mark.parametrize("job", ["quality_rules", "secret_report", "merkle_fingerprints"])
+@pytest.mark.parametrize(
+    "job",
+    ["quality_rules", "secret_report", "merkle_fingerprints", "dataset_manifest", "periodic_runs"],
+)
 def test_the_command_line_writes_a_row_for_each_document(spark, sample_chain, tmp_path, job):
     main([job, sample_chain, str(tmp_path)])
     written = pq.read_table(tmp_path / "rows")["doc_id"].to_pylist()
@@ -75,7 +91,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = [prose(seed, 200) for seed in range(100)]
     # The token is made up for this test.
     texts[9] += ' token = "0123456789abcdef0123456789abcdef"'
-    texts[8] = prose(8, 3000)
+    texts[8] = prose(8, 30_000)
     texts += [texts[0], texts[1] + " and more", texts[2].upper(), *ODD_TEXTS]
     sources = ["hot"] * 9 + [None]
     rows = [(i, text, None, sources[i % 10], None) for i, text in enumerate(texts)]
@@ -83,7 +99,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
 
-    stages = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES]
+    stages = [StoredTable(spark, f"{tmp_path}/out/{n}").read() for n, _ in corpus_pipeline.STAGES]
     assert all(stage.dtypes == docs.dtypes for stage in stages[:-1])
     good, unique, clean, mixed = map(by_id, stages[:-1])
     assert {row.doc_id for row in good} == set(range(102))
@@ -91,12 +107,46 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert [row.doc_id for row in clean if row.text != texts[row.doc_id]] == [9]
     assert "0123" not in clean[9].text and clean[9].n_chars == len(clean[9].text)
     drawn = Counter(row.source for row in mixed)
-    assert drawn[None] == 10 and 55 < drawn["hot"] < 90
+    assert 30 < drawn[None] <= 40 and 0 < drawn["hot"] < 90
+    assert len({(row.doc_id, row.epoch, row.piece) for row in pieces}) == len(pieces)
     assert sorted(row.doc_id for row in pieces if row.piece == 0) == [row.doc_id for row in mixed]
     assert all(row.ids_crc32 == zlib.crc32(row.ids) for row in pieces)
     assert_gapless(pieces, 1024)
 
 
+@pytest.mark.parametrize("sources", ["a", "abcd", "aaab"])
+def test_mixing_keeps_the_size_of_the_corpus_and_all_of_an_even_one(spark, sources):
+    rows = [(i, prose(i, 9), None, sources[i % len(sources)], None) for i in range(200)]
+    mixed = by_id(corpus_pipeline.mix_sources(spark, small_table(spark, rows, SCHEMA), ""))
+    assert 9 * 198 < sum(len(words(row.text)) for row in mixed) <= 9 * 200
+    assert (mixed == rows) == (sources != "aaab")
+
+
+def test_a_stopped_pipeline_runs_only_its_remaining_stages(spark, tmp_path, monkeypatch):
+    names, ran, stops = [name for name, _ in corpus_pipeline.STAGES], [], ["secret_scan"]
+
+    def passing(name, spark, docs, sf_dir, **settings):
+        if name in stops:
+            raise InterruptedError(stops.pop())
+        ran.append(name)
+        return docs
+
+    def run(**settings):
+        ran.clear()
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out", **settings)
+        return ran
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, partial(passing, n)) for n in names])
+    docs = small_table(spark, [(1, "a", None, None, None)], SCHEMA).write.mode("append")
+    docs.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        run()
+    assert run() == names[2:] and run() == []
+    assert run(mix=MixTarget(entropy=0.5)) == names[3:]
+    docs.parquet(f"{tmp_path}/documents.parquet")
+    assert run() == names
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     small_table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

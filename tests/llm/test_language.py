@@ -1,6 +1,7 @@
 """Language identification: exact inference, true gradients, and accuracy on unseen texts."""
 
 import random
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -113,3 +114,9 @@ def test_a_reloaded_model_labels_alike(spark, model, tmp_path):
         save_language_model(spark, saved, f"{tmp_path}/{name}")
         loaded = load_language_model(spark, f"{tmp_path}/{name}")
         assert by_id(identify_languages(docs, loaded)) == by_id(identify_languages(docs, saved))
+
+
+def test_a_tie_goes_to_the_first_language_by_name(spark, model):
+    blank = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    row = identify_languages(documents(spark, [speech("cc", 20, 0)]), blank).first()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / len(model.labels)))

@@ -1,11 +1,15 @@
 """Temperature mixing: the exponent meets its bound, and the draws meet the budgets."""
 
 import math
+import struct
 from collections import Counter, defaultdict
+from itertools import count
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from shelfcast.llm import queries
 from shelfcast.llm.mixing import MixTarget, mix, mix_schedule, source_budgets
 from shelfcast.runtime import small_table
 from tests.llm.corpus import physical_plan, runs_python, with_clashes, words
@@ -79,6 +83,47 @@ def test_draws_fill_each_budget_to_within_a_document(spark, many_tasks):
     assert Counter(again) == Counter(draws)
 
 
+def spark_hash(*fields: bytes) -> int:
+    """What ``xxhash64`` gives for columns with these bytes."""
+    state = 42
+    for field in fields:
+        state = xxhash.xxh64_intdigest(field, state)
+    return state - (state >> 63 << 64)
+
+
+def plain_draws(source, sizes, budget):
+    """The ids and epochs that fill a source's budget, going through its permuted blocks in turn."""
+    seed, n_blocks = struct.pack("<i", 0), math.ceil(len(sizes) / 64)
+
+    def turn(doc_id):
+        lot = spark_hash(struct.pack("<q", doc_id), seed)
+        named = [source.encode()] if source else []
+        return spark_hash(*named, struct.pack("<q", lot % n_blocks), seed), lot
+
+    for epoch in count():
+        for doc_id in sorted(sizes, key=turn):
+            if (budget := budget - sizes[doc_id]) < 0:
+                return
+            yield doc_id, source, epoch
+
+
+def test_the_job_draws_what_a_plain_walk_through_the_blocks_draws(spark, tmp_path):
+    sources = ["hot"] * 7 + ["small", "small", None]
+    rows = [(i, sources[i % 10], "word " * (1 + i % 23)) for i in range(700)]
+    small_table(spark, rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.temperature_mixing(spark, str(tmp_path)).collect()
+
+    sizes = {name: {i: len(words(t)) for i, own, t in rows if own == name} for name in sources}
+    totals = {name: sum(own.values()) for name, own in sizes.items()}
+    raised = {name: total ** found[0].exponent for name, total in totals.items()}
+    weights = {name: value / sum(raised.values()) for name, value in raised.items()}
+    assert -sum(w * math.log(w, 3) for w in weights.values()) == pytest.approx(0.999)
+    expected = Counter()
+    for name, weight in weights.items():
+        expected.update(plain_draws(name, sizes[name], round(weight * sum(totals.values()))))
+    assert Counter((row.doc_id, row.source, row.epoch) for row in found) == expected
+
+
 def test_another_seed_draws_other_rows_with_their_own_columns(spark):
     rows = [(i, "ab"[i % 10 == 0], "x" * (100_000 if i == 0 else 5)) for i in range(300)]
     docs = with_clashes(small_table(spark, rows, SCHEMA))
