@@ -47,15 +47,6 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.path} was written by another run")
 
-    def change_suffixes(self, old: str, new: str) -> None:
-        """Give the folder's files that end in ``old`` the ending ``new``."""
-        child = self.spark._jvm.org.apache.hadoop.fs.Path
-        for name in self.names():
-            if name.endswith(old):
-                renamed = child(self._path, name.removesuffix(old) + new)
-                if not self._fs.rename(child(self._path, name), renamed):
-                    raise OSError(f"{self.path}/{name} could not be renamed")
-
     def remove(self) -> None:
         """Remove a folder with its content. Only for folders that the caller has made itself."""
         self._fs.delete(self._path, True)
