@@ -49,30 +49,35 @@ STANDARD_SCALE = statement(
 )
 
 
-def _share_up_to(split_name: str, by: str) -> str:
-    count = f"count(*) FILTER (split = '{split_name}') OVER"
-    return f"{count} (PARTITION BY {by} ORDER BY x) / nullif({count} (PARTITION BY {by}), 0)"
-
-
 def _gap(by: str) -> str:
-    return f"abs({_share_up_to('train', by)} - {_share_up_to('test', by)})"
+    """Between the shares of the two splits that lie at or below a row's value."""
+    train, test = (
+        f"sum({n}) OVER (PARTITION BY {by} ORDER BY x) "
+        f"/ nullif(sum({n}) OVER (PARTITION BY {by}), 0)"
+        for n in ("in_train", "in_test")
+    )
+    return f"abs({train} - {test})"
 
 
 INPUT_DRIFT_REPORT = statement(
     """SELECT store_nbr, feature, n_train, n_test, store_drift,
               max(chain_gap) OVER (PARTITION BY feature) AS chain_drift, n_outside
-       FROM (SELECT store_nbr, feature, count(*) FILTER (split = 'train') AS n_train,
-                    count(*) FILTER (split = 'test') AS n_test, max(store_gap) AS store_drift,
-                    max(chain_gap) AS chain_gap, count(*) FILTER (x < low OR x > high) AS n_outside
+       FROM (SELECT store_nbr, feature, sum(in_train)::BIGINT AS n_train,
+                    sum(in_test)::BIGINT AS n_test, max(store_gap) AS store_drift,
+                    max(chain_gap) AS chain_gap,
+                    sum(if(x < low OR x > high, in_test, 0))::BIGINT AS n_outside
              FROM compared_values GROUP BY store_nbr, feature)
        QUALIFY n_train > 0""",
-    rounded_values=f"""
-        SELECT store_nbr, split, unnest({MODEL_INPUTS}) AS feature,
-               round(unnest(inputs), 6) + 0.0 AS x
-        FROM ({split("examples", 4)})""",
+    counted_values=f"""
+        SELECT store_nbr, feature, x, count(*) FILTER (split = 'train') AS in_train,
+               count(*) FILTER (split = 'test') AS in_test
+        FROM (SELECT store_nbr, split, unnest({MODEL_INPUTS}) AS feature,
+                     round(unnest(inputs), 6) + 0.0 AS x
+              FROM ({split("examples", 4)}))
+        GROUP BY ALL""",
     compared_values=f"""
         SELECT *, {_gap("store_nbr, feature")} AS store_gap, {_gap("feature")} AS chain_gap,
-               min(x) FILTER (split = 'train') OVER own AS low,
-               max(x) FILTER (split = 'train') OVER own AS high
-        FROM rounded_values WINDOW own AS (PARTITION BY store_nbr, feature)""",
+               min(if(in_train > 0, x, NULL)) OVER own AS low,
+               max(if(in_train > 0, x, NULL)) OVER own AS high
+        FROM counted_values WINDOW own AS (PARTITION BY store_nbr, feature)""",
 )

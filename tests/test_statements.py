@@ -23,7 +23,11 @@ STATEMENTS = {name: sql for name in JOBS if (sql := _statement(name))}
 
 # Jobs that carry totals, ranks or neighbours from one partition to the next.
 ORDER_DEPENDENT = [
-    *("expanding_row_folds", "input_drift_report", "roc_points", "roc_auc", "sorted_panel_head")
+    "expanding_row_folds",
+    "input_drift_report",
+    "roc_points",
+    "roc_auc",
+    "sorted_panel_head",
 ]
 
 
