@@ -26,10 +26,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", choices=JOBS, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("folder", metavar="FOLDER", help="holds the tables, as <name>.parquet")
     parser.add_argument("output", metavar="OUTPUT", help="gets the new folder rows, and any files")
+    parser.add_argument("--earlier", metavar="MANIFEST", help="a saved manifest to append to")
     options = parser.parse_args(arguments)
     job = JOBS[options.job]
-    files = [f"{options.output}/files"] if "output" in inspect.signature(job).parameters else []
-    job(build_session(), options.folder, *files).write.parquet(f"{options.output}/rows")
+    parameters = inspect.signature(job).parameters
+    if options.earlier and "earlier" not in parameters:
+        parser.error(f"{options.job} does not take --earlier")
+    offered = {"output": f"{options.output}/files", "earlier": options.earlier}
+    paths = {name: path for name, path in offered.items() if name in parameters}
+    job(build_session(), options.folder, **paths).write.parquet(f"{options.output}/rows")
 
 
 if __name__ == "__main__":

@@ -8,6 +8,9 @@ A tree is cut into aligned blocks, whose leaves a task appends one by one. The r
 are then appended like leaves, tier upon tier, so a source of any size is spread over all tasks. A
 manifest keeps the upper part of a witness once per block. The rest is made when it is asked for,
 and whole witnesses, which are as large as the texts, are never shuffled.
+
+A manifest also keeps the roots of its blocks, so it can grow with its dataset: later rows reopen
+only the last block of their source, and no earlier text is read again.
 """
 
 import json
@@ -28,6 +31,8 @@ from shelfcast.operators.ordering import with_rank
 from shelfcast.runtime import checkpoint
 
 _BLOCK = ["tree", "block"]
+_LEAF_ORDER = ["doc_id", "digest"]
+_TABLES = ("leaves", "roots", "blocks")
 _WITNESS = "array<struct<left: string, right: string>>"
 
 
@@ -52,9 +57,14 @@ class Layout:
         framed = (F.concat(F.octet_length(v).cast("string"), F.lit(":"), v) for v in values)
         return F.sha2(F.concat(*(F.coalesce(value, F.lit("-")) for value in framed)), 256)
 
+    @property
+    def block_size(self) -> int:
+        """The number of nodes in a full block."""
+        return self.arity**self.block_levels
+
     def block(self) -> Column:
         """The block of a node, from its ``position``."""
-        return F.expr(f"position DIV {self.arity**self.block_levels}")
+        return F.expr(f"position DIV {self.block_size}")
 
     def height(self, nodes: pa.Table) -> int:
         """The levels above a block's nodes. Only a tree's sole block may have fewer than all."""
@@ -70,6 +80,18 @@ def _numbered(nodes: DataFrame, order: Sequence[str], layout: Layout) -> DataFra
     return checkpoint(placed.withColumn("block", layout.block()))
 
 
+def _leaves(docs: DataFrame, layout: Layout) -> DataFrame:
+    # The null source gets the empty name, which sorts and joins like any other.
+    tree = F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit(""))
+    return docs.select(tree, "doc_id", layout.leaf()).toDF("tree", "doc_id", "digest")
+
+
+def _numbered_leaves(leaves: DataFrame, layout: Layout) -> DataFrame:
+    # The serial number lets any number of equal rows be cut into ranges.
+    leaves = checkpoint(leaves.withColumn("serial", F.monotonically_increasing_id()))
+    return _numbered(leaves, [*_LEAF_ORDER, "serial"], layout).drop("serial")
+
+
 def _block_roots(nodes: DataFrame, layout: Layout) -> DataFrame:
     """The nodes of the next tier: the root of each block, at the position of that block."""
 
@@ -107,16 +129,16 @@ def _witnessed(nodes: DataFrame, blocks: DataFrame, layout: Layout) -> DataFrame
 
 
 def _block_witnesses(
-    nodes: DataFrame, layout: Layout, crown: Callable[[DataFrame], DataFrame]
+    roots: DataFrame, layout: Layout, crown: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """One row per block of ``nodes``, with the ``witness`` of its root.
+    """One row per block, with the ``witness`` of its root among ``roots``.
 
     ``crown`` takes the ``digest`` at the top of each ``tree``, and gives what lies above it.
     """
-    roots = _block_roots(nodes, layout)
     if roots.where("position > 0").isEmpty():
         return crown(roots).withColumn("block", F.lit(0).cast("long"))
-    witnessed = _witnessed(roots, _block_witnesses(roots, layout, crown), layout)
+    above = _block_witnesses(_block_roots(roots, layout), layout, crown)
+    witnessed = _witnessed(roots, above, layout)
     return witnessed.drop("block", "digest").withColumnRenamed("position", "block")
 
 
@@ -127,7 +149,8 @@ def _above_subroots(subroots: DataFrame, layout: Layout) -> DataFrame:
         return top.selectExpr("tree", "digest AS root", f"CAST(array() AS {_WITNESS}) AS witness")
 
     nodes = _numbered(subroots.selectExpr("'' AS tree", "tree AS name", "digest"), ["name"], layout)
-    witnessed = _witnessed(nodes, checkpoint(_block_witnesses(nodes, layout, nothing)), layout)
+    above = checkpoint(_block_witnesses(_block_roots(nodes, layout), layout, nothing))
+    witnessed = _witnessed(nodes, above, layout)
     return witnessed.selectExpr("name AS tree", "digest AS subroot", "root", "witness")
 
 
@@ -140,9 +163,10 @@ def folded_root(leaf: Column, witness: Column) -> Column:
 
 @dataclass(frozen=True)
 class Manifest:
-    """The numbered ``leaves`` of a dataset, and the witnesses of the roots of their ``blocks``."""
+    """A dataset's numbered ``leaves``, and the ``roots`` and witnesses of their ``blocks``."""
 
     leaves: DataFrame
+    roots: DataFrame
     blocks: DataFrame
     layout: Layout
 
@@ -155,29 +179,54 @@ class Manifest:
         their digests, and a repeated row is a leaf each time. Other columns are ignored. An empty
         table has no leaves and no root.
         """
-        leaves = docs.select(
-            # The null source gets the empty name, which sorts and joins like any other.
-            F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")),
-            F.col("doc_id"),
-            layout.leaf(),
-            # This lets any number of equal rows be cut into ranges.
-            F.monotonically_increasing_id(),
+        leaves = _numbered_leaves(_leaves(docs, layout), layout)
+        return cls._above(leaves, _block_roots(leaves, layout), layout)
+
+    @classmethod
+    def _above(cls, leaves: DataFrame, roots: DataFrame, layout: Layout) -> Self:
+        blocks = _block_witnesses(roots, layout, lambda tops: _above_subroots(tops, layout))
+        return cls(leaves, roots, checkpoint(blocks), layout)
+
+    def append(self, docs: DataFrame) -> Self:
+        """The manifest that ``build`` would give for the recorded rows and ``docs`` together.
+
+        The full blocks before a source's first new row keep their roots. Rising ids thus reopen one
+        block per source at most; an earlier id reopens those from its place on. A row that is
+        already recorded becomes a leaf once more, and an empty table changes nothing.
+        """
+        added = checkpoint(_leaves(docs, self.layout))
+        reopened, is_open = self._reopened_by(added), F.expr("nvl(block >= reopened, false)")
+        recorded = look_up(self.leaves, reopened, ["tree"])
+        tail = recorded.where(is_open).select(added.columns).union(added)
+        tail = (
+            look_up(_numbered_leaves(tail, self.layout), reopened, ["tree"])
+            .withColumn("position", F.col("position") + F.col("reopened") * self.layout.block_size)
+            .withColumn("block", self.layout.block())
         )
-        leaves = checkpoint(leaves.toDF("tree", "doc_id", "digest", "serial"))
-        leaves = _numbered(leaves, ["doc_id", "digest", "serial"], layout).drop("serial")
-        blocks = _block_witnesses(leaves, layout, lambda tops: _above_subroots(tops, layout))
-        return cls(leaves, checkpoint(blocks), layout)
+        leaves = recorded.where(~is_open).unionByName(tail).select(self.leaves.columns)
+        roots = look_up(self.roots, reopened, ["tree"]).where("nvl(position < reopened, true)")
+        roots = roots.drop("reopened").unionByName(_block_roots(tail, self.layout))
+        return self._above(checkpoint(leaves), checkpoint(roots), self.layout)
+
+    def _reopened_by(self, added: DataFrame) -> DataFrame:
+        """For each ``tree`` that gains leaves, the block ``reopened`` by the first of them."""
+        order = F.struct(*_LEAF_ORDER)
+        first = added.groupBy("tree").agg(F.min(order).alias("first"))
+        earlier = look_up(self.leaves, first, ["tree"], "inner").where(order <= F.col("first"))
+        places = earlier.groupBy("tree").agg(F.count("*").alias("position"))
+        places = first.join(places, "tree", "left").fillna({"position": 0})
+        return checkpoint(places.select("tree", self.layout.block().alias("reopened")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """The manifest that ``save`` wrote."""
         layout = Layout(**json.loads(Location(spark, f"{folder}/layout.json").read_text()))
-        return cls(*(spark.read.parquet(f"{folder}/{n}") for n in ("leaves", "blocks")), layout)
+        return cls(*(spark.read.parquet(f"{folder}/{name}") for name in _TABLES), layout)
 
     def save(self, folder: str) -> None:
         """Write the manifest into a new folder. It holds a digest per row, and no text."""
-        self.leaves.write.parquet(f"{folder}/leaves")
-        self.blocks.write.parquet(f"{folder}/blocks")
+        for name in _TABLES:
+            getattr(self, name).write.parquet(f"{folder}/{name}")
         settings = json.dumps(asdict(self.layout))
         Location(self.leaves.sparkSession, f"{folder}/layout.json").publish_text(settings)
 

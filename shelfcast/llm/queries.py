@@ -114,9 +114,15 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *span_report(F.col("personal_data"), personal_data.BASE_KINDS))
 
 
-def dataset_manifest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Save the documents' manifest into the new folder ``output``, and list each row's witness."""
-    manifest = Manifest.build(read_table(spark, folder, "documents"))
+def dataset_manifest(
+    spark: SparkSession, folder: str, output: str | None = None, earlier: str | None = None
+) -> DataFrame:
+    """Save the documents' manifest into the new folder ``output``, and list each row's witness.
+
+    With ``earlier``, the folder of a saved manifest, the documents are appended to its rows.
+    """
+    docs = read_table(spark, folder, "documents")
+    manifest = Manifest.load(spark, earlier).append(docs) if earlier else Manifest.build(docs)
     manifest.save(output_folder(spark, output, "dataset_manifest"))
     return manifest.witnesses()
 

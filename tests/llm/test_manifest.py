@@ -1,12 +1,14 @@
 """The dataset manifest against a tree that is built level by level in one place."""
 
 import hashlib
+from dataclasses import replace
 from itertools import groupby
 
 import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
+from shelfcast.llm.__main__ import main
 from shelfcast.llm.manifest import Layout, Manifest
 from shelfcast.llm.witnesses import Frontier
 from shelfcast.runtime import small_table
@@ -53,6 +55,16 @@ def plain_manifest(rows, arity=3):
     ]
 
 
+def assert_witnesses_of(rows, witnesses, arity=3):
+    listed = [(*row[:-1], list(map(tuple, row.witness))) for row in witnesses.collect()]
+    expected = [(*row[:2], *digests) for row, *digests in plain_manifest(rows, arity)]
+    assert sorted(listed, key=repr) == sorted(expected, key=repr)
+
+
+def numbered_rows(source, ids):
+    return [(doc_id, source, "en", 1, f"text {doc_id}") for doc_id in ids]
+
+
 @settings(max_examples=100, deadline=None)
 @given(strategies.integers(1, 90), strategies.integers(2, 5))
 def test_appending_gives_the_witnesses_of_the_whole_tree(n_leaves, arity):
@@ -73,9 +85,48 @@ def test_blocks_and_tiers_change_no_digest(spark, many_tasks, layout):
     rows = [(7 - n, s, [None, "-"][n % 2], n or None, texts[n % 8]) for n, s in enumerate(sources)]
     rows += [rows[0], (None, *rows[1][1:]), (*rows[2][:4], "another text with that id")]
     found = Manifest.build(with_clashes(small_table(spark, rows, SCHEMA)).repartition(3), layout)
-    listed = [(*row[:-1], list(map(tuple, row.witness))) for row in found.witnesses().collect()]
-    expected = [(*row[:2], *digests) for row, *digests in plain_manifest(rows, layout.arity)]
-    assert sorted(listed, key=repr) == sorted(expected, key=repr)
+    assert_witnesses_of(rows, found.witnesses(), layout.arity)
+
+
+def test_appended_rows_give_the_manifest_of_all_rows(spark):
+    recorded_and_added = {
+        "rising": (range(14), range(14, 23)),
+        "full blocks": (range(8), [8]),
+        "in between": (range(0, 26, 2), [11, 99]),
+        "in front": (range(6), [None, -1]),
+        "repeated": ([None, None, 5, 5, 5], [5, 5]),
+        "untouched": (range(7), []),
+        "new": ([], range(5)),
+        None: ([0], [1]),
+    }
+    recorded, added = (
+        [row for name, ids in recorded_and_added.items() for row in numbered_rows(name, ids[part])]
+        for part in (0, 1)
+    )
+    manifest = Manifest.build(small_table(spark, recorded, SCHEMA), Layout(arity=2, block_levels=2))
+    grown = manifest.append(with_clashes(small_table(spark, added, SCHEMA)))
+    assert_witnesses_of(recorded + added, grown.witnesses(), arity=2)
+
+
+def test_appending_does_not_hash_full_blocks_again(spark):
+    rows = numbered_rows("a", range(12))
+    manifest = Manifest.build(small_table(spark, rows[:10], SCHEMA), Layout(block_levels=2))
+    # Deliberately corrupted for the test: the root could not come out right from these leaves.
+    blanked = manifest.leaves.withColumn("digest", F.expr("if(block = 0, '', digest)"))
+    grown = replace(manifest, leaves=blanked).append(small_table(spark, rows[10:], SCHEMA))
+    assert grown.root() == plain_manifest(rows)[0][3]
+
+
+def test_the_command_line_grows_a_manifest_delivery_by_delivery(spark, tmp_path):
+    rows, earlier = numbered_rows("a", range(4)), []
+    for number, delivery in enumerate([[], rows, []]):
+        folder = f"{tmp_path}/{number}"
+        small_table(spark, delivery, SCHEMA).write.parquet(f"{folder}/documents.parquet")
+        main(["dataset_manifest", folder, f"{folder}/out", *earlier])
+        earlier = ["--earlier", f"{folder}/out/files"]
+    assert_witnesses_of(rows, spark.read.parquet(f"{folder}/out/rows"))
+    with pytest.raises(SystemExit):
+        main(["quality_rules", folder, f"{folder}/other", *earlier])
 
 
 def test_a_saved_manifest_tells_changed_missing_and_added_rows(spark, tmp_path):
