@@ -181,7 +181,7 @@ class SectionedTable(StoredTable):
 
     ``rule`` is SQL for the section of a row, which must follow from the row's key. The manifest
     lists the sections, so they must be few, as with :func:`by_period` and :func:`by_hash`. Only
-    :meth:`upsert` needs to be told the ``key``.
+    :meth:`upsert` needs to be told the ``key``, by which the files are then sorted.
     """
 
     def __init__(
@@ -211,15 +211,24 @@ class SectionedTable(StoredTable):
     def matching(self, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The stored rows that agree with one of ``changes`` in ``columns``.
 
-        These must be part of the key, and enough for the ``rule``.
+        These must be enough for the ``rule``, and part of the key if there is one. The range that
+        the changes span in each goes to the scan, so that Parquet skips the pages outside it.
         """
         if not self.exists():
             return changes.limit(0)
         wanted = checkpoint(changes.select(*columns).distinct())
-        sections, sized = self._sections_of(wanted), sized_for_join(wanted)
-        if sized is None:
+        if (sized := sized_for_join(wanted)) is None:
             return self._read([])
-        return self._read(sections, lambda rows: look_up(rows, sized, columns, "left_semi"))
+        spans = (F.array(F.min(name), F.max(name)) for name in columns)
+        placed = wanted.select("*", self._section)
+        sections, *ranges = placed.agg(F.collect_set("section"), *spans).first()
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            for name, (least, greatest) in zip(columns, ranges, strict=True):
+                rows = rows.where(F.col(name).between(least, greatest))
+            return look_up(rows, sized, columns, "left_semi")
+
+        return self._read(sections, narrow)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put ``rows`` in place of all stored rows with their keys, by writing only themselves."""
@@ -239,7 +248,7 @@ class SectionedTable(StoredTable):
     def _write(self, rows: DataFrame, folder: str) -> dict[str, list[str]]:
         # Rebalancing gives a small section one file and splits a large one between tasks.
         balanced = rows.select("*", self._section).hint("rebalance", "section")
-        super()._write(balanced, folder)
+        super()._write(balanced.sortWithinPartitions("section", *self._manifest.key), folder)
         return {
             name.removeprefix("section="): [f"{folder}/{name}"]
             for name in Location(self.spark, f"{self.path}/{folder}").names()

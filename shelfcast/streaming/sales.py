@@ -52,15 +52,16 @@ def stream_sales_enrichment(
 ) -> DataFrame:
     """Add each sales record, once, to ``enriched_sales`` with its item, place, oil and holidays.
 
-    Copies of a record share its date, so only the stored ids of the batch's own periods are read
-    to recognise them.
+    Copies of a record share its date, so only the stored ids within the batch's own range of dates
+    and ids are read to recognise them.
     """
     tables = Tables.of(spark, source)
     folder = output_folder(spark, output, "stream_sales_enrichment")
     table = SectionedTable(spark, f"{folder}/enriched_sales", by_period("date", period))
 
     def append(sales: DataFrame, batch_id: int) -> None:
-        new = sales.distinct().join(table.touched_by(sales).select("id"), "id", "left_anti")
+        known = table.matching(sales, ["date", "id"]).select("id")
+        new = sales.distinct().join(known, "id", "left_anti")
         joined = (
             new.join(tables.transactions, STORE_DAY, "left")
             .join(tables.items, ITEM, "left")
