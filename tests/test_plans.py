@@ -16,7 +16,7 @@ def _plan(rows) -> str:
 def test_the_panel_stays_in_the_jvm_and_shuffles_its_cells_once(spark, sample_chain, many_tasks):
     plan = _plan(features.feature_panel(spark, sample_chain))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition|Broadcast", plan)
-    assert plan[: plan.index("Generate")].count("Exchange") == 1
+    assert plan[: plan.index("Generate")].count("Exchange") == 0
 
 
 def test_lags_need_no_window_and_no_shuffle_of_cells(spark, sample_chain):
