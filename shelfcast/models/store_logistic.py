@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.columns import CELL_KEY, LABEL, MODEL_INPUTS, STORE
 from shelfcast.models import newton
 from shelfcast.models.base import FORECAST_KEY, input_vector, predicted
-from shelfcast.models.logistic import INTERCEPT, LOSS_WEIGHT, sum_losses, to_block
+from shelfcast.models.logistic import INTERCEPT, LOSS_WEIGHT, pack_block, sum_losses, to_block
 from shelfcast.models.selection import N_FEATURES, rank_inputs
 from shelfcast.operators.joins import look_up, sized_for_join, union_all
 from shelfcast.operators.panel import Panel
@@ -113,7 +113,7 @@ def _refine(searches: DataFrame, rows: DataFrame, loss_weight: float) -> DataFra
     """Finish the open searches. Shards are packed once, so that a step moves only small sums."""
 
     def pack(shard: pa.Table) -> pa.Table:
-        return pa.table({STORE: shard[STORE][:1], "block": [to_block(shard).tobytes()]})
+        return pa.table({STORE: shard[STORE][:1], "block": [pack_block(to_block(shard))]})
 
     def step(state: pa.Table, sums: pa.Table) -> pa.Table:
         [row] = state.select(newton.Search._fields).to_pylist()
@@ -145,7 +145,9 @@ def _with_own_vector(panel: Panel, selections: DataFrame, inputs: Sequence[str])
     """The cells with their store's row of ``selections``, and the ``vector`` that it names."""
     cells = panel.cells(["ordered", *inputs])
     vectors = cells.select(*FORECAST_KEY, "ordered", input_vector(inputs))
-    return look_up(vectors, selections, [STORE]).withColumn("vector", _at_places(F.col("vector")))
+    sized = sized_for_join(checkpoint(selections))
+    rows = look_up(vectors, selections if sized is None else sized, [STORE])
+    return rows.withColumn("vector", _at_places(F.col("vector")))
 
 
 def _search_row(store: pa.Table, search: newton.Search) -> pa.Table:
