@@ -2,20 +2,25 @@
 
 Queries and candidates are sorted together along a Z-order curve, on which near vectors tend to lie
 close, and each query is measured only against the candidates around it (Zhang, Li and Jestes,
-2012). Further curves are shifted, so they part other near vectors. A curve is cut into stretches by
-the candidates' ranks, and stretches overlap by the window, so no cut changes a result.
+2012). Further curves are shifted, so they part other near vectors. Most queries are answered by the
+task that sorted them. The rows near the ends of a task's piece are lined up again and cut into
+stretches by the candidates' ranks. Stretches overlap by the window, so no cut changes a result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfcast.columns import CELL_KEY, SERIES_KEY
 from shelfcast.models.arrays import to_matrix
 from shelfcast.operators.ordering import in_blocks, top_per_key, with_running_totals
+from shelfcast.runtime import checkpoint, task_count
 
 NEIGHBOUR_KEY = ["neighbour_store", "neighbour_item", "neighbour_week"]
 N_CURVES = 2
@@ -43,14 +48,18 @@ def approximate_neighbours(
     if n_curves < 1 or window < k:
         raise ValueError(f"The search needs a curve or more, and a window of at least {k}")
     # Equal vectors stay together, and among them the queries are mixed evenly with the candidates.
-    ties = F.shiftleft(F.xxhash64(*values), 32).bitwiseXOR(F.hash(*CELL_KEY).bitwiseAND(2**31 - 1))
+    ties = F.shiftleft(F.xxhash64("vector"), 32).bitwiseXOR(F.hash(*CELL_KEY).bitwiseAND(2**31 - 1))
     placed = cells.withColumn("curve", F.explode(F.lit(list(range(n_curves))))).select(
         *(*CELL_KEY, "is_query", "curve", F.array(*values).alias("vector")),
-        *(_place_on_curve(values).alias("place"), ties.alias("ties")),
+        _place_on_curve(values).alias("place"),
     )
     order = [F.col(name) for name in ("place", "ties", *CELL_KEY)]
+    tasks = task_count(cells.sparkSession, n_curves * cells.count())
+    pieces = placed.repartitionByRange(tasks, "curve", "place", ties, *CELL_KEY)
+    pieces = pieces.withColumn("ties", ties).sortWithinPartitions("curve", *order)
+    inside, ends = _search_pieces(pieces, len(values), k, window)
     counts = {"n_passed": F.expr("int(NOT is_query)")}
-    lined_up = with_running_totals(in_blocks(placed, order, ["curve"]), order, counts, ["curve"])
+    lined_up = with_running_totals(in_blocks(ends, order, ["curve"]), order, counts, ["curve"])
 
     size, margin = WINDOWS_PER_STRETCH * window, f"if(is_query, 0, {window})"
     stretches = f"sequence((n_passed - {margin}) div {size}, (n_passed + {margin}) div {size})"
@@ -61,7 +70,7 @@ def approximate_neighbours(
         .applyInArrow(lambda rows: _search_stretch(rows, len(values), k, window), _FOUND)
     )
     nearest_first = [F.col(name) for name in ("distance", *NEIGHBOUR_KEY)]
-    distinct = found.repartition(*SERIES_KEY).distinct()
+    distinct = found.unionByName(inside).repartition(*SERIES_KEY).distinct()
     ranked = top_per_key(distinct, SERIES_KEY, nearest_first, k, "neighbour_rank")
     return ranked.select(*SERIES_KEY, "neighbour_rank", *NEIGHBOUR_KEY, "distance")
 
@@ -81,6 +90,38 @@ def _place_on_curve(values: Sequence[str]) -> Column:
     return F.expr(" | ".join(parts))
 
 
+def _search_pieces(
+    pieces: DataFrame, width: int, k: int, window: int
+) -> tuple[DataFrame, DataFrame]:
+    """Answer the queries whose whole window lies in their own sorted partition.
+
+    Returns what they find, and the other queries together with the candidates that those can reach.
+    """
+    answers = StructType.fromDDL(_FOUND)
+    fields = {field.name: field for field in [*pieces.schema, *answers]}
+    schema = StructType(list(fields.values())).toNullable()
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        table = pa.Table.from_batches(held)
+        for curve in table["curve"].unique():
+            rows = table.filter(pc.equal(table["curve"], curve))
+            is_query = rows["is_query"].to_numpy()
+            n_passed = np.cumsum(~is_query)
+            room = np.minimum(n_passed, n_passed[-1] - n_passed)
+            inside = rows.append_column("n_passed", [n_passed]).filter(~is_query | (room >= window))
+            ends = rows.filter(np.where(is_query, room < window, room <= 2 * window))
+            parts = [nothing, _search_stretch(inside, width, k, window), ends]
+            both = pa.concat_tables(parts, promote_options="permissive")
+            yield from both.cast(nothing.schema).to_batches()
+
+    both = checkpoint(pieces.mapInArrow(search, schema))
+    found, left = both.where("is_query IS NULL"), both.where("is_query IS NOT NULL")
+    return found.select(answers.names), left.select(pieces.columns)
+
+
 def _search_stretch(rows: pa.Table, width: int, k: int, window: int) -> pa.Table:
     """Each query's ``k`` nearest among the candidates around it in a stretch of a curve."""
     rows = rows.sort_by([("n_passed", "ascending"), ("is_query", "ascending")])
