@@ -28,6 +28,8 @@ _NUMBER = r"(?:/\d++)?+(?= )"
 _REST = r"[^\x02]*+\x02"
 _ENTITIES = sorted(html5, key=len)
 _WITHOUT_SEMICOLON = "|".join(name for name in reversed(_ENTITIES) if not name.endswith(";"))
+# Most readings end in a degree sign, and a plain replacement is far cheaper than decoding.
+_FREQUENT_REFERENCES = ("&#176;", "&deg;", "&nbsp;")
 # Numeric references to these codes stand for the characters of Windows-1252.
 _WINDOWS_CODES = "".join(map(chr, range(0x80, 0xA0)))
 _WINDOWS_CHARACTERS = "".join(unescape(f"&#{ord(code)};") for code in _WINDOWS_CODES)
@@ -148,8 +150,15 @@ def _decoded(piece: Column) -> Column:
     )
 
 
+def _between_references(text: Column) -> Column:
+    """The text, split at each ampersand that is left once the frequent references are replaced."""
+    for reference in _FREQUENT_REFERENCES:
+        text = F.replace(text, F.lit(reference), F.lit(unescape(reference)))
+    return F.split(text, "&")
+
+
 def text_of(page: Column) -> Column:
     """What a reader sees: no tags, entities decoded, and white space collapsed and trimmed."""
-    pieces = F.split(F.regexp_replace(page, rf"\x01{_REST}", ""), "&")
+    pieces = _between_references(F.regexp_replace(page, rf"\x01{_REST}", ""))
     decoded = F.transform(pieces, lambda piece, n: F.when(n == 0, piece).otherwise(_decoded(piece)))
     return F.trim(F.regexp_replace(F.array_join(decoded, ""), r"(?U)\s++", " "))
