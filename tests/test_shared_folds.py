@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast.models import trees
+from shelfcast.models import selection, trees
 from shelfcast.models.ensembles import BoostedTrees
 from shelfcast.models.holdout import hold_out
+from shelfcast.models.logistic import Logistic
 from shelfcast.models.mllib import DistinctRows
 from shelfcast.models.validation import Candidate, cross_validate
 from shelfcast.operators.splits import FOLD_CUTS
@@ -29,3 +30,19 @@ def test_boosted_fits_on_one_fold_pack_its_rows_once(train, monkeypatch):
     forecasts = alone.forecast(train.cells(inputs).where(fold.validates()))
     [accuracy] = forecasts.agg(F.expr("avg(int(prediction = label))")).first()
     assert outcomes[-1].accuracies == [accuracy]
+
+
+def test_pooled_weeks_rank_the_inputs_as_each_fold_would_alone(train):
+    folds = FOLD_CUTS["weeks"](train.cells())[::-1]
+    for fold, pooled in zip(folds, selection.f_values_by_fold(train, folds), strict=True):
+        alone = selection.f_values(train.where_cells(fold.trains()))
+        assert pooled == pytest.approx(alone, rel=1e-9, abs=1e-9)
+        assert list(pooled)[:25] == list(alone)[:25]
+
+
+def test_all_week_folds_select_their_inputs_from_one_pass(train, monkeypatch):
+    passes, moments = [], selection._moments
+    monkeypatch.setattr(selection, "_moments", lambda *given: passes.append(1) or moments(*given))
+    candidate = Candidate(Logistic(), 1, ("ordered", "unit_sales"))
+    [outcome] = cross_validate(train, FOLD_CUTS["weeks"](train.cells()), [candidate])
+    assert len(outcome.accuracies) == 3 and len(passes) == 1
